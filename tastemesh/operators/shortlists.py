@@ -1,0 +1,85 @@
+"""The exact best recipes of every user, without predicting every recipe for every user.
+
+A recipe that everyone rates is also linked to nearly every other recipe, so following all links
+of all ratings costs users times recipes. A threshold algorithm (Fagin, Lotem and Naor, 2001)
+avoids that. A weighted mean cannot exceed the highest rating in it, which gives each candidate a
+*ceiling*. Candidates are tried in the order they would have if all reached their ceilings. Once
+enough of them really rank no worse than the last one tried could at best, no untried candidate
+can overtake them and the user is done. The others try a longer shortlist, and whoever is left
+at the end follows all their links. The result equals that of the exhaustive search.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tastemesh.functions.numeric import ranking_key
+from tastemesh.operators.joins import lookup
+from tastemesh.operators.ordering import best_first, top_k
+from tastemesh.operators.prediction import only_unrated, predict
+from tastemesh.operators.ratings import CELL, with_recipe_columns, with_user_columns
+from tastemesh.operators.recommendation import LIST_LENGTH, listed_evidence, recommend, recommend_by_mean
+from tastemesh.operators.similarity import PAIR, both_ways
+from tastemesh.storage.scratch import materialise, materialise_and_measure
+
+SHORTLIST_LENGTHS = (16, 64, 256)
+
+
+def recommend_to_everyone(
+    ratings: DataFrame, pairs: DataFrame, n: int = LIST_LENGTH, lengths: Sequence[int] = SHORTLIST_LENGTHS
+) -> DataFrame:
+    """Each user's ``n`` highest predictions from all ``pairs``, whose similarities must be positive.
+
+    ``lengths`` are the shortlists to try in turn. They affect the cost and never the result.
+    """
+    pairs = materialise(pairs)
+    # Ties go to the lower id, so a shortlist draws only on the lowest ids linked to each recipe.
+    heads = materialise(top_k(both_ways(pairs), ["recipe_id"], ["neighbour_id"], max(lengths)))
+    waiting = ratings.select(*CELL, "rating")
+    finished = []
+    for length in lengths:
+        shortlists = materialise(_shortlists(waiting, heads.where(F.col("place") <= length), length))
+        best = materialise(recommend(_predict_shortlisted(waiting, shortlists, pairs), n))
+        unsettled = materialise(_unsettled(shortlists, best, length, n))
+        finished.append(best.join(unsettled, "user_id", "left_anti"))
+        waiting, left = materialise_and_measure(with_user_columns(waiting, unsettled, "left_semi"), rows=F.count("*"))
+        if not left["rows"]:
+            break
+    else:
+        links = materialise(both_ways(pairs))
+        needed = lookup(links, waiting.select("recipe_id").distinct(), ["recipe_id"], ["neighbour_id"], "left_semi")
+        finished.append(recommend_by_mean(waiting, needed, n))
+    return reduce(DataFrame.unionByName, finished)
+
+
+def _rank(score: str) -> Column:
+    """A value that is lower for the better of two candidates."""
+    return F.struct((-ranking_key(score)).alias("score"), "recipe_id")
+
+
+def _shortlists(ratings: DataFrame, heads: DataFrame, length: int) -> DataFrame:
+    """Per user: the ``candidates`` with the best ceilings, and the rank that the last could reach as ``bar``."""
+    ceilings = listed_evidence(ratings, heads).groupBy(*CELL).agg(F.max("rating").alias("ceiling"))
+    best = top_k(ceilings, ["user_id"], best_first("ceiling", "recipe_id"), length)
+    return best.groupBy("user_id").agg(
+        F.collect_list("recipe_id").alias("candidates"), F.max(_rank("ceiling")).alias("bar")
+    )
+
+
+def _predict_shortlisted(ratings: DataFrame, shortlists: DataFrame, pairs: DataFrame) -> DataFrame:
+    needed = with_user_columns(ratings, shortlists.select("user_id", "candidates")).select(
+        "user_id", "rating", F.col("recipe_id").alias("neighbour_id"), F.explode("candidates").alias("recipe_id")
+    )
+    needed = needed.withColumns(
+        {"recipe_a": F.least("recipe_id", "neighbour_id"), "recipe_b": F.greatest("recipe_id", "neighbour_id")}
+    )
+    return only_unrated(predict(lookup(needed, pairs, PAIR, ["user_id"])), ratings)
+
+
+def _unsettled(shortlists: DataFrame, best: DataFrame, length: int, n: int) -> DataFrame:
+    """Users who may have candidates beyond their shortlist, and whose ``n``-th best does not clear the bar."""
+    last = best.where(F.col("place") == n).select("user_id", _rank("prediction").alias("rank"))
+    full = shortlists.where(F.size("candidates") == length).join(last, "user_id", "left")
+    return full.where(F.col("rank").isNull() | (F.col("rank") > F.col("bar"))).select("user_id")
