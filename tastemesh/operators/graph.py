@@ -103,18 +103,17 @@ def walk_visits(ratings: DataFrame, users: DataFrame, n_moves: int) -> DataFrame
     walkers = walkers.selectExpr("user_id", f"walk div {width} AS team", f"int(walk % {width}) AS lane")
     at_home = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda lane: (lane == F.col("lane")).cast("double"))
     start = walkers.select("user_id", "team", at_home.alias("mass"))
-
-    def gather(moves: DataFrame, node: str) -> DataFrame:
-        return moves.groupBy(node, "team").agg(vector_sum("mass", width, F.col("share")).alias("mass"))
-
+    restarts = start.withColumn("share", F.lit(RESTART))
+    arriving = vector_sum("mass", width, F.col("share")).alias("mass")
     with (
         RepeatedLookup(edges.select(*CELL, F.col("to_recipe").alias("share")), "user_id", "recipe_id") as out,
         RepeatedLookup(edges.select(*CELL, F.col("to_user").alias("share")), "recipe_id", "user_id") as back,
     ):
-        at_recipes = materialise(gather(out.join(start), "recipe_id"))
-        for _ in range(n_moves - 1):
-            at_users = gather(back.join(at_recipes).drop("recipe_id").unionByName(start.withColumn("share", F.lit(RESTART))), "user_id")
-            at_recipes = materialise(gather(out.join(at_users), "recipe_id"))
+        at_users = start
+        for _ in range(n_moves):
+            at_recipes = materialise(out.join(at_users).groupBy("recipe_id", "team").agg(arriving))
+            at_users = back.join(at_recipes).drop("recipe_id").unionByName(restarts)
+            at_users = at_users.groupBy("user_id", "team").agg(arriving)
 
     visits = at_recipes.select("recipe_id", "team", F.posexplode("mass").alias("lane", "score"))
     return lookup(visits.where(F.col("score") > 0), walkers, ["team", "lane"], ["recipe_id"]).select(*CELL, "score")

@@ -52,18 +52,25 @@ def _join_salted(salted: DataFrame, table: DataFrame, plan: DataFrame, keys: Seq
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    may_be_hot: Column | None = None,
 ) -> DataFrame:
     """Join facts, in which a key may be very frequent, to a table with one or a few rows per key.
 
     ``spread_by`` names id columns that tell the facts of one key apart. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``. Large facts are read twice, so pass a stored table.
+    ``left``, ``left_semi`` or ``left_anti``. Large facts are read twice, first to count their keys.
+    Pass a stored table, or narrow that count to the facts for which ``may_be_hot`` holds.
     """
     if is_small(table):
         return facts.join(F.broadcast(table), list(keys), how)
     if is_small(facts):
         return facts.join(table, list(keys), how)
-    plan = _split_plan(facts, keys, settings.rows_per_task(facts.sparkSession), "_pieces")
+    counted = facts if may_be_hot is None else facts.where(may_be_hot)
+    plan = _split_plan(counted, keys, settings.rows_per_task(facts.sparkSession), "_pieces")
     return _join_salted(_salted(facts, plan, keys, spread_by), table, plan, keys, how)
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh import settings
 from tastemesh.functions.numeric import pair_count, sum_or_zero
 from tastemesh.functions.signatures import DEFAULT_SEED, plane_signs, signature
 from tastemesh.functions.vectors import entries, total
@@ -68,7 +69,9 @@ class Banding:
 
 def user_signs(ratings: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """The hyperplanes: every user with the array of their ``signs``."""
-    return ratings.select("user_id").distinct().withColumn("signs", plane_signs("user_id", n_planes, seed))
+    # Hashing is costly and ids are small, so the stage is not left to be sized by its bytes.
+    users = ratings.select("user_id").distinct().repartition(settings.parallelism(ratings.sparkSession), "user_id")
+    return users.withColumn("signs", plane_signs("user_id", n_planes, seed))
 
 
 def signatures(ratings: DataFrame, n_planes: int, seed: int = DEFAULT_SEED, value: str = "rating") -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh import settings
 from tastemesh.functions.numeric import absolute_error, is_positive, snap
 from tastemesh.operators.joins import join_in_tiles, lookup, offer_catalogue
 from tastemesh.operators.ordering import best_first, top_k
@@ -61,14 +62,25 @@ def evidence_for_rated(vectors: DataFrame, match: Matcher = common_raters, keep:
     return mutual_evidence(scored_co_ratings(vectors.where(F.col("norm") > 0), match=match), keep)
 
 
-def evidence_for_cells(cells: DataFrame, ratings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Evidence on given combinations of user and recipe, from a table of similar pairs."""
-    asked = materialise_large(cells.select(*CELL).distinct())
-    rated = ratings_of(ratings, asked).select("user_id", F.col("recipe_id").alias("neighbour_id"), "rating")
-    needed = join_in_tiles(rated, asked, ["user_id"], ["neighbour_id"], ["recipe_id"]).withColumns(
+def as_neighbours(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumnRenamed("recipe_id", "neighbour_id")
+
+
+def look_up_similarity(needed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Turn rows of ``as_neighbours`` with a ``recipe_id`` to predict into evidence, where ``pairs`` links the two."""
+    keyed = needed.withColumns(
         {"recipe_a": F.least("recipe_id", "neighbour_id"), "recipe_b": F.greatest("recipe_id", "neighbour_id")}
     )
-    return lookup(materialise(needed), pairs.select(*PAIR, "similarity"), PAIR, ["user_id"]).drop(*PAIR)
+    # A pair is needed at most once for each rating of either of its recipes.
+    popular = F.col("n_ratings") * 2 > settings.rows_per_task(needed.sparkSession)
+    return lookup(keyed, pairs.select(*PAIR, "similarity"), PAIR, ["user_id"], may_be_hot=popular).drop(*PAIR)
+
+
+def evidence_for_cells(cells: DataFrame, vectors: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Evidence on given combinations of user and recipe, from a table of similar pairs."""
+    asked = materialise_large(cells.select(*CELL).distinct())
+    rated = as_neighbours(ratings_of(vectors, asked))
+    return look_up_similarity(join_in_tiles(rated, asked, ["user_id"], ["neighbour_id"], ["recipe_id"]), pairs)
 
 
 def strongest(evidence: DataFrame, k: int) -> DataFrame:

@@ -37,7 +37,7 @@ def recommend_and_explain(evidence: DataFrame, n: int = LIST_LENGTH, k: int = NE
 def listed_evidence(ratings: DataFrame, lists: DataFrame) -> DataFrame:
     """Evidence on every recipe that is on the list of a rated one, for many users and short lists."""
     rated = ratings.select("user_id", F.col("recipe_id").alias("neighbour_id"), "rating")
-    listed = lists.select(F.col("recipe_id").alias("neighbour_id"), F.col("neighbour_id").alias("recipe_id"), "similarity")
+    listed = lists.withColumns({"neighbour_id": F.col("recipe_id"), "recipe_id": F.col("neighbour_id")})
     return join_in_tiles(rated, listed, ["neighbour_id"], ["user_id"], ["recipe_id"])
 
 

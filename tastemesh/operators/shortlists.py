@@ -15,43 +15,42 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.numeric import ranking_key
-from tastemesh.operators.joins import lookup
+from tastemesh import settings
+from tastemesh.functions.numeric import ranking_key, sum_or_zero
 from tastemesh.operators.ordering import best_first, top_k
-from tastemesh.operators.prediction import only_unrated, predict
+from tastemesh.operators.prediction import as_neighbours, look_up_similarity, only_unrated, predict
 from tastemesh.operators.ratings import CELL, with_recipe_columns, with_user_columns
 from tastemesh.operators.recommendation import LIST_LENGTH, listed_evidence, recommend, recommend_by_mean
-from tastemesh.operators.similarity import PAIR, both_ways
+from tastemesh.operators.similarity import both_ways
 from tastemesh.storage.scratch import materialise, materialise_and_measure
 
-SHORTLIST_LENGTHS = (16, 64, 256)
+SHORTLIST_LENGTHS = (16, 64, 256, 1000)
 
 
 def recommend_to_everyone(
-    ratings: DataFrame, pairs: DataFrame, n: int = LIST_LENGTH, lengths: Sequence[int] = SHORTLIST_LENGTHS
+    vectors: DataFrame, pairs: DataFrame, n: int = LIST_LENGTH, lengths: Sequence[int] = SHORTLIST_LENGTHS
 ) -> DataFrame:
     """Each user's ``n`` highest predictions from all ``pairs``, whose similarities must be positive.
 
     ``lengths`` are the shortlists to try in turn. They affect the cost and never the result.
     """
     pairs = materialise(pairs)
-    # Ties go to the lower id, so a shortlist draws only on the lowest ids linked to each recipe.
-    heads = materialise(top_k(both_ways(pairs), ["recipe_id"], ["neighbour_id"], max(lengths)))
-    waiting = ratings.select(*CELL, "rating")
+    links = both_ways(pairs)
+    link_counts = materialise(links.groupBy("recipe_id").agg(F.count("*").alias("n_links")))
+    workload = {"ratings": F.count("*"), "links": sum_or_zero("n_links")}
+    waiting = with_recipe_columns(vectors.select(*CELL, "rating", "n_ratings"), link_counts, "left")
+    waiting, work = materialise_and_measure(waiting, **workload)
     finished = []
     for length in lengths:
-        shortlists = materialise(_shortlists(waiting, heads.where(F.col("place") <= length), length))
+        # A shortlist handles two rows per rating and place, and settles about half of the users.
+        if work["links"] <= 4 * length * work["ratings"]:
+            break
+        shortlists = materialise(_shortlists(waiting, links, length))
         best = materialise(recommend(_predict_shortlisted(waiting, shortlists, pairs), n))
         unsettled = materialise(_unsettled(shortlists, best, length, n))
         finished.append(best.join(unsettled, "user_id", "left_anti"))
-        waiting, left = materialise_and_measure(with_user_columns(waiting, unsettled, "left_semi"), rows=F.count("*"))
-        if not left["rows"]:
-            break
-    else:
-        links = materialise(both_ways(pairs))
-        needed = lookup(links, waiting.select("recipe_id").distinct(), ["recipe_id"], ["neighbour_id"], "left_semi")
-        finished.append(recommend_by_mean(waiting, needed, n))
-    return reduce(DataFrame.unionByName, finished)
+        waiting, work = materialise_and_measure(with_user_columns(waiting, unsettled, "left_semi"), **workload)
+    return reduce(DataFrame.unionByName, finished, recommend_by_mean(waiting, links, n))
 
 
 def _rank(score: str) -> Column:
@@ -59,8 +58,10 @@ def _rank(score: str) -> Column:
     return F.struct((-ranking_key(score)).alias("score"), "recipe_id")
 
 
-def _shortlists(ratings: DataFrame, heads: DataFrame, length: int) -> DataFrame:
+def _shortlists(ratings: DataFrame, links: DataFrame, length: int) -> DataFrame:
     """Per user: the ``candidates`` with the best ceilings, and the rank that the last could reach as ``bar``."""
+    # Ties go to the lower id, so a shortlist draws only on the lowest ids linked to each recipe.
+    heads = materialise(top_k(links.drop("similarity"), ["recipe_id"], ["neighbour_id"], length).drop("place"))
     ceilings = listed_evidence(ratings, heads).groupBy(*CELL).agg(F.max("rating").alias("ceiling"))
     best = top_k(ceilings, ["user_id"], best_first("ceiling", "recipe_id"), length)
     return best.groupBy("user_id").agg(
@@ -69,13 +70,10 @@ def _shortlists(ratings: DataFrame, heads: DataFrame, length: int) -> DataFrame:
 
 
 def _predict_shortlisted(ratings: DataFrame, shortlists: DataFrame, pairs: DataFrame) -> DataFrame:
-    needed = with_user_columns(ratings, shortlists.select("user_id", "candidates")).select(
-        "user_id", "rating", F.col("recipe_id").alias("neighbour_id"), F.explode("candidates").alias("recipe_id")
-    )
-    needed = needed.withColumns(
-        {"recipe_a": F.least("recipe_id", "neighbour_id"), "recipe_b": F.greatest("recipe_id", "neighbour_id")}
-    )
-    return only_unrated(predict(lookup(needed, pairs, PAIR, ["user_id"])), ratings)
+    listed = with_user_columns(ratings, shortlists.select("user_id", "candidates"))
+    spread = listed.repartition(settings.parallelism(ratings.sparkSession), *CELL)
+    needed = as_neighbours(spread).withColumn("recipe_id", F.explode("candidates"))
+    return only_unrated(predict(look_up_similarity(needed, pairs)), ratings)
 
 
 def _unsettled(shortlists: DataFrame, best: DataFrame, length: int, n: int) -> DataFrame:

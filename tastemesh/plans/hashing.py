@@ -15,7 +15,8 @@ from tastemesh.sources.tables import read_table
 def hyperplanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sign of every user on each of twenty repeatable random planes."""
     signs = lsh.user_signs(read_table(spark, data_dir, "ratings").where(is_usable()), N_PLANES)
-    return signs.select("user_id", F.posexplode("signs").alias("plane", "plane_sign"))
+    # The outer form keeps Spark from deriving a filter that would hash again for every row of the log.
+    return signs.select("user_id", F.posexplode_outer("signs").alias("plane", "plane_sign"))
 
 
 def lsh_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
