@@ -11,6 +11,7 @@ from tastemesh.functions.numeric import absolute_error
 from tastemesh.functions.signatures import DEFAULT_SEED
 from tastemesh.jobs.report import Report, report
 from tastemesh.operators.evaluation import error_measures, error_per_user
+from tastemesh.operators.known_ratings import predict_rated
 from tastemesh.operators.lsh import Banding, count_collisions, signed_vectors
 from tastemesh.operators.lsh_tuning import compare_with_signatures
 from tastemesh.operators.prediction import evidence_for_rated, mutual_evidence, predict_known
@@ -34,14 +35,17 @@ def evaluate_candidates(
     """Each user's error when only hashed candidates may be neighbours, and the number of candidate pairs."""
     banding = Banding(n_planes, n_bands)
     signed = signed_vectors(_item_vectors(spark, ratings_path, centred), n_planes, seed)
-    errors = predict_known(evidence_for_rated(signed, banding.match))
+    if n_bands == 1:
+        errors = predict_rated(signed, within=["signature"])
+    else:
+        errors = predict_known(evidence_for_rated(signed, banding.match))
     return report(error_per_user(signed, errors), candidate_pairs=count_collisions(signed, banding))
 
 
 def evaluate_rating_profile(spark: SparkSession, ratings_path: str, centred: bool = False) -> Report:
     """Each user's error under the exact cosine of the ratings, and how many items they have left to rate."""
     vectors = _item_vectors(spark, ratings_path, centred)
-    per_user = error_per_user(vectors, predict_known(evidence_for_rated(vectors)))
+    per_user = error_per_user(vectors, predict_rated(vectors))
     n_unrated = (recipe_count(vectors) - F.col("n_rated")).alias("n_unrated")
     return report(per_user.select("user_id", "n_rated", n_unrated, "n_predicted", "rmse", "mae"))
 

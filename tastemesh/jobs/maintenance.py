@@ -12,10 +12,11 @@ from tastemesh.operators.changes import (
     upsert,
     valid_changes,
 )
+from tastemesh.operators.neighbours import nearest
 from tastemesh.operators.nutrition import usable_nutrition
 from tastemesh.operators.ratings import CELL, rating_vectors
 from tastemesh.operators.recommendation import LIST_LENGTH, recommend_by_mean
-from tastemesh.operators.similarity import both_ways, nearest, positive_pairs
+from tastemesh.operators.similarity import both_ways, positive_pairs
 from tastemesh.sources.recipe_files import latest_nutrition
 from tastemesh.storage.scratch import materialise, materialise_and_measure
 from tastemesh.storage.stored import StoredTable
@@ -87,5 +88,5 @@ def recommend_from_stored_lists(
     """
     spark = ratings.sparkSession
     vectors = rating_vectors(ratings, centred=True)
-    lists = StoredTable(spark, f"{folder}/nearest_{k}").read_or_build(lambda: nearest(positive_pairs(vectors), k))
+    lists = StoredTable(spark, f"{folder}/nearest_{k}").read_or_build(lambda: nearest(vectors, k, positive_only=True))
     return StoredTable(spark, f"{folder}/recommendations").replace(recommend_by_mean(vectors, lists, n))

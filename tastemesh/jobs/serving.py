@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.functions.signatures import DEFAULT_SEED
 from tastemesh.jobs.report import Report, report
 from tastemesh.operators.lsh import Banding, signed_vectors
+from tastemesh.operators.neighbours import nearest_overall
 from tastemesh.operators.prediction import evidence_for_unrated, predict, predict_from_fixed_neighbours
 from tastemesh.operators.ratings import CELL, rating_vectors
 from tastemesh.operators.recommendation import LIST_LENGTH, NEAREST_NEIGHBOURS, advise_against, recommend
-from tastemesh.operators.similarity import DAMPING, nearest_overall
+from tastemesh.operators.similarity import DAMPING
 from tastemesh.sources.lines import read_lines
 from tastemesh.sources.rating_files import ratings_by_item, ratings_by_recipe
 from tastemesh.storage.exports import write_tuples

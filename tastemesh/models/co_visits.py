@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.ordering import best_first, top_k
-from tastemesh.operators.ratings import CELL, rating_vectors
+from tastemesh.operators.neighbours import nearest
+from tastemesh.operators.ratings import CELL
 from tastemesh.operators.recommendation import LIST_LENGTH, fill_with_popular, recommend_by_votes
-from tastemesh.operators.similarity import cosine_pairs
 from tastemesh.storage.scratch import materialise
 
 
@@ -16,10 +15,10 @@ def fit_follow_ups(visits: DataFrame, k: int = 20, prior: float = 5.0) -> DataFr
     ``similarity`` estimates that probability. ``prior`` imaginary raters who rated nothing else
     keep a recipe with few ratings from looking like a sure sign.
     """
-    both = F.stack(F.lit(2), "recipe_a", "recipe_b", "n_ratings_a", "recipe_b", "recipe_a", "n_ratings_b")
-    links = cosine_pairs(visits, keep=["n_ratings"]).select(both.alias("recipe_id", "neighbour_id", "n"), "n_common")
-    links = links.select("recipe_id", "neighbour_id", (F.col("n_common") / (F.col("n") + prior)).alias("similarity"))
-    return top_k(links, ["recipe_id"], best_first("similarity", "neighbour_id"), k)
+    # The dot product of two vectors of ones, left unscaled, counts their common raters.
+    counts = nearest(visits.withColumns({"value": F.lit(1.0), "norm": F.lit(1.0)}), k, positive_only=True)
+    lists = counts.join(visits.groupBy("recipe_id").count(), "recipe_id")
+    return lists.select("recipe_id", "neighbour_id", (F.col("similarity") / (F.col("count") + prior)).alias("similarity"))
 
 
 def recommend_follow_ups(ratings: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -27,6 +26,6 @@ def recommend_follow_ups(ratings: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
 
     Lists that the model cannot fill are completed with the most rated recipes, at ``score`` 0.
     """
-    visits = rating_vectors(ratings.select(*CELL, F.lit(1.0).alias("rating")), centred=False)
+    visits = materialise(ratings.select(*CELL)).withColumn("rating", F.lit(1.0))
     chosen = recommend_by_votes(visits, materialise(fit_follow_ups(visits)), n)
     return fill_with_popular(chosen.withColumn("score", F.round("score", 9)), visits, visits, n).fillna({"score": 0.0})

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import absolute_error, sum_or_zero
-from tastemesh.operators.prediction import evidence_for_cells, predict, strongest, weighted_mean
+from tastemesh.operators.known_ratings import strongest_evidence_for_rated
+from tastemesh.operators.prediction import evidence_for_cells, predict, weighted_mean
 from tastemesh.operators.ratings import CELL, rating_vectors
 from tastemesh.operators.similarity import positive_pairs
 
@@ -80,9 +81,10 @@ def error_sweep(evidence: DataFrame, name: str, admitted: Mapping[int, Column])
     return per_rating.unionByName(tried, allowMissingColumns=True).groupBy(name).agg(*error_measures())
 
 
-def error_by_neighbour_count(evidence: DataFrame, counts: Sequence[int]) -> DataFrame:
+def error_by_neighbour_count(vectors: DataFrame, counts: Sequence[int]) -> DataFrame:
     """The overall error when only the ``k`` most similar neighbours are averaged, for each ``k`` of ``counts``."""
-    return error_sweep(strongest(evidence, max(counts)), "k", {k: F.col("place") <= k for k in counts})
+    evidence = strongest_evidence_for_rated(vectors, max(counts))
+    return error_sweep(evidence, "k", {k: F.col("place") <= k for k in counts})
 
 
 def held_out_error(training: DataFrame, held_out: DataFrame, by: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.vectors import vector_sum
+from tastemesh.operators.dominant_user import find_dominant_user
 from tastemesh.operators.joins import RepeatedLookup, lookup
 from tastemesh.operators.linear_systems import solve
 from tastemesh.operators.ordering import dense_index
 from tastemesh.operators.ratings import CELL, with_recipe_columns, with_user_columns
-from tastemesh.operators.similarity import PAIR, both_ways, non_zero
+from tastemesh.operators.similarity import PAIR, both_ways, non_zero, positive_pairs
 from tastemesh.operators.strong_pairs import strong_pairs
 from tastemesh.storage.scratch import materialise, materialise_and_measure, materialise_large
 
@@ -67,23 +68,33 @@ def recipe_families(vectors: DataFrame, threshold: float) -> DataFrame:
     return lookup(recipes, families, ["label"], ["recipe_id"]).drop("label")
 
 
-def centrality(pairs: DataFrame, relative_error: float = 1e-7) -> DataFrame:
-    """Weighted PageRank over pairs with a positive ``similarity``, scaled to a mean ``score`` of 1.
+def centrality(vectors: DataFrame, relative_error: float = 1e-7) -> DataFrame:
+    """PageRank over the positive similarities, scaled to a mean ``score`` of 1.
 
     Links are mutual, so the equations are symmetric in score per unit of link weight. Conjugate
     gradients solve them in about a quarter of the steps that passing scores around would take.
     """
-    links = materialise(both_ways(pairs))
-    nodes = materialise(
-        links.groupBy(F.col("recipe_id").alias("node")).agg(
-            F.count("*").alias("n_links"), F.sum("similarity").alias("diagonal"), F.lit(RESTART).alias("target")
-        )
+    dominant = find_dominant_user(non_zero(vectors))
+    if dominant:
+        links = materialise(dominant.corrections())
+        ones = dominant.basket.select("recipe_id", F.lit(1.0).alias("value"))
+        ends = links.unionByName(dominant.pooled_sums(ones), allowMissingColumns=True)
+    else:
+        ends = links = materialise(both_ways(positive_pairs(vectors).selectExpr(*PAIR, "1 AS n", "similarity AS weight")))
+    nodes = ends.groupBy(F.col("recipe_id").alias("node")).agg(
+        F.sum("n").alias("n_links"), F.sum("weight").alias("diagonal"), F.lit(RESTART).alias("target")
     )
-    with RepeatedLookup(links, "neighbour_id", "recipe_id") as incoming:
+    nodes = materialise(nodes.where(F.col("n_links") > 0))
+
+    with RepeatedLookup(links.drop("n"), "neighbour_id", "recipe_id") as incoming:
 
         def couple(vector: DataFrame) -> DataFrame:
-            received = incoming.join(vector.toDF("neighbour_id", "value"))
-            return received.select("recipe_id", (1 - RESTART) * F.col("similarity") * F.col("value")).toDF("node", "value")
+            passed = vector.select("node", (1 - RESTART) * F.col("value"))
+            received = incoming.join(passed.toDF("neighbour_id", "value")).selectExpr("recipe_id", "weight * value")
+            if dominant:
+                pooled = dominant.pooled_sums(passed.toDF("recipe_id", "value"))
+                received = received.union(pooled.select("recipe_id", "weighted"))
+            return received.toDF("node", "value")
 
         solved = solve(nodes, couple, RESTART * relative_error)
     score = F.col("solution") * F.col("diagonal")

@@ -54,4 +54,5 @@ def _with_response(state: DataFrame, coupled: DataFrame) -> DataFrame:
     """Add ``response``, the system's matrix times the scaled residual. A union saves a join."""
     merged = state.select("node", *_CARRIED).unionByName(coupled, allowMissingColumns=True)
     response = F.max("residual") - F.coalesce(F.sum("value"), F.lit(0.0))
-    return merged.groupBy("node").agg(*(F.max(name).alias(name) for name in _CARRIED), response.alias("response"))
+    nodes = merged.groupBy("node").agg(*(F.max(name).alias(name) for name in _CARRIED), response.alias("response"))
+    return nodes.where(F.col("diagonal").isNotNull())

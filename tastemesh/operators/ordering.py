@@ -18,6 +18,11 @@ def best_first(score: str, tie_break: str, decimals: int = RANKING_DECIMALS) ->
     return [ranking_key(score, decimals).desc(), F.col(tie_break).asc()]
 
 
+def rank(score: str, tie_break: str) -> Column:
+    """``best_first`` as one value, which is lower for the better of two rows."""
+    return F.struct((-ranking_key(score)).alias("score"), F.col(tie_break).alias("id"))
+
+
 def top_k(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 

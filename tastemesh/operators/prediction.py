@@ -14,8 +14,16 @@ from tastemesh import settings
 from tastemesh.functions.numeric import absolute_error, is_positive, snap
 from tastemesh.operators.joins import join_in_tiles, lookup, offer_catalogue
 from tastemesh.operators.ordering import best_first, top_k
-from tastemesh.operators.ratings import CELL, ratings_of
-from tastemesh.operators.similarity import PAIR, Matcher, common_raters, links_to, non_zero, scored_co_ratings
+from tastemesh.operators.ratings import CELL, ratings_of, with_recipe_columns
+from tastemesh.operators.similarity import (
+    PAIR,
+    Matcher,
+    common_raters,
+    links_through,
+    non_zero,
+    scored_co_ratings,
+    with_direction,
+)
 from tastemesh.storage.scratch import materialise, materialise_large
 
 
@@ -43,10 +51,13 @@ def evidence_for_unrated(
     """
     own = ratings_of(vectors, users)
     if positive_only:
-        links = links_to(non_zero(vectors), own, damping, match).where(is_positive("similarity"))
-    else:
-        links = links_to(vectors, own, damping, match)
-    return only_unrated(follow_links(own, links), own)
+        vectors = non_zero(vectors)
+    # A user's own entry links a recipe only to their other rated ones. Where nobody else asks about
+    # that recipe, the entry is left out, and a very active user is not paired with themselves.
+    askers = own.groupBy("recipe_id").agg(F.when(F.count("*") == 1, F.max("user_id")).alias("only_asker"))
+    entries = with_recipe_columns(vectors, askers).where(~F.col("user_id").eqNullSafe(F.col("only_asker")))
+    links = links_through(vectors, entries.drop("only_asker"), damping, match)
+    return only_unrated(follow_links(own, links.where(is_positive("similarity")) if positive_only else links), own)
 
 
 def mutual_evidence(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +70,7 @@ def mutual_evidence(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def evidence_for_rated(vectors: DataFrame, match: Matcher = common_raters, keep: Sequence[str] = ()) -> DataFrame:
     """Evidence on every known rating, from the same user's other, positively similar recipes."""
-    return mutual_evidence(scored_co_ratings(vectors.where(F.col("norm") > 0), match=match), keep)
+    return mutual_evidence(scored_co_ratings(with_direction(vectors), match=match), keep)
 
 
 def as_neighbours(vectors: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ without a common rater are never formed; where a result covers them, it counts t
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +15,7 @@ from pyspark.sql import functions as F
 from tastemesh import settings
 from tastemesh.functions.numeric import NEGLIGIBLE, is_positive, pair_count, ranking_key, ratio_or_zero, snap
 from tastemesh.operators.joins import join_in_tiles, lookup
-from tastemesh.operators.ordering import best_first, top_k
-from tastemesh.operators.ratings import recipe_count, with_recipe_columns, with_user_columns
+from tastemesh.operators.ratings import with_recipe_columns, with_user_columns
 from tastemesh.storage.scratch import is_small, materialise, materialise_large
 
 PAIR = ["recipe_a", "recipe_b"]
@@ -42,6 +42,11 @@ def common_raters(left: DataFrame, right: DataFrame, also_on: Sequence[str] = ()
     return join_in_tiles(side(left, "a"), side(right, "b"), keys, ["recipe_a"], ["recipe_b"])
 
 
+def matching(columns: Sequence[str]) -> Matcher:
+    """A matcher that pairs up only recipes which agree in some columns."""
+    return partial(common_raters, also_on=columns)
+
+
 def co_ratings(vectors: DataFrame, match: Matcher = common_raters) -> DataFrame:
     """One row per user and pair of their recipes, with ``recipe_a < recipe_b``."""
     return match(vectors, vectors).where(F.col("recipe_a") < F.col("recipe_b"))
@@ -93,6 +98,11 @@ def non_zero(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("value") != 0)
 
 
+def with_direction(vectors: DataFrame) -> DataFrame:
+    """The entries of recipes that are not zero vectors, and so can be similar to something."""
+    return vectors.where(F.col("norm") > 0)
+
+
 def positive_pairs(vectors: DataFrame) -> DataFrame:
     """The pairs with a positive ``similarity``."""
     return cosine_pairs(non_zero(vectors)).where(is_positive("similarity")).drop("n_common")
@@ -104,29 +114,16 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(ends, *(name for name in pairs.columns if name not in PAIR))
 
 
-def nearest(pairs: DataFrame, k: int) -> DataFrame:
-    """Each recipe's ``k`` most similar partners, as links with a ``place``."""
-    return top_k(both_ways(pairs), ["recipe_id"], best_first("similarity", "neighbour_id"), k)
-
-
-def nearest_overall(vectors: DataFrame, k: int) -> DataFrame:
-    """Each recipe's ``k`` most similar among all recipes, where those without a common rater have similarity 0.
-
-    Such strangers weigh nothing, so they are not listed. They only push negative similarities
-    down the ranking, and for that their number is enough.
-    """
-    pairs = materialise(cosine_pairs(non_zero(vectors)).drop("n_common"))
-    partners = both_ways(pairs).groupBy("recipe_id").agg(F.count("*").alias("n_partners"))
-    ranked = nearest(pairs, k).join(partners, "recipe_id")
-    ranked = ranked.withColumn("n_strangers", recipe_count(vectors) - 1 - F.col("n_partners"))
-    stays = (ranking_key("similarity") >= 0) | (F.col("place") + F.col("n_strangers") <= k)
-    return ranked.where(stays).select("recipe_id", "neighbour_id", "similarity")
+def links_to(vectors: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Links from all recipes to the given ones only: a few columns of the similarity matrix."""
+    return links_through(vectors, with_recipe_columns(vectors, recipes.select("recipe_id").distinct(), "left_semi"))
 
 
-def links_to(vectors: DataFrame, recipes: DataFrame, damping: float = 0.0, match: Matcher = common_raters) -> DataFrame:
-    """Links from all recipes to the given ones only: a few columns of the similarity matrix."""
-    wanted = with_recipe_columns(vectors, recipes.select("recipe_id").distinct(), "left_semi")
-    terms = match(vectors, materialise_large(wanted)).where(F.col("recipe_a") != F.col("recipe_b"))
+def links_through(
+    vectors: DataFrame, entries: DataFrame, damping: float = 0.0, match: Matcher = common_raters
+) -> DataFrame:
+    """Links from all recipes to those of some ``entries``, with the part of the similarity that these make up."""
+    terms = match(vectors, materialise_large(entries)).where(F.col("recipe_a") != F.col("recipe_b"))
     links = terms.groupBy(*PAIR).agg(F.sum(cosine_term(damping)).alias("similarity"))
     return links.toDF("recipe_id", "neighbour_id", "similarity")
 

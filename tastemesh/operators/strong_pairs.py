@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions.numeric import NEGLIGIBLE_ERROR, at_least
 from tastemesh.operators.joins import join_in_tiles, lookup
 from tastemesh.operators.ratings import CELL, with_recipe_columns, with_user_columns
-from tastemesh.operators.similarity import PAIR, co_ratings, non_zero
+from tastemesh.operators.similarity import PAIR, co_ratings, non_zero, with_direction
 from tastemesh.storage.scratch import materialise, materialise_large
 
 # The longest part that may be set aside, as a share of the threshold. A higher share forms fewer
@@ -25,7 +25,7 @@ def strong_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     """The pairs with a ``similarity`` of at least ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    usable = non_zero(vectors).where(F.col("norm") > 0)
+    usable = with_direction(non_zero(vectors))
     units = usable.select(*CELL, "n_ratings", (F.col("value") / F.col("norm")).alias("unit"))
     candidates = materialise(_candidates(_light_entries(units, SET_ASIDE * threshold), threshold))
     return _exact_cosines(candidates, units).where(at_least("similarity", threshold))

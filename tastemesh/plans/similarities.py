@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import snap
 from tastemesh.operators.graph import centrality, recipe_families
+from tastemesh.operators.neighbours import nearest
 from tastemesh.operators.similarity import (
     compare_with_most_rated,
     cosine_pairs,
     cosine_variants,
-    nearest,
-    positive_pairs,
     similarity_histogram,
     similarity_quantiles,
 )
@@ -30,7 +29,7 @@ def cosine_centred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar co-rated recipes of every recipe."""
-    closest = nearest(cosine_pairs(raw_vectors(spark, data_dir)), 5)
+    closest = nearest(raw_vectors(spark, data_dir), 5, positive_only=False)
     return closest.select("recipe_id", "place", "neighbour_id", "similarity")
 
 
@@ -61,4 +60,4 @@ def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recipe_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each recipe is in the graph of positive centred similarities."""
-    return centrality(positive_pairs(centred_vectors(spark, data_dir)))
+    return centrality(centred_vectors(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tastemesh.rowsPerTask"
 TILE_ROWS = "spark.tastemesh.tileRows"
+DOMINANT_RATINGS = "spark.tastemesh.dominantRatings"
 BATCH_BYTES = "spark.tastemesh.batchBytes"
 
 
@@ -17,6 +18,11 @@ def tile_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TILE_ROWS, "512"))
 
 
+def dominant_ratings(spark: SparkSession) -> int:
+    """Ratings above which the busiest user's pairs may be summed in closed form instead of being formed."""
+    return int(spark.conf.get(DOMINANT_RATINGS, "2500"))
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """Input bytes that a stream takes into one micro-batch."""
     return int(spark.conf.get(BATCH_BYTES, str(4 * 1024**3)))

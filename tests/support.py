@@ -108,6 +108,16 @@ class DenseMatrix:
         return units.T @ units * (1 - np.eye(len(self.recipes)))
 
 
+def dense_pagerank(rows):
+    """Recipe, number of links and score, by solving the PageRank equations directly."""
+    matrix = DenseMatrix(rows)
+    cosines = matrix.cosines(centred=True)
+    linked = (cosines > 1e-9).any(0)
+    weights = np.where(cosines > 1e-9, cosines, 0)[linked][:, linked]
+    scores = np.linalg.solve(np.eye(len(weights)) - 0.85 * weights / weights.sum(0), np.full(len(weights), 0.15))
+    return list(zip(np.array(matrix.recipes)[linked].tolist(), (weights > 0).sum(0).tolist(), scores))
+
+
 def usable_nutrition(data_dir):
     rows = sql_tables(data_dir).sql("SELECT recipe_id, nutrition FROM recipes WHERE len(nutrition) = 7 ORDER BY 1")
     return {recipe: amounts for recipe, amounts in rows.fetchall() if np.isfinite(np.array(amounts, float)).all()}

@@ -12,7 +12,17 @@ from tastemesh.operators.linear_systems import solve
 from tastemesh.plans.learning import rating_baselines
 from tastemesh.plans.recommendations import random_walk_recommendations
 from tastemesh.plans.similarities import recipe_centrality
-from tests.support import RATINGS, DenseMatrix, assert_same_rows, counted, frame, skewed_ratings, sql_tables, tuples
+from tests.support import (
+    RATINGS,
+    DenseMatrix,
+    assert_same_rows,
+    counted,
+    dense_pagerank,
+    frame,
+    skewed_ratings,
+    sql_tables,
+    tuples,
+)
 
 
 def test_components_of_a_long_chain_a_star_and_a_couple(spark):
@@ -26,13 +36,7 @@ def test_components_of_a_long_chain_a_star_and_a_couple(spark):
 
 
 def test_centrality_solves_the_pagerank_equations(spark, as_if_large, odd_dir):
-    matrix = DenseMatrix(counted(odd_dir))
-    cosines = matrix.cosines(centred=True)
-    linked = (cosines > 1e-9).any(0)
-    weights = np.where(cosines > 1e-9, cosines, 0)[linked][:, linked]
-    scores = np.linalg.solve(np.eye(len(weights)) - 0.85 * weights / weights.sum(0), np.full(len(weights), 0.15))
-    expected = zip(np.array(matrix.recipes)[linked].tolist(), (weights > 0).sum(0).tolist(), scores)
-    assert_same_rows(tuples(recipe_centrality(spark, odd_dir)), list(expected), tolerance=1e-7)
+    assert_same_rows(tuples(recipe_centrality(spark, odd_dir)), dense_pagerank(counted(odd_dir)), tolerance=1e-7)
 
 
 def test_baselines_minimise_the_penalised_error(spark, at_any_size, odd_dir):

@@ -3,6 +3,7 @@
 import pytest
 
 from tastemesh.operators.evaluation import error_per_user
+from tastemesh.operators.neighbours import nearest_overall
 from tastemesh.operators.prediction import (
     evidence_for_rated,
     evidence_for_unrated,
@@ -13,7 +14,7 @@ from tastemesh.operators.prediction import (
 )
 from tastemesh.operators.ratings import centre_ratings, rating_vectors, recipe_statistics
 from tastemesh.operators.recommendation import advise_against, recommend
-from tastemesh.operators.similarity import DAMPING, cosine_variants, nearest_overall
+from tastemesh.operators.similarity import DAMPING, cosine_variants
 from tests.support import RATINGS, assert_same_rows, frame, tuples
 
 # Stars that users 1 to 4 gave to recipes 1 to 9.
