@@ -1,6 +1,8 @@
 """Random-hyperplane signatures. A signature is a string with one of ``-``, ``0``, ``+`` per plane."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,24 +36,42 @@ def signature(projections: Iterable[Column]) -> Column:
     )
 
 
+def _word_planes(n_planes: int) -> list[range]:
+    return [range(start, min(start + PLANES_PER_WORD, n_planes)) for start in range(0, n_planes, PLANES_PER_WORD)]
+
+
 def packed(signature_text: Column | str, n_planes: int) -> Column:
-    """A signature as integers with two bits per plane: 01 for ``+``, 10 for ``-`` and 00 for ``0``."""
+    """A signature as an array of integers, for fast comparison of very many pairs.
+
+    Each plane takes two bits, from the low end: 01 for ``+``, 10 for ``-`` and 00 for ``0``.
+    """
     digits = F.translate(signature_text, "+-", "12")
-    starts = range(1, n_planes + 1, PLANES_PER_WORD)
-    return F.array(*(F.conv(F.substring(digits, start, PLANES_PER_WORD), 4, 10).cast("bigint") for start in starts))
+    words = (F.reverse(F.substring(digits, planes.start + 1, len(planes))) for planes in _word_planes(n_planes))
+    return F.array(*(F.conv(word, 4, 10).cast("bigint") for word in words))
 
 
-def packed_cosine(left: Column | str, right: Column | str, n_planes: int) -> Column:
-    """Cosine of two packed signatures, by counting bits."""
-    n_words = len(range(0, n_planes, PLANES_PER_WORD))
-    lefts, rights = entries(left, n_words), entries(right, n_words)
+def packed_differences(left: Column | str, right: Column | str, n_planes: int) -> list[Column]:
+    """The bits in which two packed signatures differ, word by word."""
+    n_words = len(_word_planes(n_planes))
+    return [a.bitwiseXOR(b) for a, b in zip(entries(left, n_words), entries(right, n_words))]
+
+
+def equal_on(planes: range, differences: Sequence[Column]) -> Column:
+    """Whether ``packed_differences`` shows none on any of the planes."""
+    masks = [0] * len(differences)
+    for plane in planes:
+        masks[plane // PLANES_PER_WORD] |= 0b11 << 2 * (plane % PLANES_PER_WORD)
+    return reduce(and_, (word.bitwiseAND(mask) == 0 for word, mask in zip(differences, masks) if mask))
 
-    def opposed(a: Column, b: Column) -> Column:
-        differing = a.bitwiseXOR(b)
-        return differing.bitwiseAND(F.shiftright(differing, 1)).bitwiseAND(_LOW_BITS)
 
-    product = total(F.bit_count(a.bitwiseAND(b)) - F.bit_count(opposed(a, b)) for a, b in zip(lefts, rights))
-    return ratio_or_zero(product, F.sqrt(total(map(F.bit_count, lefts)) * total(map(F.bit_count, rights))))
+def packed_cosine(left: Column | str, right: Column | str, n_planes: int) -> Column:
+    """Cosine of two packed signatures, by counting bits."""
+    differences = packed_differences(left, right, n_planes)
+    lefts, rights = entries(left, len(differences)), entries(right, len(differences))
+    agreeing = total(F.bit_count(a.bitwiseAND(b)) for a, b in zip(lefts, rights))
+    opposed = total(F.bit_count(word.bitwiseAND(F.shiftright(word, 1)).bitwiseAND(_LOW_BITS)) for word in differences)
+    norms = F.sqrt(total(map(F.bit_count, lefts)) * total(map(F.bit_count, rights)))
+    return ratio_or_zero(agreeing - opposed, norms)
 
 
 def implied_cosine(signature_cosine: Column | str) -> Column:

@@ -1,9 +1,11 @@
 """Jobs that measure how well known ratings are predicted from the same user's other ratings.
 
 Nothing is held out of the similarities here, so the figures describe fit. For accuracy on unseen
-ratings use ``operators.evaluation.held_out_error``.
+ratings use ``operators.evaluation.held_out_error``. Jobs that take ``users`` cover everyone without it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,14 @@ from tastemesh.operators.lsh import Banding, count_collisions, signed_vectors
 from tastemesh.operators.lsh_tuning import compare_with_signatures
 from tastemesh.operators.prediction import evidence_for_rated, mutual_evidence, predict_known
 from tastemesh.operators.profiles import predict_by_nutrition, predict_by_profile
-from tastemesh.operators.ratings import CELL, rating_vectors, recipe_count, with_recipe_columns
+from tastemesh.operators.ratings import (
+    CELL,
+    rating_vectors,
+    ratings_of,
+    recipe_count,
+    recipes_rated_by,
+    with_recipe_columns,
+)
 from tastemesh.operators.similarity import DAMPING, rescaled, scored_co_ratings
 from tastemesh.sources.lines import read_lines
 from tastemesh.sources.rating_files import dated_ratings_by_item, ratings_by_item, ratings_by_recipe
@@ -29,36 +38,61 @@ def _item_vectors(spark: SparkSession, ratings_path: str, centred: bool) -> Data
     return rating_vectors(ratings_by_item(read_lines(spark, ratings_path)), centred=centred)
 
 
+def _only(rows: DataFrame, users: DataFrame | None) -> DataFrame:
+    return rows if users is None else ratings_of(rows, users)
+
+
+def _error_of(users: DataFrame | None, vectors: DataFrame, predict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The error per user. For some users only, similarities are needed just among the recipes that they rated."""
+    errors = predict(vectors if users is None else recipes_rated_by(vectors, users))
+    return error_per_user(_only(vectors, users), errors).where(F.col("n_rated") > 0)
+
+
 def evaluate_candidates(
-    spark: SparkSession, ratings_path: str, n_planes: int, n_bands: int, seed: int = DEFAULT_SEED, centred: bool = False
+    spark: SparkSession,
+    ratings_path: str,
+    n_planes: int,
+    n_bands: int,
+    users: DataFrame | None = None,
+    seed: int = DEFAULT_SEED,
+    centred: bool = False,
 ) -> Report:
-    """Each user's error when only hashed candidates may be neighbours, and the number of candidate pairs."""
+    """Each user's error when only hashed candidates may be neighbours, and the number of candidate pairs.
+
+    A pair is counted once for every band in which it collides.
+    """
     banding = Banding(n_planes, n_bands)
     signed = signed_vectors(_item_vectors(spark, ratings_path, centred), n_planes, seed)
-    if n_bands == 1:
-        errors = predict_rated(signed, within=["signature"])
-    else:
-        errors = predict_known(evidence_for_rated(signed, banding.match))
-    return report(error_per_user(signed, errors), candidate_pairs=count_collisions(signed, banding))
+
+    def predict(vectors: DataFrame) -> DataFrame:
+        if n_bands == 1:
+            return predict_rated(vectors, within=["signature"])
+        return predict_known(evidence_for_rated(vectors, banding.match))
+
+    return report(_error_of(users, signed, predict), candidate_pairs=count_collisions(signed, banding))
 
 
-def evaluate_rating_profile(spark: SparkSession, ratings_path: str, centred: bool = False) -> Report:
+def evaluate_rating_profile(
+    spark: SparkSession, ratings_path: str, users: DataFrame | None = None, centred: bool = False
+) -> Report:
     """Each user's error under the exact cosine of the ratings, and how many items they have left to rate."""
     vectors = _item_vectors(spark, ratings_path, centred)
-    per_user = error_per_user(vectors, predict_rated(vectors))
+    per_user = _error_of(users, vectors, predict_rated)
     n_unrated = (recipe_count(vectors) - F.col("n_rated")).alias("n_unrated")
     return report(per_user.select("user_id", "n_rated", n_unrated, "n_predicted", "rmse", "mae"))
 
 
-def evaluate_date_profile(spark: SparkSession, ratings_path: str) -> Report:
+def evaluate_date_profile(spark: SparkSession, ratings_path: str, users: DataFrame | None = None) -> Report:
     """Each user's error when items are compared by that user's rating and its date alone."""
-    ratings = materialise(dated_ratings_by_item(read_lines(spark, ratings_path)))
+    ratings = _only(materialise(dated_ratings_by_item(read_lines(spark, ratings_path))), users)
     return report(error_per_user(ratings, predict_by_profile(ratings, [F.col("date_code")])))
 
 
-def evaluate_nutrition_profile(spark: SparkSession, ratings_path: str, recipes_path: str) -> Report:
+def evaluate_nutrition_profile(
+    spark: SparkSession, ratings_path: str, recipes_path: str, users: DataFrame | None = None
+) -> Report:
     """Each user's error when recipes are compared by that user's rating and their nutrition."""
-    ratings = materialise_large(ratings_by_recipe(read_lines(spark, ratings_path)))
+    ratings = _only(materialise_large(ratings_by_recipe(read_lines(spark, ratings_path))), users)
     nutrition = materialise_large(latest_nutrition(read_lines(spark, recipes_path)))
     described = materialise(with_recipe_columns(ratings, nutrition))
     return report(error_per_user(described, predict_by_nutrition(described)))

@@ -43,7 +43,8 @@ def merge_changes(feed: DataFrame, folder: str) -> DataFrame:
     """
     table = StoredTable(feed.sparkSession, f"{folder}/ratings")
     stored = table.read()
-    changed, measured = materialise_and_measure(transitions(stored, valid_changes(feed), "change_id"), rows=F.count("*"))
+    changed = transitions(stored, valid_changes(feed), "change_id")
+    changed, measured = materialise_and_measure(changed, rows=F.count("*"))
     if measured["rows"]:
         stored = table.replace(apply_transitions(stored, changed))
     return stored.where(F.col("rating").isNotNull()).select(*CELL, "rating", "origin")

@@ -56,4 +56,4 @@ def predict_from_candidates(
     banding = Banding(n_planes, n_bands)
     vectors = rating_vectors(ratings_by_item(read_lines(spark, ratings_path)), centred=False)
     predictions = predict(evidence_for_unrated(signed_vectors(vectors, n_planes, seed), users, match=banding.match))
-    return report(write_tuples(predictions.select(*CELL, "prediction").withColumnRenamed("recipe_id", "item_id"), output))
+    return report(write_tuples(predictions.selectExpr("user_id", "recipe_id AS item_id", "prediction"), output))

@@ -44,7 +44,10 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, max_error: float = 1e-8
         .agg(shrunk_count.alias("diagonal"), F.sum(F.col("rating") - mean - F.col("leaning")).alias("target"))
     )
     cells = ratings.select(*CELL)
-    with RepeatedLookup(cells, "recipe_id", "user_id") as raters, RepeatedLookup(cells, "user_id", "recipe_id") as rated:
+    with (
+        RepeatedLookup(cells, "recipe_id", "user_id") as raters,
+        RepeatedLookup(cells, "user_id", "recipe_id") as rated,
+    ):
 
         def couple(vector: DataFrame) -> DataFrame:
             at_users = raters.join(vector.toDF("recipe_id", "value")).groupBy("user_id")

@@ -44,4 +44,5 @@ def fit_blend(ratings: DataFrame, recipes: DataFrame, penalty: float = 1.0) -> D
     # Calories and stars differ by orders of magnitude; a unit diagonal keeps the solution accurate.
     scale = 1 / np.sqrt(np.diag(gram))
     weights = scale * np.linalg.solve(gram * np.outer(scale, scale), scale * sums[:size])
-    return ratings.sparkSession.createDataFrame(pa.table({"term": TERMS, "weight": weights, "n_examples": [n_examples] * size}))
+    fitted = pa.table({"term": TERMS, "weight": weights, "n_examples": [n_examples] * size})
+    return ratings.sparkSession.createDataFrame(fitted)

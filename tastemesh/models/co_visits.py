@@ -18,7 +18,8 @@ def fit_follow_ups(visits: DataFrame, k: int = 20, prior: float = 5.0) -> DataFr
     # The dot product of two vectors of ones, left unscaled, counts their common raters.
     counts = nearest(visits.withColumns({"value": F.lit(1.0), "norm": F.lit(1.0)}), k, positive_only=True)
     lists = counts.join(visits.groupBy("recipe_id").count(), "recipe_id")
-    return lists.select("recipe_id", "neighbour_id", (F.col("similarity") / (F.col("count") + prior)).alias("similarity"))
+    probability = F.col("similarity") / (F.col("count") + prior)
+    return lists.select("recipe_id", "neighbour_id", probability.alias("similarity"))
 
 
 def recommend_follow_ups(ratings: DataFrame, n: int = LIST_LENGTH) -> DataFrame:

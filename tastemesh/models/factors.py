@@ -26,7 +26,7 @@ def predict_from_factors(
     The factors explain what the biases leave over. A user or recipe without training ratings is
     predicted from whichever bias is known.
     """
-    training, scale = materialise_and_measure(training.select(*CELL, "rating"), low=F.min("rating"), high=F.max("rating"))
+    training, scale = materialise_and_measure(training, low=F.min("rating"), high=F.max("rating"))
     if scale["low"] is None:
         return cells.withColumn("prediction", F.lit(None).cast("double"))
 

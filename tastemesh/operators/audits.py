@@ -24,14 +24,16 @@ def describe_splits(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     in_training = F.col("split_name") == TRAINING_SPLIT
     cells = materialise(accepted.groupBy("split_name", "user_id", "item_id").count())
     items = cells.select("split_name", "item_id").distinct()
+    unseen = items.where(~in_training).join(items.where(in_training), "item_id", "left_anti")
+    leaked = cells.where(~in_training).join(cells.where(in_training), ["user_id", "item_id"], "left_semi")
     one = F.lit(1)
     tallies = {
         "n_lines": (lines, one),
         "n_accepted": (cells, F.col("count")),
         "n_users": (cells.select("split_name", "user_id").distinct(), one),
         "n_items": (items, one),
-        "n_unseen_items": (items.where(~in_training).join(items.where(in_training), "item_id", "left_anti"), one),
-        "n_leaked": (cells.where(~in_training).join(cells.where(in_training), ["user_id", "item_id"], "left_semi"), one),
+        "n_unseen_items": (unseen, one),
+        "n_leaked": (leaked, one),
     }
     marks = (rows.select("split_name", weight.alias(name)) for name, (rows, weight) in tallies.items())
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marks)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions.numeric import ratio_or_zero, snap
 from tastemesh.operators.joins import lookup
 from tastemesh.operators.ratings import CELL, has_both_ids, is_usable, latest, ratings_of, with_recipe_columns
-from tastemesh.operators.similarity import PAIR, co_ratings, common_raters
+from tastemesh.operators.similarity import PAIR, as_pair, co_ratings, common_raters
 from tastemesh.storage.scratch import materialise, materialise_large
 
 KEPT, UPDATED, INSERTED, DELETED = "kept", "updated", "inserted", "deleted"
@@ -37,8 +37,8 @@ def transitions(stored: DataFrame, incoming: DataFrame, sequence: str) -> DataFr
     newest = latest(incoming.select(*columns), CELL, sequence)
     concerned = stored.select(*columns).join(newest, CELL, "left_semi")
     before = latest(concerned, CELL, sequence).toDF(*CELL, "old_sequence", "old_rating")
-    compared = newest.join(before, CELL, "left")
-    return compared.where(F.col("old_sequence").isNull() | (F.col(sequence) > F.col("old_sequence"))).drop("old_sequence")
+    is_news = F.col("old_sequence").isNull() | (F.col(sequence) > F.col("old_sequence"))
+    return newest.join(before, CELL, "left").where(is_news).drop("old_sequence")
 
 
 def apply_transitions(stored: DataFrame, changed: DataFrame) -> DataFrame:
@@ -77,12 +77,8 @@ def signed_products(changed: DataFrame, unchanged: DataFrame) -> DataFrame:
     moved = moved.withColumn("moved", F.lit(True))
     everything = moved.union(unchanged.select(*CELL, "rating", "rating", F.lit(False)))
     pairs = common_raters(everything, moved).where(~F.col("moved_a") | (F.col("recipe_a") < F.col("recipe_b")))
-    terms = pairs.select(
-        F.least(*PAIR).alias("recipe_a"),
-        F.greatest(*PAIR).alias("recipe_b"),
-        _retract_and_add(F.col("old_a") * F.col("old_b"), F.col("new_a") * F.col("new_b"), "product"),
-    )
-    return terms.where(F.col("product").isNotNull())
+    products = _retract_and_add(F.col("old_a") * F.col("old_b"), F.col("new_a") * F.col("new_b"), "product")
+    return pairs.select(*as_pair(*PAIR), products).where(F.col("product").isNotNull())
 
 
 def _with_similarity(pairs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.functions.numeric import snap
+from tastemesh.operators.joins import spread
 from tastemesh.operators.ordering import best_first, top_k, with_position
 from tastemesh.storage.scratch import materialise, materialise_and_measure
 
@@ -30,8 +31,8 @@ def approximate_neighbours(
     n_recipes = max(measured["rows"], 1)
     n_blocks = max(n_recipes // block_size, 1)
     keys = _curve_keys(n_curves if n_blocks > 1 else 1, seed)
-    placed = materialise(directions.select("*", F.posexplode(keys("vector")).alias("curve", "key")))
-    ordered = with_position(placed, ["curve", "key", "recipe_id"], "position")
+    placed = spread(directions, "recipe_id").select("*", F.posexplode(keys("vector")).alias("curve", "key"))
+    ordered = with_position(materialise(placed), ["curve", "key", "recipe_id"], "position")
     # The last block of a curve takes in the remainder, so that no block is short.
     block = F.least(F.expr(f"position % {n_recipes} div {block_size}"), F.lit(n_blocks - 1))
     found = (

@@ -38,17 +38,19 @@ class DominantUser:
     basket: DataFrame
     others: DataFrame
 
-    def listed_pairs(self, featured: DataFrame, match: Matcher = common_raters) -> DataFrame:
-        """The exact ``similarity`` of the pairs that others have rated, and of the ``featured`` entries with the basket.
+    def listed_pairs(self, featured: DataFrame | None = None, match: Matcher = common_raters) -> DataFrame:
+        """The pairs that others have rated, and those of the basket with its ``featured`` entries.
 
-        ``pooled`` is the weight with which ``pooled_sums`` counts the pair.
+        ``similarity`` is exact, and ``pooled`` is the weight with which ``pooled_sums`` counts the pair.
         """
         pooled = F.greatest(snap("lead_a", FAINT) * snap("lead_b", FAINT), F.lit(0.0))
         described = [F.least(*PAIR), F.greatest(*PAIR), implied(), pooled]
-        shared = co_ratings(self.others, match).select(*described, cosine_term())
-        added = match(self.basket, featured).where(F.col("recipe_a") != F.col("recipe_b")).select(*described, F.lit(0.0))
-        terms = shared.union(added).toDF(*PAIR, "implied", "pooled", "term").groupBy(*PAIR)
-        return terms.agg((F.sum("term") + F.max("implied")).alias("similarity"), F.max("pooled").alias("pooled"))
+        terms = co_ratings(self.others, match).select(*described, cosine_term())
+        if featured is not None:
+            added = match(self.basket, featured).where(F.col("recipe_a") != F.col("recipe_b"))
+            terms = terms.union(added.select(*described, F.lit(0.0)))
+        pairs = terms.toDF(*PAIR, "implied", "pooled", "term").groupBy(*PAIR)
+        return pairs.agg((F.sum("term") + F.max("implied")).alias("similarity"), F.max("pooled").alias("pooled"))
 
     def pooled_sums(self, values: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """Sums over each recipe's positively similar partners in the basket, as if nobody else had rated them.
@@ -83,8 +85,8 @@ class DominantUser:
 
 def find_dominant_user(vectors: DataFrame) -> DominantUser | None:
     """Split the vectors if one user causes most of the pairs, and enough of them to be worth it."""
-    sizes = vectors.groupBy("user_id").count()
-    user_id, size, all_squares = sizes.agg(F.max_by("user_id", "count"), F.max("count"), F.sum(F.pow("count", 2))).first()
+    sizes = vectors.groupBy("user_id").agg(F.count("*").alias("n"))
+    user_id, size, all_squares = sizes.agg(F.max_by("user_id", "n"), F.max("n"), F.sum(F.pow("n", 2))).first()
     if not size or size <= settings.dominant_ratings(vectors.sparkSession) or 2 * size**2 <= all_squares:
         return None
     is_own = F.col("user_id") == user_id

@@ -11,9 +11,9 @@ from tastemesh.operators.joins import RepeatedLookup, lookup
 from tastemesh.operators.linear_systems import solve
 from tastemesh.operators.ordering import dense_index
 from tastemesh.operators.ratings import CELL, with_recipe_columns, with_user_columns
-from tastemesh.operators.similarity import PAIR, both_ways, non_zero, positive_pairs
+from tastemesh.operators.similarity import PAIR, as_pair, both_ways, non_zero, positive_pairs
 from tastemesh.operators.strong_pairs import strong_pairs
-from tastemesh.storage.scratch import materialise, materialise_and_measure, materialise_large
+from tastemesh.storage.scratch import is_small, materialise, materialise_and_measure, materialise_large
 
 RESTART = 0.15
 
@@ -28,24 +28,27 @@ def component_labels(pairs: DataFrame) -> DataFrame:
     That removes a fixed share of the nodes, so even a long chain takes a logarithmic number of
     steps (Bögeholz, Brand and Todor, 2020), and a hub only ever passes through an aggregate.
     """
-    merges = []
+    labels = None
     for step in count():
         pairs, measured = materialise_and_measure(pairs.select(*PAIR), rows=F.count("*"))
-        if merges and not measured["rows"]:
-            break
+        if labels is not None and not measured["rows"]:
+            return labels
         choices = both_ways(pairs).select("recipe_id", F.explode(F.array("recipe_id", "neighbour_id")).alias("label"))
         first = F.min_by("label", F.xxhash64(F.lit(step), "label"))
-        merges.append(materialise(choices.groupBy("recipe_id").agg(first.alias("label"))))
-        for end, other in (PAIR, reversed(PAIR)):
-            pairs = lookup(pairs, merges[-1].toDF(end, "label"), [end], [other]).select(F.col("label").alias(end), other)
-        pairs = pairs.where(F.col("recipe_a") != F.col("recipe_b"))
-        pairs = pairs.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR).distinct()
+        merges = materialise_large(choices.groupBy("recipe_id").agg(first.alias("label")))
+        if labels is None:
+            labels = merges
+        else:
+            labels = _relabel(labels, "label", merges)
+            labels = labels if is_small(merges) else materialise(labels)
+        pairs = _relabel(_relabel(pairs, "recipe_a", merges), "recipe_b", merges)
+        pairs = pairs.where(F.col("recipe_a") != F.col("recipe_b")).select(*as_pair(*PAIR)).distinct()
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        joined = lookup(earlier, materialise_large(labels).toDF("label", "final"), ["label"], ["recipe_id"], "left")
-        labels = joined.select("recipe_id", F.coalesce("final", "label").alias("label"))
-    return labels
+
+def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by those that they were merged into."""
+    joined = lookup(rows, merges.toDF(column, "merged"), [column], rows.columns, "left")
+    return joined.withColumn(column, F.coalesce("merged", column)).select(*rows.columns)
 
 
 def recipe_families(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -80,7 +83,8 @@ def centrality(vectors: DataFrame, relative_error: float = 1e-7) -> DataFrame:
         ones = dominant.basket.select("recipe_id", F.lit(1.0).alias("value"))
         ends = links.unionByName(dominant.pooled_sums(ones), allowMissingColumns=True)
     else:
-        ends = links = materialise(both_ways(positive_pairs(vectors).selectExpr(*PAIR, "1 AS n", "similarity AS weight")))
+        links = materialise(both_ways(positive_pairs(vectors).withColumnRenamed("similarity", "weight")))
+        ends = links.withColumn("n", F.lit(1))
     nodes = ends.groupBy(F.col("recipe_id").alias("node")).agg(
         F.sum("n").alias("n_links"), F.sum("weight").alias("diagonal"), F.lit(RESTART).alias("target")
     )

@@ -51,6 +51,14 @@ def _join_salted(salted: DataFrame, table: DataFrame, plan: DataFrame, keys: Seq
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def spread(frame: DataFrame, *ids: str) -> DataFrame:
+    """Deal rows out over all tasks, ahead of a step that does much work for each.
+
+    Adaptive execution sizes a stage by its input bytes, and would leave such a step to a few tasks.
+    """
+    return frame.repartition(settings.parallelism(frame.sparkSession), F.xxhash64(*ids))
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -144,14 +152,14 @@ def join_in_tiles(
     return left.join(right.hint("merge"), tile).drop("_row", "_column")
 
 
-def offer_catalogue(requests: DataFrame, catalogue: DataFrame, catalogue_id: str) -> DataFrame:
+def offer_catalogue(requests: DataFrame, catalogue: DataFrame, *catalogue_ids: str) -> DataFrame:
     """Put every request beside every catalogue entry, for results that are defined on that grid.
 
     The catalogue is cut into one shard per task and each request is sent to every shard. Neither
     side is broadcast, and the work grows linearly with the catalogue.
     """
     shards = settings.parallelism(catalogue.sparkSession)
-    sharded = catalogue.withColumn("_shard", F.pmod(F.xxhash64(catalogue_id), F.lit(shards)).cast("int"))
+    sharded = catalogue.withColumn("_shard", F.pmod(F.xxhash64(*catalogue_ids), F.lit(shards)).cast("int"))
     copies = requests.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     sharded, copies = (side.repartitionById(shards, "_shard") for side in (sharded, copies))
     return sharded.join(copies.hint("merge"), "_shard").drop("_shard")

@@ -39,14 +39,10 @@ def solve(system: DataFrame, couple: Coupling, tolerance: float, max_steps: int
         momentum = sums["energy"] / energy if energy else 0.0
         energy = sums["energy"]
         stride = energy / (sums["curvature"] - (momentum * energy / stride if momentum else 0.0))
-        state = state.withColumns(
-            {"direction": scaled + momentum * F.col("direction"), "moved": F.col("response") + momentum * F.col("moved")}
-        ).withColumns(
-            {
-                "solution": F.col("solution") + stride * F.col("direction"),
-                "residual": F.col("residual") - stride * F.col("moved"),
-            }
-        )
+        direction = scaled + momentum * F.col("direction")
+        moved = F.col("response") + momentum * F.col("moved")
+        solution, residual = F.col("solution") + stride * direction, F.col("residual") - stride * moved
+        state = state.select("node", "diagonal", solution, residual, direction, moved).toDF("node", *_CARRIED)
     raise ArithmeticError(f"no solution within {tolerance}: the largest residual is {sums['worst']}")
 
 

@@ -4,17 +4,15 @@ Similar recipes tend to lie on the same side of a random plane. Their signatures
 bands, and recipes that agree throughout a band share a bucket and are *candidates*.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh import settings
 from tastemesh.functions.numeric import pair_count, sum_or_zero
 from tastemesh.functions.signatures import DEFAULT_SEED, plane_signs, signature
 from tastemesh.functions.vectors import entries, total
-from tastemesh.operators.joins import join_in_tiles, lookup
+from tastemesh.operators.joins import join_in_tiles, lookup, spread
 from tastemesh.operators.ratings import with_recipe_columns, with_user_columns
 from tastemesh.operators.similarity import PAIR, common_raters
 from tastemesh.storage.scratch import materialise, materialise_large
@@ -37,10 +35,12 @@ class Banding:
         if not 1 <= self.n_bands <= self.n_planes:
             raise ValueError(f"cannot cut {self.n_planes} planes into {self.n_bands} bands")
 
-    def keys(self, signature_column: str) -> list[Column]:
+    def bands(self) -> list[range]:
         width = self.n_planes // self.n_bands
-        starts = range(0, self.n_planes, width)
-        return [F.substring(signature_column, start + 1, min(width, self.n_planes - start)) for start in starts]
+        return [range(start, min(start + width, self.n_planes)) for start in range(0, self.n_planes, width)]
+
+    def keys(self, signature_column: str) -> list[Column]:
+        return [F.substring(signature_column, planes.start + 1, len(planes)) for planes in self.bands()]
 
     def agreements(self) -> list[Column]:
         """For each band, whether ``signature_a`` and ``signature_b`` are equal in it."""
@@ -69,8 +69,7 @@ class Banding:
 
 def user_signs(ratings: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """The hyperplanes: every user with the array of their ``signs``."""
-    # Hashing is costly and ids are small, so the stage is not left to be sized by its bytes.
-    users = ratings.select("user_id").distinct().repartition(settings.parallelism(ratings.sparkSession), "user_id")
+    users = spread(ratings.select("user_id").distinct(), "user_id")
     return users.withColumn("signs", plane_signs("user_id", n_planes, seed))
 
 
@@ -126,8 +125,3 @@ def sign_rows(per_recipe: DataFrame, n_planes: int) -> DataFrame:
     symbol = F.substr("signature", F.col("plane") + 1, F.lit(1))
     sign = F.when(symbol == "+", 1).when(symbol == "-", -1).otherwise(0)
     return planes.select("recipe_id", "plane", sign.alias("signature_sign"))
-
-
-def prefixes(plane_counts: Sequence[int]) -> dict[int, Banding]:
-    """For each count, the banding that takes just the first so many planes, as a single band."""
-    return {n_planes: Banding(n_planes, 1) for n_planes in plane_counts}

@@ -5,26 +5,41 @@ Fewer planes give a prefix of the longer signature, so each sweep signs the reci
 
 import time
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from statistics import mean
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import at_least, pair_count, snap, sum_or_zero
-from tastemesh.functions.signatures import DEFAULT_SEED, implied_cosine, packed, packed_cosine
+from tastemesh.functions.signatures import (
+    DEFAULT_SEED,
+    equal_on,
+    implied_cosine,
+    packed,
+    packed_cosine,
+    packed_differences,
+)
 from tastemesh.operators.evaluation import error_sweep, settings_frame
-from tastemesh.operators.lsh import Banding, count_collisions, prefixes, signatures, signed_vectors
+from tastemesh.operators.lsh import Banding, count_collisions, signatures, signed_vectors
 from tastemesh.operators.prediction import evidence_for_rated
+from tastemesh.operators.ratings import with_recipe_columns
 from tastemesh.operators.similarity import PAIR, co_ratings, cosine_pairs, cosine_term
-from tastemesh.storage.scratch import temporary_tables
+from tastemesh.storage.scratch import materialise, temporary_tables
+
+
+def _prefixes(plane_counts: Sequence[int]) -> dict[int, Banding]:
+    """For each count, the banding that takes just the first so many planes, as a single band."""
+    return {n_planes: Banding(n_planes, 1) for n_planes in plane_counts}
 
 
 def candidates_by_planes(ratings: DataFrame, plane_counts: Sequence[int]) -> DataFrame:
     """Buckets and candidate pairs with one band, per number of planes. Pairs are counted, not formed."""
     keys = [
         F.struct(F.lit(n_planes).alias("n_planes"), banding.keys("signature")[0].alias("band_key"))
-        for n_planes, banding in prefixes(plane_counts).items()
+        for n_planes, banding in _prefixes(plane_counts).items()
     ]
     keyed = signatures(ratings, max(plane_counts)).select(F.inline(F.array(*keys)))
     sizes = keyed.groupBy("n_planes", "band_key").agg(F.count("*").alias("size"))
@@ -44,7 +59,7 @@ def candidates_by_planes(ratings: DataFrame, plane_counts: Sequence[int]) -> Dat
 
 def error_by_planes(vectors: DataFrame, plane_counts: Sequence[int]) -> DataFrame:
     """The prediction error with one band, per number of planes."""
-    bandings = prefixes(plane_counts)
+    bandings = _prefixes(plane_counts)
     signed = signed_vectors(vectors, max(plane_counts))
     shared = F.coalesce(*(F.when(bandings[n].agreements()[0], n) for n in sorted(plane_counts, reverse=True)))
 
@@ -55,30 +70,39 @@ def error_by_planes(vectors: DataFrame, plane_counts: Sequence[int]) -> DataFram
     return error_sweep(evidence, "n_planes", {n: F.col("shared_planes") >= n for n in plane_counts})
 
 
+def _co_ratings_with_bits(vectors: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    per_recipe = materialise(signatures(vectors, n_planes, seed, "value"))
+    bits = per_recipe.select("recipe_id", packed("signature", n_planes).alias("bits"))
+    return co_ratings(materialise(with_recipe_columns(vectors, bits)))
+
+
 def recall_by_bands(vectors: DataFrame, n_planes: int, band_counts: Sequence[int], threshold: float) -> DataFrame:
     """Among co-rated pairs, per number of bands: candidates, pairs that reach ``threshold``, and both."""
-    pairs = cosine_pairs(signed_vectors(vectors, n_planes), keep=["signature"])
-    similar = at_least("similarity", threshold)
-    outcomes = []
-    for n_bands in band_counts:
-        candidate = Banding(n_planes, n_bands).first_shared_band().isNotNull()
-        outcomes.append(
-            F.struct(
-                F.lit(n_bands).alias("n_bands"),
-                F.count_if(candidate).alias("n_candidates"),
-                F.count_if(similar).alias("n_similar"),
-                F.count_if(similar & candidate).alias("n_found"),
-            )
+    words = {f"word_{at}": word for at, word in enumerate(packed_differences("bits_a", "bits_b", n_planes))}
+    pairs = (
+        _co_ratings_with_bits(vectors, n_planes)
+        .groupBy(*PAIR)
+        .agg(F.sum(cosine_term()).alias("similarity"), *(F.max(word).alias(name) for name, word in words.items()))
+    )
+    differences, similar = [F.col(name) for name in words], at_least("similarity", threshold)
+
+    def outcome(n_bands: int) -> Column:
+        candidate = reduce(or_, (equal_on(planes, differences) for planes in Banding(n_planes, n_bands).bands()))
+        return F.struct(
+            F.lit(n_bands).alias("n_bands"),
+            F.count_if(candidate).alias("n_candidates"),
+            F.count_if(similar).alias("n_similar"),
+            F.count_if(similar & candidate).alias("n_found"),
         )
-    counts = pairs.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+    counts = pairs.agg(F.array(*map(outcome, band_counts)).alias("outcomes")).select(F.inline("outcomes"))
     return counts.withColumn("recall", F.try_divide("n_found", "n_similar"))
 
 
 def compare_with_signatures(vectors: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per co-rated pair: the exact cosine, that of the signatures, their gap, and the estimate that follows."""
-    signed = signed_vectors(vectors, n_planes, seed).withColumn("bits", packed("signature", n_planes))
     pairs = (
-        co_ratings(signed.drop("signature"))
+        _co_ratings_with_bits(vectors, n_planes, seed)
         .groupBy(*PAIR)
         .agg(
             snap(F.sum(cosine_term())).alias("exact_cosine"),
@@ -95,7 +119,7 @@ def runtime_by_planes(vectors: DataFrame, plane_counts: Sequence[int], repeats:
     The search is the one that the jobs run: it ends with the candidates that have a common rater.
     """
     rows = []
-    for n_planes, banding in prefixes(plane_counts).items():
+    for n_planes, banding in _prefixes(plane_counts).items():
         trials = [_timed_trial(vectors, banding) for _ in range(repeats)]
         seconds = {name: mean(trial[name] for trial in trials) for name in ("signature_seconds", "search_seconds")}
         rows.append({"n_planes": n_planes, "n_runs": repeats, **trials[0], **seconds})

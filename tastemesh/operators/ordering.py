@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tastemesh import settings
 from tastemesh.functions.numeric import RANKING_DECIMALS, ranking_key
+from tastemesh.operators.joins import spread
 from tastemesh.storage.scratch import materialise
 
 
@@ -68,6 +69,6 @@ def count_up_to(frame: DataFrame, stop: str, name: str, step: int = 4096) -> Dat
     """
     last = F.col(stop) - 1
     runs = frame.withColumn("_from", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
-    runs = runs.repartition(*runs.columns)
+    runs = spread(runs, *runs.columns)
     run = F.sequence("_from", F.least(F.col("_from") + (step - 1), last))
     return runs.withColumn(name, F.explode(run)).drop("_from")

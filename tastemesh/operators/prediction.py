@@ -18,6 +18,7 @@ from tastemesh.operators.ratings import CELL, ratings_of, with_recipe_columns
 from tastemesh.operators.similarity import (
     PAIR,
     Matcher,
+    as_pair,
     common_raters,
     links_through,
     non_zero,
@@ -27,9 +28,14 @@ from tastemesh.operators.similarity import (
 from tastemesh.storage.scratch import materialise, materialise_large
 
 
+def as_neighbours(ratings: DataFrame) -> DataFrame:
+    """Ratings with their recipe in the role of ``neighbour_id``."""
+    return ratings.withColumnRenamed("recipe_id", "neighbour_id")
+
+
 def follow_links(ratings: DataFrame, links: DataFrame) -> DataFrame:
     """Evidence from every link that leads to a rated recipe, for a few users and many links."""
-    rated = ratings.select("user_id", F.col("recipe_id").alias("neighbour_id"), "rating")
+    rated = as_neighbours(ratings.select(*CELL, "rating"))
     return join_in_tiles(links, rated, ["neighbour_id"], ["recipe_id"], ["user_id"])
 
 
@@ -73,15 +79,9 @@ def evidence_for_rated(vectors: DataFrame, match: Matcher = common_raters, keep:
     return mutual_evidence(scored_co_ratings(with_direction(vectors), match=match), keep)
 
 
-def as_neighbours(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumnRenamed("recipe_id", "neighbour_id")
-
-
 def look_up_similarity(needed: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Turn rows of ``as_neighbours`` with a ``recipe_id`` to predict into evidence, where ``pairs`` links the two."""
-    keyed = needed.withColumns(
-        {"recipe_a": F.least("recipe_id", "neighbour_id"), "recipe_b": F.greatest("recipe_id", "neighbour_id")}
-    )
+    """Evidence from vector entries ``as_neighbours``, where ``pairs`` links them to the ``recipe_id`` beside them."""
+    keyed = needed.select("*", *as_pair("recipe_id", "neighbour_id"))
     # A pair is needed at most once for each rating of either of its recipes.
     popular = F.col("n_ratings") * 2 > settings.rows_per_task(needed.sparkSession)
     return lookup(keyed, pairs.select(*PAIR, "similarity"), PAIR, ["user_id"], may_be_hot=popular).drop(*PAIR)

@@ -64,6 +64,12 @@ def ratings_of(ratings: DataFrame, users: DataFrame) -> DataFrame:
     return materialise_large(with_user_columns(ratings, users.select("user_id").distinct(), "left_semi"))
 
 
+def recipes_rated_by(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Everyone's ratings of the recipes that some users have rated."""
+    recipes = ratings_of(ratings, users).select("recipe_id").distinct()
+    return materialise(with_recipe_columns(ratings, recipes, "left_semi"))
+
+
 def recipe_statistics(ratings: DataFrame) -> DataFrame:
     """Count, sum, mean and the squared norms of each recipe's raw and centred ratings."""
     rating = F.col("rating")
@@ -142,6 +148,14 @@ def matrix_statistics(ratings: DataFrame) -> DataFrame:
     )
 
 
+def busiest_users(ratings: DataFrame, n: int) -> DataFrame:
+    """The ``n`` users with the most ratings, the pairs of recipes that each causes, and their share of all pairs."""
+    sizes = ratings.groupBy("user_id").agg(F.count("*").alias("n_rated"))
+    sizes = sizes.withColumn("n_co_ratings", pair_count("n_rated"))
+    share = F.try_divide("n_co_ratings", sizes.agg(F.sum("n_co_ratings")).scalar())
+    return sizes.orderBy(F.desc("n_rated"), "user_id").limit(n).withColumn("share", share)
+
+
 def with_dense_indexes(ratings: DataFrame) -> DataFrame:
     """Add ``user_index`` and ``item_id``, which number users and recipes from 0 in the order of their ids."""
     ratings = materialise_large(ratings)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions.numeric import ranking_key
 from tastemesh.operators.joins import join_in_tiles, lookup
 from tastemesh.operators.ordering import best_first, count_up_to, top_k, with_position
-from tastemesh.operators.prediction import only_unrated, predict, strongest
+from tastemesh.operators.prediction import as_neighbours, only_unrated, predict, strongest
 from tastemesh.operators.ratings import CELL
 from tastemesh.storage.scratch import materialise
 
@@ -36,7 +36,7 @@ def recommend_and_explain(evidence: DataFrame, n: int = LIST_LENGTH, k: int = NE
 
 def listed_evidence(ratings: DataFrame, lists: DataFrame) -> DataFrame:
     """Evidence on every recipe that is on the list of a rated one, for many users and short lists."""
-    rated = ratings.select("user_id", F.col("recipe_id").alias("neighbour_id"), "rating")
+    rated = as_neighbours(ratings.select(*CELL, "rating"))
     listed = lists.withColumns({"neighbour_id": F.col("recipe_id"), "recipe_id": F.col("neighbour_id")})
     return join_in_tiles(rated, listed, ["neighbour_id"], ["user_id"], ["recipe_id"])
 

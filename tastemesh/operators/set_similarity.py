@@ -5,6 +5,7 @@ set ordered from its rarest ingredient to its commonest, the first two shared on
 in a short head of each (Wang, Li and Feng, 2012). Recipes are matched on *couples* of head
 ingredients. Staples never reach a head, and couples stay rare even when the catalogue outgrows
 the vocabulary many times over. Each match is then checked on the whole sets, so the result is exact.
+Recipes with equal sets take part as one.
 """
 
 from fractions import Fraction
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import join_in_tiles, lookup
-from tastemesh.operators.similarity import PAIR
+from tastemesh.operators.similarity import PAIR, as_pair
 from tastemesh.operators.strong_pairs import strong_pairs
 from tastemesh.storage.scratch import materialise, materialise_and_measure, materialise_large
 
@@ -30,18 +31,42 @@ def similar_sets(sets: DataFrame, threshold: Fraction, max_gathered: int = MAX_G
         sets.groupBy("recipe_id").agg(F.count("*").alias("size")), largest=F.max("size")
     )
     sized = lookup(sets, sizes, ["recipe_id"], ["ingredient"])
-    frequencies = materialise_large(sets.groupBy("ingredient").agg(F.count("*").alias("frequency")))
-    overlaps = _overlaps_by_heads(sized.where(F.col("size") <= max_gathered), frequencies, threshold)
-    if (measured["largest"] or 0) > max_gathered:
-        large = sized.where(F.col("size") > int(max_gathered * threshold**2))
-        oversized = _overlaps_as_vectors(large, sizes, threshold).where(F.greatest("size_a", "size_b") > max_gathered)
-        overlaps = overlaps.unionByName(oversized)
+    distinct, copies = _distinct_sets(sized.where(F.col("size") <= max_gathered))
+    similar = _with_copies(_reaching(_overlaps_by_heads(distinct, threshold), threshold), distinct, copies)
+    if (measured["largest"] or 0) <= max_gathered:
+        return similar
+    large = sized.where(F.col("size") > int(max_gathered * threshold**2))
+    oversized = _overlaps_as_vectors(large, sizes, threshold).where(F.greatest("size_a", "size_b") > max_gathered)
+    return similar.unionByName(_reaching(oversized, threshold))
+
 
+def _reaching(overlaps: DataFrame, threshold: Fraction) -> DataFrame:
     common, product = F.col("n_common"), F.col("size_a") * F.col("size_b")
     reaches = common * common * threshold.denominator**2 >= product * threshold.numerator**2
     return overlaps.where(reaches).select(*PAIR, common, (common / F.sqrt(product)).alias("similarity"))
 
 
+def _distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct set once, under its lowest recipe id, and for that id every ``copy_id`` that has the set."""
+    frequencies = materialise_large(sets.groupBy("ingredient").agg(F.count("*").alias("frequency")))
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "ingredient")))["ingredient"]
+    ranked = lookup(sets, frequencies, ["ingredient"], ["recipe_id"])
+    gathered = materialise(ranked.groupBy(F.col("recipe_id").alias("copy_id")).agg(rarest_first.alias("members")))
+    distinct = gathered.groupBy("members").agg(F.min("copy_id").alias("recipe_id"), F.count("*").alias("n_copies"))
+    distinct = materialise(distinct.withColumn("size", F.size("members").cast("bigint")))
+    return distinct, materialise(lookup(gathered, distinct, ["members"], ["copy_id"]).select("recipe_id", "copy_id"))
+
+
+def _with_copies(similar: DataFrame, distinct: DataFrame, copies: DataFrame) -> DataFrame:
+    """Turn pairs of distinct sets into pairs of recipes, and add the pairs among each set's own copies."""
+    twins = distinct.where(F.col("n_copies") > 1).select("recipe_id", "recipe_id", "size", F.lit(1.0))
+    pairs = materialise(similar.union(twins))
+    pairs = join_in_tiles(copies.toDF("recipe_a", "copy_a"), pairs, ["recipe_a"], ["copy_a"], ["recipe_b"])
+    pairs = join_in_tiles(pairs, copies.toDF("recipe_b", "copy_b"), ["recipe_b"], ["copy_a"], ["copy_b"])
+    once = pairs.where((F.col("recipe_a") != F.col("recipe_b")) | (F.col("copy_a") < F.col("copy_b")))
+    return once.select(*as_pair("copy_a", "copy_b"), "n_common", "similarity")
+
+
 def _share_of(size: Column, share: Fraction) -> Column:
     """``share`` times ``size``, rounded up."""
     return F.ceil(size * share.numerator / share.denominator)
@@ -56,10 +81,11 @@ def _head_keys(gathered: DataFrame, must_share: Fraction, smallest: Fraction, th
     size = F.col("size")
     spare, lowest = size - _share_of(size, must_share), _share_of(size, smallest)
     singles = F.transform(F.slice("members", 1, (spare + 1).cast("int")), lambda member: F.xxhash64(member))
-    head = F.slice("members", 1, (spare + 2).cast("int"))
-    couples = F.flatten(
-        F.transform(head, lambda second, at: F.transform(F.slice("members", 1, at), lambda first: F.xxhash64(first, second)))
-    )
+
+    def couples_ending_in(second: Column, position: Column) -> Column:
+        return F.transform(F.slice("members", 1, position), lambda first: F.xxhash64(first, second))
+
+    couples = F.flatten(F.transform(F.slice("members", 1, (spare + 2).cast("int")), couples_ending_in))
     needs_singles = (_share_of(lowest, threshold) < 2) | (size > MAX_COUPLED_SIZE)
     needs_couples = lowest <= MAX_COUPLED_SIZE
     keys = F.concat(
@@ -76,22 +102,15 @@ def _with_both(pairs: DataFrame, per_recipe: DataFrame) -> DataFrame:
     return pairs
 
 
-def _overlaps_by_heads(sets: DataFrame, frequencies: DataFrame, threshold: Fraction) -> DataFrame:
-    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "ingredient")))["ingredient"]
-    gathered = materialise(
-        lookup(sets, frequencies, ["ingredient"], ["recipe_id"])
-        .groupBy("recipe_id")
-        .agg(F.count("*").alias("size"), rarest_first.alias("members"))
-    )
-    larger = _head_keys(gathered, threshold**2, threshold**2, threshold).toDF("large_id", "large", "key")
-    smaller = _head_keys(gathered, threshold, Fraction(1), threshold).toDF("small_id", "small", "key")
+def _overlaps_by_heads(distinct: DataFrame, threshold: Fraction) -> DataFrame:
+    larger = _head_keys(distinct, threshold**2, threshold**2, threshold).toDF("large_id", "large", "key")
+    smaller = _head_keys(distinct, threshold, Fraction(1), threshold).toDF("small_id", "small", "key")
     met = join_in_tiles(larger, materialise(smaller), ["key"], ["large_id"], ["small_id"]).where(
         (F.array("small", "small_id") < F.array("large", "large_id"))
         & (F.col("small") >= _share_of(F.col("large"), threshold**2))
     )
-    ends = F.least("small_id", "large_id").alias("recipe_a"), F.greatest("small_id", "large_id").alias("recipe_b")
+    candidates = _with_both(materialise(met.select(*as_pair("small_id", "large_id")).distinct()), distinct)
     n_common = F.size(F.array_intersect("members_a", "members_b")).cast("bigint")
-    candidates = _with_both(materialise(met.select(*ends).distinct()), gathered)
     return candidates.select(*PAIR, "size_a", "size_b", n_common.alias("n_common"))
 
 

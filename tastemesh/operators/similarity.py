@@ -27,6 +27,11 @@ DAMPING = 1e-6
 Matcher = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def as_pair(one: str, other: str) -> tuple[Column, Column]:
+    """Two recipe ids as ``recipe_a`` and ``recipe_b``, the lower first."""
+    return F.least(one, other).alias("recipe_a"), F.greatest(one, other).alias("recipe_b")
+
+
 def common_raters(left: DataFrame, right: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """Put each entry of ``left`` beside the same user's entries in ``right``.
 

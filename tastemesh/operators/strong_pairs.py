@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions.numeric import NEGLIGIBLE_ERROR, at_least
 from tastemesh.operators.joins import join_in_tiles, lookup
 from tastemesh.operators.ratings import CELL, with_recipe_columns, with_user_columns
-from tastemesh.operators.similarity import PAIR, co_ratings, non_zero, with_direction
+from tastemesh.operators.similarity import PAIR, as_pair, co_ratings, non_zero, with_direction
 from tastemesh.storage.scratch import materialise, materialise_large
 
 # The longest part that may be set aside, as a share of the threshold. A higher share forms fewer
@@ -70,9 +70,6 @@ def _exact_cosines(candidates: DataFrame, units: DataFrame) -> DataFrame:
     partners = entries.toDF("user_id", "partner_id", "partner_unit")
     return (
         lookup(raters, partners, ["user_id", "partner_id"], ["recipe_id"])
-        .groupBy(
-            F.least("recipe_id", "partner_id").alias("recipe_a"),
-            F.greatest("recipe_id", "partner_id").alias("recipe_b"),
-        )
+        .groupBy(*as_pair("recipe_id", "partner_id"))
         .agg(F.sum(F.col("unit") * F.col("partner_unit")).alias("similarity"))
     )

@@ -7,6 +7,7 @@ from tastemesh.functions.numeric import snap
 from tastemesh.operators.audits import monthly_reach
 from tastemesh.operators.ratings import (
     CELL,
+    busiest_users,
     is_usable,
     latest,
     latest_ratings_with_versions,
@@ -44,6 +45,11 @@ def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix_statistics(counted_ratings(spark, data_dir)).select(n_rows.alias("n_rows"), "*")
 
 
+def pair_work_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty users who cause the most pair work, to spot bots before a similarity run."""
+    return busiest_users(counted_ratings(spark, data_dir), 20)
+
+
 def recipe_means_and_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, mean and squared norms of each recipe's ratings."""
     statistics = recipe_statistics(counted_ratings(spark, data_dir))

@@ -46,4 +46,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not files.is_folder(spark, path):
         # A file stream accepts a folder or a pattern, but not the name of a single file.
         path = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", settings.batch_bytes(spark)).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", settings.batch_bytes(spark))
+    return reader.parquet(path)

@@ -139,7 +139,9 @@ def _numbered(files):
 
 
 def _rating_lines(cells, tail):
-    return [f"{user},{recipe},2019-{1 + user % 12:02}-1{recipe % 9},{stars},{tail(recipe)}" for user, recipe, stars in cells]
+    return [
+        f"{user},{recipe},2019-{1 + user % 12:02}-1{recipe % 9},{stars},{tail(recipe)}" for user, recipe, stars in cells
+    ]
 
 
 def _interaction_lines(chance):
@@ -170,7 +172,7 @@ def _indexed_lines():
 
 def _recipe_lines(chance):
     def record(name, recipe, nutrition, minutes="10", submitted="2011-03-04", description="plain"):
-        return f"{name},{recipe},{minutes},1,{submitted},\"['a', 'b']\",\"{nutrition}\",1,['stir'],{description},['salt'],1"
+        return f"{name},{recipe},{minutes},1,{submitted},\"['a', 'b']\",\"{nutrition}\",1,[],{description},[],0"
 
     records = [record(f"dish {recipe}", recipe, _nutrition(chance)) for recipe in [*range(35), 0, 1, 99]]
     records += [
@@ -186,7 +188,9 @@ def _recipe_lines(chance):
         record("x", "", _nutrition(chance)),
         "x,8,[][1, 2, 3, 4, 5, 6, 7",
     ]
-    header = "name,id,minutes,contributor_id,submitted,tags,nutrition,n_steps,steps,description,ingredients,n_ingredients"
+    header = (
+        "name,id,minutes,contributor_id,submitted,tags,nutrition,n_steps,steps,description,ingredients,n_ingredients"
+    )
     return _numbered({"r.csv": [header, *"\n".join(records).split("\n")]})
 
 

@@ -63,7 +63,8 @@ def test_candidate_predictions_for_a_table_of_users(spark, text_files, odd_dir,
 
 def test_shifted_export(spark, text_files, expected, tmp_path):
     main(["export-shifted", text_files["indexed_lines"], str(tmp_path / "out")], spark)
-    assert sorted(written_tuples(tmp_path / "out")) == sorted(expected("export_shifted_ratings_job", "* EXCLUDE line_id"))
+    written = sorted(written_tuples(tmp_path / "out"))
+    assert written == sorted(expected("export_shifted_ratings_job", "* EXCLUDE line_id"))
 
 
 def test_centred_export_is_tab_separated(spark, text_files, expected, tmp_path):
@@ -85,6 +86,28 @@ def test_nutrition_evaluation_reads_two_kinds_of_files(spark, text_files, expect
     assert_same_rows(tuples(spark.read.parquet(saved)), expected("nutrition_profile_evaluation_job"))
 
 
+@pytest.mark.parametrize(
+    "command, query",
+    [
+        (["evaluate-ratings"], "rating_profile_evaluation_job"),
+        (["evaluate-dates"], "date_profile_evaluation_job"),
+        (["evaluate-candidates", "20", "1"], "lsh_evaluation_job"),
+    ],
+)
+def test_evaluating_some_users_gives_their_rows_of_the_full_result(
+    spark, text_files, expected, tmp_path, command, query
+):
+    main([command[0], text_files["indexed_lines"], *command[1:], "--users", "5,7", "--save", f"{tmp_path}/rows"], spark)
+    rows = [row for row in expected(query) if row[0] in (5, 7)]
+    assert_same_rows(tuples(spark.read.parquet(f"{tmp_path}/rows")), rows)
+
+
+def test_with_one_plane_per_band_hashing_loses_no_neighbour(spark, text_files, expected, tmp_path):
+    main(["evaluate-candidates", text_files["indexed_lines"], "40", "40", "--save", f"{tmp_path}/rows"], spark)
+    exact = expected("rating_profile_evaluation_job", "* EXCLUDE n_unrated")
+    assert_same_rows(tuples(spark.read.parquet(f"{tmp_path}/rows")), exact)
+
+
 def test_candidate_evaluation_prints_the_number_of_candidates(spark, tmp_path, capsys):
     (tmp_path / "ratings.csv").write_text("".join(f"1,{item},2020-01-01,4.0,0,{item}\n" for item in range(4)))
     main(["evaluate-candidates", str(tmp_path / "ratings.csv"), "8", "1"], spark)

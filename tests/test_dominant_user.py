@@ -31,9 +31,9 @@ def data_dir(tmp_path_factory):
     cells += [(user, chance.randrange(N_RECIPES), chance.choice(stars)) for user in range(1, 90) for _ in range(5)]
     cells += [(user, 7, chance.choice(stars)) for user in range(1, 80)]
     faint_leads = [(0, 300, 1e-9), (1, 300, 0.9), (0, 301, 3.000000004), (90, 301, 1.0), (91, 301, 5.0)]
-    numbered = list(enumerate(cells + faint_leads))
-    lines = [(number, "a.csv", f"{u},{r},2020-01-01,{rating:.9f},0,{r}", "train") for number, (u, r, rating) in numbered]
-    tables = {"ratings": [(number, *cell) for number, cell in numbered], "interaction_lines": lines, "indexed_lines": lines}
+    log = [(number, *cell) for number, cell in enumerate(cells + faint_leads)]
+    lines = [(number, "a.csv", f"{u},{r},2020-01-01,{rating:.9f},0,{r}", "train") for number, u, r, rating in log]
+    tables = {"ratings": log, "interaction_lines": lines, "indexed_lines": lines}
     return odd_tables.write_tables(tmp_path_factory.mktemp("dominant"), odd_tables.build() | tables)
 
 

@@ -24,7 +24,8 @@ def share_of_true_neighbours(found, ids, vectors, k=5):
 
 def test_nutrition_neighbours_of_a_large_catalogue(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    assert share_of_true_neighbours(approx_nutrition_neighbours(spark, data_dir), *standardised_nutrition(data_dir)) > 0.97
+    found = approx_nutrition_neighbours(spark, data_dir)
+    assert share_of_true_neighbours(found, *standardised_nutrition(data_dir)) > 0.97
 
 
 def test_nutrition_neighbours_of_a_small_catalogue_are_exact(spark, odd_dir):
@@ -37,7 +38,8 @@ def test_neighbours_when_a_third_of_the_vectors_are_equal(spark, as_if_large):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors[-3:] = 0
     directions = frame(spark, enumerate(vectors.tolist()), "recipe_id BIGINT, vector ARRAY<DOUBLE>")
-    assert share_of_true_neighbours(approximate_neighbours(directions, 5, block_size=128), np.arange(1500), vectors) > 0.95
+    found = approximate_neighbours(directions, 5, block_size=128)
+    assert share_of_true_neighbours(found, np.arange(1500), vectors) > 0.95
 
 
 @pytest.mark.parametrize("n_recipes", [1, 3])
@@ -52,7 +54,8 @@ def test_monthly_reach(spark, data_root, odd_dir, scale):
     months = sql_tables(data_dir).sql(
         """SELECT date_trunc('month', rated_at)::DATE, count(DISTINCT rating_id), list(user_id), list(recipe_id)
         FROM ratings
-        WHERE user_id IS NOT NULL AND recipe_id IS NOT NULL AND isfinite(rating) AND rating >= 0 AND rated_at IS NOT NULL
+        WHERE user_id IS NOT NULL AND recipe_id IS NOT NULL AND isfinite(rating) AND rating >= 0
+            AND rated_at IS NOT NULL
         GROUP BY 1 ORDER BY 1"""
     )
     all_users, all_recipes = set(), set()

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tastemesh.functions.signatures import packed, packed_cosine
+from tastemesh.functions.signatures import equal_on, packed, packed_cosine, packed_differences
 from tastemesh.operators.lsh import Banding, candidate_pairs, count_collisions, signatures
 from tastemesh.operators.lsh_tuning import runtime_by_planes
 from tastemesh.operators.ratings import rating_vectors
@@ -22,18 +22,25 @@ def test_signatures_follow_the_seed(spark):
 
 
 @pytest.mark.parametrize("n_planes", [1, 31, 32, 100])
-def test_packed_cosine_equals_the_plain_one(spark, n_planes):
+def test_packed_signatures_compare_like_plain_ones(spark, n_planes):
     chance = random.Random(n_planes)
     vectors = [chance.choices([-1, 0, 1], k=n_planes) for _ in range(8)] + [[0] * n_planes, [-1] * n_planes]
     pairs = list(combinations(vectors, 2))
-    texts = frame(spark, [["".join("0+-"[sign] for sign in side) for side in pair] for pair in pairs], "a STRING, b STRING")
-    found = texts.select(packed_cosine(packed("a", n_planes), packed("b", n_planes), n_planes))
+    texts = [["".join("0+-"[sign] for sign in side) for side in pair] for pair in pairs]
+    sides = packed("a", n_planes), packed("b", n_planes)
+    last_two = range(max(n_planes - 2, 0), n_planes)
+    found = frame(spark, texts, "a STRING, b STRING").select(
+        packed_cosine(*sides, n_planes), equal_on(last_two, packed_differences(*sides, n_planes))
+    )
+    cosines, agreements = zip(*tuples(found))
     expected = [np.dot(a, b) / (np.linalg.norm(a) * np.linalg.norm(b) or 1) for a, b in pairs]
-    assert [cosine for (cosine,) in tuples(found)] == pytest.approx(expected)
+    assert cosines == pytest.approx(expected)
+    assert list(agreements) == [a[-2:] == b[-2:] for a, b in pairs]
 
 
 def test_leftover_planes_form_a_short_band(spark, at_any_size):
-    signed = frame(spark, enumerate(["++--0", "++--0", "++-+0", "-+0-0", "-----"]), "recipe_id BIGINT, signature STRING")
+    texts = ["++--0", "++--0", "++-+0", "-+0-0", "-----"]
+    signed = frame(spark, enumerate(texts), "recipe_id BIGINT, signature STRING")
     expected = [(0, 1, 3), (0, 2, 2), (0, 3, 1), (1, 2, 2), (1, 3, 1), (2, 3, 1), (0, 4, 1), (1, 4, 1)]
     assert sorted(tuples(candidate_pairs(signed, Banding(5, 2)))) == sorted(expected)
     assert count_collisions(signed, Banding(5, 2)) == sum(n_bands for _, _, n_bands in expected)

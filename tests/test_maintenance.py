@@ -51,5 +51,5 @@ def test_feeds_may_overlap_and_arrive_out_of_order(spark, odd_dir, tmp_path):
     maintenance.store_ratings(counted_ratings(spark, odd_dir), folder)
     for part in ("change_id >= 60", "change_id < 40", "change_id BETWEEN 30 AND 70"):
         maintenance.merge_changes(feed.where(part), folder)
-    refreshed = maintenance.update_similarities(spark, folder)
-    assert_same_rows(tuples(refreshed, *PAIR, "n_common", "similarity"), expected_rows(odd_dir, upkeep.refresh_similarities))
+    refreshed = maintenance.update_similarities(spark, folder).select(*PAIR, "n_common", "similarity")
+    assert_same_rows(tuples(refreshed), expected_rows(odd_dir, upkeep.refresh_similarities))

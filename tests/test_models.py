@@ -49,7 +49,9 @@ def test_factors_predict_better_than_the_mean(spark, data_root):
 def test_factors_ignore_held_out_stars(spark, as_if_large, odd_dir, tmp_path):
     held_out = {(user, recipe) for user, recipe, _ in split_off_latest(counted(odd_dir))[1]}
     altered = with_other_stars(tmp_path, lambda *cell: cell in held_out)
-    first, second = (tuples(learning.factor_model_predictions(spark, folder).drop("truth")) for folder in (odd_dir, altered))
+    first, second = (
+        tuples(learning.factor_model_predictions(spark, folder).drop("truth")) for folder in (odd_dir, altered)
+    )
     assert len(first) == len(held_out) and np.isfinite([prediction for _, _, prediction in first]).all()
     assert_same_rows(first, second, tolerance=1e-6)
 
@@ -98,7 +100,8 @@ def test_content_model_ignores_later_recipes_stars_and_covers_damaged_content(sp
     earlier = earlier_recipes(odd_dir)
     altered = with_other_stars(tmp_path, lambda _, recipe: recipe not in earlier)
     first, second = (
-        tuples(learning.cold_start_rating_model(spark, folder), "recipe_id", "prediction") for folder in (odd_dir, altered)
+        tuples(learning.cold_start_rating_model(spark, folder), "recipe_id", "prediction")
+        for folder in (odd_dir, altered)
     )
     later = sql_tables(odd_dir).sql("SELECT recipe_id FROM recipes WHERE submitted >= '2013-01-01' ORDER BY 1")
     assert sorted((recipe,) for recipe, prediction in first if np.isfinite(prediction)) == later.fetchall()
@@ -127,7 +130,8 @@ def test_nutrition_clusters_are_compact_and_settled(spark, data_root, odd_dir, s
     rows = learning.nutrition_clusters(spark, data_dir).orderBy("recipe_id").toPandas()
     assert rows.recipe_id.tolist() == ids.tolist() and rows.cluster_id.between(0, 7).all()
     clusters, own = np.unique(rows.cluster_id, return_inverse=True)
-    distances = np.array([((vectors - vectors[rows.cluster_id == cluster].mean(0)) ** 2).sum(1) for cluster in clusters])
+    means = [vectors[rows.cluster_id == cluster].mean(0) for cluster in clusters]
+    distances = np.array([((vectors - mean) ** 2).sum(1) for mean in means])
     np.testing.assert_allclose(rows.squared_distance, distances[own, np.arange(len(ids))], atol=1e-9)
     assert rows.squared_distance.sum() < 0.5 * (vectors**2).sum()
     assert (distances.argmin(0) == own).mean() > 0.98

@@ -5,7 +5,8 @@ from tests.support import frame, tuples
 
 
 def test_scores_that_differ_by_noise_tie_and_the_lower_id_wins(spark):
-    scores = frame(spark, [(1, 3, 0.5 + 1e-13), (1, 2, 0.5), (1, 1, 0.4), (1, 4, 0.5 + 2e-9)], "g INT, id INT, s DOUBLE")
+    rows = [(1, 3, 0.5 + 1e-13), (1, 2, 0.5), (1, 1, 0.4), (1, 4, 0.5 + 2e-9)]
+    scores = frame(spark, rows, "g INT, id INT, s DOUBLE")
     assert sorted(tuples(top_k(scores, ["g"], best_first("s", "id"), 3), "place", "id")) == [(1, 4), (2, 2), (3, 3)]
 
 

@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tastemesh import settings
+from tastemesh.operators import link_lists
+from tastemesh.operators.everyone import recommend_to_everyone
 from tastemesh.operators.profiles import predict_by_profile
 from tastemesh.operators.ratings import rating_vectors
 from tastemesh.operators.set_similarity import similar_sets
-from tastemesh.operators.shortlists import recommend_to_everyone
-from tastemesh.operators.similarity import positive_pairs
 from tastemesh.operators.strong_pairs import strong_pairs
-from tests.support import RATINGS, DenseMatrix, assert_same_rows, frame, skewed_ratings, tuples
+from tests.support import RATINGS, DenseMatrix, assert_same_rows, configured, frame, skewed_ratings, tuples
 
 
 def exhaustive_recommendations(rows, n):
@@ -29,10 +30,13 @@ def exhaustive_recommendations(rows, n):
         yield from ((user, place, *entry) for place, entry in enumerate(best, 1))
 
 
-def test_recommendations_for_everyone(spark, at_any_size):
+@pytest.mark.parametrize("dominant_ratings", [10, 1000])
+def test_recommendations_for_everyone(spark, as_if_large, monkeypatch, dominant_ratings):
+    monkeypatch.setattr(link_lists, "MAX_HEAD", 8)
     rows = skewed_ratings(11, n_users=300, n_recipes=120, per_user=6)
     vectors = rating_vectors(frame(spark, rows, RATINGS), centred=True)
-    found = recommend_to_everyone(vectors, positive_pairs(vectors), 2, (3, 9))
+    with configured(spark, {settings.DOMINANT_RATINGS: dominant_ratings}):
+        found = recommend_to_everyone(vectors, 2, depth=2)
     assert_same_rows(tuples(found), list(exhaustive_recommendations(rows, 2)))
 
 
@@ -47,10 +51,13 @@ def test_strong_pairs(spark, threshold):
         for a, b in np.argwhere(np.triu(cosines).round(9) >= threshold)
     ]
     assert expected
-    assert_same_rows(tuples(strong_pairs(rating_vectors(frame(spark, rows, RATINGS), centred=False), threshold)), expected)
+    vectors = rating_vectors(frame(spark, rows, RATINGS), centred=False)
+    assert_same_rows(tuples(strong_pairs(vectors, threshold)), expected)
 
 
-@pytest.mark.parametrize("threshold, max_gathered", [(Fraction(4, 5), 4096), (Fraction(4, 5), 40), (Fraction(1, 2), 4096)])
+@pytest.mark.parametrize(
+    "threshold, max_gathered", [(Fraction(4, 5), 4096), (Fraction(4, 5), 40), (Fraction(1, 2), 4096)]
+)
 def test_similar_sets_of_all_sizes(spark, threshold, max_gathered):
     chance = random.Random(13)
     sets = []
