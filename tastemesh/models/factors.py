@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tastemesh import settings
 from tastemesh.functions.vectors import dot
 from tastemesh.models.biases import fit_biases
-from tastemesh.operators.joins import lookup
+from tastemesh.operators.joins import lookup, task_count
 from tastemesh.operators.ordering import with_position
 from tastemesh.operators.ratings import CELL
 from tastemesh.storage.scratch import materialise, materialise_and_measure
@@ -33,7 +33,7 @@ def predict_from_factors(
     biases = fit_biases(training, penalty=3.0, max_error=0.25)
     slots = {"user": _slots(biases.users, "user_id"), "recipe": _slots(biases.recipes, "recipe_id")}
     examples = _with_slots(biases.with_baseline(training), slots)
-    blocks = settings.parallelism(training.sparkSession)
+    blocks = task_count(training)
     model = ALS(
         rank=rank,
         maxIter=iterations,

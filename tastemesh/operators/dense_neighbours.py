@@ -11,9 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh import settings
 from tastemesh.functions.numeric import snap
-from tastemesh.operators.joins import spread
+from tastemesh.operators.joins import spread, task_count
 from tastemesh.operators.ordering import best_first, top_k, with_position
 from tastemesh.storage.scratch import materialise, materialise_and_measure
 
@@ -37,7 +36,7 @@ def approximate_neighbours(
     block = F.least(F.expr(f"position % {n_recipes} div {block_size}"), F.lit(n_blocks - 1))
     found = (
         ordered.select("curve", block.alias("block"), "recipe_id", "vector")
-        .repartition(settings.parallelism(directions.sparkSession), "curve", "block")
+        .repartition(task_count(directions), "curve", "block")
         .groupBy("curve", "block")
         .applyInPandas(_block_search(k), "recipe_id BIGINT, neighbour_id BIGINT, similarity DOUBLE")
     )

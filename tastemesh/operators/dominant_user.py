@@ -35,6 +35,7 @@ class DominantUser:
     Both carry their recipe's ``lead``, which is null for a recipe that is not in the basket.
     """
 
+    user_id: int
     basket: DataFrame
     others: DataFrame
 
@@ -82,6 +83,20 @@ class DominantUser:
         )
         return both_ways(pairs.where(F.col("weight") != 0))
 
+    def with_neighbour_rating(self, links: DataFrame) -> DataFrame:
+        """The links that lead into the basket, with the user's ``rating`` of their neighbour."""
+        rated = self.basket.select(F.col("recipe_id").alias("neighbour_id"), "rating")
+        return lookup(materialise(links), rated, ["neighbour_id"], ["recipe_id"])
+
+    def predictions(self, within: Sequence[str] = ()) -> DataFrame:
+        """The user's ``prediction`` for every recipe that is positively similar to another in the basket."""
+        pooled = self.pooled_sums(self.basket.select("recipe_id", F.col("rating").alias("value")), within)
+        corrections = self.with_neighbour_rating(self.corrections(within))
+        terms = pooled.union(corrections.select("recipe_id", "n", "weight", F.col("weight") * F.col("rating")))
+        prediction = snap(F.try_divide(F.sum("weighted"), F.sum("weight")))
+        sums = terms.groupBy("recipe_id").agg(F.sum("n").alias("n_neighbours"), prediction.alias("prediction"))
+        return sums.where(F.col("n_neighbours") > 0).withColumn("user_id", F.lit(self.user_id).cast("bigint"))
+
 
 def find_dominant_user(vectors: DataFrame) -> DominantUser | None:
     """Split the vectors if one user causes most of the pairs, and enough of them to be worth it."""
@@ -92,4 +107,4 @@ def find_dominant_user(vectors: DataFrame) -> DominantUser | None:
     is_own = F.col("user_id") == user_id
     basket = materialise(vectors.where(is_own).withColumn("lead", ratio_or_zero("value", "norm")))
     others = with_recipe_columns(vectors.where(~is_own), basket.select("recipe_id", "lead"), "left")
-    return DominantUser(basket, materialise(others))
+    return DominantUser(user_id, basket, materialise(others))

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import absolute_error, sum_or_zero
+from tastemesh.operators.cell_model import fit_cell_model
 from tastemesh.operators.known_ratings import strongest_evidence_for_rated
-from tastemesh.operators.prediction import evidence_for_cells, predict, weighted_mean
+from tastemesh.operators.prediction import weighted_mean
 from tastemesh.operators.ratings import CELL, rating_vectors
-from tastemesh.operators.similarity import positive_pairs
 
 MAX_SPREAD = 5
 
@@ -89,8 +89,7 @@ def error_by_neighbour_count(vectors: DataFrame, counts: Sequence[int]) -> DataF
 
 def held_out_error(training: DataFrame, held_out: DataFrame, by: str) -> DataFrame:
     """The error on ratings that the centred similarities have never seen, per value of ``by``."""
-    vectors = rating_vectors(training, centred=True)
-    predictions = predict(evidence_for_cells(held_out, vectors, positive_pairs(vectors)))
+    predictions = fit_cell_model(rating_vectors(training, centred=True)).predict(held_out)
     scored = held_out.join(predictions, CELL, "left").withColumn("abs_error", absolute_error("prediction", "rating"))
     return scored.groupBy(by).agg(F.count("*").alias("n_ratings"), *error_measures())
 

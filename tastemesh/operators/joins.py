@@ -20,6 +20,9 @@ from tastemesh.storage.scratch import is_small, materialise
 # the list is no larger than any on it, so it is under 1/50,000 of its table and is joined unsplit.
 MAX_SPLIT_GROUPS = 50_000
 
+# A cluster that adds executors on demand may report hardly any cores at first.
+MIN_TASKS = 8
+
 
 def _split_plan(frame: DataFrame, keys: Sequence[str], rows_per_piece: int, name: str) -> DataFrame:
     """The largest groups, with the number of pieces to cut each into as column ``name``."""
@@ -51,12 +54,20 @@ def _join_salted(salted: DataFrame, table: DataFrame, plan: DataFrame, keys: Seq
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def spread(frame: DataFrame, *ids: str) -> DataFrame:
-    """Deal rows out over all tasks, ahead of a step that does much work for each.
+def task_count(frame: DataFrame) -> int:
+    """Tasks for a step that does much work on each row of the frame.
 
     Adaptive execution sizes a stage by its input bytes, and would leave such a step to a few tasks.
+    A small frame gets one task per core, since more would only make more small files.
     """
-    return frame.repartition(settings.parallelism(frame.sparkSession), F.xxhash64(*ids))
+    spark = frame.sparkSession
+    tasks = settings.parallelism(spark)
+    return min(tasks, max(spark.sparkContext.defaultParallelism, MIN_TASKS)) if is_small(frame) else tasks
+
+
+def spread(frame: DataFrame, *ids: str) -> DataFrame:
+    """Deal rows out over ``task_count`` tasks."""
+    return frame.repartition(task_count(frame), F.xxhash64(*ids))
 
 
 def lookup(
@@ -129,19 +140,18 @@ def join_in_tiles(
 
     A large group is cut into row pieces and column pieces by the hash of its ids. Each tile of
     that grid is a join key of its own, so the group's matches are spread over the cluster and
-    every match is produced exactly once. Pass the side that tends to be smaller as ``right``.
+    every match is produced exactly once. If both sides are small, ``right`` is broadcast.
     """
     spark = left.sparkSession
-    # Task counts are explicit because adaptive execution would size these stages by their small input.
-    tasks = settings.parallelism(spark)
     if is_small(right):
-        # A small left side cannot be skewed to any effect, and a following aggregate can reuse its layout.
-        layout = left_ids if is_small(left) else [*keys, *left_ids]
-        return left.repartition(tasks, *layout).join(F.broadcast(right), list(keys))
+        return _join_to_small(left, right, keys, left_ids)
+    if is_small(left):
+        own = [name for name in (*left.columns, *right.columns) if name not in keys]
+        return _join_to_small(right, left, keys, right_ids).select(*keys, *own)
 
     rows = _split_plan(left, keys, settings.tile_rows(spark), "_rows")
     columns = _split_plan(right, keys, settings.tile_rows(spark), "_columns")
-    tile = [*keys, "_row", "_column"]
+    tile, tasks = [*keys, "_row", "_column"], settings.parallelism(spark)
 
     def placed(side: DataFrame, row: Column, column: Column) -> DataFrame:
         planned = _with_plan(_with_plan(side, rows, keys), columns, keys)
@@ -152,13 +162,23 @@ def join_in_tiles(
     return left.join(right.hint("merge"), tile).drop("_row", "_column")
 
 
+def _join_to_small(rows: DataFrame, small: DataFrame, keys: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    """Broadcast ``small`` to rows that are laid out by their ids, which a following aggregate can reuse.
+
+    Rows without a match go first. One id then has at most as many rows and matches as ``small`` has rows.
+    """
+    if not is_small(rows):
+        rows = rows.join(F.broadcast(small), list(keys), "left_semi")
+    return rows.repartition(task_count(rows), *ids).join(F.broadcast(small), list(keys))
+
+
 def offer_catalogue(requests: DataFrame, catalogue: DataFrame, *catalogue_ids: str) -> DataFrame:
     """Put every request beside every catalogue entry, for results that are defined on that grid.
 
     The catalogue is cut into one shard per task and each request is sent to every shard. Neither
     side is broadcast, and the work grows linearly with the catalogue.
     """
-    shards = settings.parallelism(catalogue.sparkSession)
+    shards = task_count(catalogue)
     sharded = catalogue.withColumn("_shard", F.pmod(F.xxhash64(*catalogue_ids), F.lit(shards)).cast("int"))
     copies = requests.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     sharded, copies = (side.repartitionById(shards, "_shard") for side in (sharded, copies))

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemesh import settings
 from tastemesh.functions.numeric import RANKING_DECIMALS, ranking_key
-from tastemesh.operators.joins import spread
+from tastemesh.operators.joins import spread, task_count
 from tastemesh.storage.scratch import materialise
 
 
@@ -52,7 +51,7 @@ def number_blocks(frame: DataFrame, block: Sequence[str], name: str) -> DataFram
 
 def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position, from 0, in a total order, by way of a range-partitioned sort."""
-    ranges = frame.repartitionByRange(settings.parallelism(frame.sparkSession), *order)
+    ranges = frame.repartitionByRange(task_count(frame), *order)
     ordered = ranges.sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
     return number_blocks(ordered, ["_range"], name).drop("_range")
 

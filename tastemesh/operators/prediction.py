@@ -25,7 +25,7 @@ from tastemesh.operators.similarity import (
     scored_co_ratings,
     with_direction,
 )
-from tastemesh.storage.scratch import materialise, materialise_large
+from tastemesh.storage.scratch import materialise
 
 
 def as_neighbours(ratings: DataFrame) -> DataFrame:
@@ -79,19 +79,12 @@ def evidence_for_rated(vectors: DataFrame, match: Matcher = common_raters, keep:
     return mutual_evidence(scored_co_ratings(with_direction(vectors), match=match), keep)
 
 
-def look_up_similarity(needed: DataFrame, pairs: DataFrame) -> DataFrame:
+def look_up_similarity(needed: DataFrame, pairs: DataFrame, how: str = "inner") -> DataFrame:
     """Evidence from vector entries ``as_neighbours``, where ``pairs`` links them to the ``recipe_id`` beside them."""
     keyed = needed.select("*", *as_pair("recipe_id", "neighbour_id"))
     # A pair is needed at most once for each rating of either of its recipes.
     popular = F.col("n_ratings") * 2 > settings.rows_per_task(needed.sparkSession)
-    return lookup(keyed, pairs.select(*PAIR, "similarity"), PAIR, ["user_id"], may_be_hot=popular).drop(*PAIR)
-
-
-def evidence_for_cells(cells: DataFrame, vectors: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Evidence on given combinations of user and recipe, from a table of similar pairs."""
-    asked = materialise_large(cells.select(*CELL).distinct())
-    rated = as_neighbours(ratings_of(vectors, asked))
-    return look_up_similarity(join_in_tiles(rated, asked, ["user_id"], ["neighbour_id"], ["recipe_id"]), pairs)
+    return lookup(keyed, pairs.select(*PAIR, "similarity"), PAIR, ["user_id"], how, may_be_hot=popular).drop(*PAIR)
 
 
 def strongest(evidence: DataFrame, k: int) -> DataFrame:

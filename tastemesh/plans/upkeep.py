@@ -33,7 +33,9 @@ def merge_rating_changes(spark: SparkSession, data_dir: str, output: str | None
 def refresh_similarities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the uncentred similarities of the ratings, and update them for the feed of changes."""
     output = output or fresh_path(spark, "rating_store")
-    merge_rating_changes(spark, data_dir, output)
+    maintenance.store_ratings(counted_ratings(spark, data_dir), output)
+    maintenance.update_similarities(spark, output)
+    maintenance.merge_changes(read_table(spark, data_dir, "rating_changes"), output)
     return maintenance.update_similarities(spark, output).select(*PAIR, "n_common", "similarity")
 
 

@@ -2,21 +2,27 @@
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Hash joins skip two sorts. Spark picks them only once it has seen that every partition is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs come back to the same generated code, which the default cache of 100 would evict.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# These give way to whatever the cluster or the caller has set.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Hash joins skip two sorts. Spark picks them only once it has seen that every partition is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def start_session(name: str = "tastemesh", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (conf or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark

@@ -6,7 +6,7 @@ write is simply ignored and readers never see half of one. A table has one write
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -34,12 +34,11 @@ class StoredTable:
 
     def version(self) -> int | None:
         """Number of the newest finished commit, or None for a table that has none."""
-        live = self._live_commits()
-        return live[0].number if live else None
+        return next((commit.number for commit in self._live_commits()), None)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The content now, or as it was after commit ``version``."""
-        live = self._live_commits(version)
+        live = list(self._live_commits(version))
         if not live:
             raise FileNotFoundError(f"no finished commit in {self.path}")
         return self.spark.read.parquet(*(commit.path for commit in live))
@@ -55,7 +54,7 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """Folders that the current content does not need, for whoever looks after retention."""
-        live = self._live_commits()
+        live = list(self._live_commits())
         return [commit.path for commit in self._attempts() if live and commit.number < live[-1].number]
 
     def _commit(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
@@ -67,15 +66,13 @@ class StoredTable:
         names = filter(None, map(_COMMIT_NAME.fullmatch, files.names_in(self.spark, self.path)))
         return sorted((Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names), reverse=True)
 
-    def _live_commits(self, version: int | None = None) -> list[Commit]:
+    def _live_commits(self, version: int | None = None) -> Iterator[Commit]:
         """Finished commits, newest first, back to the last snapshot."""
-        live = []
         for commit in self._attempts():
             if (version is None or commit.number <= version) and files.exists(self.spark, f"{commit.path}/_SUCCESS"):
-                live.append(commit)
+                yield commit
                 if commit.kind == SNAPSHOT:
-                    break
-        return live
+                    return
 
 
 class ChangeTable(StoredTable):

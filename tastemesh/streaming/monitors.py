@@ -4,14 +4,16 @@ Both monitors drop repeated deliveries in Spark's state store, which keeps one i
 good. For a long-running stream choose the RocksDB state store, which holds them on disk.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.operators.cell_model import CellModel, fit_cell_model
 from tastemesh.operators.changes import sets_rating
 from tastemesh.operators.joins import lookup
-from tastemesh.operators.prediction import evidence_for_cells, predict, with_error
+from tastemesh.operators.prediction import with_error
 from tastemesh.operators.ratings import CELL, is_usable, latest, rating_vectors
-from tastemesh.operators.similarity import positive_pairs
 from tastemesh.storage.stored import ChangeTable, StoredTable
 from tastemesh.streaming.live_table import LiveTable
 
@@ -61,10 +63,12 @@ class PredictionMonitor(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame):
         super().__init__(spark, folder)
-        self._vectors = StoredTable(spark, f"{folder}/model_ratings").read_or_build(
-            lambda: rating_vectors(ratings, centred=True)
-        )
-        self._pairs = StoredTable(spark, f"{folder}/model_pairs").read_or_build(lambda: positive_pairs(self._vectors))
+        fit = cache(lambda: fit_cell_model(rating_vectors(ratings, centred=True)))
+
+        def stored(part: str) -> DataFrame:
+            return StoredTable(spark, f"{folder}/model/{part}").read_or_build(lambda: getattr(fit(), part))
+
+        self._model = CellModel(*map(stored, CellModel._fields))
         self._scores = ChangeTable(spark, f"{folder}/scores")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -72,8 +76,7 @@ class PredictionMonitor(LiveTable):
         return given.dropDuplicates(["change_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        predictions = predict(evidence_for_cells(batch, self._vectors, self._pairs))
-        scored = with_error(lookup(batch, predictions, CELL, ["change_id"], "left"))
+        scored = with_error(lookup(batch, self._model.predict(batch), CELL, ["change_id"], "left"))
         self._scores.append(batch_id, scored.select("change_id", *CELL, "truth", "prediction", "abs_error"))
 
     def current(self) -> DataFrame:

@@ -2,14 +2,10 @@ import os
 
 import pytest
 
-from tastemesh import settings
 from tastemesh.session import start_session
 from tastemesh.storage.scratch import temporary_tables
 from tests import odd_tables
-from tests.support import configured
-
-# Settings under which a few rows take the same code paths as a very large table.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, settings.ROWS_PER_TASK: 12, settings.TILE_ROWS: 4}
+from tests.support import AS_IF_LARGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +16,7 @@ def session(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    started = start_session("tastemesh tests", "local[4]", conf)
+    started = start_session("tastemesh tests", "local[*]", conf)
     started.sparkContext.setLogLevel("ERROR")
     yield started
     started.stop()

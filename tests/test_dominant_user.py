@@ -32,8 +32,9 @@ def data_dir(tmp_path_factory):
     cells += [(user, 7, chance.choice(stars)) for user in range(1, 80)]
     faint_leads = [(0, 300, 1e-9), (1, 300, 0.9), (0, 301, 3.000000004), (90, 301, 1.0), (91, 301, 5.0)]
     log = [(number, *cell) for number, cell in enumerate(cells + faint_leads)]
-    lines = [(number, "a.csv", f"{u},{r},2020-01-01,{rating:.9f},0,{r}", "train") for number, u, r, rating in log]
-    tables = {"ratings": log, "interaction_lines": lines, "indexed_lines": lines}
+    lines = [(number, "a.csv", f"{u},{r},2020-01-01,{rating:.9f},0,{r}") for number, u, r, rating in log]
+    splits = [(*line, "train" if line[0] % 6 else "test") for line in lines]
+    tables = {"ratings": log, "interaction_lines": lines, "indexed_lines": splits}
     return odd_tables.write_tables(tmp_path_factory.mktemp("dominant"), odd_tables.build() | tables)
 
 
@@ -57,6 +58,8 @@ def test_equally_busy_users_are_not_dominant(spark):
         "recommend_from_neighbour_lists",
         "nearest_two_prediction_job",
         "top_two_neighbours",
+        "split_evaluation",
+        "stream_prediction_monitor",
     ],
 )
 def test_results_equal_those_over_all_pairs(spark, data_dir, name):

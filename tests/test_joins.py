@@ -45,6 +45,15 @@ def test_tiles_hold_every_match_once(at_any_size, facts):
     assert Counter(tuples(tiled)) == Counter(tuples(facts.join(right, "key")))
 
 
+@pytest.mark.parametrize("small_first", [False, True])
+def test_tiles_when_only_one_side_is_small(spark, facts, small_first):
+    sides = [(facts, ["id"]), (frame(spark, FACTS[:9], "key BIGINT, other BIGINT"), ["other"])]
+    (left, left_ids), (right, right_ids) = reversed(sides) if small_first else sides
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
+        tiled = join_in_tiles(left, right, ["key"], left_ids, right_ids)
+    assert Counter(tuples(tiled)) == Counter(tuples(left.join(right, "key")))
+
+
 def test_groups_beyond_the_split_list_lose_no_rows(as_if_large, monkeypatch, facts):
     monkeypatch.setattr(joins, "MAX_SPLIT_GROUPS", 2)
     right = facts.toDF("key", "other")

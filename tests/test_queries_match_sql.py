@@ -1,11 +1,17 @@
 """Every query that SQL can state returns the rows, columns and types of that SQL."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tastemesh.plans.index import all_queries, expected_sql, queries_with_sql
+from tastemesh.storage.scratch import temporary_tables
 from tests import odd_tables
-from tests.support import assert_same_rows, sql_tables, tuples
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, sql_tables, tuples
 
 SQL_TYPES = {"int": "INTEGER", "string": "VARCHAR", "array<double>": "DOUBLE[]"}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -24,45 +30,70 @@ SUMMARIES = [
 ]
 
 
-@pytest.fixture
-def written_frames(monkeypatch):
-    """The frames that a query writes on its way."""
-    frames = []
-    create = DataFrameWriter.__init__
+class Outcome(NamedTuple):
+    dtypes: list[tuple[str, str]]
+    rows: list[tuple]
+    plans: str
+
+
+def run_all(spark, request, test, data_dir):
+    """Run the queries selected for a test, several at a time because each leaves most cores idle.
+
+    Returns a future per query. Its ``plans`` cover the result and all that was written on the way.
+    """
+    current = threading.local()
+    create_writer = DataFrameWriter.__init__
 
     def record(writer, frame):
-        frames.append(frame)
-        create(writer, frame)
+        getattr(current, "frames", []).append(frame)
+        create_writer(writer, frame)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    return frames
+    def run(name):
+        current.frames = []
+        with temporary_tables(spark):
+            result = all_queries()[name](spark, data_dir)
+            plans = [frame._jdf.queryExecution().sparkPlan().toString() for frame in (*current.frames, result)]
+            return Outcome(result.dtypes, tuples(result), "\n".join(plans))
 
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    with patch.object(DataFrameWriter, "__init__", record), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
-def assert_matches_sql(spark, name, data_dir):
-    result = all_queries()[name](spark, data_dir)
+
+@pytest.fixture(scope="module")
+def on_samples(session, request, data_root):
+    return run_all(session, request, test_on_the_sample_tables, f"{data_root}/sf0.001")
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(session, request, odd_dir):
+    with configured(session, AS_IF_LARGE):
+        return run_all(session, request, test_on_odd_rows_with_the_plans_for_large_tables, odd_dir)
+
+
+def assert_matches_sql(name, data_dir, dtypes, rows):
     expected = sql_tables(data_dir).sql(expected_sql(name))
-    assert result.columns == expected.columns
-    assert [SQL_TYPES.get(kind, kind.upper()) for _, kind in result.dtypes] == [str(kind) for kind in expected.types]
-    rows = tuples(result)
+    assert [column for column, _ in dtypes] == expected.columns
+    assert [SQL_TYPES.get(kind, kind.upper()) for _, kind in dtypes] == [str(kind) for kind in expected.types]
     assert rows
     assert_same_rows(rows, expected.fetchall())
-    return result
 
 
 @pytest.mark.parametrize("name", queries_with_sql())
-def test_on_the_sample_tables(spark, data_root, name):
-    assert_matches_sql(spark, name, f"{data_root}/sf0.001")
+def test_on_the_sample_tables(on_samples, data_root, name):
+    outcome = on_samples[name].result()
+    assert_matches_sql(name, f"{data_root}/sf0.001", outcome.dtypes, outcome.rows)
 
 
 @pytest.mark.parametrize("name", queries_with_sql())
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, as_if_large, written_frames, capsys, odd_dir, name):
-    result = assert_matches_sql(spark, name, odd_dir)
-    for frame in [*written_frames, result]:
-        frame.explain()
-    plans = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plans]
+def test_on_odd_rows_with_the_plans_for_large_tables(on_odd_rows, odd_dir, name):
+    outcome = on_odd_rows[name].result()
+    assert_matches_sql(name, odd_dir, outcome.dtypes, outcome.rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in outcome.plans]
 
 
 @pytest.mark.parametrize("name", SUMMARIES)
 def test_summaries_of_empty_tables(spark, tmp_path, name):
-    assert_matches_sql(spark, name, odd_tables.write_tables(tmp_path, dict.fromkeys(odd_tables.COLUMNS, [])))
+    data_dir = odd_tables.write_tables(tmp_path, dict.fromkeys(odd_tables.COLUMNS, []))
+    result = all_queries()[name](spark, data_dir)
+    assert_matches_sql(name, data_dir, result.dtypes, tuples(result))
