@@ -12,8 +12,9 @@ from tastemesh.storage.scratch import materialise_and_measure
 
 def cluster_by_nutrition(recipes: DataFrame, k: int, seed: int = 42) -> DataFrame:
     """Each recipe's ``cluster_id`` under k-means, and its ``squared_distance`` from the mean of that cluster."""
-    points, measured = materialise_and_measure(standardised_nutrition(recipes), rows=F.count("*"))
-    if measured["rows"]:
+    points, measured = materialise_and_measure(standardised_nutrition(recipes), top=F.max(F.array_max("vector")))
+    # Without a positive z-score all recipes are equal, and k-means cannot be fitted to a single point.
+    if measured["top"]:
         points = points.withColumn("features", array_to_vector(F.col("vector")))
         points = KMeans(k=k, seed=seed, maxIter=40, tol=1e-2, predictionCol="cluster_id").fit(points).transform(points)
     else:

@@ -6,9 +6,10 @@ from itertools import islice
 import numpy as np
 import pytest
 
+from tastemesh.models.clusters import cluster_by_nutrition
 from tastemesh.plans import learning
 from tests import odd_tables
-from tests.support import assert_same_rows, counted, sql_tables, standardised_nutrition, tuples, usable_nutrition
+from tests.support import assert_same_rows, counted, frame, sql_tables, standardised_nutrition, tuples, usable_nutrition
 
 
 def split_off_latest(rows):
@@ -135,3 +136,11 @@ def test_nutrition_clusters_are_compact_and_settled(spark, data_root, odd_dir, s
     np.testing.assert_allclose(rows.squared_distance, distances[own, np.arange(len(ids))], atol=1e-9)
     assert rows.squared_distance.sum() < 0.5 * (vectors**2).sum()
     assert (distances.argmin(0) == own).mean() > 0.98
+
+
+@pytest.mark.parametrize("n_distinct", [0, 1, 3])
+def test_fewer_distinct_recipes_than_clusters(spark, n_distinct):
+    rows = enumerate([[float(amount)] * 7 for amount in range(n_distinct)] * 4)
+    clusters = cluster_by_nutrition(frame(spark, rows, "recipe_id BIGINT, nutrition ARRAY<DOUBLE>"), 8).toPandas()
+    assert (len(clusters), clusters.cluster_id.nunique()) == (4 * n_distinct, n_distinct)
+    assert (clusters.squared_distance < 1e-20).all()
