@@ -24,7 +24,7 @@ def plane_signs(user_id: Column | str, n_planes: int, seed: int = DEFAULT_SEED)
     prefix = F.concat(as_column(user_id).cast("string"), F.lit(":"))
 
     def sign(suffix: Column) -> Column:
-        return F.when(F.md5(F.concat(prefix, suffix)) < "8", 1).otherwise(-1)
+        return F.when(F.md5(F.concat(prefix, suffix)) < "8", 1).otherwise(-1).cast("tinyint")
 
     return F.transform(F.lit([f"{plane}:{seed}" for plane in range(n_planes)]), sign)
 

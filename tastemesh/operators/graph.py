@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.numeric import at_least
 from tastemesh.functions.vectors import vector_sum
 from tastemesh.operators.dominant_user import find_dominant_user
 from tastemesh.operators.joins import RepeatedLookup, lookup
@@ -52,20 +53,15 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 
 def recipe_families(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Group recipes that a chain of similarities of at least ``threshold`` joins, under their lowest id.
-
-    Recipes whose only rating comes from the same user point the same way. They are tied to one of
-    their number, which alone takes part in the search, instead of each to all the others.
-    """
-    is_lone = F.col("n_ratings") == 1
-    lone = non_zero(vectors).where(is_lone)
-    deputies = materialise_large(lone.groupBy("user_id").agg(F.min("recipe_id").alias("deputy")))
-    lone = with_user_columns(lone, deputies)
-    searched = vectors.where(~is_lone).unionByName(lone.where(F.col("recipe_id") == F.col("deputy")).drop("deputy"))
-    ties = lone.where(F.col("recipe_id") != F.col("deputy")).select("deputy", "recipe_id")
-    labels = component_labels(strong_pairs(materialise(searched), threshold).select(*PAIR).union(ties))
-
-    recipes = vectors.select("recipe_id").distinct().join(labels, "recipe_id", "left")
+    """Group recipes that a chain of uncentred similarities of at least ``threshold`` joins, under their lowest id."""
+    dominant = find_dominant_user(non_zero(vectors))
+    if dominant:
+        # Two recipes that this user alone links are both linked to the one with the greatest lead.
+        greatest = materialise(dominant.basket.orderBy(F.desc("lead"), "recipe_id").limit(1))
+        pairs = dominant.listed_pairs(greatest).where(at_least("similarity", threshold))
+    else:
+        pairs = strong_pairs(vectors, threshold)
+    recipes = vectors.select("recipe_id").distinct().join(component_labels(pairs), "recipe_id", "left")
     recipes = materialise(recipes.withColumn("label", F.coalesce("label", "recipe_id")))
     families = recipes.groupBy("label").agg(F.min("recipe_id").alias("family_id"), F.count("*").alias("family_size"))
     return lookup(recipes, families, ["label"], ["recipe_id"]).drop("label")

@@ -73,6 +73,13 @@ def user_signs(ratings: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> D
     return users.withColumn("signs", plane_signs("user_id", n_planes, seed))
 
 
+def plane_rows(ratings: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The hyperplanes in long form: one row per user and ``plane``, with its ``plane_sign``."""
+    # The outer form keeps Spark from deriving a filter that would hash again for every rating.
+    planes = F.posexplode_outer(F.col("signs").cast("array<int>")).alias("plane", "plane_sign")
+    return user_signs(ratings, n_planes, seed).select("user_id", planes)
+
+
 def signatures(ratings: DataFrame, n_planes: int, seed: int = DEFAULT_SEED, value: str = "rating") -> DataFrame:
     """The ``signature`` of each recipe's vector of ``value``.
 

@@ -37,7 +37,7 @@ def number_blocks(frame: DataFrame, block: Sequence[str], name: str) -> DataFram
     """Number rows from 0, block after block, keeping their present order within each block.
 
     A block is a run of consecutive rows in one partition, such as a file split. The rows are
-    stored first so that they cannot shift; only one count per block is collected.
+    stored first so that they cannot shift; only one number per block is collected and broadcast.
     """
     rows = materialise(frame.withColumn("_serial", F.monotonically_increasing_id()))
     blocks = rows.groupBy(*block).agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
@@ -46,7 +46,8 @@ def number_blocks(frame: DataFrame, block: Sequence[str], name: str) -> DataFram
     shifts = pa.array([start - first for start, first in zip(starts, blocks["_first"].to_pylist())], pa.int64())
     schema = StructType([rows.schema[column] for column in block]).add("_shift", "long")
     shifts = frame.sparkSession.createDataFrame(blocks.select(block).append_column("_shift", shifts), schema)
-    return rows.join(shifts, list(block)).select(*frame.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    number = F.col("_serial") + F.col("_shift")
+    return rows.join(F.broadcast(shifts), list(block)).select(*frame.columns, number.alias(name))
 
 
 def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

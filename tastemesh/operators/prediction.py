@@ -97,9 +97,9 @@ def weighted_mean(weight: Column) -> Column:
     return snap(F.try_divide(F.sum(weight * F.col("rating")), snap(F.sum(weight))))
 
 
-def predict(evidence: DataFrame, *extras: Column, by: Sequence[str] = CELL) -> DataFrame:
+def predict(evidence: DataFrame, *extras: Column) -> DataFrame:
     """Average evidence into ``n_neighbours`` and a ``prediction``, beside any ``extras`` aggregates."""
-    return evidence.groupBy(*by).agg(
+    return evidence.groupBy(*CELL).agg(
         F.count("*").alias("n_neighbours"), weighted_mean(F.col("similarity")).alias("prediction"), *extras
     )
 

@@ -1,7 +1,6 @@
 """Random-hyperplane hashing, step by step, and the sweeps for tuning it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import snap
 from tastemesh.operators import lsh, lsh_tuning
@@ -14,9 +13,7 @@ from tastemesh.sources.tables import read_table
 
 def hyperplanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sign of every user on each of twenty repeatable random planes."""
-    signs = lsh.user_signs(read_table(spark, data_dir, "ratings").where(is_usable()), N_PLANES)
-    # The outer form keeps Spark from deriving a filter that would hash again for every row of the log.
-    return signs.select("user_id", F.posexplode_outer("signs").alias("plane", "plane_sign"))
+    return lsh.plane_rows(read_table(spark, data_dir, "ratings").where(is_usable()), N_PLANES)
 
 
 def lsh_signatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from tastemesh.plans.inputs import N_PLANES, counted_ratings
 from tastemesh.sources.tables import stream_table
 from tastemesh.storage.scratch import fresh_path
 from tastemesh.streaming.ingest import IngestedRatings
-from tastemesh.streaming.monitors import DailyActivity, PredictionMonitor
+from tastemesh.streaming.monitors import MONITOR_BATCH_BYTES, DailyActivity, PredictionMonitor
 from tastemesh.streaming.running_sums import CoRatings, RecipeMeans, RecipeSignatures
 
 
@@ -37,10 +37,10 @@ def stream_co_ratings(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_daily_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each day's volume, usable rows, late arrivals and mean rating current."""
     table = DailyActivity(spark, output or fresh_path(spark, "live_activity"))
-    return table.catch_up(stream_table(spark, data_dir, "ratings"))
+    return table.catch_up(stream_table(spark, data_dir, "ratings", MONITOR_BATCH_BYTES))
 
 
 def stream_prediction_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score each rating in the feed of changes against the model of the rating log."""
     table = PredictionMonitor(spark, output or fresh_path(spark, "live_scores"), counted_ratings(spark, data_dir))
-    return table.catch_up(stream_table(spark, data_dir, "rating_changes"))
+    return table.catch_up(stream_table(spark, data_dir, "rating_changes", MONITOR_BATCH_BYTES))

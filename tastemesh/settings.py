@@ -23,9 +23,10 @@ def dominant_ratings(spark: SparkSession) -> int:
     return int(spark.conf.get(DOMINANT_RATINGS, "2500"))
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """Input bytes that a stream takes into one micro-batch."""
-    return int(spark.conf.get(BATCH_BYTES, str(4 * 1024**3)))
+def batch_bytes(spark: SparkSession, default: int | None = None) -> int | None:
+    """Input bytes that a stream takes into one micro-batch, or None for all that has arrived."""
+    given = spark.conf.get(BATCH_BYTES, None)
+    return int(given) if given else default
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -19,6 +19,9 @@ from tastemesh.streaming.live_table import LiveTable
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
+# All copies of an event in a batch go to one task, so the batches of these monitors should be bounded.
+MONITOR_BATCH_BYTES = 1024**3
+
 
 class DailyActivity(LiveTable):
     """Per day of rating: events, usable ones, late arrivals and the mean rating."""

@@ -2,7 +2,8 @@
 
 A ledger records which rating counts for each user and recipe. Each batch is compared with it, and
 only the difference is added to the sums: the replaced rating comes out and the new one goes in.
-A rating of the most popular recipe therefore costs no more than any other.
+A rating of the most popular recipe therefore costs no more than any other. The comparison scans
+the ledger once per batch, so on a large ledger prefer few large batches to many small ones.
 """
 
 from abc import abstractmethod

@@ -55,6 +55,7 @@ def test_equally_busy_users_are_not_dominant(spark):
         "lsh_evaluation_job",
         "neighbour_count_sweep",
         "similar_recipes",
+        "similarity_components",
         "recommend_from_neighbour_lists",
         "nearest_two_prediction_job",
         "top_two_neighbours",
