@@ -31,7 +31,7 @@ def transitions(stored: DataFrame, incoming: DataFrame, sequence: str) -> DataFr
     """What the incoming rows change: per user and recipe their newest, if it is newer than all stored ones.
 
     Copies and stragglers change nothing, so rows may arrive in any order and any number of times.
-    The stored rows are scanned, but only those that are concerned go into a shuffle.
+    If they are few enough to broadcast, the stored rows are only scanned and not shuffled.
     """
     columns = [*CELL, sequence, "rating"]
     newest = latest(incoming.select(*columns), CELL, sequence)

@@ -9,12 +9,10 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.numeric import is_positive
-from tastemesh.operators.dominant_user import DominantUser, find_dominant_user
-from tastemesh.operators.joins import join_in_tiles, lookup, offer_catalogue
-from tastemesh.operators.ordering import top_k, with_position
+from tastemesh.operators.joins import join_in_tiles, lookup
+from tastemesh.operators.ordering import top_k
 from tastemesh.operators.prediction import look_up_similarity
-from tastemesh.operators.similarity import both_ways, non_zero, positive_pairs
+from tastemesh.operators.similarity import both_ways
 from tastemesh.storage.scratch import materialise
 
 # The longest head that Spark cuts off a list before the shuffle.
@@ -53,43 +51,3 @@ class LinkLists:
             dealt = self._links.withColumn("part", F.pmod(F.xxhash64("recipe_id"), F.lit(parts)))
             self._stored_heads[parts] = materialise(top_k(dealt, ["neighbour_id", "part"], ["recipe_id"], MAX_HEAD))
         return self._stored_heads[parts].where(F.col("place") <= depth).drop("part")
-
-
-class LinkListsWithLeads(LinkLists):
-    """The lists where a user is dominant. The links that only this user makes share one list of leads.
-
-    The stored pairs include those that are not positive, because they overrule what the leads imply.
-    """
-
-    def __init__(self, dominant: DominantUser):
-        super().__init__(dominant.listed_pairs().drop("pooled"))
-        self._leads = materialise(with_position(dominant.basket.select("recipe_id", "lead"), ["recipe_id"], "position"))
-        own_leads = self._leads.select("recipe_id", F.col("lead").alias("own_lead"))
-        n_links = F.zeroifnull("n_links") + F.when(F.col("own_lead").isNull(), 0).otherwise(self._leads.count())
-        self.recipes = materialise(self.recipes.join(own_leads, "recipe_id", "full").withColumn("n_links", n_links))
-
-    def reaches(self, depth: int) -> DataFrame:
-        last_lead = self._leads.where(F.col("position") == depth - 1).select("recipe_id").scalar()
-        both = super().reaches(depth).union(self._leads.select("recipe_id", last_lead))
-        return both.groupBy("recipe_id").agg(F.min("reach").alias("reach"))
-
-    def follow(self, rated: DataFrame, depth: int | None) -> DataFrame:
-        leads = self._leads.where(F.col("position") < depth) if depth else self._leads
-        implied = offer_catalogue(leads, rated.dropna(subset="own_lead"), "user_id", "neighbour_id")
-        return self._overrule(rated, implied.where(F.col("recipe_id") <= F.col("reach")), super().follow(rated, depth))
-
-    def look_up(self, rated: DataFrame) -> DataFrame:
-        rated = materialise(rated)
-        implied = lookup(rated, self._leads, ["recipe_id"], ["user_id", "neighbour_id"])
-        return self._overrule(rated.drop("recipe_id"), implied, super().look_up(rated))
-
-    @staticmethod
-    def _overrule(rated: DataFrame, implied: DataFrame, listed: DataFrame) -> DataFrame:
-        links = implied.unionByName(listed, allowMissingColumns=True).groupBy(*rated.columns, "recipe_id")
-        similarity = F.coalesce(F.max("similarity"), F.max(F.col("own_lead") * F.col("lead")))
-        return links.agg(similarity.alias("similarity")).where(is_positive("similarity"))
-
-
-def link_lists(vectors: DataFrame) -> LinkLists:
-    dominant = find_dominant_user(non_zero(vectors))
-    return LinkListsWithLeads(dominant) if dominant else LinkLists(positive_pairs(vectors))

@@ -30,12 +30,11 @@ def exhaustive_recommendations(rows, n):
         yield from ((user, place, *entry) for place, entry in enumerate(best, 1))
 
 
-@pytest.mark.parametrize("dominant_ratings", [10, 1000])
-def test_recommendations_for_everyone(spark, as_if_large, monkeypatch, dominant_ratings):
+def test_recommendations_for_everyone(spark, at_any_size, monkeypatch):
     monkeypatch.setattr(link_lists, "MAX_HEAD", 8)
     rows = skewed_ratings(11, n_users=300, n_recipes=120, per_user=6)
     vectors = rating_vectors(frame(spark, rows, RATINGS), centred=True)
-    with configured(spark, {settings.DOMINANT_RATINGS: dominant_ratings}):
+    with configured(spark, {settings.ROWS_PER_TASK: 12}):
         found = recommend_to_everyone(vectors, 2, depth=2)
     assert_same_rows(tuples(found), list(exhaustive_recommendations(rows, 2)))
 

@@ -1,5 +1,6 @@
 """Every query that SQL can state returns the rows, columns and types of that SQL."""
 
+import re
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
@@ -16,6 +17,9 @@ from tests.support import AS_IF_LARGE, assert_same_rows, configured, sql_tables,
 SQL_TYPES = {"int": "INTEGER", "string": "VARCHAR", "array<double>": "DOUBLE[]"}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# Reviews make up most of the rating log, and no query on it needs them.
+SCAN_OF_REVIEWS = re.compile(r"FileScan parquet \[[^\]]*review#")
+
 # The queries whose result has rows even when there are no ratings.
 SUMMARIES = [
     "centring_comparison",
@@ -83,6 +87,7 @@ def assert_matches_sql(name, data_dir, dtypes, rows):
 def test_on_the_sample_tables(on_samples, data_root, name):
     outcome = on_samples[name].result()
     assert_matches_sql(name, f"{data_root}/sf0.001", outcome.dtypes, outcome.rows)
+    assert "FileScan" in outcome.plans and not SCAN_OF_REVIEWS.search(outcome.plans)
 
 
 @pytest.mark.parametrize("name", queries_with_sql())
