@@ -4,8 +4,6 @@ Nothing is held out of the similarities here, so the figures describe fit. For a
 ratings use ``operators.evaluation.held_out_error``. Jobs that take ``users`` cover everyone without it.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from tastemesh.functions.signatures import DEFAULT_SEED
 from tastemesh.jobs.report import Report, report
 from tastemesh.operators.evaluation import error_measures, error_per_user
 from tastemesh.operators.known_ratings import predict_rated
-from tastemesh.operators.lsh import Banding, count_collisions, signed_vectors
+from tastemesh.operators.lsh import Banding, candidate_vectors, count_collisions, signatures
 from tastemesh.operators.lsh_tuning import compare_with_signatures
 from tastemesh.operators.prediction import evidence_for_rated, mutual_evidence, predict_known
 from tastemesh.operators.profiles import predict_by_nutrition, predict_by_profile
@@ -42,10 +40,9 @@ def _only(rows: DataFrame, users: DataFrame | None) -> DataFrame:
     return rows if users is None else ratings_of(rows, users)
 
 
-def _error_of(users: DataFrame | None, vectors: DataFrame, predict: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The error per user. For some users only, similarities are needed just among the recipes that they rated."""
-    errors = predict(vectors if users is None else recipes_rated_by(vectors, users))
-    return error_per_user(_only(vectors, users), errors).where(F.col("n_rated") > 0)
+def _needed_by(vectors: DataFrame, users: DataFrame | None) -> DataFrame:
+    """For some users only, similarities are needed just among the recipes that they rated."""
+    return vectors if users is None else recipes_rated_by(vectors, users)
 
 
 def evaluate_candidates(
@@ -62,14 +59,14 @@ def evaluate_candidates(
     A pair is counted once for every band in which it collides.
     """
     banding = Banding(n_planes, n_bands)
-    signed = signed_vectors(_item_vectors(spark, ratings_path, centred), n_planes, seed)
-
-    def predict(vectors: DataFrame) -> DataFrame:
-        if n_bands == 1:
-            return predict_rated(vectors, within=["signature"])
-        return predict_known(evidence_for_rated(vectors, banding.match))
-
-    return report(_error_of(users, signed, predict), candidate_pairs=count_collisions(signed, banding))
+    vectors = _item_vectors(spark, ratings_path, centred)
+    per_item = signatures(vectors, n_planes, seed, "value")
+    candidates = _needed_by(candidate_vectors(vectors, per_item, banding), users)
+    if n_bands == 1:
+        errors = predict_rated(candidates, within=["signature"])
+    else:
+        errors = predict_known(evidence_for_rated(candidates, banding.match))
+    return report(error_per_user(_only(vectors, users), errors), candidate_pairs=count_collisions(per_item, banding))
 
 
 def evaluate_rating_profile(
@@ -77,7 +74,7 @@ def evaluate_rating_profile(
 ) -> Report:
     """Each user's error under the exact cosine of the ratings, and how many items they have left to rate."""
     vectors = _item_vectors(spark, ratings_path, centred)
-    per_user = _error_of(users, vectors, predict_rated)
+    per_user = error_per_user(_only(vectors, users), predict_rated(_needed_by(vectors, users)))
     n_unrated = (recipe_count(vectors) - F.col("n_rated")).alias("n_unrated")
     return report(per_user.select("user_id", "n_rated", n_unrated, "n_predicted", "rmse", "mae"))
 

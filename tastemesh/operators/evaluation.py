@@ -32,9 +32,9 @@ def overall_error(ratings: DataFrame, errors: DataFrame) -> DataFrame:
 
 
 def error_per_user(ratings: DataFrame, errors: DataFrame, *extras: Column) -> DataFrame:
-    """The same for each user, also for those without any prediction."""
+    """The same for each user in ``ratings``, also for those without any prediction."""
     per_user = _ratings_and_errors(ratings, errors, ["user_id"]).groupBy("user_id")
-    return per_user.agg(F.count("rating").alias("n_rated"), *error_measures(), *extras)
+    return per_user.agg(F.count("rating").alias("n_rated"), *error_measures(), *extras).where(F.col("n_rated") > 0)
 
 
 def error_by_spread(ratings: DataFrame, errors: DataFrame) -> DataFrame:

@@ -134,24 +134,30 @@ class RepeatedLookup:
 
 
 def join_in_tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_ids: Sequence[str], right_ids: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_ids: Sequence[str],
+    right_ids: Sequence[str],
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Inner join with many rows per key on both sides, such as a user's ratings with themselves.
 
     A large group is cut into row pieces and column pieces by the hash of its ids. Each tile of
     that grid is a join key of its own, so the group's matches are spread over the cluster and
     every match is produced exactly once. If both sides are small, ``right`` is broadcast.
+    ``also_on`` names further join columns, which play no part in finding the large groups.
     """
-    spark = left.sparkSession
+    spark, on = left.sparkSession, [*keys, *also_on]
     if is_small(right):
-        return _join_to_small(left, right, keys, left_ids)
+        return _join_to_small(left, right, on, left_ids)
     if is_small(left):
-        own = [name for name in (*left.columns, *right.columns) if name not in keys]
-        return _join_to_small(right, left, keys, right_ids).select(*keys, *own)
+        own = [name for name in (*left.columns, *right.columns) if name not in on]
+        return _join_to_small(right, left, on, right_ids).select(*on, *own)
 
     rows = _split_plan(left, keys, settings.tile_rows(spark), "_rows")
     columns = _split_plan(right, keys, settings.tile_rows(spark), "_columns")
-    tile, tasks = [*keys, "_row", "_column"], settings.parallelism(spark)
+    tile, tasks = [*on, "_row", "_column"], settings.parallelism(spark)
 
     def placed(side: DataFrame, row: Column, column: Column) -> DataFrame:
         planned = _with_plan(_with_plan(side, rows, keys), columns, keys)

@@ -2,6 +2,7 @@
 
 Similar recipes tend to lie on the same side of a random plane. Their signatures are cut into
 bands, and recipes that agree throughout a band share a bucket and are *candidates*.
+``per_recipe`` is always a result of ``signatures``.
 """
 
 from dataclasses import dataclass
@@ -81,36 +82,39 @@ def plane_rows(ratings: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> D
 
 
 def signatures(ratings: DataFrame, n_planes: int, seed: int = DEFAULT_SEED, value: str = "rating") -> DataFrame:
-    """The ``signature`` of each recipe's vector of ``value``.
+    """The ``signature`` of each recipe's vector of ``value``, as a stored table.
 
     All planes are summed side by side in one aggregate, so a task sends one row per recipe.
     """
     signed = with_user_columns(ratings, materialise_large(user_signs(ratings, n_planes, seed)))
     projections = (F.sum(F.col(value) * sign) for sign in entries("signs", n_planes))
-    return signed.groupBy("recipe_id").agg(signature(projections).alias("signature"))
+    return materialise(signed.groupBy("recipe_id").agg(signature(projections).alias("signature")))
 
 
 def signed_vectors(vectors: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rating vectors with their recipe's ``signature`` on every entry."""
-    per_recipe = materialise(signatures(vectors, n_planes, seed, "value"))
-    return materialise(with_recipe_columns(vectors, per_recipe))
+    return materialise(with_recipe_columns(vectors, signatures(vectors, n_planes, seed, "value")))
 
 
-def bucket_sizes(signed: DataFrame, banding: Banding) -> DataFrame:
-    recipes = signed.select("recipe_id", "signature").distinct()
-    return banding.buckets(recipes).groupBy(*BUCKET).agg(F.count("*").alias("bucket_size"))
+def bucket_sizes(per_recipe: DataFrame, banding: Banding) -> DataFrame:
+    return banding.buckets(per_recipe).groupBy(*BUCKET).agg(F.count("*").alias("bucket_size"))
 
 
 def recipe_buckets(per_recipe: DataFrame, banding: Banding) -> DataFrame:
     """Each recipe's bucket in every band, and how full that bucket is."""
-    per_recipe = materialise(per_recipe)
     sized = lookup(banding.buckets(per_recipe), bucket_sizes(per_recipe, banding), BUCKET, ["recipe_id"])
-    return sized.select("recipe_id", *BUCKET, "bucket_size")
+    return sized.select("recipe_id", "signature", *BUCKET, "bucket_size")
 
 
-def count_collisions(signed: DataFrame, banding: Banding) -> int:
+def candidate_vectors(vectors: DataFrame, per_recipe: DataFrame, banding: Banding) -> DataFrame:
+    """``signed_vectors`` of only the recipes that share a bucket with another. With wide bands these are few."""
+    colliding = recipe_buckets(per_recipe, banding).where(F.col("bucket_size") > 1)
+    return materialise(with_recipe_columns(vectors, materialise(colliding.select("recipe_id", "signature").distinct())))
+
+
+def count_collisions(per_recipe: DataFrame, banding: Banding) -> int:
     """The number of candidate pairs, counted once per shared band, from bucket sizes alone."""
-    return bucket_sizes(signed, banding).agg(sum_or_zero(pair_count("bucket_size"))).first()[0]
+    return bucket_sizes(per_recipe, banding).agg(sum_or_zero(pair_count("bucket_size"))).first()[0]
 
 
 def candidate_pairs(per_recipe: DataFrame, banding: Banding) -> DataFrame:
@@ -119,7 +123,7 @@ def candidate_pairs(per_recipe: DataFrame, banding: Banding) -> DataFrame:
     The result is quadratic in the size of a bucket, so check ``count_collisions`` first. Jobs that
     go on to compute similarities use ``Banding.match`` and do not need this list.
     """
-    buckets = banding.buckets(materialise(per_recipe.select("recipe_id", "signature")))
+    buckets = banding.buckets(per_recipe.select("recipe_id", "signature"))
     a, b = (buckets.toDF(f"recipe_{side}", f"signature_{side}", *BUCKET) for side in "ab")
     pairs = join_in_tiles(a, b, BUCKET, ["recipe_a"], ["recipe_b"])
     pairs = pairs.where((F.col("recipe_a") < F.col("recipe_b")) & (F.col("band") == banding.first_shared_band()))

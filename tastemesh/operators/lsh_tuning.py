@@ -23,7 +23,7 @@ from tastemesh.functions.signatures import (
     packed_differences,
 )
 from tastemesh.operators.evaluation import error_sweep, settings_frame
-from tastemesh.operators.lsh import Banding, count_collisions, signatures, signed_vectors
+from tastemesh.operators.lsh import Banding, candidate_vectors, count_collisions, signatures, signed_vectors
 from tastemesh.operators.prediction import evidence_for_rated
 from tastemesh.operators.ratings import with_recipe_columns
 from tastemesh.operators.similarity import PAIR, co_ratings, cosine_pairs, cosine_term
@@ -71,7 +71,7 @@ def error_by_planes(vectors: DataFrame, plane_counts: Sequence[int]) -> DataFram
 
 
 def _co_ratings_with_bits(vectors: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    per_recipe = materialise(signatures(vectors, n_planes, seed, "value"))
+    per_recipe = signatures(vectors, n_planes, seed, "value")
     bits = per_recipe.select("recipe_id", packed("signature", n_planes).alias("bits"))
     return co_ratings(materialise(with_recipe_columns(vectors, bits)))
 
@@ -129,11 +129,11 @@ def runtime_by_planes(vectors: DataFrame, plane_counts: Sequence[int], repeats:
 def _timed_trial(vectors: DataFrame, banding: Banding) -> dict:
     with temporary_tables(vectors.sparkSession):
         started = time.perf_counter()
-        signed = signed_vectors(vectors, banding.n_planes)
+        per_recipe = signatures(vectors, banding.n_planes, value="value")
         signed_at = time.perf_counter()
         return {
-            "n_candidates": count_collisions(signed, banding),
-            "n_co_rated": cosine_pairs(signed, banding.match).count(),
+            "n_candidates": count_collisions(per_recipe, banding),
+            "n_co_rated": cosine_pairs(candidate_vectors(vectors, per_recipe, banding), banding.match).count(),
             "signature_seconds": signed_at - started,
             "search_seconds": time.perf_counter() - signed_at,
         }

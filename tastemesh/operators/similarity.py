@@ -44,7 +44,7 @@ def common_raters(left: DataFrame, right: DataFrame, also_on: Sequence[str] = ()
         own = [name for name in entries.columns if name not in keys]
         return entries.select(*keys, *(F.col(name).alias(f"{name.removesuffix('_id')}_{suffix}") for name in own))
 
-    return join_in_tiles(side(left, "a"), side(right, "b"), keys, ["recipe_a"], ["recipe_b"])
+    return join_in_tiles(side(left, "a"), side(right, "b"), ["user_id"], ["recipe_a"], ["recipe_b"], also_on)
 
 
 def matching(columns: Sequence[str]) -> Matcher:

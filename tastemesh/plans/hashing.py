@@ -23,7 +23,8 @@ def lsh_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recipe's buckets and their sizes, with twenty planes cut into bands of six."""
-    return lsh.recipe_buckets(lsh.signatures(counted_ratings(spark, data_dir), N_PLANES), Banding(N_PLANES, 3))
+    per_recipe = lsh.signatures(counted_ratings(spark, data_dir), N_PLANES)
+    return lsh.recipe_buckets(per_recipe, Banding(N_PLANES, 3)).drop("signature")
 
 
 def lsh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
