@@ -38,6 +38,7 @@ COMMANDS: dict[str, Callable[..., Report]] = {
     "evaluate-signatures": accuracy.evaluate_signatures,
     "load-ratings": conversion.load_ratings,
     "load-recipes": conversion.load_recipes,
+    "ingest-ratings": conversion.ingest_ratings,
     "quarantine": conversion.quarantine_ratings,
     "export-shifted": conversion.export_shifted_ratings,
     "export-centred": conversion.export_centred_ratings,

@@ -93,8 +93,13 @@ def strongest(evidence: DataFrame, k: int) -> DataFrame:
 
 
 def weighted_mean(weight: Column) -> Column:
-    """Aggregate: the weighted mean of ``rating``; null where the weights cancel out."""
-    return snap(F.try_divide(F.sum(weight * F.col("rating")), snap(F.sum(weight))))
+    """Aggregate: the weighted mean of ``rating``; null where the weights cancel out.
+
+    Equal ratings give exactly that rating, and not one that rounding has pushed off the scale.
+    """
+    divisor, highest = F.sum(weight), F.max("rating")
+    mean = F.when(F.min("rating") == highest, highest).otherwise(F.try_divide(F.sum(weight * F.col("rating")), divisor))
+    return F.when(snap(divisor) != 0, snap(mean))
 
 
 def predict(evidence: DataFrame, *extras: Column) -> DataFrame:

@@ -10,7 +10,8 @@ WITH lists AS (
         FROM matrix JOIN lists USING (recipe_id) GROUP BY 1, 2
     ) ANTI JOIN matrix USING (user_id, recipe_id)
 )
-SELECT top_n, count(user_id) AS n_users, count(*) FILTER (place <= top_n) AS n_hits, n_hits / nullif(n_users, 0) AS hit_rate
+SELECT top_n, count(user_id) AS n_users, count(*) FILTER (place <= top_n) AS n_hits,
+    n_hits / nullif(n_users, 0) AS hit_rate
 FROM (VALUES (1), (5), (10)) tried(top_n)
 LEFT JOIN (SELECT user_id, place FROM held_out LEFT JOIN ranked USING (user_id, recipe_id)) ON true
 GROUP BY 1

@@ -2,9 +2,11 @@
 WITH counted_quotes AS (
     SELECT *, len(string_split(line_text, '"')) - 1 AS quotes FROM csv_lines
 ), starts AS (
-    SELECT *, (sum(quotes) OVER (PARTITION BY file_name ORDER BY line_id) - quotes) % 2 = 0 AS is_first FROM counted_quotes
+    SELECT *, (sum(quotes) OVER (PARTITION BY file_name ORDER BY line_id) - quotes) % 2 = 0 AS is_first
+    FROM counted_quotes
 ), assigned AS (
-    SELECT *, max(CASE WHEN is_first THEN line_id END) OVER (PARTITION BY file_name ORDER BY line_id) AS first_id FROM starts
+    SELECT *, max(CASE WHEN is_first THEN line_id END) OVER (PARTITION BY file_name ORDER BY line_id) AS first_id
+    FROM starts
 ), records AS (
     SELECT first_id, string_agg(line_text, chr(10) ORDER BY line_id) AS record
     FROM assigned

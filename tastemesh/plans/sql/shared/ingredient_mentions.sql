@@ -1,2 +1,3 @@
-SELECT DISTINCT * FROM (SELECT recipe_id, unnest(string_split(ingredient_ids[2:-2], ', ')) AS ingredient FROM recipe_ingredients)
+SELECT DISTINCT *
+FROM (SELECT recipe_id, unnest(string_split(ingredient_ids[2:-2], ', ')) AS ingredient FROM recipe_ingredients)
 WHERE ingredient <> ''

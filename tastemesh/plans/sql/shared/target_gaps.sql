@@ -1,2 +1,3 @@
 -- uses: targets
-SELECT * FROM (SELECT * FROM targets, (SELECT DISTINCT recipe_id FROM matrix)) ANTI JOIN matrix USING (user_id, recipe_id)
+SELECT * FROM (SELECT * FROM targets, (SELECT DISTINCT recipe_id FROM matrix))
+ANTI JOIN matrix USING (user_id, recipe_id)

@@ -4,7 +4,8 @@ WITH asked AS (
 ), errors AS (
     SELECT a.split_name, a.user_id, a.recipe_id, abs(sum(cosine * m.rating) / sum(cosine) - max(a.rating)) AS gap,
         if(gap < 1e-6, 0, gap) AS error
-    FROM asked a JOIN matrix m USING (user_id) JOIN links l ON l.recipe_id = a.recipe_id AND l.neighbour_id = m.recipe_id
+    FROM asked a JOIN matrix m USING (user_id)
+    JOIN links l ON l.recipe_id = a.recipe_id AND l.neighbour_id = m.recipe_id
     WHERE cosine > 1e-9
     GROUP BY 1, 2, 3
 )

@@ -15,10 +15,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_table_path(path):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
-    splits = spark.read.text(path).select(
+    return number_lines(with_splits(spark.read.text(path)))
+
+
+def with_splits(text: DataFrame) -> DataFrame:
+    """The rows of a text source, batch or streaming, with the file and the split that each comes from."""
+    return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
+
+
+def number_lines(splits: DataFrame, first_id: int = 1) -> DataFrame:
+    """Give the rows of ``with_splits``, still in the order in which they were read, their ``line_id``."""
     numbered = number_blocks(splits, ["file_name", "split_start"], "position")
-    return numbered.select((F.col("position") + 1).alias("line_id"), "file_name", "line_text")
+    return numbered.select((F.col("position") + first_id).alias("line_id"), "file_name", "line_text")

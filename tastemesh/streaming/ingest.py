@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.operators.ratings import CELL, latest
+from tastemesh.sources.lines import number_lines, with_splits
 from tastemesh.sources.rating_files import parse_ratings
 from tastemesh.storage.stored import ChangeTable
 from tastemesh.streaming.live_table import LiveTable
 
+LINE_IDS_PER_BATCH = 2**40
+
 
 def _last_lines(rows: DataFrame) -> DataFrame:
     return latest(rows, CELL, "line_id")
@@ -27,3 +30,13 @@ class IngestedRatings(LiveTable):
 
     def current(self) -> DataFrame:
         return self._ratings.current()
+
+
+class IngestedRatingFiles(IngestedRatings):
+    """The same for ``readStream.text``. Lines are numbered as they arrive, so a later batch beats an earlier one."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_splits(stream)
+
+    def finish(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return super().prepare(number_lines(batch, first_id=batch_id * LINE_IDS_PER_BATCH + 1))

@@ -25,6 +25,10 @@ class LiveTable(ABC):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations that come before the sink."""
 
+    def finish(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Further transformations of a micro-batch as it arrives, for those that streams do not support."""
+        return batch
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the effect of one micro-batch."""
@@ -52,6 +56,6 @@ class LiveTable(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs it exactly once, as stateful operators require, and reveals its size to the joins.
         with temporary_tables(self.spark):
-            path = temporary_path(self.spark)
+            batch, path = self.finish(batch, batch_id), temporary_path(self.spark)
             batch.write.parquet(path)
             self.apply(self.spark.read.schema(batch.schema).parquet(path), batch_id)

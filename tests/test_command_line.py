@@ -114,6 +114,16 @@ def test_candidate_evaluation_prints_the_number_of_candidates(spark, tmp_path, c
     assert "candidate_pairs: 6" in capsys.readouterr().out
 
 
+def test_each_ingest_takes_in_the_new_files_and_the_last_line_wins(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, text in {"z.csv": "user_id\n1,1,x,1\n1,2,x,2\n1,2,x,3\n", "a.csv": "1,1,x,5\n1,2,x,bad\n"}.items():
+        (inbox / name).write_text(text)
+        main(["ingest-ratings", str(inbox), f"{tmp_path}/table", "--save", f"{tmp_path}/after-{name}"], spark)
+    rows = tuples(spark.read.parquet(f"{tmp_path}/after-a.csv"), "user_id", "recipe_id", "rating")
+    assert sorted(rows) == [(1, 1, 5.0), (1, 2, 3.0)]
+
+
 def test_ingredients_are_found_by_their_header(spark, tmp_path):
     (tmp_path / "recipes.csv").write_text('note,ingredient_ids,id\n"a ""b"", c","[12, 7]",1\nx,,2\ny,"[7, 301]",3\n')
     main(["ingredients", str(tmp_path / "recipes.csv"), "--save", str(tmp_path / "saved")], spark)

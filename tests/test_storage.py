@@ -31,6 +31,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_gets_a_folder_of_its_own_once():
+    chosen = []
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: "".join(chosen), setCheckpointDir=chosen.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(local) == shared_folder(local) and Path(*chosen).is_dir()
+
+
 def test_an_existing_folder_is_never_taken_over_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
