@@ -20,6 +20,7 @@ from tastemesh.operators.similarity import PAIR, Matcher, both_ways, co_ratings,
 from tastemesh.storage.scratch import materialise
 
 # The product of two leads of at least this size is always above the cut-off for a positive similarity.
+# Fainter leads are not pooled, and their pairs are listed.
 FAINT = 1e-4
 
 
@@ -74,7 +75,7 @@ class DominantUser:
 
     def corrections(self, within: Sequence[str] = ()) -> DataFrame:
         """Links whose ``n`` and ``weight``, added to ``pooled_sums``, give the sums over all positive similarities."""
-        faint = self.basket.where((F.col("lead") != 0) & (F.abs("lead") < FAINT))
+        faint = self.basket.where(is_positive(F.abs("lead")) & (F.abs("lead") < FAINT))
         positive = is_positive("similarity")
         pairs = self.listed_pairs(faint, matching(within)).select(
             *PAIR,
