@@ -26,9 +26,12 @@ MIN_TASKS = 8
 
 def _split_plan(frame: DataFrame, keys: Sequence[str], rows_per_piece: int, name: str) -> DataFrame:
     """The largest groups, with the number of pieces to cut each into as column ``name``."""
-    most_pieces = 4 * settings.parallelism(frame.sparkSession)
-    sizes = frame.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > rows_per_piece)
-    largest = sizes.orderBy(F.desc("_size"), *keys).limit(MAX_SPLIT_GROUPS)
+    return _plan_from_sizes(frame.groupBy(*keys).agg(F.count("*").alias("_size")), keys, rows_per_piece, name)
+
+
+def _plan_from_sizes(sizes: DataFrame, keys: Sequence[str], rows_per_piece: int, name: str) -> DataFrame:
+    most_pieces = 4 * settings.parallelism(sizes.sparkSession)
+    largest = sizes.where(F.col("_size") > rows_per_piece).orderBy(F.desc("_size"), *keys).limit(MAX_SPLIT_GROUPS)
     pieces = F.least(F.ceil(F.col("_size") / rows_per_piece), F.lit(most_pieces))
     return largest.select(*keys, pieces.cast("int").alias(name))
 
@@ -77,19 +80,24 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     may_be_hot: Column | None = None,
+    n_facts: str | None = None,
 ) -> DataFrame:
     """Join facts, in which a key may be very frequent, to a table with one or a few rows per key.
 
     ``spread_by`` names id columns that tell the facts of one key apart. ``how`` is ``inner``,
     ``left``, ``left_semi`` or ``left_anti``. Large facts are read twice, first to count their keys.
-    Pass a stored table, or narrow that count to the facts for which ``may_be_hot`` holds.
+    Pass a stored table, or narrow that count to the facts for which ``may_be_hot`` holds, or name
+    in ``n_facts`` a column of the table that has the count already.
     """
     if is_small(table):
         return facts.join(F.broadcast(table), list(keys), how)
     if is_small(facts):
         return facts.join(table, list(keys), how)
-    counted = facts if may_be_hot is None else facts.where(may_be_hot)
-    plan = _split_plan(counted, keys, settings.rows_per_task(facts.sparkSession), "_pieces")
+    limit = settings.rows_per_task(facts.sparkSession)
+    if n_facts:
+        plan = _plan_from_sizes(table.select(*keys, F.col(n_facts).alias("_size")), keys, limit, "_pieces")
+    else:
+        plan = _split_plan(facts if may_be_hot is None else facts.where(may_be_hot), keys, limit, "_pieces")
     return _join_salted(_salted(facts, plan, keys, spread_by), table, plan, keys, how)
 
 

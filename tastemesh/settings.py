@@ -1,5 +1,8 @@
 """Tuning values, read from the Spark session so that they can be set with ``--conf``."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tastemesh.rowsPerTask"
@@ -32,3 +35,19 @@ def batch_bytes(spark: SparkSession, default: int | None = None) -> int | None:
 def parallelism(spark: SparkSession) -> int:
     """Number of tasks for stages whose output is much larger than their input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

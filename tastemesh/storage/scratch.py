@@ -5,17 +5,23 @@ Spark the true size of the data, on which the choice between a broadcast and a s
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tastemesh.settings import configured
 from tastemesh.storage.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffle files behind it again.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _application_folders: dict[str, OwnFolder] = {}
 _block_folder: ContextVar[OwnFolder | None] = ContextVar("block_folder", default=None)
 
@@ -69,9 +75,33 @@ def _application_folder(spark: SparkSession) -> OwnFolder:
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute the frame once, into an intermediate table, and return a scan of that table."""
     spark = frame.sparkSession
-    path = temporary_path(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = OwnFolder(spark, temporary_path(spark))
+    with configured(spark, _DROP_SHUFFLE_FILES):
+        frame.write.parquet(f"{folder.path}/rows")
+    table = spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    _table_folders[table] = folder
+    return table
+
+
+def materialise_sorted(frame: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Like ``materialise``, in sorted buckets, so that a merge join on ``keys`` does not shuffle the table."""
+    spark, name = frame.sparkSession, f"scratch_{uuid4().hex}"
+    folder = OwnFolder(spark, temporary_path(spark))
+    writer = frame.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+    with configured(spark, _DROP_SHUFFLE_FILES):
+        writer.saveAsTable(name, "parquet", path=f"{folder.path}/rows")
+    table = spark.table(name)
+    # Only the catalog can tell a scan about buckets. The scan does not need the entry afterwards.
+    spark.sql(f"DROP TABLE {name}")
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Remove intermediate tables that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if table is not None and table in _table_folders:
+            _table_folders.pop(table).remove()
 
 
 def materialise_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -3,9 +3,10 @@ import os
 import pytest
 
 from tastemesh.session import start_session
+from tastemesh.settings import configured
 from tastemesh.storage.scratch import temporary_tables
 from tests import odd_tables
-from tests.support import AS_IF_LARGE, configured
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

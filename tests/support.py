@@ -1,7 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
 import random
-from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -19,21 +18,6 @@ RATINGS = "user_id BIGINT, recipe_id BIGINT, rating DOUBLE"
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, settings.ROWS_PER_TASK: 12, settings.TILE_ROWS: 4}
 
 
-@contextmanager
-def configured(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def frame(spark, rows, schema):
     """Rows as a local relation, whose size Spark knows."""
     schema = DataType.fromDDL(schema)

@@ -11,8 +11,9 @@ from tastemesh.operators.ratings import rating_vectors
 from tastemesh.plans.index import all_queries, expected_sql
 from tastemesh.plans.inputs import centred_vectors
 from tastemesh.plans.similarities import recipe_centrality
+from tastemesh.settings import configured
 from tests import odd_tables
-from tests.support import RATINGS, assert_same_rows, configured, counted, dense_pagerank, frame, sql_tables, tuples
+from tests.support import RATINGS, assert_same_rows, counted, dense_pagerank, frame, sql_tables, tuples
 
 N_RECIPES = 200
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tastemesh.operators import joins
 from tastemesh.operators.joins import RepeatedLookup, join_in_tiles, lookup, offer_catalogue
-from tests.support import configured, frame, tuples
+from tastemesh.settings import configured
+from tests.support import frame, tuples
 
 FACTS = [(0 if number % 3 else number % 40 or None, number) for number in range(600)]
 TABLE = [(key, key * 10) for key in range(30)]

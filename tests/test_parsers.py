@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from tastemesh.settings import configured
 from tastemesh.sources.lines import read_lines
 from tastemesh.sources.quoted_csv import csv_field, csv_records
 from tastemesh.sources.rating_files import (
@@ -19,7 +20,7 @@ from tastemesh.sources.rating_files import (
 )
 from tastemesh.sources.recipe_files import parse_nutrition
 from tastemesh.sources.tables import LINES_SCHEMA
-from tests.support import configured, frame, lines_frame, tuples
+from tests.support import frame, lines_frame, tuples
 
 RAW_LINES = {
     "user_id,recipe_id,date,rating,review": "header",

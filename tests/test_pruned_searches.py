@@ -16,7 +16,8 @@ from tastemesh.operators.profiles import predict_by_profile
 from tastemesh.operators.ratings import rating_vectors
 from tastemesh.operators.set_similarity import similar_sets
 from tastemesh.operators.strong_pairs import strong_pairs
-from tests.support import RATINGS, DenseMatrix, assert_same_rows, configured, frame, skewed_ratings, tuples
+from tastemesh.settings import configured
+from tests.support import RATINGS, DenseMatrix, assert_same_rows, frame, skewed_ratings, tuples
 
 
 def exhaustive_recommendations(rows, n):

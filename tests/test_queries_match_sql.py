@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tastemesh.plans.index import all_queries, expected_sql, queries_with_sql
+from tastemesh.settings import configured
 from tastemesh.storage.scratch import temporary_tables
 from tests import odd_tables
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, sql_tables, tuples
+from tests.support import AS_IF_LARGE, assert_same_rows, sql_tables, tuples
 
 SQL_TYPES = {"int": "INTEGER", "string": "VARCHAR", "array<double>": "DOUBLE[]"}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")

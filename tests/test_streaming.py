@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from tastemesh import settings
 from tastemesh.plans import streams
 from tastemesh.plans.index import expected_sql
+from tastemesh.settings import configured
 from tastemesh.storage.stored import ChangeTable
 from tests import odd_tables
-from tests.support import assert_same_rows, configured, sql_tables, tuples
+from tests.support import assert_same_rows, sql_tables, tuples
 
 SOURCES = {
     streams.stream_ingest_interactions: "interaction_lines",
