@@ -7,16 +7,23 @@ and not on the number of pieces, so it is solved in one process for a corpus of
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from itertools import chain
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
-PRICING_ROUNDS = 40
-STEPS_PER_ROUND = 40
-PRICE_STEP = 0.02
+PRICING_ROUNDS = 80
+STEPS_PER_ROUND = 50
+PRICE_STEP = 0.005
+
+# Pricing first charges this share of a sequence per piece, and less in each round. Without it, the
+# best configurations all consist of whichever short length is a little dear, and few can be opened.
+PIECE_CHARGE = 1 / 64
+
+# The share of each length's pieces that new configurations start with, and below which one is given up.
+FIRST_SHARE, LEAST_SHARE = 0.3, 1e-4
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, int]:
@@ -24,7 +31,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> dict[Configur
     if any(not 1 <= length <= capacity for length in histogram):
         raise ValueError(f"lengths must lie between 1 and {capacity}")
     amounts = solve_relaxation(histogram, capacity) if histogram else {}
-    roundings = (_round(amounts, histogram, capacity, trust) for trust in (1.0, 0.98, 0.9, 0.7, 0.4))
+    roundings = (_round(amounts, histogram, capacity, trust) for trust in (1.0, 0.9, 0.5))
     return dict(sorted(min(roundings, key=Counter.total).items(), reverse=True))
 
 
@@ -37,21 +44,29 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Config
     """
     lengths = np.array(sorted(histogram))
     demand = np.array([histogram[length] for length in lengths], float)
-    prices = lengths / capacity
-    pool = {(kind,): demand[kind] for kind in range(len(lengths))}
-    for round_number in range(PRICING_ROUNDS):
-        for column in best_configurations(prices, lengths, capacity):
-            possible = min(demand[kind] / times for kind, times in Counter(column).items())
-            pool[column] = pool.get(column, 0.0) + 0.05 * possible * (1 - round_number / PRICING_ROUNDS) ** 3
-        amounts = np.array(list(pool.values()))
-        kinds = np.fromiter(chain.from_iterable(pool), np.int64)
-        owners = np.repeat(np.arange(len(pool)), [len(column) for column in pool])
+    prices, pool = lengths / capacity, {}
+    for fade in np.linspace(1, 0, PRICING_ROUNDS, endpoint=False):
+        columns = list(dict.fromkeys(best_configurations(prices - PIECE_CHARGE * fade, lengths, capacity)))
+        kinds, owners = _slots(columns)
+        possible = np.full(len(columns), np.inf)
+        np.minimum.at(possible, owners, (demand / np.bincount(kinds))[kinds])
+        for column, amount in zip(columns, possible * FIRST_SHARE * fade**2):
+            pool[column] = pool.get(column, 0.0) + amount
+
+        amounts, (kinds, owners) = np.array(list(pool.values())), _slots(pool)
         for _ in range(STEPS_PER_ROUND):
             shortage = demand / np.bincount(kinds, amounts[owners])
             amounts *= np.bincount(owners, (prices * shortage)[kinds])
-            prices *= shortage**PRICE_STEP
-        pool = dict(zip(pool, amounts))
-    return {tuple(lengths[list(column)].tolist()): amount for column, amount in pool.items()}
+            prices *= shortage.clip(0.5, 2) ** PRICE_STEP
+        shares = np.bincount(owners, amounts[owners] / demand[kinds])
+        pool = {column: amount for column, amount, share in zip(pool, amounts, shares) if share > LEAST_SHARE}
+    return {tuple(lengths[list(column)].tolist()): float(amount) for column, amount in pool.items()}
+
+
+def _slots(columns: Collection[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
+    """For every slot of some configurations, the index of its length and that of its configuration."""
+    owners = np.repeat(np.arange(len(columns)), [len(column) for column in columns])
+    return np.fromiter(chain.from_iterable(columns), np.int64), owners
 
 
 def best_configurations(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> list[tuple[int, ...]]:
@@ -63,8 +78,8 @@ def best_configurations(prices: np.ndarray, lengths: np.ndarray, capacity: int)
     for room, n_fitting in enumerate(np.searchsorted(lengths, np.arange(capacity + 1), "right").tolist()):
         if n_fitting:
             options = prices[:n_fitting] + worth[room - lengths[:n_fitting]]
-            last_added[room] = int(options.argmax())
-            worth[room] = options[last_added[room]]
+            if options[best := int(options.argmax())] > 0:
+                worth[room], last_added[room] = options[best], best
     columns, sizes = [], lengths.tolist()
     for kind in range(len(sizes)):
         column, room = [], capacity
