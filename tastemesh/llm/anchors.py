@@ -40,8 +40,10 @@ def cut_pieces(content: np.ndarray, bounds: np.ndarray, window: int, stride: int
             continue
         anchors = _hashes(chunk, cores[first], cores[first] + core_length, seed=0)
 
-        # In periodic text the core moves on with every period while its bytes stay the same.
-        continues = (anchors[1:] == anchors[:-1]) & (first[1:] == stop[:-1]) & (np.diff(first // stride) == 0)
+        # In periodic text the core moves on with every period while its bytes stay the same. Such runs
+        # are joined, except to the first, so that a piece with a repeat in it is never alone with its anchor.
+        again = (anchors[1:] == anchors[:-1]) & (first[1:] == stop[:-1])
+        continues = again & np.append(False, again)[:-1] & (np.diff(first // stride) == 0)
         opens, closes = np.append(True, ~continues), np.append(~continues, True)
         first, end = first[opens], stop[closes] + window - 1
         text = np.searchsorted(bounds, base + first, "right") - 1
