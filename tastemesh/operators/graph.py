@@ -14,7 +14,8 @@ from tastemesh.operators.ordering import dense_index
 from tastemesh.operators.ratings import CELL, with_recipe_columns, with_user_columns
 from tastemesh.operators.similarity import PAIR, as_pair, both_ways, non_zero, positive_pairs
 from tastemesh.operators.strong_pairs import strong_pairs
-from tastemesh.storage.scratch import is_small, materialise, materialise_and_measure, materialise_large
+from tastemesh.storage.scratch import materialise, materialise_and_measure, materialise_large
+from tastemesh.storage.sizes import is_small
 
 RESTART = 0.15
 

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh import settings
-from tastemesh.storage.scratch import is_small, materialise
+from tastemesh.storage.scratch import materialise
+from tastemesh.storage.sizes import is_small
 
 # Only this many groups are split, which bounds the broadcast that lists them. A group that misses
 # the list is no larger than any on it, so it is under 1/50,000 of its table and is joined unsplit.

@@ -16,7 +16,8 @@ from tastemesh import settings
 from tastemesh.functions.numeric import NEGLIGIBLE, is_positive, pair_count, ranking_key, ratio_or_zero, snap
 from tastemesh.operators.joins import join_in_tiles, lookup
 from tastemesh.operators.ratings import with_recipe_columns, with_user_columns
-from tastemesh.storage.scratch import is_small, materialise, materialise_large
+from tastemesh.storage.scratch import materialise, materialise_large
+from tastemesh.storage.sizes import is_small
 
 PAIR = ["recipe_a", "recipe_b"]
 

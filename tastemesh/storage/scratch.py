@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tastemesh.settings import configured
 from tastemesh.storage.files import OwnFolder
+from tastemesh.storage.sizes import is_small
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -111,16 +112,6 @@ def materialise_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[Dat
     return materialise(frame.observe(observation, *named)), observation.get
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The estimate starts from file sizes, gives no credit for filters or grouping and multiplies
-    the sides of a join. It does not see the rows that ``explode`` adds.
-    """
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def materialise_large(frame: DataFrame) -> DataFrame:
     """Materialise a frame that is read several times or is worth measuring, unless it is small anyway."""
     return frame if is_small(frame) else materialise(frame)

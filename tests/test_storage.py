@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tastemesh.settings import configured
 from tastemesh.storage.exports import write_tuples
 from tastemesh.storage.files import OwnFolder
-from tastemesh.storage.scratch import CHECKPOINT_DIR, is_small, materialise, shared_folder, temporary_tables
+from tastemesh.storage.scratch import CHECKPOINT_DIR, materialise, shared_folder, temporary_tables
+from tastemesh.storage.sizes import is_small
 from tastemesh.storage.stored import ChangeTable, StoredTable
 from tests.support import frame, tuples
 
