@@ -14,8 +14,7 @@ from tastemesh.operators.ordering import dense_index
 from tastemesh.operators.ratings import CELL, with_recipe_columns, with_user_columns
 from tastemesh.operators.similarity import PAIR, as_pair, both_ways, non_zero, positive_pairs
 from tastemesh.operators.strong_pairs import strong_pairs
-from tastemesh.storage.scratch import materialise, materialise_and_measure, materialise_large
-from tastemesh.storage.sizes import is_small
+from tastemesh.storage.scratch import materialise, materialise_and_measure, materialise_large, release
 
 RESTART = 0.15
 
@@ -30,19 +29,20 @@ def component_labels(pairs: DataFrame) -> DataFrame:
     That removes a fixed share of the nodes, so even a long chain takes a logarithmic number of
     steps (Bögeholz, Brand and Todor, 2020), and a hub only ever passes through an aggregate.
     """
-    labels = None
+    labels, spent = None, []
     for step in count():
         pairs, measured = materialise_and_measure(pairs.select(*PAIR), rows=F.count("*"))
+        release(*spent)
         if labels is not None and not measured["rows"]:
+            release(pairs)
             return labels
         choices = both_ways(pairs).select("recipe_id", F.explode(F.array("recipe_id", "neighbour_id")).alias("label"))
         first = F.min_by("label", F.xxhash64(F.lit(step), "label"))
-        merges = materialise_large(choices.groupBy("recipe_id").agg(first.alias("label")))
+        merges = materialise(choices.groupBy("recipe_id").agg(first.alias("label")))
         if labels is None:
-            labels = merges
+            spent, labels = [pairs], merges
         else:
-            labels = _relabel(labels, "label", merges)
-            labels = labels if is_small(merges) else materialise(labels)
+            spent, labels = [pairs, labels, merges], materialise(_relabel(labels, "label", merges))
         pairs = _relabel(_relabel(pairs, "recipe_a", merges), "recipe_b", merges)
         pairs = pairs.where(F.col("recipe_a") != F.col("recipe_b")).select(*as_pair(*PAIR)).distinct()
 
@@ -121,9 +121,10 @@ def walk_visits(ratings: DataFrame, users: DataFrame, n_moves: int) -> DataFrame
         RepeatedLookup(edges.select(*CELL, F.col("to_recipe").alias("share")), "user_id", "recipe_id") as out,
         RepeatedLookup(edges.select(*CELL, F.col("to_user").alias("share")), "recipe_id", "user_id") as back,
     ):
-        at_users = start
+        at_users, at_recipes = start, None
         for _ in range(n_moves):
-            at_recipes = materialise(out.join(at_users).groupBy("recipe_id", "team").agg(arriving))
+            before, at_recipes = at_recipes, materialise(out.join(at_users).groupBy("recipe_id", "team").agg(arriving))
+            release(before)
             at_users = back.join(at_recipes).drop("recipe_id").unionByName(restarts)
             at_users = at_users.groupBy("user_id", "team").agg(arriving)
 

@@ -6,7 +6,7 @@ from math import isfinite
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.storage.scratch import materialise_and_measure
+from tastemesh.storage.scratch import materialise_and_measure, release
 
 # Takes a vector as rows of ``node`` and ``value``; returns such rows that add up to the matrix times it.
 Coupling = Callable[[DataFrame], DataFrame]
@@ -24,7 +24,7 @@ def solve(system: DataFrame, couple: Coupling, tolerance: float, max_steps: int
     zeros = dict.fromkeys(("solution", "direction", "moved"), F.lit(0.0))
     state = system.select("node", "diagonal", F.col("target").alias("residual")).withColumns(zeros)
     scaled = F.col("residual") / F.col("diagonal")
-    energy = stride = None
+    energy = stride = stored = None
     for _ in range(max_steps):
         state, sums = materialise_and_measure(
             _with_response(state, couple(state.select("node", scaled.alias("value")))),
@@ -32,6 +32,8 @@ def solve(system: DataFrame, couple: Coupling, tolerance: float, max_steps: int
             energy=F.sum(scaled * F.col("residual")),
             curvature=F.sum(scaled * F.col("response")),
         )
+        release(stored)
+        stored = state
         if (sums["worst"] or 0.0) <= tolerance:
             return state.select("node", "solution")
         if not isfinite(sums["energy"]):

@@ -1,15 +1,12 @@
 """Rankings and row numbers that never send a whole group, or a whole table, to one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tastemesh.functions.numeric import RANKING_DECIMALS, ranking_key
-from tastemesh.operators.joins import spread, task_count
+from tastemesh.operators.joins import lookup, spread, task_count
 from tastemesh.storage.scratch import materialise
 
 
@@ -37,17 +34,14 @@ def number_blocks(frame: DataFrame, block: Sequence[str], name: str) -> DataFram
     """Number rows from 0, block after block, keeping their present order within each block.
 
     A block is a run of consecutive rows in one partition, such as a file split. The rows are
-    stored first so that they cannot shift; only one number per block is collected and broadcast.
+    stored first so that they cannot shift; only the sizes of the blocks are added up in one place.
     """
     rows = materialise(frame.withColumn("_serial", F.monotonically_increasing_id()))
     blocks = rows.groupBy(*block).agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
-    blocks = blocks.toArrow().sort_by([(column, "ascending") for column in block])
-    starts = accumulate(blocks["_size"].to_pylist(), initial=0)
-    shifts = pa.array([start - first for start, first in zip(starts, blocks["_first"].to_pylist())], pa.int64())
-    schema = StructType([rows.schema[column] for column in block]).add("_shift", "long")
-    shifts = frame.sparkSession.createDataFrame(blocks.select(block).append_column("_shift", shifts), schema)
+    start = F.sum("_size").over(Window.orderBy(*block)) - F.col("_size")
+    shifts = materialise(blocks.select(*block, "_size", (start - F.col("_first")).alias("_shift")))
     number = F.col("_serial") + F.col("_shift")
-    return rows.join(F.broadcast(shifts), list(block)).select(*frame.columns, number.alias(name))
+    return lookup(rows, shifts, block, ["_serial"], n_facts="_size").select(*frame.columns, number.alias(name))
 
 
 def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
