@@ -7,7 +7,9 @@ sketches' union estimate their Jaccard similarity, and what passes is confirmed
 Three things keep long lists from becoming all their pairs, and none loses a link. Equal sets are
 one node. A sketch enters only the lists of its rarest values, so that boilerplate which many
 documents share a little of brings none of them together. And every list is first tried against its
-most typical member, after which only members that are still in different components are compared.
+most typical member. Where a list then still spans several components, its members are near misses
+that no sample can tell from links. These few get sketches as large as their sets, whose lists allow
+exact filters, and only pairs from different components that pass those are compared.
 """
 
 from functools import partial
@@ -26,6 +28,7 @@ from tastemesh.operators.ordering import top_k
 from tastemesh.storage.scratch import materialise, materialise_and_measure, release
 
 _SKETCH = "n_shingles BIGINT, set_hash BINARY, sketch ARRAY<BIGINT>"
+_WHOLE_SETS = 2**31 - 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     the same result. A row without an id is kept only if its whole component has none. The result
     also has the ``documents.KEY`` columns.
     """
-    sketch = per_row(partial(sketch_text, similarity=similarity), _SKETCH, text_bytes()).alias("sketched")
+    sketch = _sketched(text_bytes(), similarity)
     sketched = materialise(docs.select("doc_id", *key_columns(), sketch).select("doc_id", *KEY, "sketched.*"))
     sets = top_k(sketched.where(F.col("n_shingles") > 0), ["set_hash"], [F.asc_nulls_last("doc_id"), *KEY], 1)
     sets = materialise(sets.withColumn("node", F.monotonically_increasing_id()))
@@ -109,6 +112,10 @@ def _shingles(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[place:] for place in range(min(shingle_words, len(words))))))
 
 
+def _sketched(text: Column | str, similarity: Similarity) -> Column:
+    return per_row(partial(sketch_text, similarity=similarity), _SKETCH, text).alias("sketched")
+
+
 def _link_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A component ``label`` for each ``node`` that has a link."""
     postings = _inverted_lists(sets, similarity)
@@ -116,12 +123,18 @@ def _link_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     texts = docs.select(*key_columns(), text_bytes().alias("text"))
     listed = materialise(join_by_key(texts, listed).dropDuplicates(KEY))
 
-    labels = component_labels(_confirmed(_pairs_with_typical_member(postings, similarity), listed, similarity))
-    links = _confirmed(_pairs_across_components(postings, labels, similarity), listed, similarity)
-    links, measured = materialise_and_measure(links, n_links=F.count("*"))
-    if measured["n_links"]:
-        labels = component_labels(links.union(labels))
-    release(postings, listed, links)
+    likely = _estimated(_pairs_with_typical_member(postings, similarity), listed, similarity)
+    labels = component_labels(_confirmed(likely, listed, similarity))
+
+    # A list of two has had its only pair tried.
+    undecided = _in_mixed_lists(postings, labels).where(F.col("n_members") > 2).select("node").distinct()
+    exact = similarity._replace(sketch_size=_WHOLE_SETS)
+    whole = listed.join(undecided, "node", "left_semi").select("node", _sketched("text", exact))
+    whole, measured = materialise_and_measure(whole.select("node", "sketched.*"), n_sets=F.count("*"))
+    if measured["n_sets"]:
+        pairs = _pairs_across_components(_in_mixed_lists(_inverted_lists(whole, exact), labels), exact)
+        labels = component_labels(_confirmed(pairs, listed, similarity).union(labels))
+    release(postings, listed, likely, whole)
     return labels
 
 
@@ -144,28 +157,36 @@ def _inverted_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _pairs_with_typical_member(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """Each list's members with the one among them that has the fewest rarer values, as an original would."""
-    typical = postings.groupBy("value").agg(F.max(_member()).alias("a"), F.count("*").alias("n_members"))
+    n_rarer = F.least("n_shingles", F.lit(similarity.sketch_size)) - F.col("rest")
+    first = F.min_by(_member(), F.struct(n_rarer, "n_shingles", "node"))
+    typical = postings.groupBy("value").agg(first.alias("a"), F.count("*").alias("n_members"))
     typical = materialise(typical.where(F.col("n_members") > 1))
     pairs = lookup(postings, typical, ["value"], ["node"], n_facts="n_members").withColumn("b", _member())
     return _plausible(pairs.where(F.col("a.node") != F.col("b.node")), similarity)
 
 
-def _pairs_across_components(postings: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
-    """What could still join two components. Pairs within a list's largest component are never enumerated."""
+def _in_mixed_lists(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """The postings of lists that span several components, with their ``label`` and what is known of their list."""
     labelled = materialise(_with_labels(postings, labels))
-    parts = labelled.groupBy("value", "label").count()
+    parts = labelled.groupBy("value", "label").agg(F.count("*").alias("size"), F.min("n_shingles").alias("shortest"))
     lists = parts.groupBy("value").agg(
-        F.max(F.struct("count", "label"))["label"].alias("largest"),
+        F.max(F.struct("size", "label"))["label"].alias("main_label"),
         F.count("*").alias("n_components"),
-        F.sum("count").alias("n_members"),
+        F.sum("size").alias("n_members"),
+        F.min("shortest").alias("shortest"),
     )
     mixed = materialise(lists.where(F.col("n_components") > 1))
-    members = lookup(labelled, mixed, ["value"], ["node"], n_facts="n_members")
-    inside = (F.col("label") == F.col("largest")).alias("inside")
-    members = materialise(members.select("value", _member().alias("b"), "label", inside))
-    release(labelled, mixed)
-    outsiders = members.where(~F.col("inside")).select("value", F.col("b").alias("a"), F.col("label").alias("own_label"))
-    pairs = join_in_tiles(outsiders, members, ["value"], ["a"], ["b"])
+    return lookup(labelled, mixed, ["value"], ["node"], n_facts="n_members")
+
+
+def _pairs_across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """What could still join two components. Pairs within a list's main component are never enumerated."""
+    inside = F.col("label") == F.col("main_label")
+    hopeful = ~inside & (F.col("rest") >= similarity.fewest_common(F.col("n_shingles"), F.col("shortest")))
+    members = members.select("value", _member().alias("b"), "label", inside.alias("inside"), hopeful.alias("hopeful"))
+    members = materialise(members)
+    outsiders = members.where("hopeful").select("value", F.col("b").alias("a"), F.col("label").alias("own_label"))
+    pairs = join_in_tiles(outsiders, members.drop("hopeful"), ["value"], ["a"], ["b"])
     return _plausible(pairs.where(F.col("inside") | (F.col("own_label") < F.col("label"))), similarity)
 
 
@@ -182,19 +203,21 @@ def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
     alike_in_size = 100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes)
     enough_left = F.least("a.rest", "b.rest") >= similarity.fewest_common(*sizes)
-    return pairs.where(alike_in_size & enough_left).select(*(F.col(f"{end}.node").alias(end) for end in "ab")).distinct()
+    ends = (F.col(f"{end}.node").alias(end) for end in "ab")
+    return materialise(pairs.where(alike_in_size & enough_left).select(*ends).distinct())
 
 
-def _confirmed(pairs: DataFrame, listed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are links. Texts are fetched only for those that the union sketch lets pass."""
-    pairs = materialise(pairs)
+def _estimated(pairs: DataFrame, listed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose union sketch has enough common values to be worth fetching their texts."""
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, similarity.sketch_size)
     common = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
     needed = similarity.fewest_common(F.col("n_shingles_a"), F.col("n_shingles_b"))
-    likely = materialise(_with_both(pairs, listed, "n_shingles", "sketch").where(common >= needed).select("a", "b"))
-    release(pairs)
+    return materialise(_with_both(pairs, listed, "n_shingles", "sketch").where(common >= needed).select("a", "b"))
+
+
+def _confirmed(pairs: DataFrame, listed: DataFrame, similarity: Similarity) -> DataFrame:
     linked = per_row(partial(are_linked, similarity=similarity), "BOOLEAN", "text_a", "text_b")
-    return _with_both(likely, listed, "text").select("a", "b", linked.alias("linked")).where("linked").drop("linked")
+    return _with_both(pairs, listed, "text").select("a", "b", linked.alias("linked")).where("linked").drop("linked")
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
