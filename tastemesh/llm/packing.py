@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.llm.batches import map_batches, slices
+from tastemesh.llm.batches import as_binary, map_batches, slices
 from tastemesh.llm.documents import text_bytes, unwrapped, wrapped
 from tastemesh.llm.packing_plan import Configuration, plan_sequences
 from tastemesh.llm.tokens import ID_TYPE, SLICE_BYTES, encoder_for
@@ -37,8 +37,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int)
             doc = np.repeat(np.arange(batch.num_rows), n_pieces)
             piece = np.arange(len(doc)) - (np.cumsum(n_pieces) - n_pieces)[doc]
             cuts = np.append(0, bounds[doc + 1] - (n_pieces[doc] - 1 - piece) * capacity)
-            offsets = (cuts * ID_TYPE.itemsize).astype(np.int32)
-            pieces = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+            pieces = as_binary(ids, cuts).cast(pa.binary())
             yield [batch["doc_id"].take(doc), piece.astype(np.int32), cuts[:-1] - bounds[doc], np.diff(cuts), pieces]
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")), cut, PIECE_SCHEMA)

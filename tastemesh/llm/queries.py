@@ -4,7 +4,9 @@ They run one operator with production settings and report digests in place of lo
 """
 
 import zlib
+from collections.abc import Iterator
 from importlib import resources
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.llm import mixing, packing, quality
+from tastemesh.llm.batches import map_batches
 from tastemesh.llm.documents import KEY, text_bytes
 from tastemesh.llm.licenses import scan_licenses
 from tastemesh.llm.line_dedup import drop_shared_lines
@@ -19,7 +22,7 @@ from tastemesh.llm.near_dedup import Similarity, near_duplicate_groups
 from tastemesh.llm.secret_scan import DETECTORS, find_secrets
 from tastemesh.llm.substring_dedup import remove_repeats
 from tastemesh.llm.token_files import read_token_files, write_token_files
-from tastemesh.llm.tokens import ID_TYPE, read_vocabulary
+from tastemesh.llm.tokens import read_vocabulary
 from tastemesh.llm.vector_search import quantise, top_inner_products
 from tastemesh.sources.tables import table_path
 from tastemesh.storage.scratch import temporary_path
@@ -64,8 +67,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as ORC token files, and report each one's place and checksum as read back from them."""
     folder = temporary_path(spark)
     write_token_files(read_corpus_table(spark, data_dir), folder, read_vocabulary(VOCABULARY), end_id=0)
-    checksum = F.arrow_udf(_checksums, "BIGINT")("token_ids")
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    stored = read_token_files(spark, folder)
+    return map_batches(stored, _with_checksums, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT")
 
 
 def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +134,8 @@ def _count(entries: Column | str) -> Column:
     return F.size(entries).cast("long")
 
 
-def _checksums(lists: pa.Array) -> pa.Array:
-    ids, bounds = np.asarray(lists.values).astype(ID_TYPE), lists.offsets.to_pylist()
-    return pa.array([zlib.crc32(ids[start:end]) for start, end in zip(bounds, bounds[1:])], pa.int64())
+def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in batches:
+        *others, lists = batch.columns
+        ids, bounds = np.asarray(lists.values).astype("<i4", copy=False), lists.offsets.to_pylist()
+        yield [*others, [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)]]

@@ -53,6 +53,8 @@ def write_token_files(
             written += len(ids)
 
     layout = {
+        # Ids have few long repeats, so the higher levels cost time and save next to nothing.
+        "orc.compression.zstd.level": 1,
         "orc.stripe.size": stripe_bytes,
         "orc.row.index.stride": index_rows,
         "orc.rows.between.memory.checks": index_rows,

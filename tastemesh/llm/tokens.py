@@ -1,26 +1,27 @@
 """Encoding texts with a ``tokenizers`` vocabulary file, without encoding a frequent word twice."""
 
+import codecs
 import json
 import os
 import string
 from functools import lru_cache
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models
 
-from tastemesh.llm.batches import byte_view
+from tastemesh.llm.batches import as_binary, byte_view
 
 ID_TYPE = np.dtype("<u4")
 
 # Text that is encoded in one go, and the words that a Python worker remembers (about 150 bytes each).
-SLICE_BYTES = 2 << 20
-REMEMBERED_WORDS = 600_000
+SLICE_BYTES = 4 << 20
+REMEMBERED_WORDS = 800_000
 LONGEST_REMEMBERED_WORD = 32
 
-_WORDS_PER_CALL = 256
-
 
 def _byte_table(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
@@ -28,8 +29,15 @@ def _byte_table(members: bytes) -> np.ndarray:
 
 # Bytes that no white space starts with. In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
 _SOLID = ~_byte_table(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
-_ALPHANUMERIC = _byte_table((string.ascii_letters + string.digits).encode())
-_WORD_ENDS = ".,\n"
+_PLAIN_WORD = r"\A ?(?:\pL+|[0-9]+)\z"
+
+# Whether two bytes end in an ASCII letter or digit, or are a letter together.
+_ENDS_WORD = np.tile(_byte_table((string.ascii_letters + string.digits).encode()), (256, 1))
+_ENDS_WORD[*zip(*(letter.encode() for letter in map(chr, range(0x80, 0x800)) if letter.isalpha()))] = True
+
+# Byte-level vocabularies write the visible Latin-1 bytes as themselves, and the others as letters from U+0100 on.
+_VISIBLE = _byte_table(bytes([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]))
+_BYTE_LETTERS = "".join(map(chr, np.where(_VISIBLE, np.arange(256), 0xFF + np.cumsum(~_VISIBLE))))
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -49,36 +57,50 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_into_words(json.loads(vocabulary))
+        description = json.loads(vocabulary)
+        self._merger = _uncached_model(description["model"]) if _splits_into_words(description) else None
+        in_added_tokens = "".join(token["content"] for token in description.get("added_tokens", []))
+        self._marks = _byte_table(string.punctuation.encode().translate(None, in_added_tokens.encode()))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of binary texts end to end, each followed by ``end_id``, and the n + 1 bounds between them."""
         content, bounds = byte_view(texts)
-        cuts = _word_cuts(content, bounds) if self._by_word else np.unique(bounds)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, content))])
-        words = words.dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        id_bytes, word_bounds = byte_view(encoded.take(words.indices))
+        cuts = _word_cuts(content, bounds, self._marks) if self._merger else np.unique(bounds)
+        words = as_binary(content, cuts).dictionary_encode()
+        id_bytes, word_bounds = byte_view(self._encode_words(words.dictionary).take(words.indices))
         id_bounds = word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
         return np.insert(id_bytes.view(ID_TYPE), id_bounds[1:], end_id), id_bounds + np.arange(len(bounds))
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes."""
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            strings = [words[place].decode(errors="replace") for place in places]
-            encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            id_bytes = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(places) + 1)) * ID_TYPE.itemsize).tolist()
-            for place, start, end in zip(places, bounds, bounds[1:]):
-                encoded[place] = id_bytes[start:end]
-                if len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                    self._known[words[place]] = encoded[place]
-        return encoded
+            # The first words met include all the frequent ones, so the latest make room.
+            for _ in range(REMEMBERED_WORDS // 4):
+                self._known.popitem()
+        keys = words.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, keys.tolist()), object, len(keys))
+        new = np.flatnonzero(np.equal(encoded, None))
+        is_plain = np.zeros(len(new), bool)
+        if self._merger:
+            is_plain = pc.match_substring_regex(words.take(new).view(pa.large_string()), _PLAIN_WORD).to_numpy(False)
+            encoded[new[is_plain]] = self._merge_plain(keys[new[is_plain]].tolist())
+        encoded[new[~is_plain]] = np.fromiter(map(self._encode_any, keys[new[~is_plain]]), object)
+        short = new[pc.binary_length(words).to_numpy()[new] <= LONGEST_REMEMBERED_WORD]
+        self._known.update(zip(keys[short].tolist(), encoded[short].tolist()))
+        return pa.array(encoded, pa.large_binary())
+
+    def _encode_any(self, word: bytes) -> bytes:
+        return np.array(self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids, ID_TYPE).tobytes()
+
+    def _merge_plain(self, words: list[bytes]) -> np.ndarray:
+        """For words that are never split further. The model alone is three times as fast as the whole tokenizer."""
+        spelled, _ = codecs.charmap_decode(b"\n".join(words), "strict", _BYTE_LETTERS)
+        ids, bounds, token_id = [], [0], attrgetter("id")
+        for tokens in map(self._merger.tokenize, spelled.split(_BYTE_LETTERS[ord("\n")])):
+            ids += map(token_id, tokens)
+            bounds.append(len(ids))
+        return as_binary(np.array(ids, ID_TYPE), np.array(bounds)).to_numpy(zero_copy_only=False)[: len(words)]
 
 
 @lru_cache(maxsize=1)
@@ -90,11 +112,16 @@ def encoder_for(vocabulary: str) -> Encoder:
 def _splits_into_words(description: dict) -> bool:
     splitter = description.get("pre_tokenizer") or {}
     added_tokens_are_plain = not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" " + _WORD_ENDS)
+        token["lstrip"]
+        or token["rstrip"]
+        or token["single_word"]
+        or token["content"].isalnum()
+        or set(token["content"]) & set(" \n")
         for token in description.get("added_tokens", [])
     )
     return (
-        description.get("normalizer") is None
+        description["model"].get("type") == "BPE"
+        and description.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
@@ -102,14 +129,22 @@ def _splits_into_words(description: dict) -> bool:
     )
 
 
-def _word_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Places between texts, before a space that leads a word, and between a word and a stop, comma or line end."""
+def _uncached_model(model: dict) -> models.BPE:
+    merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
+    options = {name: value for name, value in model.items() if value and name not in ("type", "vocab", "merges")}
+    return models.BPE(model["vocab"], merges, cache_capacity=0, **options)
+
+
+def _word_cuts(content: np.ndarray, bounds: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+    """Places between texts, before the space or around the line feed that leads a word, and before a mark after it."""
     cut = np.zeros(len(content) + 1, bool)
-    spaces = np.flatnonzero(content[:-1] == ord(" "))
-    cut[spaces] = _SOLID[content[spaces + 1]]
+    is_gap = (content == ord(" ")) | (content == ord("\n"))
     # What follows the last byte of a text belongs to the next one.
-    cut[np.maximum(bounds - 1, 0)] = False
-    marks = np.flatnonzero(np.logical_or.reduce([content[1:] == ord(mark) for mark in _WORD_ENDS]))
-    cut[marks + 1] = _ALPHANUMERIC[content[marks]]
+    is_gap[bounds[bounds > 0] - 1] = False
+    gaps = np.flatnonzero(is_gap)
+    gaps = gaps[_SOLID[content[gaps + 1]]]
+    cut[gaps] = cut[gaps[content[gaps] == ord("\n")] + 1] = True
+    marks = np.flatnonzero(np.frombuffer(content[2:].tobytes().translate(is_mark), bool))
+    cut[marks[_ENDS_WORD[content[marks], content[marks + 1]]] + 2] = True
     cut[bounds] = True
     return np.flatnonzero(cut)

@@ -10,7 +10,7 @@ from tastemesh.llm.tokens import Encoder, encoder_for, read_vocabulary
 from tastemesh.settings import configured
 from tests.llm.corpus import bag, documents, numbered, odd_rows, prose
 
-FRAGMENTS = [*"ab Z9.,'\n\t\r!é語😀  　\u0085\x1c\x00²", " ", " ", "'s", "'ll", "<|endoftext|>", "é"]
+FRAGMENTS = [*"ab Z9.,'\n\t\r!é語😀  　\u0085\x1c\x00²", " ", " ", "'s", "'ll", "<|endoftext|>", "$|", "é"]
 
 
 def encoded(encoder, texts):
