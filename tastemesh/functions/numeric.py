@@ -21,6 +21,10 @@ def snap(value: Column | str, below: float = NEGLIGIBLE) -> Column:
     return F.when(F.abs(value) < below, 0.0).otherwise(as_column(value))
 
 
+def clamp(value: Column | str, lowest: Column | str, highest: Column | str) -> Column:
+    return F.greatest(lowest, F.least(highest, value))
+
+
 def is_positive(value: Column | str) -> Column:
     return as_column(value) > NEGLIGIBLE
 

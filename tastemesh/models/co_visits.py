@@ -8,8 +8,11 @@ from tastemesh.operators.ratings import CELL
 from tastemesh.operators.recommendation import LIST_LENGTH, fill_with_popular, recommend_by_votes
 from tastemesh.storage.scratch import materialise
 
+# The size of the model: follow-ups kept per recipe. Serving costs this many rows for each rating.
+MODEL_SIZE = 20
 
-def fit_follow_ups(visits: DataFrame, k: int = 20, prior: float = 5.0) -> DataFrame:
+
+def fit_follow_ups(visits: DataFrame, k: int = MODEL_SIZE, prior: float = 5.0) -> DataFrame:
     """For each recipe, the ``k`` recipes that its raters are likeliest to rate too (Deshpande and Karypis, 2004).
 
     ``similarity`` estimates that probability. ``prior`` imaginary raters who rated nothing else
@@ -22,11 +25,11 @@ def fit_follow_ups(visits: DataFrame, k: int = 20, prior: float = 5.0) -> DataFr
     return lists.select("recipe_id", "neighbour_id", probability.alias("similarity"))
 
 
-def recommend_follow_ups(ratings: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """``n`` unrated recipes for every user, scored by their summed probabilities.
+def recommend_follow_ups(ratings: DataFrame, n: int = LIST_LENGTH, model_size: int = MODEL_SIZE) -> DataFrame:
+    """``n`` unrated recipes for every user, from ``model_size`` follow-ups per recipe and their summed probabilities.
 
     Lists that the model cannot fill are completed with the most rated recipes, at ``score`` 0.
     """
     visits = materialise(ratings.select(*CELL)).withColumn("rating", F.lit(1.0))
-    chosen = recommend_by_votes(visits, materialise(fit_follow_ups(visits)), n)
+    chosen = recommend_by_votes(visits, materialise(fit_follow_ups(visits, model_size)), n)
     return fill_with_popular(chosen.withColumn("score", F.round("score", 9)), visits, visits, n).fillna({"score": 0.0})

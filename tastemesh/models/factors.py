@@ -1,16 +1,23 @@
-"""Predict ratings from biases plus user and recipe factors, learned with MLlib's alternating least squares."""
+"""Predict ratings from biases plus user and recipe factors, learned by alternating least squares.
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+Every user and every recipe has one vector, however many ratings it has. Its normal equations are
+a few dozen sums, which each task adds up before the shuffle, so a hot key costs no more than any
+other and the model does not depend on how the work is split.
+"""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh import settings
-from tastemesh.functions.vectors import dot
+from tastemesh.functions.numeric import clamp
+from tastemesh.functions.vectors import dot, entries, vector_sum
 from tastemesh.models.biases import fit_biases
-from tastemesh.operators.joins import lookup, task_count
-from tastemesh.operators.ordering import with_position
-from tastemesh.operators.ratings import CELL
-from tastemesh.storage.scratch import materialise, materialise_and_measure
+from tastemesh.operators.joins import RepeatedLookup
+from tastemesh.operators.ratings import CELL, with_recipe_columns, with_user_columns
+from tastemesh.storage.scratch import materialise, materialise_and_measure, release
 
 
 def predict_from_factors(
@@ -30,45 +37,52 @@ def predict_from_factors(
     if scale["low"] is None:
         return cells.withColumn("prediction", F.lit(None).cast("double"))
 
-    biases = fit_biases(training, penalty=3.0, max_error=0.25)
-    slots = {"user": _slots(biases.users, "user_id"), "recipe": _slots(biases.recipes, "recipe_id")}
-    examples = _with_slots(biases.with_baseline(training), slots)
-    blocks = task_count(training)
-    model = ALS(
-        rank=rank,
-        maxIter=iterations,
-        regParam=regularisation,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        userCol="user_slot",
-        itemCol="recipe_slot",
-        ratingCol="residual",
-        seed=seed,
-    ).fit(materialise(examples.selectExpr("user_slot", "recipe_slot", "rating - baseline AS residual")))
-
-    scored = materialise(_with_slots(biases.with_baseline(cells), slots))
-    for side, factors in (("user", model.userFactors), ("recipe", model.itemFactors)):
-        factors = materialise(factors.toDF(f"{side}_slot", f"{side}_factors"))
-        scored = lookup(scored, factors, [f"{side}_slot"], CELL, "left")
+    biases = fit_biases(training, penalty=3.0)
+    residuals = materialise(biases.with_baseline(training).selectExpr(*CELL, "rating - baseline AS residual"))
+    users, recipes = fit_factors(residuals, rank, regularisation, iterations, seed)
+
+    scored = materialise(biases.with_baseline(cells))
+    scored = with_user_columns(scored, users.withColumnRenamed("factors", "user_factors"), "left")
+    scored = with_recipe_columns(scored, recipes.withColumnRenamed("factors", "recipe_factors"), "left")
     estimate = F.col("baseline") + F.zeroifnull(dot("user_factors", "recipe_factors", rank))
-    prediction = F.greatest(F.lit(scale["low"]), F.least(F.lit(scale["high"]), estimate))
+    prediction = clamp(estimate, F.lit(scale["low"]), F.lit(scale["high"]))
     return scored.select(*cells.columns, prediction.alias("prediction"))
 
 
-def _slots(entities: DataFrame, key: str) -> DataFrame:
-    """Give each user or recipe ``n_slots`` consecutive small numbers from ``first_slot``, as ALS needs.
+def fit_factors(
+    residuals: DataFrame, rank: int, regularisation: float, iterations: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``factors`` of the users and of the recipes, whose products approximate each cell's ``residual``.
 
-    ALS solves each number in one task. An entity with too many ratings for that gets several
-    numbers, each with a share of the ratings that is still ample to learn its factors from.
+    The penalty on a vector grows with its number of ratings (Zhou et al., 2008). Recipes start
+    from a hash of their id.
     """
-    n_slots = F.ceil(F.col("n_ratings") / settings.rows_per_task(entities.sparkSession))
-    shares = entities.select(key, n_slots.alias("n_slots"), F.explode(F.sequence(F.lit(1), n_slots)).alias("share"))
-    return materialise(with_position(shares, [key, "share"], "first_slot").where(F.col("share") == 1).drop("share"))
+    start = F.array(*(F.xxhash64(F.lit(seed), F.lit(place), "recipe_id") / 2.0**64 for place in range(rank)))
+    users, recipes = None, residuals.select("recipe_id").distinct().withColumn("factors", start)
+    factors = _best_factors(rank, regularisation).alias("factors")
+    with (
+        RepeatedLookup(residuals, "recipe_id", "user_id") as by_recipe,
+        RepeatedLookup(residuals, "user_id", "recipe_id") as by_user,
+    ):
+        for _ in range(iterations):
+            spent = users, recipes
+            users = materialise(by_recipe.join(recipes).groupBy("user_id").agg(factors))
+            recipes = materialise(by_user.join(users).groupBy("recipe_id").agg(factors))
+            release(*spent)
+    return users, recipes
+
+
+def _best_factors(rank: int, regularisation: float) -> Column:
+    """Aggregate: the ridge regression of a group's ``residual`` on the other side's ``factors``."""
 
+    @F.arrow_udf("array<double>")
+    def solve(products: pa.Array, targets: pa.Array, counts: pa.Array) -> pa.Array:
+        n_groups, (rows, columns) = len(counts), np.triu_indices(rank)
+        matrices = np.empty((n_groups, rank, rank))
+        matrices[:, rows, columns] = matrices[:, columns, rows] = products.flatten().to_numpy().reshape(-1, len(rows))
+        matrices += regularisation * counts.to_numpy()[:, None, None] * np.eye(rank)
+        solutions = np.linalg.solve(matrices, targets.flatten().to_numpy().reshape(-1, rank, 1))
+        return pa.ListArray.from_arrays(np.arange(n_groups + 1, dtype=np.int32) * rank, solutions.ravel())
 
-def _with_slots(cells: DataFrame, slots: dict[str, DataFrame]) -> DataFrame:
-    slot = (F.col("first_slot") + F.pmod(F.xxhash64(*CELL), "n_slots")).cast("int")
-    for side, table in slots.items():
-        cells = lookup(cells, table, [f"{side}_id"], CELL, "left").withColumn(f"{side}_slot", slot)
-        cells = cells.drop("first_slot", "n_slots")
-    return cells
+    products = F.array(*(F.sum(a * b) for a, b in combinations_with_replacement(entries("factors", rank), 2)))
+    return solve(products, vector_sum("factors", rank, F.col("residual")), F.count("*"))

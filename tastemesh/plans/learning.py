@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemesh.models.biases import fit_biases
 from tastemesh.models.blend import fit_blend
 from tastemesh.models.clusters import cluster_by_nutrition
-from tastemesh.models.co_visits import recommend_follow_ups
+from tastemesh.models.co_visits import MODEL_SIZE, recommend_follow_ups
 from tastemesh.models.cold_start import predict_from_content
 from tastemesh.models.factors import predict_from_factors
 from tastemesh.operators.evaluation import side_by_side
@@ -32,10 +32,10 @@ def factor_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_from_factors(training, held_out.withColumnRenamed("rating", "truth"))
 
 
-def learned_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_recommendations(spark: SparkSession, data_dir: str, model_size: int = MODEL_SIZE) -> DataFrame:
     """Five recipes that each user is likely to rate next, learned without the active users' latest ratings."""
     training, _ = hold_out_latest(counted_ratings(spark, data_dir))
-    return recommend_follow_ups(training)
+    return recommend_follow_ups(training, model_size=model_size)
 
 
 def cold_start_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
