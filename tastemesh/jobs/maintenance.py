@@ -1,38 +1,33 @@
-"""Jobs that build and update stored tables. Each can be stopped at any point and run again."""
+"""Jobs that build and update stored tables. Each can be stopped at any point and run again.
+
+Work that an earlier run finished is reused only if it was made from the same input. An update
+writes the rows that it changes and nothing else.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.operators.changes import (
-    KEPT,
-    apply_transitions,
-    refresh_pairs,
-    refreshable_pairs,
-    transitions,
-    upsert,
-    valid_changes,
-)
-from tastemesh.operators.neighbours import nearest
+from tastemesh.operators import changes
+from tastemesh.operators.neighbours import nearest, refresh_nearest
 from tastemesh.operators.nutrition import usable_nutrition
-from tastemesh.operators.ratings import CELL, rating_vectors
-from tastemesh.operators.recommendation import LIST_LENGTH, recommend_by_mean
-from tastemesh.operators.similarity import both_ways, positive_pairs
+from tastemesh.operators.ratings import CELL, rating_vectors, ratings_of, with_recipe_columns
+from tastemesh.operators.recommendation import LIST_LENGTH, STORED_NEIGHBOURS, recommend_by_mean
+from tastemesh.operators.similarity import PAIR, both_ways, positive_pairs
 from tastemesh.sources.recipe_files import latest_nutrition
-from tastemesh.storage.scratch import materialise, materialise_and_measure
-from tastemesh.storage.stored import StoredTable
-
-STORED_NEIGHBOURS = 20
+from tastemesh.storage.keyed import Changes, KeyedTable, difference
+from tastemesh.storage.scratch import materialise, materialise_and_measure, materialise_large
+from tastemesh.storage.stored import StoredTable, fingerprint
 
 # The ``change_id`` of a rating that no change has touched: lower than any real one.
 UNCHANGED = -(2**63)
 
 
 def store_ratings(ratings: DataFrame, folder: str) -> DataFrame:
-    """Start the rating table in ``folder`` from these ratings, unless it has been started before."""
+    """Start the rating table in ``folder`` from these ratings, unless it has been started from the same before."""
     initial = ratings.select(
-        *CELL, "rating", F.lit(UNCHANGED).cast("bigint").alias("change_id"), F.lit(KEPT).alias("origin")
+        *CELL, "rating", F.lit(UNCHANGED).cast("bigint").alias("change_id"), F.lit(changes.KEPT).alias("origin")
     )
-    return StoredTable(ratings.sparkSession, f"{folder}/ratings").read_or_build(lambda: initial)
+    return _rating_table(ratings.sparkSession, folder).read_or_build(lambda: initial, fingerprint(initial))
 
 
 def merge_changes(feed: DataFrame, folder: str) -> DataFrame:
@@ -41,53 +36,108 @@ def merge_changes(feed: DataFrame, folder: str) -> DataFrame:
     Changes that the table has seen, or that are older than what it holds, are ignored. So feeds may
     overlap or come out of order, and one that brings nothing new leaves the table untouched.
     """
-    table = StoredTable(feed.sparkSession, f"{folder}/ratings")
-    stored = table.read()
-    changed = transitions(stored, valid_changes(feed), "change_id")
-    changed, measured = materialise_and_measure(changed, rows=F.count("*"))
-    if measured["rows"]:
-        stored = table.replace(apply_transitions(stored, changed))
-    return stored.where(F.col("rating").isNotNull()).select(*CELL, "rating", "origin")
+    table = _rating_table(feed.sparkSession, folder)
+    _update_if_any(table, changes.with_origin(changes.transitions(table.read(), changes.valid_changes(feed), "change_id")))
+    return _present(table).select(*CELL, "rating", "origin")
 
 
 def update_similarities(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the similarity table in ``folder`` level with the rating table there, and return it.
+    """Bring the uncentred similarities in ``folder`` level with the rating table there, and return them.
+
+    Dot products and norms are stored apart, so a norm that moves rewrites none of its recipe's pairs.
+    """
+    source = _rating_table(spark, folder)
+    ratings = _present(source)
+    products = KeyedTable(spark, f"{folder}/similarities", PAIR).follow(
+        [source],
+        lambda: changes.dot_products(ratings),
+        lambda stored, since: changes.dot_product_update(stored, _transitions(source, since), ratings),
+    )
+    norms = KeyedTable(spark, f"{folder}/norms", ["recipe_id"]).follow(
+        [source], lambda: changes.norms(ratings), lambda stored, since: changes.norm_update(stored, since.keys, ratings)
+    )
+    return changes.with_cosine(products, norms)
+
+
+def update_neighbour_lists(
+    spark: SparkSession, folder: str, k: int = STORED_NEIGHBOURS, n: int = LIST_LENGTH
+) -> tuple[DataFrame, DataFrame]:
+    """Bring each recipe's ``k`` nearest and each user's ``n`` best recipes level with the rating table in ``folder``.
 
-    Version n of the similarities belongs to version n of the ratings. The first is computed in
-    full, and each later one from its predecessor and the ratings that changed.
+    Users are served again only if their own ratings or the list of one of their recipes have changed.
     """
-    ratings, similarities = StoredTable(spark, f"{folder}/ratings"), StoredTable(spark, f"{folder}/similarities")
-    pairs = similarities.read_or_build(lambda: refreshable_pairs(rating_vectors(ratings.read(0), centred=False)))
-    for version in range(similarities.version(), ratings.version()):
-        pairs = similarities.replace(refresh_pairs(pairs, ratings.read(version + 1)))
-    return pairs
+    source = _rating_table(spark, folder)
+    ratings = _present(source)
+    list_table = KeyedTable(spark, f"{folder}/nearest_{k}_current", ["recipe_id", "place"])
+    best_table = KeyedTable(spark, f"{folder}/best_{n}_of_nearest_{k}", ["user_id", "place"])
+
+    def refresh_lists(stored: DataFrame, since: Changes) -> DataFrame:
+        moved = materialise(_transitions(source, since).select("recipe_id").distinct())
+        return difference(*refresh_nearest(stored, rating_vectors(ratings, centred=True), moved, k), list_table.keys)
+
+    def refresh_best(stored: DataFrame, rated: Changes, listed: Changes) -> DataFrame:
+        raters = with_recipe_columns(ratings, listed.keys.select("recipe_id").distinct(), "left_semi")
+        users = materialise(raters.select("user_id").union(rated.keys.select("user_id")).distinct())
+        best = recommend_by_mean(ratings_of(ratings, users), lists, n)
+        return difference(stored.join(users, "user_id", "left_semi"), best, best_table.keys)
+
+    lists = list_table.follow(
+        [source], lambda: nearest(rating_vectors(ratings, centred=True), k, positive_only=True), refresh_lists
+    )
+    return lists, best_table.follow([source, list_table], lambda: recommend_by_mean(ratings, lists, n), refresh_best)
 
 
 def store_nutrition(recipes: DataFrame, folder: str) -> DataFrame:
-    """Start the nutrition table in ``folder`` from the catalogue, unless it has been started before."""
-    return StoredTable(recipes.sparkSession, f"{folder}/nutrition").read_or_build(lambda: usable_nutrition(recipes))
+    """Start the nutrition table in ``folder`` from the catalogue, unless it has been started from the same before."""
+    initial = usable_nutrition(recipes).withColumn("origin", F.lit(changes.KEPT))
+    return _nutrition_table(recipes.sparkSession, folder).read_or_build(lambda: initial, fingerprint(initial))
 
 
 def upsert_nutrition(lines: DataFrame, folder: str) -> DataFrame:
     """Replace or add the nutrition found in lines of raw recipe files, and return the table with each ``origin``."""
-    table = StoredTable(lines.sparkSession, f"{folder}/nutrition")
-    return table.replace(upsert(table.read(), materialise(latest_nutrition(lines)), "recipe_id"))
+    table = _nutrition_table(lines.sparkSession, folder)
+    _update_if_any(table, changes.upserted(table.read(), materialise(latest_nutrition(lines)), "recipe_id"))
+    return table.read()
 
 
 def store_links(ratings: DataFrame, folder: str) -> DataFrame:
-    """Store all positive centred similarities in both directions, or return those that an earlier run finished."""
-    table = StoredTable(ratings.sparkSession, f"{folder}/links")
-    return table.read_or_build(lambda: both_ways(positive_pairs(rating_vectors(ratings, centred=True))))
+    """Store all positive centred similarities in both directions, unless they are there for these ratings."""
+    table, ratings = StoredTable(ratings.sparkSession, f"{folder}/links"), materialise_large(ratings.select(*CELL, "rating"))
+    return table.read_or_build(lambda: both_ways(positive_pairs(rating_vectors(ratings, centred=True))), fingerprint(ratings))
 
 
 def recommend_from_stored_lists(
     ratings: DataFrame, folder: str, k: int = STORED_NEIGHBOURS, n: int = LIST_LENGTH
 ) -> DataFrame:
-    """Store each recipe's ``k`` nearest recipes, then everyone's ``n`` best recipes from those lists.
+    """Store each recipe's ``k`` nearest recipes, then everyone's ``n`` best recipes from those lists."""
+    spark, vectors = ratings.sparkSession, rating_vectors(ratings, centred=True)
+    made_from = fingerprint(vectors.select(*CELL, "rating"))
+    list_table, best_table = StoredTable(spark, f"{folder}/nearest_{k}"), StoredTable(spark, f"{folder}/recommendations")
+    lists = list_table.read_or_build(lambda: nearest(vectors, k, positive_only=True), made_from)
+    return best_table.read_or_build(lambda: recommend_by_mean(vectors, lists, n), f"{made_from}_{k}_{n}")
 
-    The lists are the costly stage. If an earlier run finished them, they are used as they are.
-    """
-    spark = ratings.sparkSession
-    vectors = rating_vectors(ratings, centred=True)
-    lists = StoredTable(spark, f"{folder}/nearest_{k}").read_or_build(lambda: nearest(vectors, k, positive_only=True))
-    return StoredTable(spark, f"{folder}/recommendations").replace(recommend_by_mean(vectors, lists, n))
+
+def _rating_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/ratings", CELL)
+
+
+def _nutrition_table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/nutrition", ["recipe_id"])
+
+
+def _present(ratings: KeyedTable) -> DataFrame:
+    """A deleted rating stays as a row with a null rating, so that an older change cannot bring it back."""
+    return ratings.read().where(F.col("rating").isNotNull())
+
+
+def _update_if_any(table: KeyedTable, rows: DataFrame) -> None:
+    rows, measured = materialise_and_measure(rows, n_rows=F.count("*"))
+    if measured["n_rows"]:
+        table.update(rows)
+
+
+def _transitions(ratings: KeyedTable, since: Changes) -> DataFrame:
+    """The ratings that differ from what they were."""
+    old, new = (rows.join(since.keys, CELL, "left_semi").select(*CELL, "rating") for rows in (since.before, ratings.read()))
+    both = new.join(old.withColumnRenamed("rating", "old_rating"), CELL, "left")
+    return materialise(both.where(~F.col("rating").eqNullSafe(F.col("old_rating"))))

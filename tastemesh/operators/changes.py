@@ -11,7 +11,8 @@ from tastemesh.functions.numeric import ratio_or_zero, snap
 from tastemesh.operators.joins import lookup
 from tastemesh.operators.ratings import CELL, has_both_ids, is_usable, latest, ratings_of, with_recipe_columns
 from tastemesh.operators.similarity import PAIR, as_pair, co_ratings, common_raters
-from tastemesh.storage.scratch import materialise, materialise_large
+from tastemesh.storage.keyed import REMOVED, difference
+from tastemesh.storage.scratch import materialise
 
 KEPT, UPDATED, INSERTED, DELETED = "kept", "updated", "inserted", "deleted"
 
@@ -41,21 +42,18 @@ def transitions(stored: DataFrame, incoming: DataFrame, sequence: str) -> DataFr
     return newest.join(before, CELL, "left").where(is_news).drop("old_sequence")
 
 
-def apply_transitions(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """The table after the transitions, with the ``origin`` of each row and the ``old_rating`` of changed ones.
-
-    A deleted rating stays as a row with a null rating, so that an older change cannot bring it back.
-    """
+def with_origin(changed: DataFrame) -> DataFrame:
+    """Transitions as rows to store, with the kind of change as ``origin`` in place of the old rating."""
     origin = F.when(F.col("rating").isNull(), DELETED).when(F.col("old_rating").isNull(), INSERTED).otherwise(UPDATED)
-    kept = stored.drop("old_rating").join(changed, CELL, "left_anti").withColumn("origin", F.lit(KEPT))
-    return kept.unionByName(changed.withColumn("origin", origin), allowMissingColumns=True)
+    return changed.withColumn("origin", origin).drop("old_rating")
 
 
-def upsert(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Replace or add the rows of ``updates``, one per key, and note the ``origin`` of each row."""
-    known = stored.join(updates, key, "left_semi").select(key, F.lit(UPDATED).alias("origin"))
-    kept = stored.join(updates, key, "left_anti").withColumn("origin", F.lit(KEPT))
-    return kept.unionByName(updates.join(known, key, "left").fillna({"origin": INSERTED}))
+def upserted(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """The rows of ``updates``, one per key, with their ``origin``, less those that an earlier upsert has stored."""
+    values = F.struct(*updates.columns)
+    known = stored.join(updates, key, "left_semi").select(key, values.alias("stored"), "origin")
+    news = updates.join(known, key, "left").where((F.col("origin") == KEPT) | ~values.eqNullSafe(F.col("stored")))
+    return news.select(*updates.columns, F.when(F.col("origin").isNull(), INSERTED).otherwise(UPDATED).alias("origin"))
 
 
 def _retract_and_add(old: Column, new: Column, name: str) -> Column:
@@ -81,51 +79,43 @@ def signed_products(changed: DataFrame, unchanged: DataFrame) -> DataFrame:
     return pairs.select(*as_pair(*PAIR), products).where(F.col("product").isNotNull())
 
 
-def _with_similarity(pairs: DataFrame) -> DataFrame:
-    similarity = ratio_or_zero(snap("dot_product"), F.col("norm_a") * F.col("norm_b"))
-    return pairs.select(*PAIR, "n_common", "dot_product", "norm_a", "norm_b", similarity.alias("similarity"))
-
-
-def refreshable_pairs(vectors: DataFrame) -> DataFrame:
-    """Uncentred cosines together with the dot product and norms that ``refresh_pairs`` updates them from."""
-    return _with_similarity(
-        co_ratings(vectors)
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("n_common"),
-            F.sum(F.col("rating_a") * F.col("rating_b")).alias("dot_product"),
-            F.max("norm_a").alias("norm_a"),
-            F.max("norm_b").alias("norm_b"),
-        )
-    )
+def dot_products(ratings: DataFrame) -> DataFrame:
+    """``n_common`` and the uncentred ``dot_product`` of every co-rated pair."""
+    dot_product = F.sum(F.col("rating_a") * F.col("rating_b")).alias("dot_product")
+    return co_ratings(ratings.select(*CELL, "rating")).groupBy(*PAIR).agg(F.count("*").alias("n_common"), dot_product)
 
 
-def refresh_pairs(pairs: DataFrame, merged: DataFrame) -> DataFrame:
-    """Bring ``refreshable_pairs`` in line with a result of ``apply_transitions``.
+def dot_product_update(stored: DataFrame, changed: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rows of ``dot_products`` that transitions move: where a changed rating meets another of its user.
 
-    Dot products move only where a changed rating meets another of the same user. All other pairs
-    pass through, and get a new similarity if one of their norms has moved.
+    ``ratings`` are those after the transitions. A pair that has lost its last common rater is marked as removed.
     """
-    changed = materialise_large(merged.where(F.col("origin") != KEPT))
-    baskets = ratings_of(merged, changed)
+    unchanged = ratings_of(ratings, changed).join(changed, CELL, "left_anti")
     deltas = materialise(
-        signed_products(changed, baskets.where(F.col("origin") == KEPT))
+        signed_products(changed, unchanged)
         .groupBy(*PAIR)
         .agg(F.sum("sign").alias("n_common"), F.sum(F.col("sign") * F.col("product")).alias("dot_product"))
     )
-    touched = (
-        pairs.join(deltas, PAIR, "left_semi")
-        .select(*deltas.columns)
-        .union(deltas)
-        .groupBy(*PAIR)
-        .agg(F.sum("n_common").alias("n_common"), F.sum("dot_product").alias("dot_product"))
-        .where(F.col("n_common") > 0)
-    )
-    refreshed = pairs.join(deltas, PAIR, "left_anti").unionByName(touched, allowMissingColumns=True)
+    touched = stored.join(deltas, PAIR, "left_semi").unionByName(deltas).groupBy(*PAIR)
+    sums = touched.agg(F.sum("n_common").alias("n_common"), F.sum("dot_product").alias("dot_product"))
+    return sums.withColumn(REMOVED, F.col("n_common") == 0)
+
+
+def norms(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy("recipe_id").agg(F.sqrt(F.sum(F.col("rating") ** 2)).alias("norm"))
+
 
-    involved = with_recipe_columns(merged, baskets.select("recipe_id").distinct(), "left_semi")
-    norms = materialise(involved.groupBy("recipe_id").agg(F.sqrt(F.sum(F.col("rating") ** 2)).alias("norm")))
+def norm_update(stored: DataFrame, cells: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rows of ``norms`` that are different now that some ``cells`` of the ratings have changed."""
+    recipes = cells.select("recipe_id").distinct()
+    new = norms(with_recipe_columns(ratings, recipes, "left_semi"))
+    return difference(stored.join(recipes, "recipe_id", "left_semi"), new, ["recipe_id"])
+
+
+def with_cosine(products: DataFrame, per_recipe: DataFrame) -> DataFrame:
+    """Add the ``similarity`` that follows from ``dot_products`` and ``norms``."""
+    pairs = products
     for side, other in ("ab", "ba"):
-        found = lookup(refreshed, norms.toDF(f"recipe_{side}", "norm"), [f"recipe_{side}"], [f"recipe_{other}"], "left")
-        refreshed = found.withColumn(f"norm_{side}", F.coalesce("norm", f"norm_{side}")).drop("norm")
-    return _with_similarity(refreshed)
+        pairs = lookup(pairs, per_recipe.toDF(f"recipe_{side}", f"norm_{side}"), [f"recipe_{side}"], [f"recipe_{other}"])
+    similarity = ratio_or_zero(snap("dot_product"), F.col("norm_a") * F.col("norm_b"))
+    return pairs.select(*products.columns, similarity.alias("similarity"))

@@ -10,9 +10,10 @@ from tastemesh.operators.prediction import as_neighbours, only_unrated, predict,
 from tastemesh.operators.ratings import CELL
 from tastemesh.storage.scratch import materialise
 
-# Recipes recommended to each user, and neighbours averaged where only the nearest count.
+# Recipes recommended to each user, neighbours averaged where only the nearest count, and those on a stored list.
 LIST_LENGTH = 5
 NEAREST_NEIGHBOURS = 2
+STORED_NEIGHBOURS = 20
 
 
 def recommend(predictions: DataFrame, n: int = LIST_LENGTH, score: str = "prediction") -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.jobs import maintenance
+from tastemesh.operators.evaluation import side_by_side
 from tastemesh.operators.nutrition import feature_rows
 from tastemesh.operators.ratings import is_usable
 from tastemesh.operators.similarity import PAIR, link_summary
@@ -39,6 +40,18 @@ def refresh_similarities(spark: SparkSession, data_dir: str, output: str | None
     return maintenance.update_similarities(spark, output).select(*PAIR, "n_common", "similarity")
 
 
+def refresh_neighbour_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the twenty-nearest lists and the recommendations from them, and update both for the feed of changes."""
+    output = output or fresh_path(spark, "rating_store")
+    maintenance.store_ratings(counted_ratings(spark, data_dir), output)
+    maintenance.update_neighbour_lists(spark, output)
+    maintenance.merge_changes(read_table(spark, data_dir, "rating_changes"), output)
+    lists, best = maintenance.update_neighbour_lists(spark, output)
+    lists = lists.selectExpr("recipe_id AS owner_id", "place", "neighbour_id AS recipe_id", "similarity AS score")
+    best = best.selectExpr("user_id AS owner_id", "place", "recipe_id", "prediction AS score")
+    return side_by_side("row_kind", {"neighbour": lists, "recommendation": best})
+
+
 def upsert_recipe_nutrition(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the catalogue's nutrition, and upsert the newly measured values of the raw recipe files."""
     output = output or fresh_path(spark, "feature_store")

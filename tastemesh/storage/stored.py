@@ -6,91 +6,118 @@ write is simply ignored and readers never see half of one. A table has one write
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from hashlib import sha256
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemesh.storage import files
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
-_COMMIT_NAME = re.compile(rf"([0-9]+)-({SNAPSHOT}|{CHANGES})-[0-9a-f]+")
+_COMMIT_NAME = re.compile(rf"([0-9]+)-({SNAPSHOT}|{CHANGES})-([0-9a-f]+)-?(\w*)")
 
 
 class Commit(NamedTuple):
+    """``stamp`` is unique to the commit, and ``made_from`` is its writer's name for the input behind it."""
+
     number: int
     kind: str
+    stamp: str
+    made_from: str
     path: str
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A name for a frame's content that does not depend on the order of its rows. It costs one scan."""
+    totals = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return sha256(repr((rows.dtypes, *totals)).encode()).hexdigest()[:32]
+
+
 class StoredTable:
     """A table that is replaced as a whole: its newest snapshot is its content."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, write_options: Mapping[str, object] | None = None):
         self.spark = spark
         self.path = path
+        self._write_options = {**(write_options or {}), "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+    def last_commit(self) -> Commit | None:
+        return next(self._finished_commits(), None)
 
     def version(self) -> int | None:
         """Number of the newest finished commit, or None for a table that has none."""
-        return next((commit.number for commit in self._live_commits()), None)
+        last = self.last_commit()
+        return last and last.number
 
     def read(self, version: int | None = None) -> DataFrame:
         """The content now, or as it was after commit ``version``."""
-        live = list(self._live_commits(version))
-        if not live:
-            raise FileNotFoundError(f"no finished commit in {self.path}")
-        return self.spark.read.parquet(*(commit.path for commit in live))
+        return self.spark.read.parquet(*(commit.path for commit in self._readable_commits(version)))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, made_from: str = "") -> DataFrame:
         """Make ``rows`` the content, and return them as written."""
         version = self.version()
-        return self._commit(rows, 0 if version is None else version + 1, SNAPSHOT)
+        return self._commit(rows, 0 if version is None else version + 1, SNAPSHOT, made_from)
 
-    def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """The content that an earlier run finished, or else what ``build`` returns, stored first."""
-        return self.replace(build()) if self.version() is None else self.read()
+    def read_or_build(self, build: Callable[[], DataFrame], made_from: str) -> DataFrame:
+        """The content that an earlier run made from the same input, or else what ``build`` returns, stored first."""
+        last = self.last_commit()
+        return self.read() if last and last.made_from == made_from else self.replace(build(), made_from)
 
     def superseded(self) -> list[str]:
         """Folders that the current content does not need, for whoever looks after retention."""
         live = list(self._live_commits())
         return [commit.path for commit in self._attempts() if live and commit.number < live[-1].number]
 
-    def _commit(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
-        path = f"{self.path}/{number:010d}-{kind}-{uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    def _commit(self, rows: DataFrame, number: int, kind: str, made_from: str = "") -> DataFrame:
+        path = f"{self.path}/{number:010d}-{kind}-{uuid4().hex}-{made_from}".removesuffix("-")
+        rows.write.options(**self._write_options).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _attempts(self) -> list[Commit]:
         names = filter(None, map(_COMMIT_NAME.fullmatch, files.names_in(self.spark, self.path)))
-        return sorted((Commit(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names), reverse=True)
+        commits = (Commit(int(name[1]), *name.group(2, 3, 4), f"{self.path}/{name[0]}") for name in names)
+        return sorted(commits, reverse=True)
+
+    def _finished_commits(self) -> Iterator[Commit]:
+        return (commit for commit in self._attempts() if files.exists(self.spark, f"{commit.path}/_SUCCESS"))
 
     def _live_commits(self, version: int | None = None) -> Iterator[Commit]:
         """Finished commits, newest first, back to the last snapshot."""
-        for commit in self._attempts():
-            if (version is None or commit.number <= version) and files.exists(self.spark, f"{commit.path}/_SUCCESS"):
+        for commit in self._finished_commits():
+            if version is None or commit.number <= version:
                 yield commit
                 if commit.kind == SNAPSHOT:
                     return
 
+    def _readable_commits(self, version: int | None) -> list[Commit]:
+        live = list(self._live_commits(version))
+        if not live:
+            raise FileNotFoundError(f"no finished commit in {self.path}")
+        return live
+
 
 class ChangeTable(StoredTable):
     """A table that grows by batches of changes, so that a write costs only as much as its batch.
 
     ``merge`` folds stored rows into the current ones and keeps their columns. It runs on reading,
     and on every ``snapshot_every``-th batch its result is stored to keep reads short. A table
-    without ``merge`` is the plain union of its batches.
+    without ``merge`` is the plain union of its batches. Before the first, it is empty with ``schema``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
+        schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         snapshot_every: int = 32,
     ):
         super().__init__(spark, path)
+        self._schema = schema
         self._merge = merge
         self._snapshot_every = snapshot_every
 
@@ -104,4 +131,5 @@ class ChangeTable(StoredTable):
             self._commit(self.current(), batch_id, SNAPSHOT)
 
     def current(self) -> DataFrame:
-        return self._merge(self.read()) if self._merge else self.read()
+        rows = self.spark.createDataFrame([], self._schema).limit(0) if self.version() is None else self.read()
+        return self._merge(rows) if self._merge else rows

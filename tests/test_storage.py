@@ -81,7 +81,7 @@ def test_batches_count_once_across_replays_and_snapshots(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = ChangeTable(spark, str(tmp_path), add_up, snapshot_every=3)
+    table = ChangeTable(spark, str(tmp_path), "key INT, n BIGINT", add_up, snapshot_every=3)
     for batch_id in (0, 1, 1, 2, 2, 3):
         table.append(batch_id, frame(spark, [(1, 10**batch_id)], "key INT, n BIGINT"))
     assert tuples(table.current()) == [(1, 1111)]
