@@ -5,24 +5,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh import settings
 from tastemesh.functions.numeric import is_positive
 from tastemesh.operators.dominant_user import find_dominant_user
-from tastemesh.operators.joins import join_in_tiles
-from tastemesh.operators.prediction import as_neighbours, look_up_similarity, predict
+from tastemesh.operators.joins import join_in_tiles, lookup
+from tastemesh.operators.prediction import as_neighbours, predict
 from tastemesh.operators.ratings import CELL, ratings_of, with_recipe_columns
-from tastemesh.operators.similarity import positive_pairs, with_direction
+from tastemesh.operators.similarity import both_ways, positive_pairs, with_direction
 from tastemesh.storage.scratch import materialise
 
 
 class CellModel(NamedTuple):
-    """The users' vector ``entries`` and the similar ``pairs``.
+    """The users' vector ``entries`` and the ``links`` between similar recipes.
 
     If a user is dominant, ``dominant`` holds their ``lead`` and ``prediction`` for each recipe in
-    place of their entries and pairs. Otherwise it is empty.
+    place of their entries and links. Otherwise it is empty.
     """
 
     entries: DataFrame
-    pairs: DataFrame
+    links: DataFrame
     dominant: DataFrame
 
     def predict(self, cells: DataFrame) -> DataFrame:
@@ -33,7 +34,10 @@ class CellModel(NamedTuple):
         needed = join_in_tiles(rated, asked, ["user_id"], ["neighbour_id"], ["recipe_id"])
         needed = needed.where(F.col("recipe_id") != F.col("neighbour_id"))
         similarity = F.coalesce("similarity", F.col("lead") * F.col("asked_lead"))
-        evidence = look_up_similarity(needed, self.pairs, "left").withColumn("similarity", similarity)
+        # A link is needed at most once for each rating of its neighbour.
+        popular = F.col("n_ratings") > settings.rows_per_task(cells.sparkSession)
+        linked = lookup(needed, self.links, ["recipe_id", "neighbour_id"], ["user_id"], "left", may_be_hot=popular)
+        evidence = linked.withColumn("similarity", similarity)
         ready = self.dominant.select(*CELL, "prediction").dropna().join(asked, CELL, "left_semi")
         return predict(evidence.where(is_positive("similarity"))).drop("n_neighbours").unionByName(ready)
 
@@ -44,6 +48,6 @@ def fit_cell_model(vectors: DataFrame) -> CellModel:
     if dominant is None:
         entries = vectors.withColumn("lead", F.lit(None).cast("double"))
         nobody = entries.select(*CELL, "lead", F.col("rating").alias("prediction")).limit(0)
-        return CellModel(entries, positive_pairs(vectors), nobody)
+        return CellModel(entries, both_ways(positive_pairs(vectors)), nobody)
     per_recipe = dominant.predictions().join(dominant.basket.select(*CELL, "lead"), CELL, "full")
-    return CellModel(dominant.others, dominant.listed_pairs(), materialise(per_recipe))
+    return CellModel(dominant.others, both_ways(dominant.listed_pairs().drop("pooled")), materialise(per_recipe))

@@ -9,6 +9,7 @@ ROWS_PER_TASK = "spark.tastemesh.rowsPerTask"
 TILE_ROWS = "spark.tastemesh.tileRows"
 DOMINANT_RATINGS = "spark.tastemesh.dominantRatings"
 BATCH_BYTES = "spark.tastemesh.batchBytes"
+STATE_SHARDS = "spark.tastemesh.stateShards"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -22,14 +23,19 @@ def tile_rows(spark: SparkSession) -> int:
 
 
 def dominant_ratings(spark: SparkSession) -> int:
-    """Ratings above which the busiest user's pairs may be summed in closed form instead of being formed."""
+    """Ratings above which a user is heavy: their pairs are then summed where they arise, and not shuffled."""
     return int(spark.conf.get(DOMINANT_RATINGS, "2500"))
 
 
-def batch_bytes(spark: SparkSession, default: int | None = None) -> int | None:
+def batch_bytes(spark: SparkSession) -> int | None:
     """Input bytes that a stream takes into one micro-batch, or None for all that has arrived."""
     given = spark.conf.get(BATCH_BYTES, None)
-    return int(given) if given else default
+    return int(given) if given else None
+
+
+def state_shards(spark: SparkSession) -> int:
+    """State store keys over which a new stream spreads its users. Aim at about a thousand ratings each."""
+    return int(spark.conf.get(STATE_SHARDS, "2048"))
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -40,11 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
-    """A table as a stream of its files, present and future. The session's limit on a batch overrides the given one."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream of its files, present and future."""
     path = table_path(data_dir, name)
     if not files.is_folder(spark, path):
         # A file stream accepts a folder or a pattern, but not the name of a single file.
         path = table_path(data_dir, f"{{{name}}}")
-    reader, limit = spark.readStream.schema(SCHEMAS[name]), settings.batch_bytes(spark, batch_bytes)
+    reader, limit = spark.readStream.schema(SCHEMAS[name]), settings.batch_bytes(spark)
     return (reader.option("maxBytesPerTrigger", limit) if limit else reader).parquet(path)

@@ -10,6 +10,8 @@ from tastemesh.streaming.live_table import LiveTable
 
 LINE_IDS_PER_BATCH = 2**40
 
+_RATINGS = "user_id BIGINT, recipe_id BIGINT, line_id BIGINT, rating DOUBLE"
+
 
 def _last_lines(rows: DataFrame) -> DataFrame:
     return latest(rows, CELL, "line_id")
@@ -20,7 +22,7 @@ class IngestedRatings(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._ratings = ChangeTable(spark, f"{folder}/ratings", _last_lines)
+        self._ratings = ChangeTable(spark, f"{folder}/ratings", _RATINGS, _last_lines)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_ratings(stream).select(*CELL, "line_id", "rating")

@@ -5,8 +5,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tastemesh.settings import configured
 from tastemesh.storage.scratch import temporary_path, temporary_tables
 
+# Without a watermark, state only grows. It is kept on disk, and a batch checkpoints just what it has changed.
+# These give way to whatever the cluster or the caller has set.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LiveTable(ABC):
     """A result kept in ``folder``, beside the checkpoint of the stream that feeds it.
@@ -39,14 +49,9 @@ class LiveTable(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow the stream, with a trigger such as ``processingTime="5 minutes"``."""
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._on_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        with configured(self.spark, {key: self.spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has arrived so far, stop, and return the result."""

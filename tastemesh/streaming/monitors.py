@@ -1,11 +1,12 @@
 """Watch the rating stream and the quality of the predictions.
 
-Both monitors drop repeated deliveries in Spark's state store, which keeps one id per event for
-good. For a long-running stream choose the RocksDB state store, which holds them on disk.
+Both monitors drop repeated deliveries in Spark's state store, which keeps one id per event on disk.
 """
 
+from collections.abc import Iterator
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +15,28 @@ from tastemesh.operators.changes import sets_rating
 from tastemesh.operators.joins import lookup
 from tastemesh.operators.prediction import with_error
 from tastemesh.operators.ratings import CELL, is_usable, latest, rating_vectors
+from tastemesh.storage.clustered import SMALL_ROW_GROUPS, clustered, narrowed_to
+from tastemesh.storage.scratch import materialise_large
 from tastemesh.storage.stored import ChangeTable, StoredTable
 from tastemesh.streaming.live_table import LiveTable
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
-# All copies of an event in a batch go to one task, so the batches of these monitors should be bounded.
-MONITOR_BATCH_BYTES = 1024**3
+_DAYS = "rated_on DATE, n_events BIGINT, n_usable BIGINT, n_late BIGINT, mean_rating DOUBLE, batch_id BIGINT"
+_SCORES = "change_id BIGINT, user_id BIGINT, recipe_id BIGINT, truth DOUBLE, prediction DOUBLE, abs_error DOUBLE"
+
+# Each part of the model, and the column of an arriving rating by which it is looked up.
+_MODEL_KEYS = {"entries": "user_id", "links": "recipe_id", "dominant": "recipe_id"}
+
+
+def _first_deliveries(events: DataFrame, event_id: str) -> DataFrame:
+    """Each event once. Every task drops its own copies first, so a flood of one event does not meet in one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return events.mapInArrow(distinct, events.schema).dropDuplicates([event_id])
 
 
 class DailyActivity(LiveTable):
@@ -30,7 +46,7 @@ class DailyActivity(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._days = ChangeTable(spark, f"{folder}/days", lambda rows: latest(rows, ["rated_on"], "batch_id"))
+        self._days = ChangeTable(spark, f"{folder}/days", _DAYS, lambda rows: latest(rows, ["rated_on"], "batch_id"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = stream.where(F.col("rated_at").isNotNull()).select(
@@ -40,7 +56,7 @@ class DailyActivity(LiveTable):
             (F.col("received_at") > F.col("rated_at") + F.expr(LATE_AFTER)).alias("late"),
         )
         return (
-            events.dropDuplicates(["rating_id"])
+            _first_deliveries(events, "rating_id")
             .groupBy("rated_on")
             .agg(
                 F.count("*").alias("n_events"),
@@ -61,25 +77,27 @@ class PredictionMonitor(LiveTable):
     """Scores each arriving rating against what a fixed model would have predicted for it.
 
     The model is built from ``ratings`` on first use and stored in the folder, so a restart scores
-    against the same one.
+    against the same one. A batch reads only the row groups of its own users and recipes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame):
         super().__init__(spark, folder)
         fit = cache(lambda: fit_cell_model(rating_vectors(ratings, centred=True)))
 
-        def stored(part: str) -> DataFrame:
-            return StoredTable(spark, f"{folder}/model/{part}").read_or_build(lambda: getattr(fit(), part))
+        def stored(part: str, key: str) -> DataFrame:
+            table = StoredTable(spark, f"{folder}/model/{part}", SMALL_ROW_GROUPS)
+            return table.read_or_build(lambda: clustered(getattr(fit(), part), key), made_from="first_use")
 
-        self._model = CellModel(*map(stored, CellModel._fields))
-        self._scores = ChangeTable(spark, f"{folder}/scores")
+        self._parts = [(stored(part, key), key) for part, key in _MODEL_KEYS.items()]
+        self._scores = ChangeTable(spark, f"{folder}/scores", _SCORES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         given = stream.where(sets_rating()).select("change_id", *CELL, F.col("rating").alias("truth"))
-        return given.dropDuplicates(["change_id"])
+        return _first_deliveries(given, "change_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        scored = with_error(lookup(batch, self._model.predict(batch), CELL, ["change_id"], "left"))
+        model = CellModel(*(materialise_large(narrowed_to(part, batch, key)) for part, key in self._parts))
+        scored = with_error(lookup(batch, model.predict(batch), CELL, ["change_id"], "left"))
         self._scores.append(batch_id, scored.select("change_id", *CELL, "truth", "prediction", "abs_error"))
 
     def current(self) -> DataFrame:

@@ -2,11 +2,11 @@
 
 A ledger records which rating counts for each user and recipe. Each batch is compared with it, and
 only the difference is added to the sums: the replaced rating comes out and the new one goes in.
-A rating of the most popular recipe therefore costs no more than any other. The comparison scans
-the ledger once per batch, so on a large ledger prefer few large batches to many small ones.
+A rating of the most popular recipe therefore costs no more than any other, and a batch reads no table.
 """
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +14,15 @@ from pyspark.sql import functions as F
 from tastemesh.functions.numeric import snap
 from tastemesh.functions.signatures import DEFAULT_SEED, signature
 from tastemesh.functions.vectors import entries
-from tastemesh.operators.changes import signed_products, signed_ratings, transitions
+from tastemesh.operators.changes import signed_products, signed_ratings
 from tastemesh.operators.lsh import user_signs
-from tastemesh.operators.ratings import CELL, is_usable, latest, ratings_of, with_user_columns
+from tastemesh.operators.ratings import is_usable, with_user_columns
 from tastemesh.operators.similarity import PAIR
-from tastemesh.storage.scratch import materialise
 from tastemesh.storage.stored import ChangeTable
+from tastemesh.streaming.ledger import pinned_shard_count, stream_transitions
 from tastemesh.streaming.live_table import LiveTable
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    return latest(rows, CELL, "rating_id")
-
-
 def _magnitude(value: str) -> Column:
     """The size class of a term: 0 below 1,000, then one class for each further factor of 1,000.
 
@@ -37,28 +33,30 @@ def _magnitude(value: str) -> Column:
 
 
 class RunningSums(LiveTable):
-    """Per value of ``keys``, a count ``n`` and further sums over the current ratings."""
+    """Per value of ``keys``, a count ``n`` and the named ``sums`` over the current ratings."""
 
     keys: list[str]
+    needs_baskets = False
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, sums: Sequence[str]):
         super().__init__(spark, folder)
-        self._ledger = ChangeTable(spark, f"{folder}/ledger", _newest)
-        self._sums = ChangeTable(spark, f"{folder}/sums", self._merge)
+        columns = [f"{name} BIGINT" for name in (*self.keys, "magnitude", "n")] + [f"{name} DOUBLE" for name in sums]
+        self._sums = ChangeTable(spark, f"{folder}/sums", ", ".join(columns), self._merge)
 
     @abstractmethod
-    def terms(self, changed: DataFrame, ledger: DataFrame) -> DataFrame:
-        """What transitions add: rows of the ``keys``, a ``magnitude``, ``n`` and one column per sum."""
+    def terms(self, changed: DataFrame, unchanged: DataFrame) -> DataFrame:
+        """What transitions add: rows of the ``keys``, a ``magnitude``, ``n`` and one column per sum.
+
+        With ``needs_baskets``, ``unchanged`` has the other ratings of the same users.
+        """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_usable()).select(*CELL, "rating_id", "rating")
+        n_shards = pinned_shard_count(self.spark, self.folder)
+        return stream_transitions(stream.where(is_usable()), n_shards, self.needs_baskets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Reading the ledger as it was before this batch lets a replay find the same transitions.
-        ledger = self._ledger.read(batch_id - 1) if batch_id else batch.limit(0)
-        changed = materialise(transitions(ledger, batch, "rating_id"))
-        self._sums.append(batch_id, self._add_up(self.terms(changed, ledger), "magnitude"))
-        self._ledger.append(batch_id, changed.drop("old_rating"))
+        terms = self.terms(batch.where("changed"), batch.where("NOT changed"))
+        self._sums.append(batch_id, self._add_up(terms, "magnitude"))
 
     def totals(self) -> DataFrame:
         return self._add_up(self._sums.current().drop("magnitude"))
@@ -77,7 +75,10 @@ class RecipeMeans(RunningSums):
 
     keys = ["recipe_id"]
 
-    def terms(self, changed: DataFrame, ledger: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, ["rating_sum", "squared_norm"])
+
+    def terms(self, changed: DataFrame, unchanged: DataFrame) -> DataFrame:
         sign, rating = F.col("sign"), F.col("rating")
         return signed_ratings(changed).select(
             "recipe_id",
@@ -102,11 +103,11 @@ class RecipeSignatures(RunningSums):
     keys = ["recipe_id"]
 
     def __init__(self, spark: SparkSession, folder: str, n_planes: int, seed: int = DEFAULT_SEED):
-        super().__init__(spark, folder)
         self._planes = [f"plane_{plane}" for plane in range(n_planes)]
         self._seed = seed
+        super().__init__(spark, folder, self._planes)
 
-    def terms(self, changed: DataFrame, ledger: DataFrame) -> DataFrame:
+    def terms(self, changed: DataFrame, unchanged: DataFrame) -> DataFrame:
         n_planes = len(self._planes)
         signed = with_user_columns(signed_ratings(changed), user_signs(changed, n_planes, self._seed))
         weight = F.col("sign") * F.col("rating")
@@ -122,9 +123,12 @@ class CoRatings(RunningSums):
     """The number of common raters and the dot product of every co-rated pair of recipes."""
 
     keys = PAIR
+    needs_baskets = True
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, ["dot_product"])
 
-    def terms(self, changed: DataFrame, ledger: DataFrame) -> DataFrame:
-        unchanged = _newest(ratings_of(ledger, changed)).join(changed, CELL, "left_anti")
+    def terms(self, changed: DataFrame, unchanged: DataFrame) -> DataFrame:
         return signed_products(changed, unchanged).select(
             *PAIR,
             _magnitude("product"),
