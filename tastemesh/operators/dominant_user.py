@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh import settings
-from tastemesh.functions.numeric import is_positive, ratio_or_zero, snap
+from tastemesh.functions.numeric import clamp, is_positive, ratio_or_zero, snap
 from tastemesh.operators.joins import lookup
 from tastemesh.operators.ratings import with_recipe_columns
 from tastemesh.operators.similarity import PAIR, Matcher, both_ways, co_ratings, common_raters, cosine_term, matching
@@ -94,7 +94,8 @@ class DominantUser:
         pooled = self.pooled_sums(self.basket.select("recipe_id", F.col("rating").alias("value")), within)
         corrections = self.with_neighbour_rating(self.corrections(within))
         terms = pooled.union(corrections.select("recipe_id", "n", "weight", F.col("weight") * F.col("rating")))
-        prediction = snap(F.try_divide(F.sum("weighted"), F.sum("weight")))
+        lowest, highest = map(F.lit, self.basket.agg(F.min("rating"), F.max("rating")).first())
+        prediction = snap(clamp(F.try_divide(F.sum("weighted"), F.sum("weight")), lowest, highest))
         sums = terms.groupBy("recipe_id").agg(F.sum("n").alias("n_neighbours"), prediction.alias("prediction"))
         return sums.where(F.col("n_neighbours") > 0).withColumn("user_id", F.lit(self.user_id).cast("bigint"))
 

@@ -3,12 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.numeric import is_finite, is_positive
+from tastemesh.functions.numeric import is_finite
 from tastemesh.functions.text import computed_once
-from tastemesh.functions.vectors import divided, dot, entries, norm
-from tastemesh.operators.joins import offer_catalogue
-from tastemesh.operators.ratings import ratings_of, with_recipe_columns
-from tastemesh.storage.scratch import materialise
+from tastemesh.functions.vectors import divided, entries, norm
 
 # Calories, then fat, sugar, sodium, protein, saturated fat and carbohydrates in percent of a daily value.
 N_NUTRIENTS = 7
@@ -44,15 +41,3 @@ def nutrition_directions(recipes: DataFrame) -> DataFrame:
     """Standardised nutrition at unit length, so that a dot product is a cosine. Zero vectors stay zero."""
     measured = standardised_nutrition(recipes).withColumn("length", norm("vector", N_NUTRIENTS))
     return measured.select("recipe_id", divided("vector", "length", N_NUTRIENTS).alias("vector"))
-
-
-def evidence_for_new_recipes(ratings: DataFrame, recipes: DataFrame, users: DataFrame) -> DataFrame:
-    """Evidence on the recipes that nobody has rated, from their nutritional likeness to what ``users`` rated."""
-    directions = materialise(nutrition_directions(recipes))
-    new = directions.join(ratings.select("recipe_id").distinct(), "recipe_id", "left_anti")
-    rated = with_recipe_columns(ratings_of(ratings, users), directions).select(
-        "user_id", F.col("recipe_id").alias("neighbour_id"), "rating", F.col("vector").alias("rated_vector")
-    )
-    compared = offer_catalogue(rated, new, "recipe_id")
-    compared = compared.withColumn("similarity", dot("vector", "rated_vector", N_NUTRIENTS))
-    return compared.where(is_positive("similarity")).drop("vector", "rated_vector")

@@ -5,20 +5,15 @@ The work has two halves. First gather *evidence*: rows of ``user_id``, ``recipe_
 neighbour. Then narrow the evidence down, if wanted, and average it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh import settings
 from tastemesh.functions.numeric import absolute_error, is_positive, snap
-from tastemesh.operators.joins import join_in_tiles, lookup, offer_catalogue
+from tastemesh.operators.joins import join_in_tiles, offer_catalogue
 from tastemesh.operators.ordering import best_first, top_k
 from tastemesh.operators.ratings import CELL, ratings_of, with_recipe_columns
 from tastemesh.operators.similarity import (
-    PAIR,
     Matcher,
-    as_pair,
     common_raters,
     links_through,
     non_zero,
@@ -66,25 +61,17 @@ def evidence_for_unrated(
     return only_unrated(follow_links(own, links.where(is_positive("similarity")) if positive_only else links), own)
 
 
-def mutual_evidence(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def mutual_evidence(scored: DataFrame) -> DataFrame:
     """Evidence, with the ``truth``, that the two ratings of each positively scored co-rating give on each other."""
     columns = ("recipe_id", "truth", "neighbour_id", "rating")
     a, b = ("recipe_a", "rating_a"), ("recipe_b", "rating_b")
     both = F.stack(F.lit(2), *a, *b, *b, *a).alias(*columns)
-    return scored.where(is_positive("similarity")).select("user_id", both, "similarity", *keep)
+    return scored.where(is_positive("similarity")).select("user_id", both, "similarity")
 
 
-def evidence_for_rated(vectors: DataFrame, match: Matcher = common_raters, keep: Sequence[str] = ()) -> DataFrame:
+def evidence_for_rated(vectors: DataFrame, match: Matcher = common_raters) -> DataFrame:
     """Evidence on every known rating, from the same user's other, positively similar recipes."""
-    return mutual_evidence(scored_co_ratings(with_direction(vectors), match=match), keep)
-
-
-def look_up_similarity(needed: DataFrame, pairs: DataFrame, how: str = "inner") -> DataFrame:
-    """Evidence from vector entries ``as_neighbours``, where ``pairs`` links them to the ``recipe_id`` beside them."""
-    keyed = needed.select("*", *as_pair("recipe_id", "neighbour_id"))
-    # A pair is needed at most once for each rating of either of its recipes.
-    popular = F.col("n_ratings") * 2 > settings.rows_per_task(needed.sparkSession)
-    return lookup(keyed, pairs.select(*PAIR, "similarity"), PAIR, ["user_id"], how, may_be_hot=popular).drop(*PAIR)
+    return mutual_evidence(scored_co_ratings(with_direction(vectors), match=match))
 
 
 def strongest(evidence: DataFrame, k: int) -> DataFrame:
@@ -103,9 +90,13 @@ def weighted_mean(weight: Column) -> Column:
 
 
 def predict(evidence: DataFrame, *extras: Column) -> DataFrame:
-    """Average evidence into ``n_neighbours`` and a ``prediction``, beside any ``extras`` aggregates."""
+    """Average evidence into ``n_neighbours`` and a ``prediction``, beside any ``extras`` aggregates.
+
+    If the evidence has a column ``n``, each row stands for that many neighbours.
+    """
+    n_neighbours = F.sum("n") if "n" in evidence.columns else F.count("*")
     return evidence.groupBy(*CELL).agg(
-        F.count("*").alias("n_neighbours"), weighted_mean(F.col("similarity")).alias("prediction"), *extras
+        n_neighbours.alias("n_neighbours"), weighted_mean(F.col("similarity")).alias("prediction"), *extras
     )
 
 

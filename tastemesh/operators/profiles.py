@@ -10,12 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.numeric import clamp
 from tastemesh.functions.text import date_code
 from tastemesh.functions.vectors import divided, dot, entries, norm, total, vector_sum
+from tastemesh.operators.heavy_users import Weighting
+from tastemesh.operators.joins import lookup
+from tastemesh.operators.known_ratings import predict_weighted
 from tastemesh.operators.nutrition import N_NUTRIENTS, feature_rows, standardised_nutrition, usable_nutrition
 from tastemesh.operators.prediction import mutual_evidence, predict_known
-from tastemesh.operators.ratings import CELL, rating_vectors, with_recipe_columns, with_user_columns
-from tastemesh.operators.similarity import common_raters, scored_co_ratings
+from tastemesh.operators.ratings import CELL, rating_vectors, with_recipe_columns
+from tastemesh.operators.similarity import Matcher, co_ratings, common_raters
 from tastemesh.storage.scratch import materialise, materialise_large
 
 # The row of the profile matrix that holds date codes.
@@ -26,47 +30,59 @@ DATE_ROW = 2
 MIN_ALIGNMENT = 0.01
 
 
-def predict_by_profile(ratings: DataFrame, features: Sequence[Column]) -> DataFrame:
+def predict_by_profile(ratings: DataFrame, features: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
     """Predict each rating from the user's others, weighted by the positive cosines of their personal profiles.
 
     Among aligned vectors no cosine has to be left out. The weights that one of them gives to all
     others then add up to its dot product with their sum, so a user with n ratings costs n and
-    not n squared. Only the rare vectors that are not aligned are compared one by one.
+    not n squared. Only the rare vectors that are not aligned are compared one by one. Neighbours
+    must agree in the ``within`` columns.
     """
+    size, aligned = 1 + len(features), (F.array_min("unit") >= 0) & (F.get("unit", 1) >= MIN_ALIGNMENT)
+    units = materialise(_unit_profiles(ratings, features, within).withColumn("aligned", aligned))
+    pooled = _pooled_evidence(units.where("aligned"), size, within)
+    return predict_known(pooled.unionByName(_pairwise_evidence(units, size, within))).drop("n_neighbours")
+
+
+def predict_by_matching_profiles(
+    ratings: DataFrame, features: Sequence[Column], match: Matcher, match_on: Sequence[str]
+) -> DataFrame:
+    """``predict_by_profile`` from only the pairs that ``match`` forms with the help of the ``match_on`` columns."""
+    pairs = co_ratings(materialise(_unit_profiles(ratings, features, match_on)), match)
+    scored = pairs.withColumn("similarity", dot("unit_a", "unit_b", 1 + len(features)))
+    return predict_known(mutual_evidence(scored)).drop("n_neighbours")
+
+
+def _unit_profiles(ratings: DataFrame, features: Sequence[Column], keep: Sequence[str]) -> DataFrame:
     size = 1 + len(features)
-    profiles = ratings.select(*CELL, "rating", F.array("rating", *features).alias("profile"))
+    profiles = ratings.select(*CELL, "rating", *keep, F.array("rating", *features).alias("profile"))
     profiles = profiles.withColumn("length", norm("profile", size)).where(F.col("length") > 0)
-    units = profiles.select(*CELL, "rating", divided("profile", "length", size).alias("unit"))
-    units = materialise(units.withColumn("aligned", (F.array_min("unit") >= 0) & (F.get("unit", 1) >= MIN_ALIGNMENT)))
-    evidence = _pooled_evidence(units.where("aligned"), size).unionByName(_pairwise_evidence(units, size))
-    return predict_known(evidence).drop("n_neighbours")
+    return profiles.select(*CELL, "rating", *keep, divided("profile", "length", size).alias("unit"))
 
 
-def _pooled_evidence(aligned: DataFrame, size: int) -> DataFrame:
+def _pooled_evidence(aligned: DataFrame, size: int, within: Sequence[str]) -> DataFrame:
     """One row per rating that stands for all the user's other aligned ratings together."""
-    sums = aligned.groupBy("user_id").agg(
+    sums = aligned.groupBy("user_id", *within).agg(
         F.count("*").alias("n"),
+        F.min("rating").alias("lowest"),
+        F.max("rating").alias("highest"),
         vector_sum("unit", size).alias("plain"),
         vector_sum("unit", size, F.col("rating")).alias("rated"),
     )
-    joined = with_user_columns(aligned, materialise_large(sums.where(F.col("n") > 1)))
+    joined = lookup(aligned, materialise_large(sums.where(F.col("n") > 1)), ["user_id", *within], ["recipe_id"])
 
     def with_others(summed: str, own_factor: Column | float) -> Column:
         pairs = zip(entries("unit", size), entries(summed, size))
         return total(own * (everyone - own * own_factor) for own, everyone in pairs)
 
-    weighed = joined.select(
-        *CELL,
-        F.col("rating").alias("truth"),
-        with_others("plain", 1.0).alias("similarity"),
-        with_others("rated", F.col("rating")).alias("rating"),
-    )
-    return weighed.withColumn("rating", F.col("rating") / F.col("similarity"))
+    weighed = joined.withColumn("similarity", with_others("plain", 1.0))
+    mean = clamp(with_others("rated", F.col("rating")) / F.col("similarity"), "lowest", "highest")
+    return weighed.select(*CELL, F.col("rating").alias("truth"), "similarity", mean.alias("rating"))
 
 
-def _pairwise_evidence(units: DataFrame, size: int) -> DataFrame:
+def _pairwise_evidence(units: DataFrame, size: int, within: Sequence[str]) -> DataFrame:
     """Evidence from the pairs in which at least one vector is not aligned."""
-    pairs = common_raters(units, materialise_large(units.where(~F.col("aligned"))))
+    pairs = common_raters(units, materialise_large(units.where(~F.col("aligned"))), within)
     pairs = pairs.where(F.col("aligned_a") | (F.col("recipe_a") < F.col("recipe_b")))
     return mutual_evidence(pairs.withColumn("similarity", dot("unit_a", "unit_b", size))).drop("neighbour_id")
 
@@ -81,19 +97,12 @@ def predict_by_submission(ratings: DataFrame) -> DataFrame:
     return predict_by_profile(ratings, [date_code("submitted")])
 
 
-def hybrid_evidence(ratings: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Evidence on every known rating under the hybrid profile. Missing nutrition counts as zeros."""
+def predict_by_hybrid(ratings: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Predict every known rating under the hybrid profile. Missing nutrition counts as zeros."""
     vectors = with_recipe_columns(rating_vectors(ratings, centred=True), standardised_nutrition(recipes), "left")
-    vectors = vectors.withColumn("vector", F.coalesce("vector", F.lit([0.0] * N_NUTRIENTS)))
-    vectors = vectors.withColumn("norm", F.hypot("norm", norm("vector", N_NUTRIENTS))).where(F.col("norm") > 0)
-    vectors = materialise(vectors.withColumn("vector", divided("vector", "norm", N_NUTRIENTS)))
-
-    def match(left: DataFrame, right: DataFrame) -> DataFrame:
-        pairs = common_raters(left, right).withColumn("from_nutrition", dot("vector_a", "vector_b", N_NUTRIENTS))
-        return pairs.drop("vector_a", "vector_b")
-
-    scored = scored_co_ratings(vectors, match=match)
-    return mutual_evidence(scored.withColumn("similarity", F.col("similarity") + F.col("from_nutrition")))
+    vectors = vectors.withColumn("features", F.coalesce("vector", F.lit([0.0] * N_NUTRIENTS))).drop("vector")
+    vectors = vectors.withColumn("norm", F.hypot("norm", norm("features", N_NUTRIENTS))).where(F.col("norm") > 0)
+    return predict_weighted(materialise(vectors), Weighting(n_features=N_NUTRIENTS)).drop("n_neighbours")
 
 
 def stack_profiles(ratings: DataFrame, recipes: DataFrame) -> DataFrame:

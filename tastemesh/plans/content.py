@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.operators.dense_neighbours import approximate_neighbours
 from tastemesh.operators.ingredients import favourite_ingredients, ingredient_ratings, ingredient_sets
 from tastemesh.operators.nutrition import nutrition_directions
-from tastemesh.operators.prediction import predict_known
-from tastemesh.operators.profiles import hybrid_evidence, predict_by_submission, stack_profiles
+from tastemesh.operators.profiles import predict_by_hybrid, predict_by_submission, stack_profiles
 from tastemesh.operators.ratings import with_recipe_columns
 from tastemesh.operators.set_similarity import similar_sets
 from tastemesh.plans.inputs import catalogue, counted_ratings
@@ -33,8 +32,7 @@ def predict_by_publication_date(spark: SparkSession, data_dir: str) -> DataFrame
 
 def hybrid_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every known rating from a cosine over all users' centred ratings and nutrition together."""
-    evidence = hybrid_evidence(counted_ratings(spark, data_dir), catalogue(spark, data_dir))
-    return predict_known(evidence).drop("n_neighbours")
+    return predict_by_hybrid(counted_ratings(spark, data_dir), catalogue(spark, data_dir))
 
 
 def approx_nutrition_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
