@@ -34,6 +34,7 @@ COMMANDS: dict[str, Callable[..., Report]] = {
     "evaluate-ratings": accuracy.evaluate_rating_profile,
     "evaluate-dates": accuracy.evaluate_date_profile,
     "evaluate-nutrition": accuracy.evaluate_nutrition_profile,
+    "evaluate-hashed-profiles": accuracy.evaluate_hashed_profiles,
     "evaluate-rescaled": accuracy.evaluate_rescaled,
     "evaluate-signatures": accuracy.evaluate_signatures,
     "load-ratings": conversion.load_ratings,
@@ -42,6 +43,8 @@ COMMANDS: dict[str, Callable[..., Report]] = {
     "quarantine": conversion.quarantine_ratings,
     "export-shifted": conversion.export_shifted_ratings,
     "export-centred": conversion.export_centred_ratings,
+    "export-similarities": conversion.export_similarities,
+    "prepare-ingredients": conversion.prepare_ingredients,
     "ingredients": conversion.list_ingredients,
     "query": run_query,
 }

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from hashlib import md5
 from operator import and_
 
 from pyspark.sql import Column
@@ -29,6 +30,11 @@ def plane_signs(user_id: Column | str, n_planes: int, seed: int = DEFAULT_SEED)
     return F.transform(F.lit([f"{plane}:{seed}" for plane in range(n_planes)]), sign)
 
 
+def label_sign(label: str, plane: int, seed: int = DEFAULT_SEED) -> int:
+    """The same weight for a feature, which has a name in place of a user id."""
+    return 1 if md5(f"{label}:{plane}:{seed}".encode(), usedforsecurity=False).hexdigest() < "8" else -1
+
+
 def signature(projections: Iterable[Column]) -> Column:
     """Write the signs of a vector's projections on the planes as one string."""
     return F.concat(
@@ -56,11 +62,17 @@ def packed_differences(left: Column | str, right: Column | str, n_planes: int) -
     return [a.bitwiseXOR(b) for a, b in zip(entries(left, n_words), entries(right, n_words))]
 
 
-def equal_on(planes: range, differences: Sequence[Column]) -> Column:
-    """Whether ``packed_differences`` shows none on any of the planes."""
-    masks = [0] * len(differences)
+def plane_masks(planes: Iterable[int], n_words: int) -> list[int]:
+    """For each word of a packed signature, the bits that belong to the given planes."""
+    masks = [0] * n_words
     for plane in planes:
         masks[plane // PLANES_PER_WORD] |= 0b11 << 2 * (plane % PLANES_PER_WORD)
+    return masks
+
+
+def equal_on(planes: range, differences: Sequence[Column]) -> Column:
+    """Whether ``packed_differences`` shows none on any of the planes."""
+    masks = plane_masks(planes, len(differences))
     return reduce(and_, (word.bitwiseAND(mask) == 0 for word, mask in zip(differences, masks) if mask))
 
 

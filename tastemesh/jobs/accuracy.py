@@ -7,27 +7,34 @@ ratings use ``operators.evaluation.held_out_error``. Jobs that take ``users`` co
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.functions.numeric import absolute_error
+from tastemesh.functions.numeric import absolute_error, sum_or_zero
 from tastemesh.functions.signatures import DEFAULT_SEED
+from tastemesh.functions.text import date_code
+from tastemesh.functions.vectors import entries
 from tastemesh.jobs.report import Report, report
-from tastemesh.operators.evaluation import error_measures, error_per_user
-from tastemesh.operators.known_ratings import predict_rated
+from tastemesh.operators.evaluation import error_measures, error_per_user, side_by_side
+from tastemesh.operators.hashed_profiles import hashed_profile_error
+from tastemesh.operators.heavy_users import Weighting
+from tastemesh.operators.known_ratings import predict_rated, predict_weighted
 from tastemesh.operators.lsh import Banding, candidate_vectors, count_collisions, signatures
 from tastemesh.operators.lsh_tuning import compare_with_signatures
-from tastemesh.operators.prediction import evidence_for_rated, mutual_evidence, predict_known
+from tastemesh.operators.nutrition import N_NUTRIENTS, usable_nutrition
+from tastemesh.operators.prediction import evidence_for_rated, predict_known
 from tastemesh.operators.profiles import predict_by_nutrition, predict_by_profile
 from tastemesh.operators.ratings import (
     CELL,
+    latest_ratings,
     rating_vectors,
     ratings_of,
     recipe_count,
     recipes_rated_by,
     with_recipe_columns,
 )
-from tastemesh.operators.similarity import DAMPING, rescaled, scored_co_ratings
+from tastemesh.operators.similarity import DAMPING, rescaled
 from tastemesh.sources.lines import read_lines
 from tastemesh.sources.rating_files import dated_ratings_by_item, ratings_by_item, ratings_by_recipe
 from tastemesh.sources.recipe_files import latest_nutrition
+from tastemesh.sources.tables import SCHEMAS
 from tastemesh.storage.exports import write_tuples
 from tastemesh.storage.scratch import materialise, materialise_large
 
@@ -45,6 +52,15 @@ def _needed_by(vectors: DataFrame, users: DataFrame | None) -> DataFrame:
     return vectors if users is None else recipes_rated_by(vectors, users)
 
 
+def _left_to_predict(ratings: DataFrame, users: DataFrame | None) -> dict[str, int]:
+    """For requested users, the figure of how many rated recipes they have yet to rate, summed over them."""
+    if users is None:
+        return {}
+    rated = users.select("user_id").distinct().join(ratings.groupBy("user_id").count(), "user_id", "left")
+    unrated = rated.select((recipe_count(ratings) - F.zeroifnull("count")).alias("n"))
+    return {"recipes_to_predict": unrated.agg(sum_or_zero("n")).first()[0]}
+
+
 def evaluate_candidates(
     spark: SparkSession,
     ratings_path: str,
@@ -56,7 +72,7 @@ def evaluate_candidates(
 ) -> Report:
     """Each user's error when only hashed candidates may be neighbours, and the number of candidate pairs.
 
-    A pair is counted once for every band in which it collides.
+    With several bands the figure is ``band_collisions``, which counts a pair once for every band that it shares.
     """
     banding = Banding(n_planes, n_bands)
     vectors = _item_vectors(spark, ratings_path, centred)
@@ -66,7 +82,8 @@ def evaluate_candidates(
         errors = predict_rated(candidates, within=["signature"])
     else:
         errors = predict_known(evidence_for_rated(candidates, banding.match))
-    return report(error_per_user(_only(vectors, users), errors), candidate_pairs=count_collisions(per_item, banding))
+    figures = {"candidate_pairs" if n_bands == 1 else "band_collisions": count_collisions(per_item, banding)}
+    return report(error_per_user(_only(vectors, users), errors), **figures, **_left_to_predict(vectors, users))
 
 
 def evaluate_rating_profile(
@@ -81,18 +98,41 @@ def evaluate_rating_profile(
 
 def evaluate_date_profile(spark: SparkSession, ratings_path: str, users: DataFrame | None = None) -> Report:
     """Each user's error when items are compared by that user's rating and its date alone."""
-    ratings = _only(materialise(dated_ratings_by_item(read_lines(spark, ratings_path))), users)
-    return report(error_per_user(ratings, predict_by_profile(ratings, [F.col("date_code")])))
+    ratings = materialise(dated_ratings_by_item(read_lines(spark, ratings_path)))
+    own = _only(ratings, users)
+    return report(error_per_user(own, predict_by_profile(own, [F.col("date_code")])), **_left_to_predict(ratings, users))
 
 
 def evaluate_nutrition_profile(
     spark: SparkSession, ratings_path: str, recipes_path: str, users: DataFrame | None = None
 ) -> Report:
     """Each user's error when recipes are compared by that user's rating and their nutrition."""
-    ratings = _only(materialise_large(ratings_by_recipe(read_lines(spark, ratings_path))), users)
+    ratings = materialise_large(ratings_by_recipe(read_lines(spark, ratings_path)))
     nutrition = materialise_large(latest_nutrition(read_lines(spark, recipes_path)))
-    described = materialise(with_recipe_columns(ratings, nutrition))
-    return report(error_per_user(described, predict_by_nutrition(described)))
+    described = materialise(with_recipe_columns(_only(ratings, users), nutrition))
+    return report(error_per_user(described, predict_by_nutrition(described)), **_left_to_predict(ratings, users))
+
+
+def evaluate_hashed_profiles(
+    spark: SparkSession, ratings_table: str, recipes_table: str, n_planes: int, n_bands: int, seed: int = DEFAULT_SEED
+) -> Report:
+    """Each user's candidate pairs and error when publication date and nutrition profiles are hashed.
+
+    The inputs are the Parquet tables of the rating log and the catalogue.
+    """
+    banding = Banding(n_planes, n_bands)
+    ratings = materialise(latest_ratings(spark.read.schema(SCHEMAS["ratings"]).parquet(ratings_table)))
+    recipes = spark.read.schema(SCHEMAS["recipes"]).parquet(recipes_table)
+    nutrients = {f"nutrition{number}": value for number, value in enumerate(entries("nutrition", N_NUTRIENTS), 1)}
+    profiles = {
+        "date": (recipes.select("recipe_id", "submitted").dropna(), {"date": date_code("submitted")}),
+        "nutrition": (usable_nutrition(recipes), nutrients),
+    }
+    errors = {
+        name: hashed_profile_error(with_recipe_columns(ratings, described), features, banding, seed)
+        for name, (described, features) in profiles.items()
+    }
+    return report(side_by_side("profile", errors))
 
 
 def evaluate_rescaled(spark: SparkSession, ratings_path: str, output: str) -> Report:
@@ -101,8 +141,8 @@ def evaluate_rescaled(spark: SparkSession, ratings_path: str, output: str) -> Re
     On that scale unlike recipes still carry some weight, so nearly every rating gets a prediction.
     """
     vectors = rating_vectors(ratings_by_recipe(read_lines(spark, ratings_path)), centred=True)
-    scored = scored_co_ratings(vectors, DAMPING).withColumn("similarity", rescaled(F.col("similarity")))
-    errors = predict_known(mutual_evidence(scored)).withColumn("squared_error", F.col("abs_error") ** 2)
+    errors = predict_weighted(vectors, Weighting(damping=DAMPING, weigh=rescaled))
+    errors = errors.withColumn("squared_error", F.col("abs_error") ** 2)
     written = write_tuples(errors.select(*CELL, "prediction", "truth", "squared_error"), output)
     return report(written, rmse=written.agg(F.sqrt(F.avg("squared_error"))).first()[0])
 

@@ -1,6 +1,7 @@
 """What a job hands back."""
 
 import logging
+import sys
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,12 @@ class Report(NamedTuple):
     rows: DataFrame
     figures: dict[str, int | float | None]
 
+    def announced(self) -> DataFrame:
+        """The rows, for a caller that returns nothing else. The figures go to the standard error stream."""
+        for name, value in self.figures.items():
+            print(f"{name}: {value}", file=sys.stderr)
+        return self.rows
+
 
 def report(rows: DataFrame, **figures: int | float | None) -> Report:
     """Bundle a job's rows with its summary figures, and log those."""

@@ -6,7 +6,7 @@ from tastemesh.functions.signatures import DEFAULT_SEED
 from tastemesh.jobs.report import Report, report
 from tastemesh.operators.lsh import Banding, signed_vectors
 from tastemesh.operators.neighbours import nearest_overall
-from tastemesh.operators.prediction import evidence_for_unrated, predict, predict_from_fixed_neighbours
+from tastemesh.operators.prediction import evidence_for_unrated, predict, predict_from_fixed_neighbours, strongest
 from tastemesh.operators.ratings import CELL, rating_vectors
 from tastemesh.operators.recommendation import LIST_LENGTH, NEAREST_NEIGHBOURS, advise_against, recommend
 from tastemesh.operators.similarity import DAMPING
@@ -17,15 +17,25 @@ from tastemesh.storage.scratch import materialise
 
 
 def recommend_recipes(
-    spark: SparkSession, ratings_path: str, users: DataFrame, output: str, n: int = LIST_LENGTH, lowest: bool = False
+    spark: SparkSession,
+    ratings_path: str,
+    users: DataFrame,
+    output: str,
+    n: int = LIST_LENGTH,
+    k: int = 0,
+    lowest: bool = False,
 ) -> Report:
     """Write each user's best unrated recipes as (user,recipe,prediction) lines, best first.
 
-    Recipes are compared by the damped cosine of their centred ratings. With ``lowest``, the
-    recipes that the user should like least are written instead.
+    Recipes are compared by the damped cosine of their centred ratings. A prediction averages the
+    user's ``k`` most similar recipes, or all positively similar ones if ``k`` is 0. With ``lowest``,
+    the recipes that the user should like least are written instead.
     """
+    if k < 0:
+        raise ValueError("k must not be negative")
     vectors = rating_vectors(ratings_by_recipe(read_lines(spark, ratings_path)), centred=True)
-    predictions = predict(evidence_for_unrated(vectors, users, damping=DAMPING))
+    evidence = evidence_for_unrated(vectors, users, damping=DAMPING)
+    predictions = predict(strongest(evidence, k) if k else evidence)
     chosen = materialise(advise_against(predictions, n) if lowest else recommend(predictions, n))
     write_tuples(chosen.sortWithinPartitions("user_id", "place").drop("place"), output)
     return report(chosen)

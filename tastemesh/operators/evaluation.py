@@ -1,19 +1,30 @@
 """Error measures over predictions."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import absolute_error, sum_or_zero
 from tastemesh.operators.cell_model import fit_cell_model
 from tastemesh.operators.known_ratings import strongest_evidence_for_rated
 from tastemesh.operators.prediction import weighted_mean
-from tastemesh.operators.ratings import CELL, rating_vectors
+from tastemesh.operators.ratings import CELL, is_usable, latest, latest_ratings, rating_vectors, with_user_columns
+from tastemesh.storage.scratch import materialise, temporary_tables
 
 MAX_SPREAD = 5
 
+# Quarters that are replayed side by side, since the early ones are too small to fill a cluster.
+REPLAYS_AT_ONCE = 4
+
+_REPLAY = (
+    "quarter_start DATE, n_history BIGINT, n_tests BIGINT, n_predicted BIGINT, "
+    "rmse DOUBLE, mae DOUBLE, baseline_rmse DOUBLE"
+)
+
 
 def error_measures(count_as: str = "n_predicted") -> list[Column]:
     """Aggregates over ``abs_error``: its count, ``rmse`` and ``mae``. Nulls are not counted."""
@@ -54,7 +65,7 @@ def error_by_spread(ratings: DataFrame, errors: DataFrame) -> DataFrame:
     )
 
 
-def side_by_side(label: str, results: Mapping[str, DataFrame]) -> DataFrame:
+def side_by_side(label: str, results: Mapping[str | int, DataFrame]) -> DataFrame:
     """Stack results with equal columns, each under its name in the column ``label``."""
     return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in results.items()))
 
@@ -94,6 +105,39 @@ def held_out_error(training: DataFrame, held_out: DataFrame, by: str) -> DataFra
     return scored.groupBy(by).agg(F.count("*").alias("n_ratings"), *error_measures())
 
 
+def error_by_quarter(log: DataFrame) -> DataFrame:
+    """Predict each quarter of a rating log from the quarters before it, beside the error of each user's own mean."""
+    spark, quarter = log.sparkSession, F.trunc(F.col("rated_at").cast("date"), "quarter").alias("quarter")
+    dated = log.where(is_usable() & F.col("rated_at").isNotNull()).select(quarter, *CELL, "rating_id", "rating")
+    dated = materialise(latest(dated, ["quarter", *CELL], "rating_id"))
+
+    def replay(start: date) -> tuple:
+        with temporary_tables(spark):
+            history = rating_vectors(latest_ratings(dated.where(F.col("quarter") < start)), centred=True)
+            tests = dated.where(F.col("quarter") == start)
+            scored = with_user_columns(tests, history.groupBy("user_id").agg(F.avg("rating").alias("own_mean")), "left")
+            scored = scored.join(fit_cell_model(history).predict(tests), CELL, "left")
+            baseline_error = F.when(F.col("prediction").isNotNull(), absolute_error("own_mean", "rating"))
+            figures = [F.count("*"), *error_measures(), F.sqrt(F.avg(baseline_error**2))]
+            scored = scored.withColumn("abs_error", absolute_error("prediction", "rating"))
+            return start, history.count(), *scored.agg(*figures).first()
+
+    starts = [row.quarter for row in dated.select("quarter").distinct().collect()]
+    with ThreadPoolExecutor(REPLAYS_AT_ONCE) as pool:
+        return spark.createDataFrame(list(pool.map(replay, sorted(starts))), _REPLAY)
+
+
+def offers_by_popularity(ratings: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """How recommendations spread over recipes, per ``tier``: the largest power of two within a recipe's ratings."""
+    offers = recommendations.groupBy("recipe_id").agg(F.count("*").alias("n_offers"))
+    recipes = ratings.groupBy("recipe_id").count().join(offers, "recipe_id", "left")
+    tier = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin("count")) - 1)
+    tiers = recipes.groupBy(tier.alias("tier")).agg(
+        F.count("*").alias("n_recipes"), F.count("n_offers").alias("n_offered"), sum_or_zero("n_offers").alias("n_offers")
+    )
+    return tiers.withColumn("offer_share", F.try_divide("n_offers", F.sum("n_offers").over(Window.partitionBy())))
+
+
 def hit_rates(recommendations: DataFrame, held_out: DataFrame, list_lengths: Sequence[int]) -> DataFrame:
     """How many users find their held-out recipe among their first ``top_n`` recommendations."""
     found = held_out.select(*CELL).join(recommendations.select(*CELL, "place"), CELL, "left")

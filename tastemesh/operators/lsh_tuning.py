@@ -6,6 +6,7 @@ Fewer planes give a prefix of the longer signature, so each sweep signs the reci
 import time
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain, combinations
 from operator import or_
 from statistics import mean
 
@@ -16,15 +17,19 @@ from pyspark.sql import functions as F
 from tastemesh.functions.numeric import at_least, pair_count, snap, sum_or_zero
 from tastemesh.functions.signatures import (
     DEFAULT_SEED,
+    PLANES_PER_WORD,
     equal_on,
     implied_cosine,
     packed,
     packed_cosine,
     packed_differences,
+    plane_masks,
 )
-from tastemesh.operators.evaluation import error_sweep, settings_frame
+from tastemesh.functions.vectors import entries
+from tastemesh.operators.evaluation import error_measures, settings_frame, side_by_side
+from tastemesh.operators.joins import spread
+from tastemesh.operators.known_ratings import predict_rated
 from tastemesh.operators.lsh import Banding, candidate_vectors, count_collisions, signatures, signed_vectors
-from tastemesh.operators.prediction import evidence_for_rated
 from tastemesh.operators.ratings import with_recipe_columns
 from tastemesh.operators.similarity import PAIR, co_ratings, cosine_pairs, cosine_term
 from tastemesh.storage.scratch import materialise, temporary_tables
@@ -57,17 +62,52 @@ def candidates_by_planes(ratings: DataFrame, plane_counts: Sequence[int]) -> Dat
     )
 
 
+def candidates_by_bands(per_recipe: DataFrame, n_planes: int, band_counts: Sequence[int]) -> DataFrame:
+    """Per number of bands: pairs counted once per shared band, candidate pairs, and all pairs. None is formed.
+
+    The pairs that agree in all bands of a set follow from group sizes, and inclusion-exclusion over
+    those sets gives the pairs that agree in any. Each distinct signature costs one row per set,
+    so this suits up to about a dozen bands.
+    """
+    n_words = -(-n_planes // PLANES_PER_WORD)
+    sets = [(0, 0, *[0] * n_words)]
+    for n_bands in band_counts:
+        bands = Banding(n_planes, n_bands).bands()
+        chosen = chain.from_iterable(combinations(bands, size + 1) for size in range(len(bands)))
+        sets += [(n_bands, len(some), *plane_masks(chain(*some), n_words)) for some in chosen]
+    # One expression is parsed much faster than thousands of literals are passed to the JVM.
+    n_bands, set_size, *masks = (F.expr(f"array({', '.join(map(str, values))})")[F.col("set")] for values in zip(*sets))
+
+    distinct = materialise(per_recipe.groupBy(packed("signature", n_planes).alias("bits")).count())
+    keyed = spread(distinct, "bits").withColumn("set", F.explode(F.sequence(F.lit(0), F.lit(len(sets) - 1))))
+    keys = (word.bitwiseAND(mask).alias(f"key_{at}") for at, (word, mask) in enumerate(zip(entries("bits", n_words), masks)))
+    groups = keyed.groupBy("set", *keys).agg(F.sum("count").alias("size"))
+    agreeing = groups.groupBy("set").agg(F.sum(pair_count("size")).cast("decimal(38,0)").alias("n_pairs"))
+    # The empty set of bands, in which all pairs agree, belongs to every banding.
+    bandings = F.explode(F.when(set_size == 0, F.lit(list(band_counts))).otherwise(F.array(n_bands)))
+    agreeing = agreeing.select(bandings.alias("n_bands"), set_size.alias("set_size"), "n_pairs")
+
+    def pairs_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("n_pairs")))
+
+    size, tried = F.col("set_size"), settings_frame(per_recipe.sparkSession, "n_bands", band_counts)
+    counts = {
+        "n_collisions": pairs_where(size == 1),
+        "n_candidates": pairs_where(size % 2 == 1) - pairs_where((size % 2 == 0) & (size > 0)),
+        "n_all_pairs": pairs_where(size == 0),
+    }
+    by_banding = agreeing.unionByName(tried, allowMissingColumns=True).groupBy("n_bands")
+    return by_banding.agg(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+
+
 def error_by_planes(vectors: DataFrame, plane_counts: Sequence[int]) -> DataFrame:
     """The prediction error with one band, per number of planes."""
-    bandings = _prefixes(plane_counts)
     signed = signed_vectors(vectors, max(plane_counts))
-    shared = F.coalesce(*(F.when(bandings[n].agreements()[0], n) for n in sorted(plane_counts, reverse=True)))
-
-    def match(left: DataFrame, right: DataFrame) -> DataFrame:
-        return bandings[min(plane_counts)].match(left, right).withColumn("shared_planes", shared)
-
-    evidence = evidence_for_rated(signed, match, keep=["shared_planes"])
-    return error_sweep(evidence, "n_planes", {n: F.col("shared_planes") >= n for n in plane_counts})
+    errors = {
+        n_planes: predict_rated(signed.withColumn("signature", *banding.keys("signature")), within=["signature"])
+        for n_planes, banding in _prefixes(plane_counts).items()
+    }
+    return side_by_side("n_planes", {n_planes: rows.agg(*error_measures()) for n_planes, rows in errors.items()})
 
 
 def _co_ratings_with_bits(vectors: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -117,12 +157,19 @@ def runtime_by_planes(vectors: DataFrame, plane_counts: Sequence[int], repeats:
     """Mean seconds, on this cluster and with one band, to sign the recipes and to find the candidates.
 
     The search is the one that the jobs run: it ends with the candidates that have a common rater.
+    A first round, in which Spark compiles each setting's code, is not counted. The others go through
+    the settings forwards and backwards in turn, so that a drift in speed favours none of them.
     """
+    bandings = list(_prefixes(plane_counts).values())
+    rounds = [
+        {banding: _timed_trial(vectors, banding) for banding in (bandings if turn % 2 else reversed(bandings))}
+        for turn in range(1 + repeats)
+    ]
     rows = []
-    for n_planes, banding in _prefixes(plane_counts).items():
-        trials = [_timed_trial(vectors, banding) for _ in range(repeats)]
+    for banding in bandings:
+        trials = [counted[banding] for counted in rounds[1:]]
         seconds = {name: mean(trial[name] for trial in trials) for name in ("signature_seconds", "search_seconds")}
-        rows.append({"n_planes": n_planes, "n_runs": repeats, **trials[0], **seconds})
+        rows.append({"n_planes": banding.n_planes, "n_runs": repeats, **trials[0], **seconds})
     return vectors.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
 
 

@@ -49,6 +49,12 @@ def lsh_candidate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return lsh_tuning.candidates_by_planes(counted_ratings(spark, data_dir), (5, 10, 15, 20, 25, 30))
 
 
+def lsh_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate pairs, counted once per shared band and once in all, against the number of bands."""
+    per_recipe = lsh.signatures(counted_ratings(spark, data_dir), N_PLANES)
+    return lsh_tuning.candidates_by_bands(per_recipe, N_PLANES, (1, 2, 3, 4, 5, 10))
+
+
 def lsh_error_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction error on centred ratings against the number of planes."""
     return lsh_tuning.error_by_planes(centred_vectors(spark, data_dir), (5, 10, 15, 20))
