@@ -171,8 +171,9 @@ def _indexed_lines():
 
 
 def _recipe_lines(chance):
-    def record(name, recipe, nutrition, minutes="10", submitted="2011-03-04", description="plain"):
-        return f"{name},{recipe},{minutes},1,{submitted},\"['a', 'b']\",\"{nutrition}\",1,[],{description},[],0"
+    def record(name, recipe, nutrition, minutes="10", submitted="2011-03-04", description="plain", uses="[]"):
+        listed = uses.replace('"', '""')
+        return f"{name},{recipe},{minutes},1,{submitted},\"['a', 'b']\",\"{nutrition}\",1,[],{description},\"{listed}\",0"
 
     records = [record(f"dish {recipe}", recipe, _nutrition(chance)) for recipe in [*range(35), 0, 1, 99]]
     records += [
@@ -186,6 +187,10 @@ def _recipe_lines(chance):
         record("x", 6, "[1,2 ,  3,4,5,6,7]"),
         record("x", 7, "[1, 2, 3, 4, 5, 6, 7, many]"),
         record("x", "", _nutrition(chance)),
+        record("x", 60, "[]", uses="['superseded']"),
+        record("x", 60, "[]", uses="['salt', \"baker's yeast\", '', 'oil, olive', 'salt']"),
+        record("x", 61, "[]", uses="['salt', ' salt', 'Salt', 'épice']"),
+        record("x", 62, "[]", uses="['salt', \"never closed, 'sugar']"),
         "x,8,[][1, 2, 3, 4, 5, 6, 7",
     ]
     header = (

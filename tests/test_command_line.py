@@ -1,5 +1,6 @@
 """The jobs, run through the command line on real text files."""
 
+from ast import literal_eval
 from collections import defaultdict
 
 import pytest
@@ -114,9 +115,42 @@ def test_candidate_evaluation_prints_the_number_of_candidates(spark, tmp_path, c
     assert "candidate_pairs: 6" in capsys.readouterr().out
 
 
+def test_evaluations_for_some_users_print_how_many_recipes_are_left(spark, tmp_path, capsys):
+    (tmp_path / "ratings.csv").write_text("".join(f"{item // 3},{item},2020-01-01,4.0,0,{item}\n" for item in range(4)))
+    main(["evaluate-dates", str(tmp_path / "ratings.csv"), "--users", "1,404"], spark)
+    assert "recipes_to_predict: 7" in capsys.readouterr().out
+
+
+def test_a_query_shows_the_figures_of_its_job(spark, odd_dir, capsys):
+    main(["query", "lsh_evaluation_job", odd_dir, "--show", "0"], spark)
+    assert "candidate_pairs: " in capsys.readouterr().err
+
+
+def test_similarities_and_the_neighbour_count_on_a_case_worked_by_hand(spark, tmp_path):
+    """Over users 1, 2 and 9 the centred vectors are (2, -2, 0) for recipe 10, (1, -1, 0) for 11 and (2, 0, -2) for 12."""
+    cells = [(1, 10, 5), (2, 10, 1), (1, 11, 5), (2, 11, 3), (9, 11, 4), (1, 12, 5), (9, 12, 1)]
+    ratings = tmp_path / "ratings.csv"
+    ratings.write_text("".join(f"{user},{recipe},2020-01-01,{stars},\n" for user, recipe, stars in cells))
+    main(["export-similarities", str(ratings), str(tmp_path / "pairs")], spark)
+    written = dict(map(literal_eval, written_lines(tmp_path / "pairs")))
+    assert written == pytest.approx({(10, 11): 4 / 4.000001, (10, 12): 4 / 8.000001, (11, 12): 2 / 4.000001}, rel=1e-12)
+    for k, stars in {"1": 4.0, "2": 3.0}.items():
+        main(["recommend", str(ratings), "9", str(tmp_path / k), "--k", k], spark)
+        assert written_tuples(tmp_path / k) == [pytest.approx((9, 10, stars))]
+
+
+def test_prepared_ingredients_are_what_the_ingredient_jobs_read(spark, text_files, tmp_path):
+    main(["prepare-ingredients", text_files["recipe_lines"], str(tmp_path)], spark)
+    assert set(written_lines(tmp_path / "recipes")) == {"recipe_id,ingredient_ids", '60,"[2, 3, 4]"', '61,"[0, 1, 4, 5]"', "62,[4]"}
+    assert ("épice", 5) in tuples(spark.read.parquet(str(tmp_path / "ingredients")))
+    main(["ingredients", str(tmp_path / "recipes"), "--save", str(tmp_path / "saved")], spark)
+    assert sorted(tuples(spark.read.parquet(str(tmp_path / "saved")))) == [(str(number), 6) for number in range(6)]
+
+
 def test_each_ingest_takes_in_the_new_files_and_the_last_line_wins(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    main(["ingest-ratings", str(inbox), f"{tmp_path}/table"], spark)
     for name, text in {"z.csv": "user_id\n1,1,x,1\n1,2,x,2\n1,2,x,3\n", "a.csv": "1,1,x,5\n1,2,x,bad\n"}.items():
         (inbox / name).write_text(text)
         main(["ingest-ratings", str(inbox), f"{tmp_path}/table", "--save", f"{tmp_path}/after-{name}"], spark)

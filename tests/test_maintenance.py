@@ -3,12 +3,26 @@
 import pytest
 
 from tastemesh.jobs import maintenance
+from tastemesh.operators.neighbours import nearest, refresh_nearest
+from tastemesh.operators.ratings import rating_vectors
 from tastemesh.operators.similarity import PAIR
 from tastemesh.plans import upkeep
 from tastemesh.plans.index import expected_sql
 from tastemesh.plans.inputs import counted_ratings
-from tastemesh.sources.tables import read_table
-from tests.support import assert_same_rows, finished_commits, sql_tables, tuples, unfinish_last_commit
+from tastemesh.sources.tables import SCHEMAS, read_table
+from tastemesh.storage.scratch import materialise
+from tests import odd_tables
+from tests.support import (
+    RATINGS,
+    assert_same_rows,
+    finished_commits,
+    frame,
+    lines_frame,
+    skewed_ratings,
+    sql_tables,
+    tuples,
+    unfinish_last_commit,
+)
 
 # Each query with the table that it writes last.
 LAST_TABLE = {
@@ -16,6 +30,7 @@ LAST_TABLE = {
     upkeep.recommend_from_neighbour_lists: "recommendations",
     upkeep.merge_rating_changes: "ratings",
     upkeep.refresh_similarities: "similarities",
+    upkeep.refresh_neighbour_lists: "best_5_of_nearest_20",
     upkeep.upsert_recipe_nutrition: "nutrition",
 }
 
@@ -24,26 +39,63 @@ def expected_rows(data_dir, query):
     return sql_tables(data_dir).sql(expected_sql(query.__name__)).fetchall()
 
 
+@pytest.fixture(scope="module")
+def other_dir(tmp_path_factory):
+    tables = odd_tables.build()
+    fewer = {name: tables[name][::2] for name in ("ratings", "recipes", "rating_changes")}
+    return odd_tables.write_tables(tmp_path_factory.mktemp("other"), tables | fewer)
+
+
+def rows_added(spark, folder, before):
+    return {commit.parent.name: spark.read.parquet(str(commit)).count() for commit in finished_commits(folder) - before}
+
+
 @pytest.mark.parametrize("query", LAST_TABLE)
-def test_a_run_after_a_stop_redoes_only_the_unfinished_write(spark, odd_dir, tmp_path, query):
+def test_a_folder_is_reused_as_far_as_its_work_is_finished_and_from_the_same_input(
+    spark, odd_dir, other_dir, tmp_path, query
+):
+    def tables_written_for(data_dir):
+        before = finished_commits(tmp_path)
+        assert_same_rows(tuples(query(spark, data_dir, str(tmp_path))), expected_rows(data_dir, query))
+        return [commit.parent.name for commit in finished_commits(tmp_path) - before]
+
     query(spark, odd_dir, str(tmp_path))
     unfinish_last_commit(tmp_path / LAST_TABLE[query])
-    before = finished_commits(tmp_path)
-    assert_same_rows(tuples(query(spark, odd_dir, str(tmp_path))), expected_rows(odd_dir, query))
-    (added,) = finished_commits(tmp_path) - before
-    assert added.parent.name == LAST_TABLE[query]
+    assert tables_written_for(odd_dir) == [LAST_TABLE[query]]
+    assert tables_written_for(odd_dir) == []
+    assert LAST_TABLE[query] in tables_written_for(other_dir)
 
 
-def test_repeating_a_refresh_writes_nothing(spark, odd_dir, tmp_path):
-    first = tuples(upkeep.refresh_similarities(spark, odd_dir, str(tmp_path)))
+def test_a_small_feed_writes_only_the_rows_that_it_affects(spark, tmp_path):
+    """User u has rated the recipes 2u to 2u + 2, so each pair has one rater and each change touches two pairs."""
+    ratings, folder = [(user, 2 * user + step, 1.0 + step) for user in range(500) for step in range(3)], str(tmp_path)
+    maintenance.store_ratings(frame(spark, ratings, RATINGS), folder)
+    maintenance.update_similarities(spark, folder)
     before = finished_commits(tmp_path)
-    assert sorted(tuples(upkeep.refresh_similarities(spark, odd_dir, str(tmp_path)))) == sorted(first)
-    assert finished_commits(tmp_path) == before
+    feed = [(user, user, 2 * user + 1, "set" if user % 2 else "delete", 5.0) for user in range(10)]
+    maintenance.merge_changes(frame(spark, feed, SCHEMAS["rating_changes"]), folder)
+    assert maintenance.update_similarities(spark, folder).count() == 1490
+    assert rows_added(spark, tmp_path, before) == {"ratings": 10, "similarities": 20, "norms": 10}
+
+
+def test_an_upsert_writes_only_new_values(spark, odd_dir, tmp_path):
+    maintenance.store_nutrition(read_table(spark, odd_dir, "recipes"), str(tmp_path))
+    for last_amounts, n_written in [((7, 7), 2), ((7, 8), 1)]:
+        before = finished_commits(tmp_path)
+        lines = [f"x,{recipe},[],[1, 2, 3, 4, 5, 6, {amount}]" for recipe, amount in zip((1, 500), last_amounts)]
+        maintenance.upsert_nutrition(lines_frame(spark, lines), str(tmp_path))
+        assert rows_added(spark, tmp_path, before) == {"nutrition": n_written}
 
 
-def test_loading_the_same_nutrition_again_leaves_the_same_amounts(spark, odd_dir, tmp_path):
-    first, second = (upkeep.upsert_recipe_nutrition(spark, odd_dir, str(tmp_path)).drop("origin") for _ in range(2))
-    assert sorted(tuples(first)) == sorted(tuples(second))
+def test_a_recipe_that_had_just_missed_a_list_moves_up(spark):
+    rows = skewed_ratings(31)
+    changed = [(user, recipe, 5 - stars if recipe in (3, 4, 5) else stars) for user, recipe, stars in rows if recipe != 6]
+    old, new = (rating_vectors(frame(spark, own, RATINGS), centred=True) for own in (rows, changed))
+    lists = materialise(nearest(old, 2, positive_only=True))
+    moved = frame(spark, [(3,), (4,), (5,), (6,)], "recipe_id BIGINT")
+    replaced, replacements = refresh_nearest(lists, new, moved, 2)
+    assert replaced.count() < lists.count()
+    assert_same_rows(tuples(lists.exceptAll(replaced).unionByName(replacements)), tuples(nearest(new, 2, positive_only=True)))
 
 
 def test_feeds_may_overlap_and_arrive_out_of_order(spark, odd_dir, tmp_path):

@@ -7,9 +7,20 @@ import numpy as np
 import pytest
 
 from tastemesh.models.clusters import cluster_by_nutrition
+from tastemesh.models.factors import fit_factors
 from tastemesh.plans import learning
+from tastemesh.settings import configured
 from tests import odd_tables
-from tests.support import assert_same_rows, counted, frame, sql_tables, standardised_nutrition, tuples, usable_nutrition
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    counted,
+    frame,
+    sql_tables,
+    standardised_nutrition,
+    tuples,
+    usable_nutrition,
+)
 
 
 def split_off_latest(rows):
@@ -47,14 +58,23 @@ def test_factors_predict_better_than_the_mean(spark, data_root):
     assert rmse(rows.prediction, rows.truth) < 0.84 * rmse(np.mean(stars), rows.truth)
 
 
-def test_factors_ignore_held_out_stars(spark, as_if_large, odd_dir, tmp_path):
+def test_factors_depend_neither_on_held_out_stars_nor_on_how_the_work_is_split(spark, odd_dir, tmp_path):
     held_out = {(user, recipe) for user, recipe, _ in split_off_latest(counted(odd_dir))[1]}
     altered = with_other_stars(tmp_path, lambda *cell: cell in held_out)
-    first, second = (
-        tuples(learning.factor_model_predictions(spark, folder).drop("truth")) for folder in (odd_dir, altered)
-    )
+    first = tuples(learning.factor_model_predictions(spark, odd_dir).drop("truth"))
+    with configured(spark, AS_IF_LARGE):
+        second = tuples(learning.factor_model_predictions(spark, altered).drop("truth"))
     assert len(first) == len(held_out) and np.isfinite([prediction for _, _, prediction in first]).all()
-    assert_same_rows(first, second, tolerance=1e-6)
+    assert_same_rows(first, second, tolerance=1e-7)
+
+
+def test_factors_recover_a_matrix_of_low_rank(spark):
+    chance = np.random.default_rng(0)
+    matrix = chance.normal(size=(30, 2)) @ chance.normal(size=(2, 20))
+    cells = [(user, recipe, float(value)) for (user, recipe), value in np.ndenumerate(matrix)]
+    sides = fit_factors(frame(spark, cells, "user_id BIGINT, recipe_id BIGINT, residual DOUBLE"), 2, 1e-10, 2, seed=1)
+    users, recipes = (np.array([factors for _, factors in sorted(tuples(side))]) for side in sides)
+    np.testing.assert_allclose(users @ recipes.T, matrix, atol=1e-5)
 
 
 def learned_lists(spark, data_dir, training):

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from tastemesh.settings import configured
+from tastemesh.sources import quoted_csv
 from tastemesh.sources.lines import read_lines
 from tastemesh.sources.quoted_csv import csv_field, csv_records
 from tastemesh.sources.rating_files import (
@@ -86,6 +87,15 @@ def test_quoted_records_survive_any_chunking(spark, chunk_lines):
     assert [list(row) for row in parsed.collect()] == records
 
 
+def test_the_lines_between_two_stray_quotes_are_never_gathered(spark, monkeypatch):
+    gathered, narrow = [], quoted_csv._with_field_count
+    monkeypatch.setattr(quoted_csv, "_with_field_count", lambda *given: gathered.append(narrow(*given)) or gathered[-1])
+    between = ["7,7,2020-01-01,3,fine"] * 70_000
+    lines = ['1,1,2020-01-01,5,a 9" pan', *between, '2,2,2020-01-01,4,an 8" pan, greased', '3,3,2020-01-01,1,"a,', 'b"']
+    assert tuples(parse_quoted_ratings(lines_frame(spark, lines))) == [(70_003, 3, 3, 1.0, "a,\nb")]
+    assert gathered[0].count() == 2
+
+
 def test_a_very_long_review_stays_whole(spark):
     review = 'so "good", truly\n' * 20_000
     lines = lines_frame(spark, ('1,2,2020-01-01,5,"' + review.replace('"', '""') + '"').split("\n"))

@@ -6,11 +6,12 @@ from itertools import combinations
 from math import sqrt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tastemesh import settings
-from tastemesh.operators import link_lists
+from tastemesh.operators import everyone
 from tastemesh.operators.everyone import recommend_to_everyone
 from tastemesh.operators.profiles import predict_by_profile
 from tastemesh.operators.ratings import rating_vectors
@@ -32,14 +33,31 @@ def exhaustive_recommendations(rows, n):
 
 
 def test_recommendations_for_everyone(spark, at_any_size, monkeypatch):
-    monkeypatch.setattr(link_lists, "MAX_HEAD", 8)
+    monkeypatch.setattr(everyone, "task_count", lambda _: 1)
     rows = skewed_ratings(11, n_users=300, n_recipes=120, per_user=6)
     vectors = rating_vectors(frame(spark, rows, RATINGS), centred=True)
-    with configured(spark, {settings.ROWS_PER_TASK: 12}):
-        found = recommend_to_everyone(vectors, 2, depth=2)
+    with configured(spark, {settings.ROWS_PER_TASK: 400}):
+        found = recommend_to_everyone(vectors, 2)
     assert_same_rows(tuples(found), list(exhaustive_recommendations(rows, 2)))
 
 
+def test_a_list_that_everyone_shares_is_left_once_it_cannot_help(monkeypatch):
+    """Recipe 0 is linked to all others. Half of the users prefer a recipe of their own with a short list."""
+    visited, unroll = [], everyone._unroll
+    monkeypatch.setattr(everyone, "_unroll", lambda *ranges: visited.append(unroll(*ranges)) or visited[-1])
+    monkeypatch.setattr(everyone, "LINKS_AT_ONCE", 100)
+    ratings = [(user, 0, 4.0) for user in range(100)] + [(user, -user, 5.0) for user in range(1, 100, 2)]
+    links = [(0, recipe, 0.5) for recipe in range(1, 10_000)] + [(-user, 100 * user, 0.5) for user in range(1, 100, 2)]
+    found = everyone._best_in_tile(
+        pa.table(list(map(list, zip(*ratings))), ["user_id", "neighbour_id", "rating"]),
+        pa.table(list(map(list, zip(*links))), ["neighbour_id", "recipe_id", "similarity"]),
+        n=1,
+    )
+    expected = [(user, 100 * user, 4.5) if user % 2 else (user, 1, 4.0) for user in range(100)]
+    assert list(zip(*found.to_pydict().values())) == expected
+    assert sum(len(numbers) for _, numbers in visited) < 100 * 20
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
 def test_strong_pairs(spark, threshold):
     exactly_point_eight = [(200, 200, 4.0), (201, 200, 3.0), (200, 201, 2.0), (200, 202, 5.0)]

@@ -27,6 +27,7 @@ SUMMARIES = [
     "dataset_stats",
     "holdout_hit_rate",
     "lsh_band_tuning",
+    "lsh_candidate_counts",
     "lsh_candidate_sweep",
     "lsh_error_sweep",
     "neighbour_count_sweep",

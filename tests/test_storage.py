@@ -5,10 +5,12 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from tastemesh.operators.linear_systems import solve
 from tastemesh.settings import configured
-from tastemesh.storage.exports import write_tuples
+from tastemesh.storage.exports import write_table, write_tuples
 from tastemesh.storage.files import OwnFolder
-from tastemesh.storage.scratch import CHECKPOINT_DIR, materialise, shared_folder, temporary_tables
+from tastemesh.storage.keyed import KeyedTable
+from tastemesh.storage.scratch import CHECKPOINT_DIR, materialise, release, shared_folder, temporary_path, temporary_tables
 from tastemesh.storage.sizes import is_small
 from tastemesh.storage.stored import ChangeTable, StoredTable
 from tests.support import frame, tuples
@@ -27,6 +29,26 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_block_ends(spa
     assert outer.count() == 3
 
 
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    own, given = materialise(spark.range(3)), write_table(spark.range(3), str(tmp_path / "given"))
+    written = local_files(own)
+    release(own.select("id"), given, None)
+    assert own.count() == given.count() == 3
+    release(own)
+    assert not any(path.exists() for path in written)
+
+
+def test_an_iterative_job_holds_a_constant_number_of_tables(spark):
+    folder, n_tables = Path(temporary_path(spark)).parent, []
+
+    def along_a_chain(vector):
+        n_tables.append(len(list(folder.iterdir())))
+        return vector.selectExpr("explode(array(node - 1, node + 1)) AS node", "value")
+
+    solve(spark.range(6).selectExpr("id AS node", "2.5D AS diagonal", "double(id) AS target"), along_a_chain, 1e-9)
+    assert len(n_tables) > 5 and max(n_tables) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):
@@ -89,3 +111,16 @@ def test_batches_count_once_across_replays_and_snapshots(spark, tmp_path):
     assert tuples(add_up(table.read(1))) == [(1, 11)]
     needed = {str(path.parent) for path in local_files(table.read())}
     assert table.superseded() and needed.isdisjoint(table.superseded())
+
+
+def test_a_keyed_table_knows_its_changes_across_snapshots_until_it_is_replaced(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+    table.replace(frame(spark, [(key, 0) for key in range(4)], "key INT, n INT"))
+    start = table.last_commit().stamp
+    for rows in ([(0, 1, False), (1, None, True)], [(0, 2, False)], [(9, 3, False)]):
+        table.update(frame(spark, rows, "key INT, n INT, removed BOOLEAN"))
+    assert sorted(tuples(table.read())) == [(0, 2), (2, 0), (3, 0), (9, 3)]
+    since = table.changes_since(start)
+    assert sorted(tuples(since.keys)) == [(0,), (1,), (9,)] and since.before.count() == 4
+    table.replace(table.read())
+    assert table.changes_since(start) is None

@@ -9,9 +9,12 @@ from tastemesh import settings
 from tastemesh.plans import streams
 from tastemesh.plans.index import expected_sql
 from tastemesh.settings import configured
-from tastemesh.storage.stored import ChangeTable
+from tastemesh.sources.tables import stream_table
+from tastemesh.storage.clustered import SMALL_ROW_GROUPS, clustered, narrowed_to
+from tastemesh.storage.stored import ChangeTable, StoredTable
+from tastemesh.streaming.running_sums import RecipeMeans
 from tests import odd_tables
-from tests.support import assert_same_rows, sql_tables, tuples
+from tests.support import assert_same_rows, frame, sql_tables, tuples
 
 SOURCES = {
     streams.stream_ingest_interactions: "interaction_lines",
@@ -37,7 +40,7 @@ def deliver(folder, table, rows):
 
 
 @pytest.mark.parametrize("query", SOURCES)
-def test_shuffled_batches_with_a_crash_after_the_first_write_of_one(spark, monkeypatch, odd_dir, tmp_path, query):
+def test_shuffled_batches_with_a_crash_and_no_batches_at_all(spark, monkeypatch, odd_dir, tmp_path, query):
     tables, source = odd_tables.build(), SOURCES[query]
     rows = tables.pop(source)
     random.Random(51).shuffle(rows)
@@ -56,7 +59,13 @@ def test_shuffled_batches_with_a_crash_after_the_first_write_of_one(spark, monke
         query(spark, data_dir, output)
     deliver(tmp_path, source, rows[2::3] + rows[:20])
     expected = sql_tables(odd_dir).sql(expected_sql(query.__name__)).fetchall()
-    assert_same_rows(tuples(query(spark, data_dir, output)), expected)
+    with configured(spark, {settings.STATE_SHARDS: 3}):
+        result = query(spark, data_dir, output)
+    assert_same_rows(tuples(result), expected)
+
+    (tmp_path / "empty" / f"{source}.parquet").mkdir(parents=True)
+    before_any_file = query(spark, odd_tables.write_tables(tmp_path / "empty", tables), str(tmp_path / "unfed"))
+    assert before_any_file.dtypes == result.dtypes and before_any_file.isEmpty()
 
 
 def test_an_absurd_rating_leaves_no_trace_once_it_is_replaced(spark, tmp_path):
@@ -64,3 +73,26 @@ def test_an_absurd_rating_leaves_no_trace_once_it_is_replaced(spark, tmp_path):
         deliver(tmp_path, "ratings", batch)
     means = streams.stream_recipe_means(spark, str(tmp_path), str(tmp_path / "live"))
     assert tuples(means) == [(9, 2, 3.0, 22.5)]
+
+
+def test_a_batch_touches_only_the_state_of_its_own_users(spark, tmp_path):
+    deliver(tmp_path, "ratings", [(user, user, 9, 4.0) for user in range(300)])
+    table, stream = RecipeMeans(spark, str(tmp_path / "live")), stream_table(spark, str(tmp_path), "ratings")
+    table.catch_up(stream)
+    deliver(tmp_path, "ratings", [(300, 5, 9, 1.0)] * 5000)
+    query = table.start(stream, availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 1 and state.numRowsTotal > 250
+    assert "rocksdbSstFileSize" in state.customMetrics
+    assert tuples(table.current(), "n_ratings", "mean_rating") == [(300, 3.99)]
+
+
+def test_a_few_keys_read_a_few_row_groups_of_a_clustered_table(spark, tmp_path):
+    rows = spark.range(2_000_000).selectExpr("id % 20000 AS recipe_id", "xxhash64(id) AS payload")
+    stored = StoredTable(spark, str(tmp_path), SMALL_ROW_GROUPS).replace(clustered(rows, "recipe_id"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        narrowed = narrowed_to(stored, frame(spark, [(3,), (None,), (19_000,)], "recipe_id BIGINT"), "recipe_id")
+        assert len(narrowed.collect()) == 200
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 300_000
