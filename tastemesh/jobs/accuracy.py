@@ -100,7 +100,8 @@ def evaluate_date_profile(spark: SparkSession, ratings_path: str, users: DataFra
     """Each user's error when items are compared by that user's rating and its date alone."""
     ratings = materialise(dated_ratings_by_item(read_lines(spark, ratings_path)))
     own = _only(ratings, users)
-    return report(error_per_user(own, predict_by_profile(own, [F.col("date_code")])), **_left_to_predict(ratings, users))
+    errors = predict_by_profile(own, [F.col("date_code")])
+    return report(error_per_user(own, errors), **_left_to_predict(ratings, users))
 
 
 def evaluate_nutrition_profile(

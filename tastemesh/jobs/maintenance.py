@@ -15,7 +15,7 @@ from tastemesh.operators.recommendation import LIST_LENGTH, STORED_NEIGHBOURS, r
 from tastemesh.operators.similarity import PAIR, both_ways, positive_pairs
 from tastemesh.sources.recipe_files import latest_nutrition
 from tastemesh.storage.keyed import Changes, KeyedTable, difference
-from tastemesh.storage.scratch import materialise, materialise_and_measure, materialise_large
+from tastemesh.storage.scratch import materialise, materialise_and_measure
 from tastemesh.storage.stored import StoredTable, fingerprint
 
 # The ``change_id`` of a rating that no change has touched: lower than any real one.
@@ -37,7 +37,8 @@ def merge_changes(feed: DataFrame, folder: str) -> DataFrame:
     overlap or come out of order, and one that brings nothing new leaves the table untouched.
     """
     table = _rating_table(feed.sparkSession, folder)
-    _update_if_any(table, changes.with_origin(changes.transitions(table.read(), changes.valid_changes(feed), "change_id")))
+    changed = changes.transitions(table.read(), changes.valid_changes(feed), "change_id")
+    _update_if_any(table, changes.with_origin(changed))
     return _present(table).select(*CELL, "rating", "origin")
 
 
@@ -102,8 +103,8 @@ def upsert_nutrition(lines: DataFrame, folder: str) -> DataFrame:
 
 def store_links(ratings: DataFrame, folder: str) -> DataFrame:
     """Store all positive centred similarities in both directions, unless they are there for these ratings."""
-    table, ratings = StoredTable(ratings.sparkSession, f"{folder}/links"), materialise_large(ratings.select(*CELL, "rating"))
-    return table.read_or_build(lambda: both_ways(positive_pairs(rating_vectors(ratings, centred=True))), fingerprint(ratings))
+    vectors, table = rating_vectors(ratings, centred=True), StoredTable(ratings.sparkSession, f"{folder}/links")
+    return table.read_or_build(lambda: both_ways(positive_pairs(vectors)), fingerprint(vectors.select(*CELL, "rating")))
 
 
 def recommend_from_stored_lists(
@@ -112,7 +113,7 @@ def recommend_from_stored_lists(
     """Store each recipe's ``k`` nearest recipes, then everyone's ``n`` best recipes from those lists."""
     spark, vectors = ratings.sparkSession, rating_vectors(ratings, centred=True)
     made_from = fingerprint(vectors.select(*CELL, "rating"))
-    list_table, best_table = StoredTable(spark, f"{folder}/nearest_{k}"), StoredTable(spark, f"{folder}/recommendations")
+    list_table, best_table = (StoredTable(spark, f"{folder}/{name}") for name in (f"nearest_{k}", "recommendations"))
     lists = list_table.read_or_build(lambda: nearest(vectors, k, positive_only=True), made_from)
     return best_table.read_or_build(lambda: recommend_by_mean(vectors, lists, n), f"{made_from}_{k}_{n}")
 
@@ -138,6 +139,6 @@ def _update_if_any(table: KeyedTable, rows: DataFrame) -> None:
 
 def _transitions(ratings: KeyedTable, since: Changes) -> DataFrame:
     """The ratings that differ from what they were."""
-    old, new = (rows.join(since.keys, CELL, "left_semi").select(*CELL, "rating") for rows in (since.before, ratings.read()))
-    both = new.join(old.withColumnRenamed("rating", "old_rating"), CELL, "left")
+    old, new = (rows.join(since.keys, CELL, "left_semi") for rows in (since.before, ratings.read()))
+    both = new.select(*CELL, "rating").join(old.selectExpr(*CELL, "rating AS old_rating"), CELL, "left")
     return materialise(both.where(~F.col("rating").eqNullSafe(F.col("old_rating"))))

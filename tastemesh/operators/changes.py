@@ -116,6 +116,7 @@ def with_cosine(products: DataFrame, per_recipe: DataFrame) -> DataFrame:
     """Add the ``similarity`` that follows from ``dot_products`` and ``norms``."""
     pairs = products
     for side, other in ("ab", "ba"):
-        pairs = lookup(pairs, per_recipe.toDF(f"recipe_{side}", f"norm_{side}"), [f"recipe_{side}"], [f"recipe_{other}"])
+        renamed = per_recipe.toDF(f"recipe_{side}", f"norm_{side}")
+        pairs = lookup(pairs, renamed, [f"recipe_{side}"], [f"recipe_{other}"])
     similarity = ratio_or_zero(snap("dot_product"), F.col("norm_a") * F.col("norm_b"))
     return pairs.select(*products.columns, similarity.alias("similarity"))

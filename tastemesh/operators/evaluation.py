@@ -133,7 +133,9 @@ def offers_by_popularity(ratings: DataFrame, recommendations: DataFrame) -> Data
     recipes = ratings.groupBy("recipe_id").count().join(offers, "recipe_id", "left")
     tier = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin("count")) - 1)
     tiers = recipes.groupBy(tier.alias("tier")).agg(
-        F.count("*").alias("n_recipes"), F.count("n_offers").alias("n_offered"), sum_or_zero("n_offers").alias("n_offers")
+        F.count("*").alias(
+            "n_recipes"
+        ), F.count("n_offers").alias("n_offered"), sum_or_zero("n_offers").alias("n_offers")
     )
     return tiers.withColumn("offer_share", F.try_divide("n_offers", F.sum("n_offers").over(Window.partitionBy())))
 

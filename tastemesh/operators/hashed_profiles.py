@@ -17,8 +17,8 @@ from tastemesh.storage.scratch import materialise, materialise_large
 
 
 def signed_profiles(ratings: DataFrame, features: Mapping[str, Column], n_planes: int, seed: int) -> DataFrame:
-    """The ratings with their named ``features`` and the ``signature`` of both. A feature's planes follow from its name."""
-    described = materialise_large(ratings.select(*CELL, "rating", *(value.alias(name) for name, value in features.items())))
+    """The ratings with their named ``features`` and the ``signature`` of both. A name decides its planes."""
+    described = materialise_large(ratings.withColumns(dict(features)).select(*CELL, "rating", *features))
     signed = with_user_columns(described, materialise_large(user_signs(described, n_planes, seed)))
     projections = (
         total([F.col("rating") * own_sign, *(F.col(name) * label_sign(name, plane, seed) for name in features)])

@@ -7,6 +7,7 @@ cut into tiles and summed, inside each tile, into one row per rating.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,15 +22,12 @@ from tastemesh.functions.vectors import dot, entries
 from tastemesh.operators.prediction import mutual_evidence
 from tastemesh.operators.ratings import CELL, with_recipe_columns
 from tastemesh.operators.similarity import PAIR, co_ratings, matching, scored_co_ratings
-from tastemesh.shipping import ship_package
+from tastemesh.operators.tiles import apply_to_tiles, as_matrix, every_part, matrix_rows, one_part
 from tastemesh.storage.scratch import materialise
 
 # The busiest so many are treated as heavy, one for each bit of a mask. Any further ones go the ordinary way.
 MAX_HEAVY = 63
 
-# Matrix products are so much faster than joins that their tiles can be this many times as wide.
-TILE_FACTOR = 4
-
 _EVIDENCE = "user_id BIGINT, recipe_id BIGINT, truth DOUBLE, rating DOUBLE, similarity DOUBLE, n BIGINT"
 _TILE = ["slot", "row", "column"]
 
@@ -62,7 +60,7 @@ def summed_evidence(vectors: DataFrame, baskets: pa.Table, weighting: Weighting)
         return _ordinary_evidence(vectors.withColumn("dense", F.array(*features)), n_dense, weighting)
 
     spark, owner, slots = vectors.sparkSession, ["user_id", *weighting.within], range(len(baskets))
-    pieces = [-(-size // (TILE_FACTOR * settings.tile_rows(spark))) for size in baskets["size"].to_pylist()]
+    pieces = [-(-size // matrix_rows(spark)) for size in baskets["size"].to_pylist()]
     slotted = spark.createDataFrame(baskets.select(owner).append_column("slot", pa.array(slots, pa.int32())))
     vectors = vectors.join(F.broadcast(slotted), owner, "left")
     per_recipe = vectors.where(F.col("slot").isNotNull()).groupBy("recipe_id")
@@ -71,7 +69,8 @@ def summed_evidence(vectors: DataFrame, baskets: pa.Table, weighting: Weighting)
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot"))).alias("mask"),
     )
     dense = F.array(*map(F.zeroifnull, entries("heavy", len(slots))), *features)
-    vectors = materialise(with_recipe_columns(vectors, materialise(per_recipe), "left").withColumn("dense", dense).drop("heavy"))
+    vectors = with_recipe_columns(vectors, materialise(per_recipe), "left")
+    vectors = materialise(vectors.withColumn("dense", dense).drop("heavy"))
     ordinary = vectors.where(F.col("slot").isNull())
     in_tiles = _heavy_evidence(vectors.where(F.col("slot").isNotNull()), ordinary, pieces, weighting)
     return _ordinary_evidence(ordinary, n_dense, weighting).unionByName(in_tiles)
@@ -84,14 +83,13 @@ def _ordinary_evidence(vectors: DataFrame, n_dense: int, weighting: Weighting) -
     def match(left: DataFrame, right: DataFrame) -> DataFrame:
         return matching(weighting.within)(left, right).withColumn("from_dense", from_dense).drop("dense_a", "dense_b")
 
-    columns = [*CELL, "rating", "value", "norm", "n_ratings", *weighting.within, *["dense"][:n_dense]]
     cosine = F.col("similarity") + F.col("from_dense")
-    scored = scored_co_ratings(vectors.select(*columns), weighting.damping, match)
+    scored = scored_co_ratings(vectors, weighting.damping, match)
     evidence = mutual_evidence(scored.withColumn("similarity", weighting.weigh(cosine) if weighting.weigh else cosine))
     return evidence.drop("neighbour_id").withColumn("n", F.lit(1).cast("long"))
 
 
-def shared_pairs(ordinary: DataFrame, within: Sequence[str]) -> DataFrame:
+def _shared_pairs(ordinary: DataFrame, within: Sequence[str]) -> DataFrame:
     """What ordinary users add to the dot ``product`` of pairs that the heavy ones in ``mask`` have rated too."""
     both = co_ratings(ordinary.where(F.col("mask").isNotNull()), matching(within))
     both = both.withColumn("mask", F.col("mask_a").bitwiseAND(F.col("mask_b"))).where(F.col("mask") != 0)
@@ -99,23 +97,17 @@ def shared_pairs(ordinary: DataFrame, within: Sequence[str]) -> DataFrame:
 
 
 def _heavy_evidence(heavy: DataFrame, ordinary: DataFrame, pieces: list[int], weighting: Weighting) -> DataFrame:
-    ship_package(heavy.sparkSession)
     n_pieces = F.lit(pieces)[F.col("slot")]
 
-    def piece(recipe: str) -> Column:
-        return F.pmod(F.xxhash64(recipe), n_pieces).cast("int")
-
     def tiled(rows: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
-        placed = rows.withColumns({"row": F.least(one, other), "column": F.greatest(one, other)})
-        return placed.repartition(settings.parallelism(rows.sparkSession), *_TILE)
+        return rows.withColumns({"row": F.least(one, other), "column": F.greatest(one, other)})
 
-    members = heavy.select(*CELL, "rating", "norm", "dense", "slot", piece("recipe_id").alias("piece"))
-    members = tiled(members.withColumn("other", F.explode(F.sequence(F.lit(0), n_pieces - 1))), "piece", "other")
+    members = heavy.select(*CELL, "rating", "norm", "dense", "slot", one_part(n_pieces, "recipe_id").alias("piece"))
+    members = tiled(members.withColumn("other", every_part(n_pieces)), "piece", "other")
     raters = F.filter(F.lit(list(range(len(pieces)))), lambda slot: F.bit_get("mask", slot) == 1)
-    shared = shared_pairs(ordinary, weighting.within).withColumn("slot", F.explode(raters))
-    shared = tiled(shared, piece("recipe_a"), piece("recipe_b"))
-    tiles = members.groupBy(*_TILE).cogroup(shared.groupBy(*_TILE))
-    return tiles.applyInArrow(lambda own, added: _sum_tile(own, added, weighting), _EVIDENCE)
+    shared = _shared_pairs(ordinary, weighting.within).withColumn("slot", F.explode(raters))
+    shared = tiled(shared, *(one_part(n_pieces, recipe) for recipe in PAIR))
+    return apply_to_tiles(members, shared, _TILE, partial(_sum_tile, weighting=weighting), _EVIDENCE)
 
 
 def _sum_tile(members: pa.Table, shared: pa.Table, weighting: Weighting) -> pa.Table:
@@ -124,11 +116,10 @@ def _sum_tile(members: pa.Table, shared: pa.Table, weighting: Weighting) -> pa.T
     rows, columns = (members.filter(pc.field("piece") == pc.field(side)) for side in ("row", "column"))
     row_ids, column_ids = rows["recipe_id"].combine_chunks(), columns["recipe_id"].combine_chunks()
     width = len(members["dense"][0])
-    row_dense, column_dense = (pc.list_flatten(side["dense"]).to_numpy().reshape(-1, width) for side in (rows, columns))
-
-    products = row_dense @ column_dense.T
+    products = as_matrix(rows["dense"], width) @ as_matrix(columns["dense"], width).T
     for one, other in (PAIR, PAIR[::-1]):
-        places = pa.table([pc.index_in(shared[one], row_ids), pc.index_in(shared[other], column_ids), shared["product"]], ["row", "column", "added"])
+        places = {"row": pc.index_in(shared[one], row_ids), "column": pc.index_in(shared[other], column_ids)}
+        places = pa.table(places | {"added": shared["product"]})
         row, column, added = (values.to_numpy() for values in places.drop_null().columns)
         products[row, column] += added
     divisors = np.outer(rows["norm"], columns["norm"]) + weighting.damping
@@ -144,5 +135,5 @@ def _sum_tile(members: pa.Table, shared: pa.Table, weighting: Weighting) -> pa.T
 def _sum_rows(weights: np.ndarray, rows: pa.Table, neighbours: pa.Table) -> pa.Table:
     stars, totals = neighbours["rating"].to_numpy(), weights.sum(1)
     means = np.divide(weights @ stars, totals, out=np.zeros(len(totals)), where=totals > 0)
-    sums = {"rating": means.clip(max=stars.max(initial=0)), "similarity": totals, "n": np.count_nonzero(weights, axis=1)}
+    sums = {"rating": means.clip(max=stars.max(initial=0)), "similarity": totals, "n": np.count_nonzero(weights, 1)}
     return pa.table({name: rows[name] for name in CELL} | {"truth": rows["rating"]} | sums).filter(totals > 0)

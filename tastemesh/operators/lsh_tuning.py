@@ -80,7 +80,7 @@ def candidates_by_bands(per_recipe: DataFrame, n_planes: int, band_counts: Seque
 
     distinct = materialise(per_recipe.groupBy(packed("signature", n_planes).alias("bits")).count())
     keyed = spread(distinct, "bits").withColumn("set", F.explode(F.sequence(F.lit(0), F.lit(len(sets) - 1))))
-    keys = (word.bitwiseAND(mask).alias(f"key_{at}") for at, (word, mask) in enumerate(zip(entries("bits", n_words), masks)))
+    keys = (word.bitwiseAND(mask) for word, mask in zip(entries("bits", n_words), masks))
     groups = keyed.groupBy("set", *keys).agg(F.sum("count").alias("size"))
     agreeing = groups.groupBy("set").agg(F.sum(pair_count("size")).cast("decimal(38,0)").alias("n_pairs"))
     # The empty set of bands, in which all pairs agree, belongs to every banding.

@@ -4,21 +4,20 @@ An exact answer compares each of those ratings with each new recipe. That is a m
 for a block of ratings and a shard of the recipes at a time, and only each user's best leave a task.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh import settings
-from tastemesh.functions.numeric import NEGLIGIBLE, RANKING_DECIMALS
-from tastemesh.operators.heavy_users import TILE_FACTOR
+from tastemesh.functions.numeric import NEGLIGIBLE
+from tastemesh.operators import tiles
 from tastemesh.operators.nutrition import N_NUTRIENTS, nutrition_directions
 from tastemesh.operators.prediction import predict
 from tastemesh.operators.ratings import ratings_of, with_recipe_columns, with_user_columns
 from tastemesh.operators.recommendation import LIST_LENGTH, recommend
-from tastemesh.shipping import ship_package
-from tastemesh.storage.scratch import materialise, materialise_and_measure
+from tastemesh.storage.scratch import materialise
 
 _EVIDENCE = "user_id BIGINT, recipe_id BIGINT, similarity DOUBLE, rating DOUBLE"
 
@@ -29,39 +28,23 @@ def recommend_by_nutrition(ratings: DataFrame, recipes: DataFrame, users: DataFr
     A user with more ratings than fit into a block is split over several, which report sums for all
     their recipes instead of the best.
     """
-    spark = ratings.sparkSession
-    ship_package(spark)
-    side, directions = TILE_FACTOR * settings.tile_rows(spark), materialise(nutrition_directions(recipes))
+    side, directions = tiles.matrix_rows(ratings.sparkSession), materialise(nutrition_directions(recipes))
     new = directions.join(ratings.select("recipe_id").distinct(), "recipe_id", "left_anti")
-    (new, n_shards), (rated, n_blocks) = (
-        _stored_with_part_count(rows, side) for rows in (new, with_recipe_columns(ratings_of(ratings, users), directions))
-    )
+    new, n_shards = tiles.stored_with_part_count(new, side)
+    rated, n_blocks = tiles.stored_with_part_count(with_recipe_columns(ratings_of(ratings, users), directions), side)
     rated = with_user_columns(rated, rated.groupBy("user_id").agg(F.ceil(F.count("*") / side).alias("n_parts")))
-    block = _one_of(n_blocks, "user_id", F.pmod(F.xxhash64("recipe_id"), "n_parts"))
-    rated = rated.select("*", block.alias("block"), _each_of(n_shards).alias("shard"))
-    new = new.select("*", _each_of(n_blocks).alias("block"), _one_of(n_shards, "recipe_id").alias("shard"))
-    n_tasks = min(n_blocks * n_shards, settings.parallelism(spark))
-    rated, new = (rows.repartition(n_tasks, "block", "shard").groupBy("block", "shard") for rows in (rated, new))
-    evidence = rated.cogroup(new).applyInArrow(lambda block, shard: _tile_evidence(block, shard, n), _EVIDENCE)
-    return recommend(predict(evidence), n)
-
-
-def _stored_with_part_count(rows: DataFrame, part_rows: int) -> tuple[DataFrame, int]:
-    stored, measured = materialise_and_measure(rows, n_rows=F.count("*"))
-    return stored, measured["n_rows"] // part_rows + 1
 
-
-def _one_of(n_parts: int, *ids: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*ids), F.lit(n_parts)).cast("int")
-
-
-def _each_of(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+    block = tiles.one_part(n_blocks, "user_id", tiles.one_part(F.col("n_parts"), "recipe_id"))
+    rated = rated.withColumns({"block": block, "shard": tiles.every_part(n_shards)})
+    new = new.withColumns({"block": tiles.every_part(n_blocks), "shard": tiles.one_part(n_shards, "recipe_id")})
+    compare = partial(_tile_evidence, n=n)
+    evidence = tiles.apply_to_tiles(rated, new, ["block", "shard"], compare, _EVIDENCE, n_blocks * n_shards)
+    return recommend(predict(evidence), n)
 
 
 def _tile_evidence(block: pa.Table, shard: pa.Table, n: int) -> pa.Table:
     block, shard = block.sort_by("user_id"), shard.sort_by("recipe_id")
-    rated, new = (pc.list_flatten(rows["vector"]).to_numpy().reshape(-1, N_NUTRIENTS) for rows in (block, shard))
+    rated, new = (tiles.as_matrix(rows["vector"], N_NUTRIENTS) for rows in (block, shard))
     weights, stars = rated @ new.T, block["rating"].to_numpy()
     weights[weights <= NEGLIGIBLE] = 0
     user_ids, firsts, owners = np.unique(block["user_id"].to_numpy(), return_index=True, return_inverse=True)
@@ -70,7 +53,7 @@ def _tile_evidence(block: pa.Table, shard: pa.Table, n: int) -> pa.Table:
     highest, totals = np.maximum.reduceat(stars, firsts), np.add.reduceat(weights, firsts)
     shortfalls = np.add.reduceat(weights * (highest[owners] - stars)[:, None], firsts)
     means = highest[:, None] - np.divide(shortfalls, totals, out=np.full_like(totals, np.inf), where=totals > 0)
-    places = np.argsort(-np.rint(means * 10.0**RANKING_DECIMALS), axis=1, kind="stable").argsort(axis=1)
+    places = np.argsort(-tiles.ranking_keys(means), axis=1, kind="stable").argsort(axis=1)
     is_split = block["n_parts"].to_numpy()[firsts, None] > 1
     user, recipe = kept = np.nonzero((totals > 0) & ((places < n) | is_split))
     cells = {"user_id": user_ids[user], "recipe_id": shard["recipe_id"].take(recipe)}

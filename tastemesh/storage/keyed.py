@@ -42,7 +42,8 @@ class KeyedTable(StoredTable):
         """Insert or replace ``rows``, and delete those of them that are marked as ``REMOVED``."""
         last = self.last_commit()
         number, made_from = last.number + 1, last.made_from if made_from is None else made_from
-        self._commit(rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)), number, CHANGES, made_from)
+        marked = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
+        self._commit(marked, number, CHANGES, made_from)
         if number % self._snapshot_every == 0:
             self._commit(self.read(), number, SNAPSHOT, made_from)
 
@@ -84,7 +85,8 @@ class KeyedTable(StoredTable):
 
 def difference(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The update that turns ``old`` into ``new``: the rows that differ, and a tombstone for each key that is gone."""
-    before, after = (rows.select(*keys, F.struct(*new.columns).alias(name)) for rows, name in ((old, "old"), (new, "new")))
+    whole_row = F.struct(*new.columns)
+    before, after = old.select(*keys, whole_row.alias("old")), new.select(*keys, whole_row.alias("new"))
     differing = before.join(after, list(keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
     values = (F.col("new")[name].alias(name) for name in new.columns if name not in keys)
     return differing.select(*keys, *values, F.col("new").isNull().alias(REMOVED))

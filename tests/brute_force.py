@@ -51,10 +51,11 @@ def cosine(a, b):
 
 def signs(labelled_values):
     """A vector's side of each of twenty planes."""
-    sums = [
-        sum(value if md5(f"{label}:{plane}:42".encode()).hexdigest()[0] in "01234567" else -value for label, value in labelled_values)
-        for plane in range(20)
-    ]
+
+    def weight(label, plane):
+        return 1 if md5(f"{label}:{plane}:42".encode()).hexdigest()[0] in "01234567" else -1
+
+    sums = [sum(weight(label, plane) * value for label, value in labelled_values) for plane in range(20)]
     return tuple(0 if abs(total) <= 1e-9 else int(np.sign(total)) for total in sums)
 
 
@@ -81,10 +82,14 @@ class Model:
     def similarity(self, a, b):
         if a not in self.vectors:
             return 0.0
-        return self._weigh(float(self.vectors[a] @ self.vectors[b] / (self._norms[a] * self._norms[b] + self._damping or 1)))
+        divisor = self._norms[a] * self._norms[b] + self._damping
+        return self._weigh(float(self.vectors[a] @ self.vectors[b] / (divisor or 1)))
 
     def signatures(self):
-        return {recipe: signs([entry for entry in zip(self.users, vector) if entry[1]]) for recipe, vector in self.vectors.items()}
+        return {
+            recipe: signs([entry for entry in zip(self.users, vector) if entry[1]])
+            for recipe, vector in self.vectors.items()
+        }
 
     def nearest(self, recipe, among, k=None):
         weights = {other: self.similarity(recipe, other) for other in among if other != recipe}

@@ -172,8 +172,8 @@ def _indexed_lines():
 
 def _recipe_lines(chance):
     def record(name, recipe, nutrition, minutes="10", submitted="2011-03-04", description="plain", uses="[]"):
-        listed = uses.replace('"', '""')
-        return f"{name},{recipe},{minutes},1,{submitted},\"['a', 'b']\",\"{nutrition}\",1,[],{description},\"{listed}\",0"
+        tags, amounts, listed = ('"' + str(text).replace('"', '""') + '"' for text in (["a", "b"], nutrition, uses))
+        return f"{name},{recipe},{minutes},1,{submitted},{tags},{amounts},1,[],{description},{listed},0"
 
     records = [record(f"dish {recipe}", recipe, _nutrition(chance)) for recipe in [*range(35), 0, 1, 99]]
     records += [

@@ -127,7 +127,7 @@ def test_a_query_shows_the_figures_of_its_job(spark, odd_dir, capsys):
 
 
 def test_similarities_and_the_neighbour_count_on_a_case_worked_by_hand(spark, tmp_path):
-    """Over users 1, 2 and 9 the centred vectors are (2, -2, 0) for recipe 10, (1, -1, 0) for 11 and (2, 0, -2) for 12."""
+    """Over users 1, 2 and 9, recipes 10, 11 and 12 centre to (2, -2, 0), (1, -1, 0) and (2, 0, -2)."""
     cells = [(1, 10, 5), (2, 10, 1), (1, 11, 5), (2, 11, 3), (9, 11, 4), (1, 12, 5), (9, 12, 1)]
     ratings = tmp_path / "ratings.csv"
     ratings.write_text("".join(f"{user},{recipe},2020-01-01,{stars},\n" for user, recipe, stars in cells))
@@ -141,7 +141,9 @@ def test_similarities_and_the_neighbour_count_on_a_case_worked_by_hand(spark, tm
 
 def test_prepared_ingredients_are_what_the_ingredient_jobs_read(spark, text_files, tmp_path):
     main(["prepare-ingredients", text_files["recipe_lines"], str(tmp_path)], spark)
-    assert set(written_lines(tmp_path / "recipes")) == {"recipe_id,ingredient_ids", '60,"[2, 3, 4]"', '61,"[0, 1, 4, 5]"', "62,[4]"}
+    assert set(written_lines(tmp_path / "recipes")) == {
+        "recipe_id,ingredient_ids", '60,"[2, 3, 4]"', '61,"[0, 1, 4, 5]"', "62,[4]"
+    }
     assert ("épice", 5) in tuples(spark.read.parquet(str(tmp_path / "ingredients")))
     main(["ingredients", str(tmp_path / "recipes"), "--save", str(tmp_path / "saved")], spark)
     assert sorted(tuples(spark.read.parquet(str(tmp_path / "saved")))) == [(str(number), 6) for number in range(6)]

@@ -28,7 +28,11 @@ def low_bar_and_small_tiles(spark):
 def ratings_with(n_heavy):
     chance, sizes = random.Random(n_heavy), [70] * n_heavy + [6] * 80
     stars = [0.0, 1.0, 2.5, 4.0, 5.0, 5.0]
-    return [(user, recipe, chance.choice(stars)) for user, n in enumerate(sizes) for recipe in chance.sample(range(N_RECIPES), n)]
+    return [
+        (user, recipe, chance.choice(stars))
+        for user, n in enumerate(sizes)
+        for recipe in chance.sample(range(N_RECIPES), n)
+    ]
 
 
 def assert_predicts_like(found, model, allowed=lambda a, b: True):
@@ -58,7 +62,9 @@ def test_heavy_users_beyond_the_mask_go_the_ordinary_way(spark, as_if_large, mon
 
 def test_within_buckets(spark):
     rows = ratings_with(5)
-    vectors = rating_vectors(frame(spark, rows, RATINGS), centred=True).withColumn("bucket", F.col("recipe_id") % 7 == 0)
+    vectors = rating_vectors(frame(spark, rows, RATINGS), centred=True).withColumn(
+        "bucket", F.col("recipe_id") % 7 == 0
+    )
     assert_predicts_like(predict_rated(vectors, ["bucket"]), Model(rows), lambda a, b: (a % 7 == 0) == (b % 7 == 0))
 
 

@@ -89,13 +89,17 @@ def test_an_upsert_writes_only_new_values(spark, odd_dir, tmp_path):
 
 def test_a_recipe_that_had_just_missed_a_list_moves_up(spark):
     rows = skewed_ratings(31)
-    changed = [(user, recipe, 5 - stars if recipe in (3, 4, 5) else stars) for user, recipe, stars in rows if recipe != 6]
+    changed = [
+        (user, recipe, 5 - stars if recipe in (3, 4, 5) else stars) for user, recipe, stars in rows if recipe != 6
+    ]
     old, new = (rating_vectors(frame(spark, own, RATINGS), centred=True) for own in (rows, changed))
     lists = materialise(nearest(old, 2, positive_only=True))
     moved = frame(spark, [(3,), (4,), (5,), (6,)], "recipe_id BIGINT")
     replaced, replacements = refresh_nearest(lists, new, moved, 2)
     assert replaced.count() < lists.count()
-    assert_same_rows(tuples(lists.exceptAll(replaced).unionByName(replacements)), tuples(nearest(new, 2, positive_only=True)))
+    assert_same_rows(
+        tuples(lists.exceptAll(replaced).unionByName(replacements)), tuples(nearest(new, 2, positive_only=True))
+    )
 
 
 def test_feeds_may_overlap_and_arrive_out_of_order(spark, odd_dir, tmp_path):

@@ -54,7 +54,9 @@ def holdout_hit_rate():
         n_hits = 0
         for user, wanted in held_out.items():
             basket = model.baskets[user]
-            votes = {recipe: sum(s * basket[rated] for rated, s in by) for recipe, by in model.listing(user, lists).items()}
+            votes = {
+                recipe: sum(s * basket[rated] for rated, s in by) for recipe, by in model.listing(user, lists).items()
+            }
             n_hits += wanted in dict(best(votes, top_n))
         yield top_n, len(held_out), n_hits, n_hits / len(held_out)
 
@@ -66,7 +68,9 @@ def split_evaluation():
         splits[line[3]].append((line[0], user, item, rating))
     model = Model(newest(splits.pop("train")))
     for name, log in splits.items():
-        yield name, len(newest(log)), *error_figures((model.predict(user, item), truth) for user, item, truth in newest(log))
+        yield name, len(newest(log)), *error_figures(
+            (model.predict(user, item), truth) for user, item, truth in newest(log)
+        )
 
 
 @answer
@@ -79,7 +83,9 @@ def neighbour_count_sweep():
 @answer
 def lsh_band_tuning():
     model = Model(RATINGS, centred=False)
-    signed, similar = model.signatures(), {pair for pair in model.co_rated() if round(model.similarity(*pair), 9) >= 0.8}
+    signed, similar = model.signatures(), {
+        pair for pair in model.co_rated() if round(model.similarity(*pair), 9) >= 0.8
+    }
     for n_bands in (1, 2, 4, 5, 10):
         found = {(a, b) for a, b in model.co_rated() if shared_bands(signed[a], signed[b], n_bands)}
         yield n_bands, len(found), len(similar), len(found & similar), len(found & similar) / len(similar)
@@ -156,7 +162,9 @@ def user_favourite_ingredients():
             for ingredient in sets[recipe]:
                 terms[ingredient].append(float(model.vectors[recipe][at]))
         liked = {ingredient: sum(own) for ingredient, own in terms.items() if sum(own) > 1e-9}
-        yield from ((user, place, name, total, len(terms[name])) for place, (name, total) in enumerate(best(liked, 5), 1))
+        yield from (
+            (user, place, name, total, len(terms[name])) for place, (name, total) in enumerate(best(liked, 5), 1)
+        )
 
 
 @answer
@@ -181,13 +189,17 @@ def target_prediction_error():
     model = Model(RATINGS)
     for user in TARGETS & set(model.users):
         basket = model.baskets[user]
-        yield user, len(basket), *error_figures((model.predict(user, recipe), truth) for recipe, truth in basket.items())
+        yield user, len(basket), *error_figures(
+            (model.predict(user, recipe), truth) for recipe, truth in basket.items()
+        )
 
 
 @answer
 def pair_work_by_user():
     n_rated = Counter(user for user, _, _ in RATINGS)
-    return [(user, n, comb(n, 2), comb(n, 2) / sum(comb(m, 2) for m in n_rated.values())) for user, n in best(n_rated, 20)]
+    return [
+        (user, n, comb(n, 2), comb(n, 2) / sum(comb(m, 2) for m in n_rated.values())) for user, n in best(n_rated, 20)
+    ]
 
 
 @answer
@@ -211,21 +223,31 @@ def rolling_backtest_job():
         model = Model(newest(row for quarter, row in dated if quarter < start))
         tests = newest(row for quarter, row in dated if quarter == start)
         scored = [(model.predict(user, recipe), user, truth) for user, recipe, truth in tests]
-        plain = [(np.mean([*model.baskets[user].values()]), truth) for stars, user, truth in scored if stars is not None]
+        plain = [
+            (np.mean([*model.baskets[user].values()]), truth) for stars, user, truth in scored if stars is not None
+        ]
         figures = error_figures((stars, truth) for stars, _, truth in scored)
         yield start, len(model.rows), len(tests), *figures, error_figures(plain)[1]
 
 
 @answer
 def profile_lsh_job(n_bands=1):
-    dates = {row[0]: {"date": row[4].year * 1000 + row[4].month * 32 + row[4].day} for row in TABLES["recipes"] if row[4]}
+    dates = {
+        row[0]: {"date": row[4].year * 1000 + row[4].month * 32 + row[4].day} for row in TABLES["recipes"] if row[4]
+    }
     amounts = {recipe: {f"nutrition{n}": x for n, x in enumerate(values, 1)} for recipe, values in NUTRITION.items()}
     for profile, features in {"date": dates, "nutrition": amounts}.items():
         for user, basket in Model(RATINGS).baskets.items():
-            vectors = {recipe: {user: stars} | features[recipe] for recipe, stars in basket.items() if recipe in features}
+            vectors = {
+                recipe: {user: stars} | features[recipe] for recipe, stars in basket.items() if recipe in features
+            }
             signed, n_partners, scored = {recipe: signs(vector.items()) for recipe, vector in vectors.items()}, 0, []
             for recipe, vector in vectors.items():
-                partners = [other for other in vectors if other != recipe and shared_bands(signed[recipe], signed[other], n_bands)]
+                partners = [
+                    other
+                    for other in vectors
+                    if other != recipe and shared_bands(signed[recipe], signed[other], n_bands)
+                ]
                 weights = [(other, cosine([*vector.values()], [*vectors[other].values()])) for other in partners]
                 scored.append((mean_over([entry for entry in weights if entry[1] > 1e-9], basket), basket[recipe]))
                 n_partners += len(partners)

@@ -10,7 +10,14 @@ from tastemesh.settings import configured
 from tastemesh.storage.exports import write_table, write_tuples
 from tastemesh.storage.files import OwnFolder
 from tastemesh.storage.keyed import KeyedTable
-from tastemesh.storage.scratch import CHECKPOINT_DIR, materialise, release, shared_folder, temporary_path, temporary_tables
+from tastemesh.storage.scratch import (
+    CHECKPOINT_DIR,
+    materialise,
+    release,
+    shared_folder,
+    temporary_path,
+    temporary_tables,
+)
 from tastemesh.storage.sizes import is_small
 from tastemesh.storage.stored import ChangeTable, StoredTable
 from tests.support import frame, tuples
