@@ -22,7 +22,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that three documents share and bring ``n_chars`` up to date. Every row stays, even if emptied."""
+    """Take out the lines that three documents share and update ``n_chars``. Every row stays, even if emptied."""
     cleaned = drop_shared_lines(wrapped(docs, F.col("doc_id"), F.col("text")))
     return unwrapped(cleaned, text=F.col("text"), n_chars=F.length("text").cast("long"))
 

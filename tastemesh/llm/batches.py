@@ -55,8 +55,8 @@ def byte_view(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of ``values`` between each two ``bounds`` as a binary array, uncopied."""
-    offsets = bounds.astype(np.int64) * values.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    offsets = pa.py_buffer(bounds.astype(np.int64) * values.itemsize)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:

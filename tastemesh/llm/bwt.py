@@ -3,7 +3,7 @@
 import numpy as np
 
 
-def repeated_runs(content: np.ndarray, bounds: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeated_runs(content: np.ndarray, bounds: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
     """String number, start and end of the stretches in which every ``min_length`` bytes also start elsewhere.
 
     ``content`` holds the strings end to end, between the places in ``bounds``.
@@ -57,7 +57,8 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     group_starts = np.flatnonzero(np.diff(transform[by_symbol].astype(np.int32), prepend=-1))
     # For each row: where one step backwards leads, and the nearest rows above and below with the same symbol.
     extended, above, below = np.empty((3, n_rows), np.int32)
-    extended[by_symbol], above[by_symbol], below[by_symbol] = np.arange(n_rows), np.roll(by_symbol, 1), np.roll(by_symbol, -1)
+    extended[by_symbol] = np.arange(n_rows)
+    above[by_symbol], below[by_symbol] = np.roll(by_symbol, 1), np.roll(by_symbol, -1)
     above[by_symbol[group_starts]], below[by_symbol[group_starts - 1]] = -1, n_rows
 
     edges = np.concatenate([np.arange(n_ends), group_starts[1:], [n_rows]])

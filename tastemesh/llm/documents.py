@@ -20,7 +20,7 @@ def key_columns() -> list[Column]:
 
 
 def text_or_empty(column: str = "text") -> Column:
-    return F.coalesce(column, F.lit(""))
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def text_bytes(column: str = "text") -> Column:

@@ -142,5 +142,6 @@ def _matches_by_row(pairs: DataFrame) -> DataFrame:
     def covers_more(rival: Column) -> Column:
         return (F.size(rival.common) > F.size("common")) & (F.size(F.array_except("common", rival.common)) == 0)
 
-    match = F.struct("block", "template", "label", "containment", (~F.exists("rivals", covers_more)).alias("most_specific"))
+    matches = matches.withColumn("most_specific", ~F.exists("rivals", covers_more))
+    match = F.struct("block", "template", "label", "containment", "most_specific")
     return matches.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))

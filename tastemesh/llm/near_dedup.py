@@ -119,9 +119,9 @@ def _sketched(text: Column | str, similarity: Similarity) -> Column:
 def _link_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A component ``label`` for each ``node`` that has a link."""
     postings = _inverted_lists(sets, similarity)
-    listed = sets.join(postings.select("node").distinct(), "node", "left_semi").select(*KEY, "node", "n_shingles", "sketch")
+    listed = sets.join(postings.select("node").distinct(), "node", "left_semi")
     texts = docs.select(*key_columns(), text_bytes().alias("text"))
-    listed = materialise(join_by_key(texts, listed).dropDuplicates(KEY))
+    listed = materialise(join_by_key(texts, listed.select(*KEY, "node", "n_shingles", "sketch")).dropDuplicates(KEY))
 
     likely = _estimated(_pairs_with_typical_member(postings, similarity), listed, similarity)
     labels = component_labels(_confirmed(likely, listed, similarity))

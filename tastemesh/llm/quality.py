@@ -67,7 +67,9 @@ _NON_LETTERS = (string.digits + string.punctuation).encode()
 # Without white space and the continuation bytes of UTF-8, one byte is left for each code point of a word.
 _UNCOUNTED = WHITESPACE.encode() + bytes(range(0x80, 0xC0))
 
-_CHOICE = "level INT, n_good BIGINT, n_good_rejected BIGINT, n_bad BIGINT, n_bad_rejected BIGINT, rejection_bound DOUBLE"
+_CHOICE = (
+    "level INT, n_good BIGINT, n_good_rejected BIGINT, n_bad BIGINT, n_bad_rejected BIGINT, rejection_bound DOUBLE"
+)
 
 
 def measure_text(text: bytes) -> tuple[int, ...]:
@@ -158,7 +160,9 @@ def calibrate(
     return calibration
 
 
-def apply_rules(docs: DataFrame, calibration: DataFrame, stratum: str = "lang", rules: Sequence[Rule] = RULES) -> DataFrame:
+def apply_rules(
+    docs: DataFrame, calibration: DataFrame, stratum: str = "lang", rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Add the ``MEASURES``, ``base_failed`` and ``kept`` to each document.
 
     The base rules reject texts of under 50 words, and so null and empty ones, and texts with more
@@ -173,7 +177,9 @@ def apply_rules(docs: DataFrame, calibration: DataFrame, stratum: str = "lang",
     return unwrapped(scored, **{name: F.col(name) for name in [*MEASURES, "base_failed"]}, kept=kept)
 
 
-def keep_good(docs: DataFrame, calibration: DataFrame, stratum: str = "lang", rules: Sequence[Rule] = RULES) -> DataFrame:
+def keep_good(
+    docs: DataFrame, calibration: DataFrame, stratum: str = "lang", rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """The documents that ``apply_rules`` keeps, with their own columns."""
     rows = wrapped(docs, F.col("doc_id"), F.col("text"), F.col(stratum).alias("stratum"))
     return apply_rules(rows, calibration, "stratum", rules).where("kept").select("row.*")

@@ -98,7 +98,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document for a mix as large as the corpus, with sources weighted 5, 2, 1 in turn."""
-    return mixing.plan_mix(read_corpus_table(spark, data_dir), mixing.cyclic_weights(SOURCE_WEIGHTS)).documents.drop(*KEY)
+    mix = mixing.plan_mix(read_corpus_table(spark, data_dir), mixing.cyclic_weights(SOURCE_WEIGHTS))
+    return mix.documents.drop(*KEY)
 
 
 def texts_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ from tastemesh.storage.scratch import materialise, materialise_and_measure, rele
 PIECE = ["anchor", "digest"]
 
 _STRIDE_DIVISOR = 6
+_PIECES = f"{KEY_SCHEMA}, start BIGINT, length BIGINT, anchor BIGINT, digest BIGINT"
+_RUNS = f"{KEY_SCHEMA}, start BIGINT, end BIGINT"
 _TRIMMED = "spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept_bytes BINARY"
 
 
@@ -93,7 +95,7 @@ def _pieces_with_shared_anchor(texts: DataFrame, min_length: int, stride: int) -
                 text, *piece = map(np.concatenate, zip(*chunks))
                 yield [*(batch[name].take(text) for name in KEY), *piece]
 
-    pieces = materialise(map_batches(texts, cut, f"{KEY_SCHEMA}, start BIGINT, length BIGINT, anchor BIGINT, digest BIGINT"))
+    pieces = materialise(map_batches(texts, cut, _PIECES))
     shared = materialise(pieces.groupBy("anchor").count().where(F.col("count") > 1))
     kept = materialise(lookup(pieces, shared, ["anchor"], [*KEY, "start"], "left_semi", n_facts="count"))
     release(pieces, shared)
@@ -135,7 +137,7 @@ def _gathered(rows: DataFrame, entry: Column, name: str) -> DataFrame:
 def _search_shards(pieces: DataFrame, n_bytes: int, min_length: int, shard_bytes: int) -> DataFrame:
     shard = F.pmod("anchor", F.lit(n_bytes // shard_bytes + 1)).alias("shard")
     shards = pieces.select(*KEY, "start", "text", shard).repartition(task_count(pieces), "shard").groupBy("shard")
-    return shards.applyInArrow(lambda table: _search_shard(table, min_length), f"{KEY_SCHEMA}, start BIGINT, end BIGINT")
+    return shards.applyInArrow(lambda table: _search_shard(table, min_length), _RUNS)
 
 
 def _search_shard(pieces: pa.Table, min_length: int) -> pa.Table:

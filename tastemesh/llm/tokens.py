@@ -91,7 +91,8 @@ class Encoder:
         return pa.array(encoded, pa.large_binary())
 
     def _encode_any(self, word: bytes) -> bytes:
-        return np.array(self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids, ID_TYPE).tobytes()
+        encoding = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
 
     def _merge_plain(self, words: list[bytes]) -> np.ndarray:
         """For words that are never split further. The model alone is three times as fast as the whole tokenizer."""

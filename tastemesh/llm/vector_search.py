@@ -4,17 +4,18 @@ A task searches one shard for one block of queries. Every block visits a single
 takes the k-th score found there to all the others, where it prunes boxes and results from the start.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh import settings
 from tastemesh.llm import kd_tree
 from tastemesh.operators.ordering import top_k
-from tastemesh.shipping import ship_package
-from tastemesh.storage.scratch import materialise, materialise_and_measure
+from tastemesh.operators.tiles import apply_to_tiles, every_part, one_part, stored_with_part_count
+from tastemesh.storage.scratch import materialise
 
 # Below this squared length, no inner product of two vectors overflows 64 bits.
 MAX_SQUARED_LENGTH = 9.2e18
@@ -45,24 +46,22 @@ def top_inner_products(
     is a query, or a candidate, once more. Shards and blocks are dealt by row, not by value, so equal
     vectors do not gather in one task.
     """
-    ship_package(vectors.sparkSession)
     vectors, n_shards = _dealt(vectors, shard_rows, "shard")
     queries, n_blocks = _dealt(queries, block_rows, "block")
 
     def search(points: DataFrame, visitors: DataFrame, n_tiles: int) -> DataFrame:
-        n_tasks = min(n_tiles, settings.parallelism(points.sparkSession))
-        points, visitors = (side.repartition(n_tasks, "shard", "block") for side in (points, visitors))
-        tiles = points.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
-        return tiles.applyInArrow(lambda shard, block: _search_tile(shard, block, k, leaf_rows), _HITS)
+        search_tile = partial(_search_tile, k=k, leaf_rows=leaf_rows)
+        return apply_to_tiles(points, visitors, ["shard", "block"], search_tile, _HITS, n_tiles)
 
     at_home = F.col("shard") == F.col("block") % n_shards
-    points = vectors.withColumn("block", _each_below(n_blocks))
+    points = vectors.withColumn("block", every_part(n_blocks))
     starters = queries.withColumns({"shard": F.col("block") % n_shards, "floor": F.lit(None).cast("long")})
     hits = search(points.where(at_home), starters, n_blocks)
     if n_shards > 1:
         hits = materialise(hits)
-        floors = hits.groupBy(F.col("query_row").alias("row")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-        visitors = queries.join(floors, "row", "left").withColumn("shard", _each_below(n_shards))
+        kth_score = F.when(F.count("*") == k, F.min("score"))
+        floors = hits.groupBy(F.col("query_row").alias("row")).agg(kth_score.alias("floor"))
+        visitors = queries.join(floors, "row", "left").withColumn("shard", every_part(n_shards))
         hits = hits.unionByName(search(points.where(~at_home), visitors.where(~at_home), n_blocks * n_shards))
     best = top_k(hits, ["query_row"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
@@ -71,13 +70,8 @@ def top_inner_products(
 def _dealt(vectors: DataFrame, rows_each: int, name: str) -> tuple[DataFrame, int]:
     """The vectors with a ``row`` number and one of as many parts as it takes, and the number of those."""
     numbered = vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("row"))
-    stored, measured = materialise_and_measure(numbered, n_rows=F.count("*"))
-    n_parts = max(1, -(-measured["n_rows"] // rows_each))
-    return stored.withColumn(name, F.pmod(F.xxhash64("row"), F.lit(n_parts)).cast("int")), n_parts
-
-
-def _each_below(stop: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(stop - 1)))
+    stored, n_parts = stored_with_part_count(numbered, rows_each)
+    return stored.withColumn(name, one_part(n_parts, "row")), n_parts
 
 
 def _search_tile(shard: pa.Table, block: pa.Table, k: int, leaf_rows: int) -> pa.Table:

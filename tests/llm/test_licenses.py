@@ -34,7 +34,9 @@ def test_the_filters_lose_no_match(spark, at_any_size, percent):
     ]
     found = scan_licenses(documents(spark, numbered(texts)), [*templates, ("empty", "...")], percent / 100).collect()
     assert expected
-    assert bag([(row.doc_id, m.block, m.template, m.containment) for row in found for m in row.matches]) == bag(expected)
+    assert bag(
+        [(row.doc_id, m.block, m.template, m.containment) for row in found for m in row.matches]
+    ) == bag(expected)
 
 
 def test_notices_get_their_most_specific_labels(spark):

@@ -20,7 +20,9 @@ def brute_force(rows):
             holders[key(line)].add(float("-inf") if doc_id is None else doc_id)
     for doc_id, text, *_ in rows:
         lines = (text or "").split("\n")
-        kept = [line for line in lines if len(key(line)) < 20 or len(own := holders[key(line)]) < 3 or doc_id == max(own)]
+        kept = [
+            line for line in lines if len(key(line)) < 20 or len(own := holders[key(line)]) < 3 or doc_id == max(own)
+        ]
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept), "own"
 
 
@@ -29,15 +31,21 @@ def shared_rows():
     pool = [prose(seed, 8) for seed in range(150)] + ["", "é" * 19, "😀" * 20, "É" * 20, "é" * 20, " " + "é" * 20] * 3
     looks = [str, str, lambda line: f" {line}\t\r", lambda line: line.replace("a", "A")]
     texts = ["\n".join(chance.choice(looks)(line) for line in chance.choices(pool, k=n % 9)) for n in range(90)]
-    texts = [f"{text}\na line that a third of all documents have" if n % 3 == 0 else text for n, text in enumerate(texts)]
+    texts = [
+        f"{text}\na line that a third of all documents have" if n % 3 == 0 else text for n, text in enumerate(texts)
+    ]
     twice = "a line that only two documents have\n" * 3
-    return numbered(texts) + odd_rows() + [(None, texts[6], None, None), *[(200, twice, "en", "web")] * 2, (201, twice, "en", "web")]
+    return numbered(texts) + odd_rows() + [
+        (None, texts[6], None, None), *[(200, twice, "en", "web")] * 2, (201, twice, "en", "web")
+    ]
 
 
 @pytest.mark.parametrize("n_batches, fan_in", [(1, 2), (5, 2)])
 def test_any_batching_equals_brute_force(spark, at_any_size, n_batches, fan_in):
     cleaned = drop_shared_lines(documents(spark, shared_rows()), n_batches=n_batches, fan_in=fan_in)
-    assert bag(cleaned.select("doc_id", "text", "n_lines", "n_dropped", "lines")) == bag(list(brute_force(shared_rows())))
+    assert bag(
+        cleaned.select("doc_id", "text", "n_lines", "n_dropped", "lines")
+    ) == bag(list(brute_force(shared_rows())))
 
 
 def test_an_empty_table_stays_empty(spark):

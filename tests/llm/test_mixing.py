@@ -9,7 +9,9 @@ from tests.support import frame, tuples
 
 def skewed_rows():
     sources = ["web"] * 6 + ["books", "news", "Zines", "écrits", None]
-    return [(n, prose(n, 5 + n * 7 % 90), "en", sources[n % 11]) for n in range(150)] + [(150, "a b", "en", "Aa")] + odd_rows()
+    return [
+        (n, prose(n, 5 + n * 7 % 90), "en", sources[n % 11]) for n in range(150)
+    ] + [(150, "a b", "en", "Aa")] + odd_rows()
 
 
 def reshared_targets(sizes):
@@ -68,7 +70,11 @@ def test_the_seed_alone_decides_which_documents_are_taken(spark):
     docs, weights = documents(spark, skewed_rows()), mixing.named_weights({"web": 3, "news": 1})
 
     def taken(rows, seed):
-        return bag(mixing.plan_mix(rows, weights, share=0.05, seed=seed).documents.where("taken > 0").select("source", "doc_id", "taken"))
+        return bag(
+            mixing.plan_mix(rows, weights, share=0.05, seed=seed).documents.where("taken > 0").select(
+                "source", "doc_id", "taken"
+            )
+        )
 
     first = taken(docs, 1)
     assert {source for source, *_ in first} == {"web", "news"}

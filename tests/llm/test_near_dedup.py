@@ -45,7 +45,9 @@ def tangled_rows():
     return numbered(texts) + odd_rows() + [(None, texts[30], None, None)]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(4), Similarity(5, sketch_size=32)], ids=["four words", "small sketch"])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(4), Similarity(5, sketch_size=32)], ids=["four words", "small sketch"]
+)
 def test_components_equal_brute_force(spark, similarity):
     groups = near_duplicate_groups(documents(spark, tangled_rows()), similarity)
     expected = list(brute_force(tangled_rows(), similarity.shingle_words))
@@ -63,7 +65,9 @@ def test_one_document_of_each_group_stays_when_lists_are_salted_and_tiled(spark,
 
 def test_large_groups_and_boilerplate_cause_few_comparisons(spark, monkeypatch):
     compared, confirm = [], near_dedup._confirmed
-    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    monkeypatch.setattr(
+        near_dedup, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest)
+    )
     texts = [edited(prose("original", 200), seed, 1) for seed in range(500)]
     texts += [f"{prose('footer', 100)} {prose(seed, 100)}" for seed in range(500)]
     groups = near_duplicate_groups(documents(spark, numbered(texts)))

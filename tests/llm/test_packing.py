@@ -27,7 +27,9 @@ def test_pricing_finds_the_dearest_configuration_for_each_length():
     fitting = [list(kinds) for n in range(1, 7) for kinds in combinations_with_replacement(range(5), n)]
     fitting = [kinds for kinds in fitting if lengths[kinds].sum() <= 20]
     for kind, column in enumerate(packing_plan.best_configurations(prices, lengths, 20)):
-        assert prices[list(column)].sum() == pytest.approx(max(prices[kinds].sum() for kinds in fitting if kind in kinds))
+        assert prices[list(column)].sum() == pytest.approx(
+            max(prices[kinds].sum() for kinds in fitting if kind in kinds)
+        )
 
 
 def test_the_program_solves_the_classic_worst_case_of_best_fit_decreasing():
@@ -42,7 +44,9 @@ def test_document_lengths_pack_almost_without_waste():
     assert sum(plan.values()) <= 1.0005 * lengths.sum() / 1024
 
 
-@pytest.mark.parametrize("rows", [odd_rows() + numbered([prose(n, n) for n in range(60)] + [" a" * 63] * 30), []], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    "rows", [odd_rows() + numbered([prose(n, n) for n in range(60)] + [" a" * 63] * 30), []], ids=["odd", "empty"]
+)
 def test_sequences_give_back_every_document(spark, at_any_size, vocabulary, plain_ids, rows):
     packed = packing.pack(packing.cut_documents(documents(spark, rows), vocabulary, 2, 64), 64)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in packing.assemble(packed).collect()}
@@ -61,7 +65,9 @@ def test_sequences_give_back_every_document(spark, at_any_size, vocabulary, plai
 
 
 def test_places_do_not_depend_on_the_partitioning(spark):
-    pieces = frame(spark, [(n, n % 9 + 1, "own", "own") for n in range(99)], "n INT, length INT, draw STRING, offset STRING")
+    pieces = frame(
+        spark, [(n, n % 9 + 1, "own", "own") for n in range(99)], "n INT, length INT, draw STRING, offset STRING"
+    )
     packed = packing.pack(pieces, 10)
     assert packed.columns == ["n", "length", "draw", "offset", "sequence_id"]
     assert bag(packed) == bag(packing.pack(pieces.repartition(3), 10))

@@ -54,10 +54,14 @@ def test_chosen_levels_break_the_limit_no_more_often_than_allowed():
 def test_junk_goes_only_where_enough_labels_prove_the_cutoffs_safe(spark, at_any_size):
     # Deliberately corrupted text, made up for the test.
     texts = [prose(seed, 60) for seed in range(130)]
-    texts += [prose(seed, 60).upper() for seed in range(10)] + [prose(seed, 60).replace(" ", "$$ ") for seed in range(10)]
+    texts += [prose(seed, 60).upper() for seed in range(10)] + [
+        prose(seed, 60).replace(" ", "$$ ") for seed in range(10)
+    ]
     rows = numbered(texts) + [(1000 + at, text, None, "web") for at, text in enumerate(texts)]
     rows += [(2000 + at, texts[at], "rare", "web") for at in range(120, 150)] + [(3135, texts[135], "new", "web")]
-    labels = [(doc_id, int(doc_id % 1000 < 130)) for doc_id, *_ in rows[:-1] if doc_id % 10] + [(1, 1), (2, None), (None, 0)]
+    labels = [
+        (doc_id, int(doc_id % 1000 < 130)) for doc_id, *_ in rows[:-1] if doc_id % 10
+    ] + [(1, 1), (2, None), (None, 0)]
     docs = documents(spark, rows)
 
     calibration = quality.calibrate(docs, frame(spark, labels, LABELS))
@@ -67,7 +71,9 @@ def test_junk_goes_only_where_enough_labels_prove_the_cutoffs_safe(spark, at_any
     assert chosen["en"].rejection_bound == pytest.approx(1 - (0.05 / 3) ** (1 / 117))
     kept = quality.keep_good(docs, calibration)
     assert kept.columns == docs.columns
-    assert {row.doc_id for row in kept.collect()} == {doc_id for doc_id, *_ in rows if doc_id % 1000 < 130 or doc_id > 2000}
+    assert {row.doc_id for row in kept.collect()} == {
+        doc_id for doc_id, *_ in rows if doc_id % 1000 < 130 or doc_id > 2000
+    }
 
 
 def test_copies_of_one_text_prove_no_more_than_the_text(spark):

@@ -14,7 +14,9 @@ from tastemesh.llm.batches import byte_view
 from tastemesh.llm.substring_dedup import cut_out, remove_repeats
 from tests.llm.corpus import bag, documents, numbered, odd_rows, prose
 
-TEXTS = st.lists(st.lists(st.sampled_from([b"a", b"ab", b"\x00", b"\xff", b"abcabcab"]), max_size=30).map(b"".join), min_size=1)
+TEXTS = st.lists(
+    st.lists(st.sampled_from([b"a", b"ab", b"\x00", b"\xff", b"abcabcab"]), max_size=30).map(b"".join), min_size=1
+)
 
 
 def brute_force(texts, length):
@@ -24,7 +26,9 @@ def brute_force(texts, length):
         for at in range(len(text) - length + 1):
             if windows[text[at : at + length]] > 1:
                 removed[at : at + length] = b"x" * length
-        yield [run.span() for run in re.finditer(b"x+", removed)], bytes(b for b, gone in zip(text, removed) if not gone)
+        yield [run.span() for run in re.finditer(b"x+", removed)], bytes(
+            b for b, gone in zip(text, removed) if not gone
+        )
 
 
 def assert_like_brute_force(spark, rows, length, **options):
@@ -55,7 +59,9 @@ def test_a_shard_finds_exactly_its_repeats(texts, length):
 def test_every_window_is_in_one_piece_and_equal_windows_share_an_anchor(texts, length, stride):
     anchor_of, places = {}, []
     with patch.object(anchors, "CHUNK_WINDOWS", 50):
-        chunks = list(anchors.cut_pieces(*byte_view(pa.array(texts)), length, min(stride, anchors.first_stride(length))))
+        chunks = list(
+            anchors.cut_pieces(*byte_view(pa.array(texts)), length, min(stride, anchors.first_stride(length)))
+        )
     pieces = [piece for chunk in chunks for piece in zip(*chunk)]
     n_pieces = Counter(anchor for *_, anchor, _ in pieces)
     for number, start, size, anchor, _ in pieces:
@@ -79,7 +85,9 @@ def test_a_crowded_anchor_is_split_until_it_fits(spark, monkeypatch):
     strides, search = [], substring_dedup._repeated_runs
     monkeypatch.setattr(substring_dedup, "_repeated_runs", lambda *args: strides.append(args[2]) or search(*args))
     line = "a line that is just short of a window, and in most texts"
-    assert_like_brute_force(spark, numbered(f"{prose(n, 5)}{line}{prose(n + 500, 5)}" for n in range(200)), 60, shard_bytes=256)
+    assert_like_brute_force(
+        spark, numbered(f"{prose(n, 5)}{line}{prose(n + 500, 5)}" for n in range(200)), 60, shard_bytes=256
+    )
     assert strides == [27, 5, 1]
 
 

@@ -30,15 +30,25 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
     assert encoded(Encoder(vocabulary), texts) == [encoding.ids + [7] for encoding in expected]
 
 
-@pytest.mark.parametrize("rows", [odd_rows() + numbered(prose(n, n) for n in range(40))[::-1], []], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    "rows", [odd_rows() + numbered(prose(n, n) for n in range(40))[::-1], []], ids=["odd", "empty"]
+)
 def test_files_hold_every_document_in_the_order_of_the_ids(spark, at_any_size, tmp_path, vocabulary, plain_ids, rows):
     write_token_files(documents(spark, rows), str(tmp_path), vocabulary, end_id=0, n_shards=3)
     stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
 
-    assert bag([(row.doc_id, row.token_ids) for row in stored]) == bag([(row[0], plain_ids(row[1]) + [0]) for row in rows])
+    assert bag([(row.doc_id, row.token_ids) for row in stored]) == bag(
+        [(row[0], plain_ids(row[1]) + [0]) for row in rows]
+    )
     assert [row.doc_id for row in stored] == sorted((row[0] for row in rows), key=lambda own: (own is not None, own))
-    assert [row.start for row in stored] == [sum(len(row.token_ids) for row in stored[:at]) for at in range(len(stored))]
-    in_files = [doc_id for path in sorted(tmp_path.glob("shards/*.orc")) for doc_id in orc.read_table(path)["doc_id"].to_pylist()]
+    assert [row.start for row in stored] == [
+        sum(len(row.token_ids) for row in stored[:at]) for at in range(len(stored))
+    ]
+    in_files = [
+        doc_id
+        for path in sorted(tmp_path.glob("shards/*.orc"))
+        for doc_id in orc.read_table(path)["doc_id"].to_pylist()
+    ]
     assert in_files == [row.doc_id for row in stored]
     assert sum(shard.n_docs for shard in read_manifest(spark, str(tmp_path)).collect()) == len(rows)
 

@@ -33,7 +33,9 @@ def brute_force(rows, k):
     ]
     for query_id, query in vectors:
         if query_id % 20 == 0:
-            scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+            scores = [
+                (-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id
+            ]
             yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 
