@@ -144,4 +144,6 @@ def _fill_blocks(placed: DataFrame, quotas: DataFrame, block_words: int, max_epo
     first, stop = F.greatest(start, F.col("block") * block_words), F.least(end, (F.col("block") + 1) * block_words)
     parts = parts.withColumns({"first_word": first - start, "n_words": stop - first})
     quota = F.sequence("first_block", F.col("first_block") + F.col("n_blocks") - 1)
-    return parts.join(quotas.select("shard", "stream", F.explode(quota).alias("block")), ["stream", "block"])
+    blocks = quotas.select("shard", "stream", F.explode(quota).alias("block"))
+    # Spark would size both sides by their few rows before the explode, and broadcast one.
+    return parts.join(blocks.hint("merge"), ["stream", "block"])
