@@ -1,9 +1,11 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 
 Every stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read
 again by the next, and all but the last have the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tastemesh.llm.line_dedup import drop_shared_lines
 from tastemesh.llm.near_dedup import drop_near_duplicates
 from tastemesh.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, VOCABULARY, read_corpus_table
 from tastemesh.llm.tokens import read_vocabulary
+from tastemesh.session import start_session
 from tastemesh.storage.scratch import materialise, release
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before, docs = docs, materialise(stage(spark, docs, sf_dir))
         release(before)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus into training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    arguments = parser.parse_args()
+    packing.assemble(run(start_session("corpus pipeline"), arguments.data_dir)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
