@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,10 @@ DOMINANT_RATINGS = "spark.tastemesh.dominantRatings"
 BATCH_BYTES = "spark.tastemesh.batchBytes"
 STATE_SHARDS = "spark.tastemesh.stateShards"
 
+# Per session and setting that ``configured`` has changed: its own value, and then that of each open block.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = Lock()
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """Rows of one key that a single task may receive before the key is split."""
@@ -45,15 +50,27 @@ def parallelism(spark: SparkSession) -> int:
 
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change settings of the session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
+    """Change settings of the session for the length of a block. Blocks of several threads may overlap."""
+    block = object()
+    with _overrides_lock:
+        for key, value in values.items():
+            _overrides.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = str(value)
+            spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overrides_lock:
+            for key in values:
+                _withdraw(spark, key, block)
+
+
+def _withdraw(spark: SparkSession, key: str, block: object) -> None:
+    standing = _overrides[spark, key]
+    del standing[block]
+    *earlier, value = standing.values()
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
+    if not earlier:
+        del _overrides[spark, key]

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 from pyspark import SparkContext
@@ -12,20 +13,26 @@ from tastemesh.storage import files
 from tastemesh.storage.scratch import fresh_path
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_lock = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send the package's modules to the executors by way of the shared folder, once per application."""
-    if spark.sparkContext in _supplied:
-        return
-    package, content = Path(__file__).parent, io.BytesIO()
-    # A package that was itself imported from an archive came with --py-files, and is there already.
-    if package.is_dir():
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.write(module, module.relative_to(package.parent))
-        folder = files.OwnFolder(spark, fresh_path(spark, "code"))
-        folder.remove_at_exit()
-        files.write_bytes(spark, f"{folder.path}/{package.name}-modules.zip", content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.path}/{package.name}-modules.zip")
-    _supplied.add(spark.sparkContext)
+    package = Path(__file__).parent
+    with _lock:
+        # A package that was itself imported from an archive came with --py-files, and is there already.
+        if spark.sparkContext not in _supplied and package.is_dir():
+            folder = files.OwnFolder(spark, fresh_path(spark, "code"))
+            folder.remove_at_exit()
+            archive = f"{folder.path}/{package.name}-modules.zip"
+            files.write_bytes(spark, archive, _zipped(package))
+            spark.sparkContext.addPyFile(archive)
+            _supplied.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    return content.getvalue()

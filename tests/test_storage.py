@@ -56,6 +56,15 @@ def test_an_iterative_job_holds_a_constant_number_of_tables(spark):
     assert len(n_tables) > 5 and max(n_tables) == 1
 
 
+def test_overlapping_blocks_leave_no_setting_behind(spark):
+    first, second = (configured(spark, {"spark.tastemesh.example": value}) for value in (1, 2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.tastemesh.example") == "2"
+    assert spark.conf.get("spark.tastemesh.example", None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):
