@@ -4,8 +4,8 @@ No machine can hold one suffix array of the corpus, and none has to. Texts are c
 that all copies of a window share an anchor (``anchors``), and a shard takes whole anchors. Its
 Burrows-Wheeler transform then shows which windows repeat (``bwt``).
 
-Only hashes are shuffled at first. A piece that is alone with its anchor cannot repeat. Equal pieces
-enter their shard once, with their count, which is what keeps mass copies cheap. An anchor whose
+Only hashes are shuffled at first. A piece that is alone with its anchor cannot repeat, and stays
+out. Of equal pieces two stand for all, which is what keeps mass copies cheap. An anchor whose
 different pieces are too large for a shard is cut again with longer cores, until it fits.
 """
 
@@ -25,13 +25,16 @@ from tastemesh.storage.scratch import materialise, materialise_and_measure, rele
 # Pieces with the same two 64-bit hashes are taken to be equal.
 PIECE = ["anchor", "digest"]
 
+# An anchor with more bytes than this many shards is cut again, with a stride that is this many times smaller.
+_CROWDED_SHARDS = 16
 _STRIDE_DIVISOR = 6
+
 _PIECES = f"{KEY_SCHEMA}, start BIGINT, length BIGINT, anchor BIGINT, digest BIGINT"
-_RUNS = f"{KEY_SCHEMA}, start BIGINT, end BIGINT"
+_RUNS = "anchor BIGINT, digest BIGINT, copies BIGINT, run_start BIGINT, run_end BIGINT"
 _TRIMMED = "spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept_bytes BINARY"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = 1 << 18) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = 1 << 16) -> DataFrame:
     """Add the removed ``spans`` (maximal, in bytes, end exclusive) and the ``kept_bytes`` to each document.
 
     A byte of the UTF-8 text goes if it lies in ``min_length`` bytes that also start at any other
@@ -67,23 +70,20 @@ def cut_out(text: bytes | None, starts: list[int] | None, ends: list[int] | None
 def _repeated_runs(texts: DataFrame, min_length: int, stride: int, shard_bytes: int) -> DataFrame:
     """A stored table with ``runs`` (``start``, ``end``) that cover the repeated windows, for each text that has any."""
     pieces = _pieces_with_shared_anchor(texts, min_length, stride)
-    place = (F.first(name).alias(name) for name in [*KEY, "start", "length"])
-    kinds = materialise(pieces.groupBy(*PIECE).agg(F.count("*").alias("copies"), *place))
-    contested, n_bytes = _contested(kinds, texts, stride, shard_bytes)
+    kinds, n_bytes = _distinct_pieces(pieces, texts, stride, shard_bytes)
+    stand_ins = kinds.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2)))))
 
-    found = _search_shards(contested.where(~F.col("crowded")), n_bytes["in_shards"] or 0, min_length, shard_bytes)
+    found = _search_shards(stand_ins.where(~F.col("crowded")), n_bytes["in_shards"] or 0, min_length, shard_bytes)
     if n_bytes["crowded"]:
-        crowded = contested.where("crowded")
-        finer = _repeated_runs(
-            crowded.select(*PIECE, "text").toDF(*KEY, "text"), min_length, -(-stride // _STRIDE_DIVISOR), shard_bytes
-        )
-        inner = crowded.join(finer.toDF(*PIECE, "runs"), PIECE).withColumn("run", F.explode("runs"))
-        found = found.union(inner.select(*KEY, *(F.col("start") + F.col(f"run.{end}") for end in ("start", "end"))))
-
-    copied = lookup(pieces, kinds.where(F.col("copies") > 1), PIECE, [*KEY, "start"], "left_semi", n_facts="copies")
-    found = found.union(copied.select(*KEY, "start", F.col("start") + F.col("length")))
-    runs = materialise(_gathered(found, F.struct("start", "end"), "runs"))
-    release(pieces, kinds, contested)
+        crowded = stand_ins.where("crowded").select(*PIECE, "text").toDF(*KEY, "text")
+        finer = _repeated_runs(crowded, min_length, -(-stride // _STRIDE_DIVISOR), shard_bytes).toDF(*PIECE, "runs")
+        found = found.union(finer.join(kinds.where("crowded"), PIECE).select(*PIECE, "copies", F.inline("runs")))
+    found = materialise(found)
+
+    placed = lookup(pieces, found, PIECE, [*KEY, "start"], n_facts="copies")
+    run = F.struct(*((F.col("start") + F.col(f"run_{end}")).alias(end) for end in ("start", "end")))
+    runs = materialise(_gathered(placed, run, "runs"))
+    release(pieces, kinds, found)
     return runs
 
 
@@ -102,27 +102,30 @@ def _pieces_with_shared_anchor(texts: DataFrame, min_length: int, stride: int) -
     return kept
 
 
-def _contested(kinds: DataFrame, texts: DataFrame, stride: int, shard_bytes: int) -> tuple[DataFrame, dict]:
-    """One of each kind of piece, with its ``text``, under the anchors where some piece has no exact copy.
+def _distinct_pieces(pieces: DataFrame, texts: DataFrame, stride: int, shard_bytes: int) -> tuple[DataFrame, dict]:
+    """Each different piece with its number of ``copies``, its ``text`` and whether its anchor is ``crowded``.
 
-    Also returns how many bytes of them fit ``in_shards`` and how many are under ``crowded`` anchors.
-    At stride 1 an anchor is a whole window, so that none can be crowded.
+    Also returns how many bytes go ``in_shards`` and how many are under ``crowded`` anchors. At
+    stride 1 an anchor is a whole window, so that none can be crowded.
     """
-    groups = kinds.groupBy("anchor").agg(
-        F.count("*").alias("n_kinds"),
-        F.min("copies").alias("fewest_copies"),
-        ((F.sum("length") > 4 * shard_bytes) & F.lit(stride > 1)).alias("crowded"),
-    )
-    groups = materialise(groups.where(F.col("fewest_copies") == 1))
-    wanted = lookup(kinds, groups, ["anchor"], ["digest"], n_facts="n_kinds")
-    wanted = materialise(_gathered(wanted, F.struct(*PIECE, "crowded", "start", "length"), "wanted"))
+    place = (F.first(name).alias(name) for name in [*KEY, "start", "length"])
+    kinds = materialise(pieces.groupBy(*PIECE).agg(F.count("*").alias("copies"), *place))
+    n_bytes, crowded = F.col("length") * F.least("copies", F.lit(2)), F.col("crowded")
+    groups = kinds.groupBy("anchor").agg(F.count("*").alias("n_kinds"), F.sum(n_bytes).alias("n_bytes"))
+    large = materialise(groups.where((F.col("n_bytes") > _CROWDED_SHARDS * shard_bytes) & F.lit(stride > 1)))
+    wanted = lookup(kinds, large, ["anchor"], ["digest"], "left", n_facts="n_kinds")
+    wanted = wanted.withColumn("crowded", F.col("n_kinds").isNotNull())
+    wanted = materialise(_gathered(wanted, F.struct(*PIECE, "copies", "crowded", "start", "length"), "wanted"))
+
     excerpts = per_row(_excerpts, "ARRAY<BINARY>", "text", F.col("wanted.start"), F.col("wanted.length"))
-    rows = join_by_key(texts, wanted).dropDuplicates(KEY).select(*KEY, "wanted", excerpts.alias("text"))
-    rows = rows.select(*KEY, F.inline(F.arrays_zip("wanted", "text"))).select(*KEY, "wanted.*", "text")
-    sizes = {"crowded": F.sum(F.when(F.col("crowded"), F.col("length")))}
-    contested = materialise_and_measure(rows, in_shards=F.sum(F.when(~F.col("crowded"), F.col("length"))), **sizes)
-    release(groups, wanted)
-    return contested
+    rows = join_by_key(texts, wanted).dropDuplicates(KEY).select("wanted", excerpts.alias("text"))
+    fetched = materialise_and_measure(
+        rows.select(F.inline(F.arrays_zip("wanted", "text"))).select("wanted.*", "text"),
+        in_shards=F.sum(F.when(~crowded, n_bytes)),
+        crowded=F.sum(F.when(crowded, n_bytes)),
+    )
+    release(kinds, large, wanted)
+    return fetched
 
 
 def _excerpts(text: bytes, starts: list[int], lengths: list[int]) -> list[bytes]:
@@ -136,11 +139,12 @@ def _gathered(rows: DataFrame, entry: Column, name: str) -> DataFrame:
 
 def _search_shards(pieces: DataFrame, n_bytes: int, min_length: int, shard_bytes: int) -> DataFrame:
     shard = F.pmod("anchor", F.lit(n_bytes // shard_bytes + 1)).alias("shard")
-    shards = pieces.select(*KEY, "start", "text", shard).repartition(task_count(pieces), "shard").groupBy("shard")
+    shards = pieces.select(*PIECE, "copies", "text", shard).repartition(task_count(pieces), "shard").groupBy("shard")
     return shards.applyInArrow(lambda table: _search_shard(table, min_length), _RUNS)
 
 
 def _search_shard(pieces: pa.Table, min_length: int) -> pa.Table:
     piece, start, end = bwt.repeated_runs(*byte_view(pieces["text"].combine_chunks()), min_length)
-    offset = pieces["start"].to_numpy()[piece]
-    return pieces.select(KEY).take(piece).append_column("start", [offset + start]).append_column("end", [offset + end])
+    runs = pieces.select([*PIECE, "copies"]).take(piece)
+    runs = runs.append_column("run_start", [start]).append_column("run_end", [end])
+    return runs.group_by(runs.column_names, use_threads=False).aggregate([])
