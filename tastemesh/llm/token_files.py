@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.llm.batches import map_batches, slices
-from tastemesh.llm.documents import text_bytes
+from tastemesh.llm.documents import NO_ID, text_bytes
 from tastemesh.llm.tokens import SLICE_BYTES, encoder_for
 from tastemesh.operators.joins import lookup
 
@@ -41,8 +41,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), text_bytes().alias("text"))
-    ranges = texts.repartitionByRange(n_shards or settings.parallelism(spark), "doc_id", "tie")
-    ordered = ranges.sortWithinPartitions("doc_id", "tie").withColumn("shard", F.spark_partition_id())
+    n_shards = n_shards or settings.parallelism(spark)
+    ordered = _with_shard(texts, n_shards).repartitionById(n_shards, "shard").sortWithinPartitions("doc_id", "tie")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         written = 0
@@ -89,5 +89,26 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", (F.col("start") + F.col("shard_offset")).alias("start"), "n_tokens", "token_ids")
 
 
+def _with_shard(texts: DataFrame, n_shards: int) -> DataFrame:
+    """Cut the ids into ranges at their quantiles. ``repartitionByRange`` would read all texts to sample them.
+
+    An id that is several quantiles at once is spread over the shards between them by its ``tie``.
+    """
+    doc_id, shares = F.coalesce("doc_id", F.lit(NO_ID)), [shard / n_shards for shard in range(n_shards)]
+    quantiles = texts.agg(F.percentile_approx(doc_id, shares, 20 * n_shards)).first()[0] or []
+    bounds = F.lit(np.array(quantiles[1:], np.int64))
+    rows = texts.withColumns({"first": F.lit(0), "last": F.lit(0)})
+    # Two binary searches count the bounds below the id, and those up to it.
+    for step in (1 << bit for bit in reversed(range(n_shards.bit_length()))):
+        first, last = F.col("first"), F.col("last")
+        passed = {"first": F.get(bounds, first + step - 1) < doc_id, "last": F.get(bounds, last + step - 1) <= doc_id}
+        rows = rows.withColumns(
+            {end: F.col(end) + F.when(is_past, step).otherwise(0) for end, is_past in passed.items()}
+        )
+    tie_share = (F.shiftright("tie", 32) + 2**31) / 2**32
+    shard = F.col("first") + (tie_share * (F.col("last") - F.col("first") + 1)).cast("int")
+    return rows.select(*texts.columns, shard.alias("shard"))
+
+
 def _shards(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SHARD_SCHEMA).orc(f"{folder}/shards")

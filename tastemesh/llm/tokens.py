@@ -17,9 +17,9 @@ from tastemesh.llm.batches import as_binary, byte_view
 
 ID_TYPE = np.dtype("<u4")
 
-# Text that is encoded in one go, and the words that a Python worker remembers (about 150 bytes each).
-SLICE_BYTES = 4 << 20
-REMEMBERED_WORDS = 800_000
+# Text that is encoded in one go, and the words that a Python worker remembers (about 50 bytes each).
+SLICE_BYTES = 8 << 20
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED_WORD = 32
 
 
@@ -61,7 +61,7 @@ class Encoder:
         self._merger = _uncached_model(description["model"]) if _splits_into_words(description) else None
         in_added_tokens = "".join(token["content"] for token in description.get("added_tokens", []))
         self._marks = _byte_table(string.punctuation.encode().translate(None, in_added_tokens.encode()))
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of binary texts end to end, each followed by ``end_id``, and the n + 1 bounds between them."""
@@ -74,34 +74,40 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word as bytes."""
-        if len(self._known) > REMEMBERED_WORDS:
-            # The first words met include all the frequent ones, so the latest make room.
-            for _ in range(REMEMBERED_WORDS // 4):
-                self._known.popitem()
-        keys = words.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, keys.tolist()), object, len(keys))
-        new = np.flatnonzero(np.equal(encoded, None))
-        is_plain = np.zeros(len(new), bool)
-        if self._merger:
-            is_plain = pc.match_substring_regex(words.take(new).view(pa.large_string()), _PLAIN_WORD).to_numpy(False)
-            encoded[new[is_plain]] = self._merge_plain(keys[new[is_plain]].tolist())
-        encoded[new[~is_plain]] = np.fromiter(map(self._encode_any, keys[new[~is_plain]]), object)
-        short = new[pc.binary_length(words).to_numpy()[new] <= LONGEST_REMEMBERED_WORD]
-        self._known.update(zip(keys[short].tolist(), encoded[short].tolist()))
-        return pa.array(encoded, pa.large_binary())
+        # The words at hand are the fewer, so they make the hash table and the known ones look themselves up.
+        places = pc.index_in(self._known_words, words)
+        found = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), found)
+        is_plain = pc.match_substring_regex(words.take(new).view(pa.large_string()), _PLAIN_WORD).to_numpy(False)
+        plain, other = (new[is_plain], new[~is_plain]) if self._merger else (new[:0], new)
+        parts = [
+            self._known_ids.filter(places.is_valid()),
+            self._merge_plain(words.take(plain).to_numpy(False).tolist()),
+            pa.array(map(self._encode_any, words.take(other).to_pylist()), pa.large_binary()),
+        ]
+        encoded = pa.concat_arrays(parts).take(np.argsort(np.concatenate([found, plain, other])))
+        self._remember(words.take(new), encoded.take(new))
+        return encoded
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        # The first words met include all the frequent ones, so it is the latest that make room.
+        n_kept = REMEMBERED_WORDS if len(self._known_words) < REMEMBERED_WORDS else REMEMBERED_WORDS * 3 // 4
+        short = pc.less_equal(pc.binary_length(words), LONGEST_REMEMBERED_WORD)
+        self._known_words = pa.concat_arrays([self._known_words[:n_kept], words.filter(short)])
+        self._known_ids = pa.concat_arrays([self._known_ids[:n_kept], ids.filter(short)])
 
     def _encode_any(self, word: bytes) -> bytes:
         encoding = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _merge_plain(self, words: list[bytes]) -> np.ndarray:
+    def _merge_plain(self, words: list[bytes]) -> pa.Array:
         """For words that are never split further. The model alone is three times as fast as the whole tokenizer."""
         spelled, _ = codecs.charmap_decode(b"\n".join(words), "strict", _BYTE_LETTERS)
         ids, bounds, token_id = [], [0], attrgetter("id")
-        for tokens in map(self._merger.tokenize, spelled.split(_BYTE_LETTERS[ord("\n")])):
-            ids += map(token_id, tokens)
+        for word in spelled.split(_BYTE_LETTERS[ord("\n")])[: len(words)]:
+            ids += map(token_id, self._merger.tokenize(word))
             bounds.append(len(ids))
-        return as_binary(np.array(ids, ID_TYPE), np.array(bounds)).to_numpy(zero_copy_only=False)[: len(words)]
+        return as_binary(np.array(ids, ID_TYPE), np.array(bounds))
 
 
 @lru_cache(maxsize=1)

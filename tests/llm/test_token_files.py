@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyarrow import orc
 from tokenizers import Tokenizer
 
+from tastemesh.llm import tokens
 from tastemesh.llm.token_files import read_manifest, read_token_files, write_token_files
 from tastemesh.llm.tokens import Encoder, encoder_for, read_vocabulary
 from tastemesh.settings import configured
@@ -24,6 +25,12 @@ def test_encoding_by_words_equals_encoding_whole_texts(vocabulary, plain_ids, te
     assert encoded(encoder_for(vocabulary), texts) == [plain_ids(text) + [7] for text in texts]
 
 
+def test_a_full_memory_of_words_changes_no_id(vocabulary, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 40)
+    for text in (prose(seed % 3, 30) for seed in range(9)):
+        assert encoded(encoder_for(vocabulary), [text]) == [plain_ids(text) + [7]]
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     vocabulary, texts = read_vocabulary("word_bpe_49k.json"), ["Hello,  World. It's", "", " "]
     expected = Tokenizer.from_str(vocabulary).encode_batch(texts, add_special_tokens=False)
@@ -53,6 +60,14 @@ def test_files_hold_every_document_in_the_order_of_the_ids(spark, at_any_size, t
     assert sum(shard.n_docs for shard in read_manifest(spark, str(tmp_path)).collect()) == len(rows)
 
 
+def test_a_hot_id_is_spread_over_shards_in_the_same_order(spark, tmp_path, vocabulary):
+    docs = documents(spark, [(n if n % 2 else 300, prose(n, 5), "en", "web") for n in range(600)])
+    for n_shards in (1, 6):
+        write_token_files(docs, f"{tmp_path}/{n_shards}", vocabulary, end_id=0, n_shards=n_shards)
+    assert max(shard.n_docs for shard in read_manifest(spark, f"{tmp_path}/6").collect()) < 160
+    assert bag(read_token_files(spark, f"{tmp_path}/1")) == bag(read_token_files(spark, f"{tmp_path}/6"))
+
+
 def test_stripes_are_read_in_parallel_and_skipped_by_their_metadata(spark, tmp_path, vocabulary):
     rows = [(2 * number, prose(number, 30), "en", "web") for number in range(6000)]
     write_token_files(documents(spark, rows), str(tmp_path), vocabulary, end_id=0, n_shards=1, stripe_bytes=1 << 16)
