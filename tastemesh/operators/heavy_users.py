@@ -1,9 +1,9 @@
-"""Evidence on known ratings when some users have rated so much that their pairs must not be shuffled.
+"""Predictions and neighbour lists when some users have rated so much that their pairs must not be shuffled.
 
 The entries of the heavy users become a short ``dense`` vector on each recipe, beside any side
 information. A cosine is then the dot product of two dense vectors plus what ordinary users add.
 Only those additions are shuffled as pairs. A heavy user's own pairs are a matrix product, which is
-cut into tiles and summed, inside each tile, into one row per rating.
+cut into tiles and reduced inside each of them, to one sum or a few best links per recipe.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,15 +21,26 @@ from tastemesh.functions.numeric import NEGLIGIBLE, ratio_or_zero
 from tastemesh.functions.vectors import dot, entries
 from tastemesh.operators.prediction import mutual_evidence
 from tastemesh.operators.ratings import CELL, with_recipe_columns
-from tastemesh.operators.similarity import PAIR, co_ratings, matching, scored_co_ratings
-from tastemesh.operators.tiles import apply_to_tiles, as_matrix, every_part, matrix_rows, one_part
+from tastemesh.operators.similarity import (
+    PAIR,
+    both_ways,
+    co_ratings,
+    common_raters,
+    cosine_pairs,
+    matching,
+    scored_co_ratings,
+)
+from tastemesh.operators.tiles import apply_to_tiles, as_matrix, every_part, matrix_rows, one_part, ranking_keys
 from tastemesh.storage.scratch import materialise
 
 # The busiest so many are treated as heavy, one for each bit of a mask. Any further ones go the ordinary way.
 MAX_HEAVY = 63
 
 _EVIDENCE = "user_id BIGINT, recipe_id BIGINT, truth DOUBLE, rating DOUBLE, similarity DOUBLE, n BIGINT"
-_TILE = ["slot", "row", "column"]
+_LINKS = "recipe_id BIGINT, neighbour_id BIGINT, similarity DOUBLE"
+
+# Takes the cosines of a tile, in which a recipe's own is NaN, and the entries of its rows and of its columns.
+Reduction = Callable[[np.ndarray, pa.Table, pa.Table], pa.Table]
 
 
 class Weighting(NamedTuple):
@@ -46,6 +57,17 @@ class Weighting(NamedTuple):
     weigh: Callable | None = None
 
 
+class _Split(NamedTuple):
+    """Vector entries with their recipe's ``dense`` vector and the ``mask`` of the heavy users who rated it.
+
+    The ``heavy`` ones also have their basket's ``slot``, which is cut into ``pieces[slot]`` for the tiles.
+    """
+
+    heavy: DataFrame
+    ordinary: DataFrame
+    pieces: list[int]
+
+
 def heavy_baskets(vectors: DataFrame, within: Sequence[str] = ()) -> pa.Table:
     """The ``size`` of the largest baskets above the threshold, each a user's entries with equal ``within`` columns."""
     sizes = vectors.groupBy("user_id", *within).agg(F.count("*").alias("size"))
@@ -55,25 +77,39 @@ def heavy_baskets(vectors: DataFrame, within: Sequence[str] = ()) -> pa.Table:
 
 def summed_evidence(vectors: DataFrame, baskets: pa.Table, weighting: Weighting) -> DataFrame:
     """Evidence with the ``truth`` on every known rating, in which a row stands for ``n`` neighbours."""
-    n_dense, features = len(baskets) + weighting.n_features, entries("features", weighting.n_features)
+    n_dense = len(baskets) + weighting.n_features
     if not len(baskets):
-        return _ordinary_evidence(vectors.withColumn("dense", F.array(*features)), n_dense, weighting)
+        return _ordinary_evidence(vectors.withColumnRenamed("features", "dense"), n_dense, weighting)
+    split = _split(vectors, baskets, weighting)
+    in_tiles = _reduce_tiles(split, weighting, partial(_sum_rows, weigh=weighting.weigh), _EVIDENCE)
+    return _ordinary_evidence(split.ordinary, n_dense, weighting).unionByName(in_tiles)
+
+
+def links_with_the_nearest(vectors: DataFrame, baskets: pa.Table, k: int) -> DataFrame:
+    """Links between co-rated recipes, each once, among which are the ``k`` most similar of every recipe."""
+    split = _split(vectors, baskets, Weighting())
+
+    def without_heavy_rater(left: DataFrame, right: DataFrame) -> DataFrame:
+        return common_raters(left, right).where(F.col("mask_a").bitwiseAND(F.col("mask_b")) == 0)
 
+    ordinary = both_ways(cosine_pairs(split.ordinary, without_heavy_rater).drop("n_common"))
+    return ordinary.unionByName(_reduce_tiles(split, Weighting(), partial(_best_of_rows, k=k), _LINKS))
+
+
+def _split(vectors: DataFrame, baskets: pa.Table, weighting: Weighting) -> _Split:
     spark, owner, slots = vectors.sparkSession, ["user_id", *weighting.within], range(len(baskets))
-    pieces = [-(-size // matrix_rows(spark)) for size in baskets["size"].to_pylist()]
     slotted = spark.createDataFrame(baskets.select(owner).append_column("slot", pa.array(slots, pa.int32())))
-    vectors = vectors.join(F.broadcast(slotted), owner, "left")
-    per_recipe = vectors.where(F.col("slot").isNotNull()).groupBy("recipe_id")
+    vectors, is_heavy = vectors.join(F.broadcast(slotted), owner, "left"), F.col("slot").isNotNull()
+    per_recipe = vectors.where(is_heavy).groupBy("recipe_id")
     per_recipe = per_recipe.agg(
-        F.array(*(F.sum(F.when(F.col("slot") == slot, F.col("value"))) for slot in slots)).alias("heavy"),
+        F.array(*(F.sum(F.when(F.col("slot") == slot, F.col("value"))) for slot in slots)).alias("dense"),
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot"))).alias("mask"),
     )
-    dense = F.array(*map(F.zeroifnull, entries("heavy", len(slots))), *features)
+    dense = F.array(*map(F.zeroifnull, entries("dense", len(slots))), *entries("features", weighting.n_features))
     vectors = with_recipe_columns(vectors, materialise(per_recipe), "left")
-    vectors = materialise(vectors.withColumn("dense", dense).drop("heavy"))
-    ordinary = vectors.where(F.col("slot").isNull())
-    in_tiles = _heavy_evidence(vectors.where(F.col("slot").isNotNull()), ordinary, pieces, weighting)
-    return _ordinary_evidence(ordinary, n_dense, weighting).unionByName(in_tiles)
+    vectors = materialise(vectors.withColumns({"dense": dense, "mask": F.zeroifnull("mask")}).drop("features"))
+    pieces = [-(-size // matrix_rows(spark)) for size in baskets["size"].to_pylist()]
+    return _Split(vectors.where(is_heavy), vectors.where(~is_heavy), pieces)
 
 
 def _ordinary_evidence(vectors: DataFrame, n_dense: int, weighting: Weighting) -> DataFrame:
@@ -91,29 +127,35 @@ def _ordinary_evidence(vectors: DataFrame, n_dense: int, weighting: Weighting) -
 
 def _shared_pairs(ordinary: DataFrame, within: Sequence[str]) -> DataFrame:
     """What ordinary users add to the dot ``product`` of pairs that the heavy ones in ``mask`` have rated too."""
-    both = co_ratings(ordinary.where(F.col("mask").isNotNull()), matching(within))
+    both = co_ratings(ordinary.where(F.col("mask") != 0), matching(within))
     both = both.withColumn("mask", F.col("mask_a").bitwiseAND(F.col("mask_b"))).where(F.col("mask") != 0)
     return both.groupBy(*PAIR, "mask").agg(F.sum(F.col("value_a") * F.col("value_b")).alias("product"))
 
 
-def _heavy_evidence(heavy: DataFrame, ordinary: DataFrame, pieces: list[int], weighting: Weighting) -> DataFrame:
-    n_pieces = F.lit(pieces)[F.col("slot")]
+def _reduce_tiles(split: _Split, weighting: Weighting, reduction: Reduction, schema: str) -> DataFrame:
+    n_pieces = F.lit(split.pieces)[F.col("slot")]
 
     def tiled(rows: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
         return rows.withColumns({"row": F.least(one, other), "column": F.greatest(one, other)})
 
-    members = heavy.select(*CELL, "rating", "norm", "dense", "slot", one_part(n_pieces, "recipe_id").alias("piece"))
-    members = tiled(members.withColumn("other", every_part(n_pieces)), "piece", "other")
-    raters = F.filter(F.lit(list(range(len(pieces)))), lambda slot: F.bit_get("mask", slot) == 1)
-    shared = _shared_pairs(ordinary, weighting.within).withColumn("slot", F.explode(raters))
-    shared = tiled(shared, *(one_part(n_pieces, recipe) for recipe in PAIR))
-    return apply_to_tiles(members, shared, _TILE, partial(_sum_tile, weighting=weighting), _EVIDENCE)
+    members = split.heavy.select(*CELL, "rating", "norm", "dense", "mask", "slot")
+    members = members.withColumns({"piece": one_part(n_pieces, "recipe_id"), "other": every_part(n_pieces)})
+    raters = F.filter(F.lit(list(range(len(split.pieces)))), lambda slot: F.bit_get("mask", slot) == 1)
+    shared = _shared_pairs(split.ordinary, weighting.within).withColumn("slot", F.explode(raters))
+    return apply_to_tiles(
+        tiled(members, "piece", "other"),
+        tiled(shared, *(one_part(n_pieces, recipe) for recipe in PAIR)),
+        ["slot", "row", "column"],
+        partial(_reduce_tile, damping=weighting.damping, reduction=reduction),
+        schema,
+    )
 
 
-def _sum_tile(members: pa.Table, shared: pa.Table, weighting: Weighting) -> pa.Table:
-    """The evidence that the two pieces of a tile give on each other."""
-    members = members.sort_by("recipe_id")
-    rows, columns = (members.filter(pc.field("piece") == pc.field(side)) for side in ("row", "column"))
+def _reduce_tile(members: pa.Table, shared: pa.Table, damping: float, reduction: Reduction) -> pa.Table:
+    """Reduce the cosines between the two pieces of a tile, in both directions."""
+    rows, columns = (
+        members.filter(pc.field("piece") == pc.field(side)).sort_by("recipe_id") for side in ("row", "column")
+    )
     row_ids, column_ids = rows["recipe_id"].combine_chunks(), columns["recipe_id"].combine_chunks()
     width = len(members["dense"][0])
     products = as_matrix(rows["dense"], width) @ as_matrix(columns["dense"], width).T
@@ -122,18 +164,29 @@ def _sum_tile(members: pa.Table, shared: pa.Table, weighting: Weighting) -> pa.T
         places = pa.table(places | {"added": shared["product"]})
         row, column, added = (values.to_numpy() for values in places.drop_null().columns)
         products[row, column] += added
-    divisors = np.outer(rows["norm"], columns["norm"]) + weighting.damping
-    weights = np.divide(products, divisors, out=products, where=divisors > 0)
-    weights = weighting.weigh(weights) if weighting.weigh else weights
-    weights[weights <= NEGLIGIBLE] = 0
+    divisors = np.outer(rows["norm"], columns["norm"]) + damping
+    cosines = np.divide(products, divisors, out=products, where=divisors > 0)
     if members["row"][0] == members["column"][0]:
-        np.fill_diagonal(weights, 0)
-        return _sum_rows(weights, rows, columns)
-    return pa.concat_tables([_sum_rows(weights, rows, columns), _sum_rows(weights.T, columns, rows)])
+        np.fill_diagonal(cosines, np.nan)
+        return reduction(cosines, rows, columns)
+    return pa.concat_tables([reduction(cosines, rows, columns), reduction(cosines.T, columns, rows)])
 
 
-def _sum_rows(weights: np.ndarray, rows: pa.Table, neighbours: pa.Table) -> pa.Table:
-    stars, totals = neighbours["rating"].to_numpy(), weights.sum(1)
+def _sum_rows(cosines: np.ndarray, rows: pa.Table, columns: pa.Table, weigh: Callable | None) -> pa.Table:
+    weights = weigh(cosines) if weigh else cosines
+    weights = np.where(weights > NEGLIGIBLE, weights, 0)
+    stars, totals = columns["rating"].to_numpy(), weights.sum(1)
     means = np.divide(weights @ stars, totals, out=np.zeros(len(totals)), where=totals > 0)
     sums = {"rating": means.clip(max=stars.max(initial=0)), "similarity": totals, "n": np.count_nonzero(weights, 1)}
     return pa.table({name: rows[name] for name in CELL} | {"truth": rows["rating"]} | sums).filter(totals > 0)
+
+
+def _best_of_rows(cosines: np.ndarray, rows: pa.Table, columns: pa.Table, k: int) -> pa.Table:
+    """Each row's ``k`` best links. A pair that several heavy users rated belongs to the first of them."""
+    earlier_raters = rows["mask"].to_numpy() & ((1 << rows["slot"].to_numpy().astype(np.int64)) - 1)
+    keys = np.where(earlier_raters[:, None] & columns["mask"].to_numpy(), np.nan, -ranking_keys(cosines))
+    best = np.argsort(keys, axis=1, kind="stable")[:, :k]
+    row, place = np.nonzero(~np.isnan(np.take_along_axis(keys, best, axis=1)))
+    column = best[row, place]
+    ends = {"recipe_id": rows["recipe_id"].take(row), "neighbour_id": columns["recipe_id"].take(column)}
+    return pa.table(ends | {"similarity": cosines[row, column]})

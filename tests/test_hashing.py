@@ -1,14 +1,14 @@
 import random
 from hashlib import md5
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
 from tastemesh.functions.signatures import equal_on, packed, packed_cosine, packed_differences
+from tastemesh.operators import lsh_tuning
 from tastemesh.operators.lsh import Banding, candidate_pairs, count_collisions, signatures
-from tastemesh.operators.lsh_tuning import runtime_by_planes
-from tastemesh.operators.ratings import rating_vectors
+from tastemesh.plans.hashing import lsh_runtime_sweep
 from tests.support import RATINGS, DenseMatrix, frame, skewed_ratings, tuples
 
 
@@ -52,8 +52,16 @@ def test_impossible_bandings_are_refused(n_bands):
         Banding(5, n_bands)
 
 
-def test_runtime_sweep_times_each_setting_and_finds_fewer_candidates_with_more_planes(spark):
-    vectors = rating_vectors(frame(spark, skewed_ratings(22), RATINGS), centred=False)
-    few, many = runtime_by_planes(vectors, (2, 12), repeats=1).orderBy("n_planes").collect()
-    assert few.n_candidates > many.n_candidates >= many.n_co_rated
-    assert min(few.signature_seconds, few.search_seconds, many.signature_seconds, many.search_seconds) > 0
+def test_runtime_sweep_warms_up_and_times_each_setting_in_both_orders(spark, data_root, monkeypatch):
+    tried, timed_trial = [], lsh_tuning._timed_trial
+
+    def slow_at_first(vectors, banding):
+        tried.append(banding.n_planes)
+        return timed_trial(vectors, banding) if len(tried) > 4 else {"signature_seconds": 1e6, "search_seconds": 1e6}
+
+    monkeypatch.setattr(lsh_tuning, "_timed_trial", slow_at_first)
+    rows = lsh_runtime_sweep(spark, f"{data_root}/sf0.001").orderBy("n_planes").collect()
+    assert tried[4:] == [5, 10, 20, 30, 30, 20, 10, 5]
+    assert all(few.n_candidates >= many.n_candidates >= many.n_co_rated for few, many in pairwise(rows))
+    assert rows[0].n_candidates > rows[-1].n_candidates
+    assert all(0 < seconds < 1e3 for row in rows for seconds in (row.signature_seconds, row.search_seconds))

@@ -10,6 +10,7 @@ from tastemesh import settings
 from tastemesh.operators import heavy_users, similarity
 from tastemesh.operators.heavy_users import Weighting
 from tastemesh.operators.known_ratings import predict_rated, predict_weighted
+from tastemesh.operators.neighbours import nearest
 from tastemesh.operators.profiles import predict_by_hybrid
 from tastemesh.operators.ratings import rating_vectors
 from tastemesh.operators.similarity import DAMPING, rescaled
@@ -45,11 +46,15 @@ def assert_predicts_like(found, model, allowed=lambda a, b: True):
 
 
 @pytest.mark.parametrize("n_heavy", [2, 5])
-def test_predictions_are_exact_and_only_ordinary_users_pairs_become_rows(spark, monkeypatch, n_heavy):
+def test_results_are_exact_and_only_ordinary_users_pairs_become_rows(spark, monkeypatch, n_heavy):
     joins, join_in_tiles = [], similarity.join_in_tiles
     monkeypatch.setattr(similarity, "join_in_tiles", lambda *sides: joins.append(join_in_tiles(*sides)) or joins[-1])
     rows = ratings_with(n_heavy)
-    assert_predicts_like(predict_rated(rating_vectors(frame(spark, rows, RATINGS), centred=True)), Model(rows))
+    vectors, model = rating_vectors(frame(spark, rows, RATINGS), centred=True), Model(rows)
+    assert_predicts_like(predict_rated(vectors), model)
+    lists = {recipe: model.nearest(recipe, model.recipes, 4) for recipe in model.recipes}
+    expected = [(recipe, *link, place) for recipe, links in lists.items() for place, link in enumerate(links, 1)]
+    assert_same_rows(tuples(nearest(vectors, 4, positive_only=True)), expected)
     assert joins and all(pairs.where(F.col("user_id") < n_heavy).isEmpty() for pairs in joins)
 
 
