@@ -14,10 +14,19 @@ from tastemesh.shipping import ship_package
 # Python objects are many times larger than their Arrow form, so only this many rows exist as objects at once.
 ROWS_AT_ONCE = 512
 
+# Spark's default of 64 MB is held several times over per task, outside the heap. This gives way to any set value.
+BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
+
+
+def _prepare_for_python(spark: SparkSession) -> None:
+    ship_package(spark)
+    for key, value in BATCH_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
 
 def per_row(function: Callable, return_type: str, *columns: Column | str) -> Column:
     """A column of ``function`` applied to each row's values, which travel to Python and back in Arrow batches."""
-    ship_package(SparkSession.active())
+    _prepare_for_python(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(return_type))
 
     def apply(*arrays: pa.Array) -> pa.Array:
@@ -35,12 +44,13 @@ def map_batches(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields each output batch as a sequence of columns."""
-    ship_package(frame.sparkSession)
+    _prepare_for_python(frame.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(apply, schema)
 
