@@ -120,7 +120,8 @@ def _targets(sizes: DataFrame, weight: Column, total: float, max_epochs: int) ->
     """One row per source with its ``target``, which is its weight times a common level, or its cap if that is less.
 
     Sources reach their caps in the order of cap per weight. Each gives the level that would hold if
-    just those before it were capped, and the highest of these is the true one.
+    just those before it were capped, and the highest of these is the true one. Only these rows, one
+    per source, meet in a single task.
     """
     sources = sizes.groupBy("stream", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     cap = F.col("source_size") * max_epochs
