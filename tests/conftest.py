@@ -14,6 +14,8 @@ def session(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # On so few rows, the optimising compiler takes more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
