@@ -2,6 +2,9 @@
 
 import numpy as np
 
+# Two ranks and a position must fit into 64 bits.
+MAX_SYMBOLS = 1 << 21
+
 
 def repeated_runs(content: np.ndarray, bounds: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
     """String number, start and end of the stretches in which every ``min_length`` bytes also start elsewhere.
@@ -25,22 +28,29 @@ def repeated_runs(content: np.ndarray, bounds: np.ndarray, min_length: int) -> t
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order. The last symbol must occur nowhere else.
 
-    This is prefix doubling, except that each round packs as many ranks into a key as fit.
+    This is prefix doubling, except that each round packs as many ranks into a key as fit. The
+    suffix's start goes into the key too, because sorting numbers is much faster than ``argsort``.
     """
-    ranks, depth = symbols.copy(), 1
+    if len(symbols) > MAX_SYMBOLS:
+        raise ValueError(f"a shard of {len(symbols)} bytes is larger than {MAX_SYMBOLS}")
+    starts, start_bits = np.arange(len(symbols), dtype=np.uint64), (len(symbols) - 1).bit_length()
+    ranks, sorted_ranks, depth = symbols.astype(np.uint64), np.zeros_like(starts), 1
     while True:
-        bits = max(1, int(ranks.max()).bit_length())
-        keys = np.zeros(len(ranks), np.int64)
-        for part in range(63 // bits):
+        rank_bits = max(1, int(ranks.max()).bit_length())
+        keys, n_parts = ranks.copy(), (64 - start_bits) // rank_bits
+        for part in range(1, n_parts):
             ahead = ranks[part * depth :]
-            keys <<= bits
+            keys <<= rank_bits
             keys[: len(ahead)] |= ahead
-        depth *= 63 // bits
-        order = np.argsort(keys)
-        keys = keys[order]
-        ranks[order] = np.cumsum(np.diff(keys, prepend=keys[0]) != 0)
-        if ranks[order[-1]] == len(ranks) - 1:
+        keys <<= start_bits
+        keys |= starts
+        keys.sort()
+        order = (keys & ((1 << start_bits) - 1)).view(np.int64)
+        keys >>= start_bits
+        np.cumsum(keys[1:] != keys[:-1], out=sorted_ranks[1:])
+        if sorted_ranks[-1] == len(symbols) - 1:
             return order
+        ranks[order], depth = sorted_ranks, depth * n_parts
 
 
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
@@ -64,17 +74,20 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     edges = np.concatenate([np.arange(n_ends), group_starts[1:], [n_rows]])
     lengths = np.full(n_rows + 1, limit, np.int32)
     lengths[edges] = 0
-    low, high = edges[:-1], edges[1:]
+    low, high = edges[:-1].astype(np.int32), edges[1:].astype(np.int32)
     for length in range(1, limit):
         if not len(low):
             break
         sizes = high - low
-        ends = np.cumsum(sizes)
-        rows = np.arange(ends[-1]) + np.repeat(high - ends, sizes)
+        ends = sizes.cumsum()
+        interval = np.arange(len(low)).repeat(sizes)
+        rows = np.arange(ends[-1]) + (high - ends).take(interval)
         # The first and the last row with a symbol span its new interval. These are disjoint, so sorting pairs them up.
-        low = np.sort(extended[rows[above[rows] < np.repeat(low, sizes)]])
-        high = np.sort(extended[rows[below[rows] >= np.repeat(high, sizes)]]) + 1
-        is_open = lengths[high] == limit
-        low, high = low[is_open], high[is_open]
-        lengths[high] = length
+        low = extended.take(rows.compress(above.take(rows) < low.take(interval)))
+        high = extended.take(rows.compress(below.take(rows) >= high.take(interval))) + 1
+        low.sort()
+        high.sort()
+        is_open = lengths.take(high) == limit
+        low, high = low.compress(is_open), high.compress(is_open)
+        lengths.put(high, length)
     return lengths

@@ -10,16 +10,18 @@ different pieces are too large for a shard is cut again with longer cores, until
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh import settings
 from tastemesh.llm import anchors, bwt
 from tastemesh.llm.batches import byte_view, map_batches, per_row
 from tastemesh.llm.documents import KEY, KEY_SCHEMA, join_by_key, key_columns, text_bytes, unwrapped, with_results
-from tastemesh.operators.joins import lookup, task_count
+from tastemesh.operators.joins import lookup
 from tastemesh.storage.scratch import materialise, materialise_and_measure, release
 
 # Pieces with the same two 64-bit hashes are taken to be equal.
@@ -34,7 +36,7 @@ _RUNS = "anchor BIGINT, digest BIGINT, copies BIGINT, run_start BIGINT, run_end
 _TRIMMED = "spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept_bytes BINARY"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = 1 << 16) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = 56_000) -> DataFrame:
     """Add the removed ``spans`` (maximal, in bytes, end exclusive) and the ``kept_bytes`` to each document.
 
     A byte of the UTF-8 text goes if it lies in ``min_length`` bytes that also start at any other
@@ -44,6 +46,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = 1
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
+    if 2 * (_CROWDED_SHARDS + 1) * shard_bytes > bwt.MAX_SYMBOLS:
+        raise ValueError("shard_bytes is too large for one suffix array")
     texts = docs.select(*key_columns(), text_bytes().alias("text")).where(F.length("text") >= min_length)
     runs = _repeated_runs(texts, min_length, anchors.first_stride(min_length), shard_bytes)
     text, has_runs = text_bytes("row.text"), F.col("runs").isNotNull()
@@ -70,11 +74,11 @@ def cut_out(text: bytes | None, starts: list[int] | None, ends: list[int] | None
 def _repeated_runs(texts: DataFrame, min_length: int, stride: int, shard_bytes: int) -> DataFrame:
     """A stored table with ``runs`` (``start``, ``end``) that cover the repeated windows, for each text that has any."""
     pieces = _pieces_with_shared_anchor(texts, min_length, stride)
-    kinds, n_bytes = _distinct_pieces(pieces, texts, stride, shard_bytes)
+    kinds, any_crowded = _distinct_pieces(pieces, texts, stride, shard_bytes)
     stand_ins = kinds.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2)))))
 
-    found = _search_shards(stand_ins.where(~F.col("crowded")), n_bytes["in_shards"] or 0, min_length, shard_bytes)
-    if n_bytes["crowded"]:
+    found = _search_shards(stand_ins.where(~F.col("crowded")), min_length, shard_bytes)
+    if any_crowded:
         crowded = stand_ins.where("crowded").select(*PIECE, "text").toDF(*KEY, "text")
         finer = _repeated_runs(crowded, min_length, -(-stride // _STRIDE_DIVISOR), shard_bytes).toDF(*PIECE, "runs")
         found = found.union(finer.join(kinds.where("crowded"), PIECE).select(*PIECE, "copies", F.inline("runs")))
@@ -102,15 +106,14 @@ def _pieces_with_shared_anchor(texts: DataFrame, min_length: int, stride: int) -
     return kept
 
 
-def _distinct_pieces(pieces: DataFrame, texts: DataFrame, stride: int, shard_bytes: int) -> tuple[DataFrame, dict]:
+def _distinct_pieces(pieces: DataFrame, texts: DataFrame, stride: int, shard_bytes: int) -> tuple[DataFrame, bool]:
     """Each different piece with its number of ``copies``, its ``text`` and whether its anchor is ``crowded``.
 
-    Also returns how many bytes go ``in_shards`` and how many are under ``crowded`` anchors. At
-    stride 1 an anchor is a whole window, so that none can be crowded.
+    Also returns whether any is. At stride 1 an anchor is a whole window, so that none can be.
     """
     place = (F.first(name).alias(name) for name in [*KEY, "start", "length"])
     kinds = materialise(pieces.groupBy(*PIECE).agg(F.count("*").alias("copies"), *place))
-    n_bytes, crowded = F.col("length") * F.least("copies", F.lit(2)), F.col("crowded")
+    n_bytes = F.col("length") * F.least("copies", F.lit(2))
     groups = kinds.groupBy("anchor").agg(F.count("*").alias("n_kinds"), F.sum(n_bytes).alias("n_bytes"))
     large = materialise(groups.where((F.col("n_bytes") > _CROWDED_SHARDS * shard_bytes) & F.lit(stride > 1)))
     wanted = lookup(kinds, large, ["anchor"], ["digest"], "left", n_facts="n_kinds")
@@ -119,13 +122,10 @@ def _distinct_pieces(pieces: DataFrame, texts: DataFrame, stride: int, shard_byt
 
     excerpts = per_row(_excerpts, "ARRAY<BINARY>", "text", F.col("wanted.start"), F.col("wanted.length"))
     rows = join_by_key(texts, wanted).dropDuplicates(KEY).select("wanted", excerpts.alias("text"))
-    fetched = materialise_and_measure(
-        rows.select(F.inline(F.arrays_zip("wanted", "text"))).select("wanted.*", "text"),
-        in_shards=F.sum(F.when(~crowded, n_bytes)),
-        crowded=F.sum(F.when(crowded, n_bytes)),
-    )
+    rows = rows.select(F.inline(F.arrays_zip("wanted", "text"))).select("wanted.*", "text")
+    fetched, measured = materialise_and_measure(rows, n_crowded=F.count_if("crowded"))
     release(kinds, large, wanted)
-    return fetched
+    return fetched, measured["n_crowded"] > 0
 
 
 def _excerpts(text: bytes, starts: list[int], lengths: list[int]) -> list[bytes]:
@@ -137,14 +137,25 @@ def _gathered(rows: DataFrame, entry: Column, name: str) -> DataFrame:
     return rows.groupBy(*KEY).agg(F.collect_set(entry).alias(name))
 
 
-def _search_shards(pieces: DataFrame, n_bytes: int, min_length: int, shard_bytes: int) -> DataFrame:
-    shard = F.pmod("anchor", F.lit(n_bytes // shard_bytes + 1)).alias("shard")
-    shards = pieces.select(*PIECE, "copies", "text", shard).repartition(task_count(pieces), "shard").groupBy("shard")
-    return shards.applyInArrow(lambda table: _search_shard(table, min_length), _RUNS)
-
-
-def _search_shard(pieces: pa.Table, min_length: int) -> pa.Table:
-    piece, start, end = bwt.repeated_runs(*byte_view(pieces["text"].combine_chunks()), min_length)
-    runs = pieces.select([*PIECE, "copies"]).take(piece)
-    runs = runs.append_column("run_start", [start]).append_column("run_end", [end])
-    return runs.group_by(runs.column_names, use_threads=False).aggregate([])
+def _search_shards(pieces: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for shard in _shards(batches, shard_bytes):
+            piece, start, end = bwt.repeated_runs(*byte_view(shard["text"]), min_length)
+            once = shard["copy"].to_numpy()[piece] == 1
+            yield [*shard.select([*PIECE, "copies"]).take(piece[once]).columns, start[once], end[once]]
+
+    by_anchor = pieces.repartition(settings.parallelism(pieces.sparkSession), "anchor").sortWithinPartitions("anchor")
+    return map_batches(by_anchor.select(*PIECE, "copies", "copy", "text"), search, _RUNS)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Pieces in the order of their anchors, cut between anchors. A shard exceeds ``shard_bytes`` only by its last."""
+    open_shard = []
+    for batch in batches:
+        pieces = pa.concat_batches([*open_shard, batch])
+        anchor, (_, bounds) = pieces["anchor"].to_numpy(), byte_view(pieces["text"])
+        firsts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+        cuts = firsts[np.diff(bounds[firsts] // shard_bytes, prepend=-1) > 0].tolist()
+        yield from (pieces[start:stop] for start, stop in pairwise(cuts))
+        open_shard = [pieces[cuts[-1] :]]
+    yield from open_shard
