@@ -5,7 +5,7 @@ Spark the true size of the data, on which the choice between a broadcast and a s
 """
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -75,11 +75,20 @@ def _application_folder(spark: SparkSession) -> OwnFolder:
 
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute the frame once, into an intermediate table, and return a scan of that table."""
-    spark = frame.sparkSession
+    return _store(frame, OwnFolder(frame.sparkSession, temporary_path(frame.sparkSession)))
+
+
+def materialise_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``build`` returns, and remove the intermediate tables that it has made on the way."""
     folder = OwnFolder(spark, temporary_path(spark))
-    with configured(spark, _DROP_SHUFFLE_FILES):
+    with temporary_tables(spark):
+        return _store(build(), folder)
+
+
+def _store(frame: DataFrame, folder: OwnFolder) -> DataFrame:
+    with configured(frame.sparkSession, _DROP_SHUFFLE_FILES):
         frame.write.parquet(f"{folder.path}/rows")
-    table = spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    table = frame.sparkSession.read.schema(frame.schema).parquet(f"{folder.path}/rows")
     _table_folders[table] = folder
     return table
 

@@ -13,6 +13,7 @@ from tastemesh.storage.keyed import KeyedTable
 from tastemesh.storage.scratch import (
     CHECKPOINT_DIR,
     materialise,
+    materialise_alone,
     release,
     shared_folder,
     temporary_path,
@@ -45,6 +46,11 @@ def test_only_intermediate_tables_can_be_released(spark, tmp_path):
     assert not any(path.exists() for path in written)
 
 
+def test_a_result_can_outlive_the_tables_that_led_to_it(spark):
+    result = materialise_alone(spark, lambda: materialise(spark.range(5)).where("id > 2"))
+    assert result.count() == 2 and len(list(Path(temporary_path(spark)).parent.iterdir())) == 1
+
+
 def test_an_iterative_job_holds_a_constant_number_of_tables(spark):
     folder, n_tables = Path(temporary_path(spark)).parent, []
 
