@@ -5,6 +5,7 @@ again by the next, and all but the last have the columns of the documents.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tastemesh.llm.near_dedup import drop_near_duplicates
 from tastemesh.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, VOCABULARY, read_corpus_table
 from tastemesh.llm.tokens import read_vocabulary
 from tastemesh.session import start_session
-from tastemesh.storage.scratch import materialise, release
+from tastemesh.storage.scratch import materialise_alone, release
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        before, docs = docs, materialise(stage(spark, docs, sf_dir))
+        before, docs = docs, materialise_alone(spark, partial(stage, spark, docs, sf_dir))
         release(before)
     return docs
 

@@ -25,7 +25,7 @@ from tastemesh.llm.components import component_labels
 from tastemesh.llm.documents import KEY, join_by_key, key_columns, text_bytes, wrapped
 from tastemesh.operators.joins import join_in_tiles, lookup
 from tastemesh.operators.ordering import top_k
-from tastemesh.storage.scratch import materialise, materialise_and_measure, release
+from tastemesh.storage.scratch import materialise, materialise_alone, materialise_and_measure, release
 
 _SKETCH = "n_shingles BIGINT, set_hash BINARY, sketch ARRAY<BIGINT>"
 _WHOLE_SETS = 2**31 - 1
@@ -62,6 +62,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     the same result. A row without an id is kept only if its whole component has none. The result
     also has the ``documents.KEY`` columns.
     """
+    return materialise_alone(docs.sparkSession, partial(_groups, docs, similarity))
+
+
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = _sketched(text_bytes(), similarity)
     sketched = materialise(docs.select("doc_id", *key_columns(), sketch).select("doc_id", *KEY, "sketched.*"))
     sets = top_k(sketched.where(F.col("n_shingles") > 0), ["set_hash"], [F.asc_nulls_last("doc_id"), *KEY], 1)
@@ -75,9 +79,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
     rows = lookup(sketched.drop("sketch"), members.select("set_hash", component_id), ["set_hash"], KEY, "left")
     kept = component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    groups = materialise(rows.select("doc_id", "n_shingles", component_id, kept, *KEY))
-    release(sketched, sets, labels, firsts)
-    return groups
+    return rows.select("doc_id", "n_shingles", component_id, kept, *KEY)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -134,7 +136,6 @@ def _link_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     if measured["n_sets"]:
         pairs = _pairs_across_components(_in_mixed_lists(_inverted_lists(whole, exact), labels), exact)
         labels = component_labels(_confirmed(pairs, listed, similarity).union(labels))
-    release(postings, listed, likely, whole)
     return labels
 
 
