@@ -14,13 +14,18 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tastemesh.settings import configured
+from tastemesh.storage.bucketed import write_sorted
 from tastemesh.storage.files import OwnFolder
 from tastemesh.storage.sizes import is_small
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Once a table is written, nothing reads the shuffle files behind it again.
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is written, nothing reads the shuffle files behind it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Otherwise Spark leaves a skewed join unsplit wherever an aggregate on its key follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 _table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _application_folders: dict[str, OwnFolder] = {}
@@ -86,7 +91,7 @@ def materialise_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
 
 
 def _store(frame: DataFrame, folder: OwnFolder) -> DataFrame:
-    with configured(frame.sparkSession, _DROP_SHUFFLE_FILES):
+    with configured(frame.sparkSession, _WHILE_WRITING):
         frame.write.parquet(f"{folder.path}/rows")
     table = frame.sparkSession.read.schema(frame.schema).parquet(f"{folder.path}/rows")
     _table_folders[table] = folder
@@ -95,14 +100,9 @@ def _store(frame: DataFrame, folder: OwnFolder) -> DataFrame:
 
 def materialise_sorted(frame: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
     """Like ``materialise``, in sorted buckets, so that a merge join on ``keys`` does not shuffle the table."""
-    spark, name = frame.sparkSession, f"scratch_{uuid4().hex}"
-    folder = OwnFolder(spark, temporary_path(spark))
-    writer = frame.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
-    with configured(spark, _DROP_SHUFFLE_FILES):
-        writer.saveAsTable(name, "parquet", path=f"{folder.path}/rows")
-    table = spark.table(name)
-    # Only the catalog can tell a scan about buckets. The scan does not need the entry afterwards.
-    spark.sql(f"DROP TABLE {name}")
+    folder = OwnFolder(frame.sparkSession, temporary_path(frame.sparkSession))
+    with configured(frame.sparkSession, _WHILE_WRITING):
+        table = write_sorted(frame, f"{folder.path}/rows", keys, n_buckets)
     _table_folders[table] = folder
     return table
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.operators.linear_systems import solve
 from tastemesh.settings import configured
+from tastemesh.storage.bucketed import read_sorted, write_sorted
 from tastemesh.storage.exports import write_table, write_tuples
 from tastemesh.storage.files import OwnFolder
 from tastemesh.storage.keyed import KeyedTable
@@ -146,3 +147,22 @@ def test_a_keyed_table_knows_its_changes_across_snapshots_until_it_is_replaced(s
     assert sorted(tuples(since.keys)) == [(0,), (1,), (9,)] and since.before.count() == 4
     table.replace(table.read())
     assert table.changes_since(start) is None
+
+
+def test_sorted_buckets_are_opened_again_and_joined_without_a_shuffle(spark, as_if_large, tmp_path):
+    folders = [str(tmp_path / name) for name in ("it's even", "thirds")]
+    for step, folder in enumerate(folders, 2):
+        write_sorted(spark.range(0, 60, step), folder, ["id"], 5)
+    evens, thirds = (read_sorted(spark, folder, "id BIGINT", ["id"], 5) for folder in folders)
+    joined = evens.join(thirds, "id")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.id for row in joined.collect()) == list(range(0, 60, 6))
+
+
+def test_a_skewed_join_is_split_although_an_aggregate_on_its_key_follows(spark, as_if_large):
+    facts = spark.range(0, 60_000, 1, 6).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
+    joined = facts.join(spark.range(60_000).toDF("key").hint("shuffle_hash"), "key")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.collect_set("task"), F.sum("id"))
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with configured(spark, {f"spark.sql.adaptive.{name}": "1k" for name in sizes}):
+        assert len(materialise(tasks).where("key = 0").first()[1]) > 1
