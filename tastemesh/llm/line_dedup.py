@@ -2,56 +2,20 @@
 
 Documents are taken in batches of falling ids. A batch finds the lines that no earlier batch had by
 a merge anti-join with the runs, and adds them as a run of its own. The runs thus name the keeper of
-every line exactly once, and only the lines of other documents have to be counted. Everything here
-is a built-in Spark function.
+every line exactly once, and only the lines of other documents have to be counted. A corpus that
+grows can store its runs and bring its own batches. Everything here is a built-in Spark function.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.documents import KEY, WHITESPACE, key_columns, text_or_empty, unwrapped, with_results
+from tastemesh.llm.sorted_runs import HASH, SortedRuns
 from tastemesh.operators.joins import lookup, task_count
-from tastemesh.storage.scratch import materialise, materialise_sorted, release
-
-# 128 bits, because a corpus with 10^11 different lines has hundreds of collisions in 64.
-HASH = ["hash_a", "hash_b"]
-
-
-class SortedRuns:
-    """A growing set of rows with distinct ``HASH`` values, kept as sorted, bucketed tables.
-
-    All runs have the same buckets, so a join or a merge reads them in place and shuffles only the
-    batch. ``fan_in`` runs of one level are compacted into one of the next, which keeps both their
-    number and the times that a row is rewritten logarithmic in the number of batches.
-    """
-
-    def __init__(self, n_buckets: int, fan_in: int):
-        if fan_in < 2:
-            raise ValueError("fan_in must be at least 2")
-        self._n_buckets, self._fan_in = n_buckets, fan_in
-        self.levels: dict[int, list[DataFrame]] = defaultdict(list)
-
-    def runs(self) -> list[DataFrame]:
-        return [run for level in sorted(self.levels, reverse=True) for run in self.levels[level]]
-
-    def unseen(self, batch: DataFrame) -> DataFrame:
-        """The rows of ``batch`` whose hash is in no run."""
-        return reduce(lambda rest, run: rest.join(run.hint("merge"), HASH, "left_anti"), self.runs(), batch)
-
-    def add(self, lines: DataFrame) -> None:
-        """Store each hash that ``lines`` is the first to have, with the largest ``_id`` that has it."""
-        entries = lines.groupBy(*HASH).agg(F.max("_id").alias("_id"))
-        run, level = materialise_sorted(self.unseen(entries), HASH, self._n_buckets), 0
-        while len(self.levels[level]) == self._fan_in - 1:
-            merged = [*self.levels.pop(level), run]
-            run, level = materialise_sorted(_union(merged), HASH, self._n_buckets), level + 1
-            release(*merged)
-        self.levels[level].append(run)
+from tastemesh.storage.scratch import materialise, release
 
 
 def drop_shared_lines(
@@ -69,16 +33,34 @@ def drop_shared_lines(
     keepers = SortedRuns(task_count(lines), fan_in)
     for batch in _batches_by_falling_id(lines, n_batches):
         keepers.add(batch)
-    repeats = materialise(lines.join(_union(keepers.runs()), [*HASH, "_id"], "left_anti"))
+    repeats = materialise(lines.join(keepers.entries(), [*HASH, "_id"], "left_anti"))
     release(lines, *keepers.runs())
 
     holders = repeats.groupBy(*HASH, "_id").agg(F.count("*").alias("n_lines"))
     counts = holders.groupBy(*HASH).agg((F.count("*") + 1).alias("n_docs"), F.sum("n_lines").alias("n_lines"))
     shared = materialise(counts.where(F.col("n_docs") >= min_docs))
-    dropped = lookup(repeats, shared, HASH, KEY, "left_semi", n_facts="n_lines")
-    dropped = materialise(dropped.groupBy(*KEY).agg(F.collect_set("line").alias("dropped")))
+    cleaned = _without_lines(docs, lookup(repeats, shared, HASH, KEY, "left_semi", n_facts="n_lines"))
     release(repeats, shared)
+    return cleaned
+
+
+def drop_seen_lines(batch: DataFrame, seen: SortedRuns, min_length: int = 20) -> DataFrame:
+    """Add a new batch of documents to ``seen``, and take out of it the lines that another document keeps.
+
+    A line stays in the first batch that has it, there in the largest id. What has been given out
+    cannot wait for a third holder, so two are enough; all else is as in ``drop_shared_lines``.
+    The history is read in place and never shuffled. A batch that comes again, at once or later,
+    gets the same result, so a job that stopped can simply be repeated.
+    """
+    lines = materialise(_hashed_lines(batch, min_length))
+    seen.add(lines)
+    cleaned = _without_lines(batch, lines.join(seen.entries_for(lines), [*HASH, "_id"], "left_anti"))
+    release(lines)
+    return cleaned
+
 
+def _without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    dropped = materialise(lines.groupBy(*KEY).agg(F.collect_set("line").alias("dropped")))
     rows = with_results(docs, dropped).withColumn("lines", F.split(text_or_empty("row.text"), "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     shortened = F.array_join(F.transform(staying, lambda line: F.col("lines")[line]), "\n")
@@ -113,7 +95,3 @@ def _batches_by_falling_id(lines: DataFrame, n_batches: int) -> Iterator[DataFra
         yield lines.where(F.col("_id") > bound)
         lines = lines.where(F.col("_id") <= bound)
     yield lines
-
-
-def _union(runs: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, runs)

@@ -3,9 +3,10 @@ from collections import defaultdict
 
 import pytest
 
-from tastemesh.llm.line_dedup import SortedRuns, drop_shared_lines
+from tastemesh.llm.line_dedup import drop_seen_lines, drop_shared_lines
+from tastemesh.llm.sorted_runs import SortedRuns, StoredRuns
 from tests.llm.corpus import bag, documents, lower_ascii, numbered, odd_rows, prose
-from tests.support import frame, tuples
+from tests.support import finished_commits, frame, tuples, unfinish_last_commit
 
 ENTRIES = "hash_a BIGINT, hash_b BIGINT, _id BIGINT"
 
@@ -64,3 +65,52 @@ def test_runs_are_compacted_by_level_and_joined_in_place(spark):
     plan = unseen._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange") == 1
     assert tuples(unseen) == [(4, 1, 1)]
+
+
+def first_come(batches):
+    """Per batch, each id with the lines that no earlier batch and no larger id of its own batch has."""
+    keepers = {}
+
+    def stays(line, doc_id):
+        key = lower_ascii(line.strip(" \t\n\x0b\x0c\r"))
+        return len(key) < 20 or keepers.setdefault(key, doc_id) == doc_id
+
+    for batch in batches:
+        falling = sorted(batch, key=lambda row: float("inf") if row[0] is None else -row[0])
+        yield [
+            (doc_id, text and "\n".join(line for line in text.split("\n") if stays(line, doc_id)))
+            for doc_id, text, *_ in falling
+        ]
+
+
+def test_stored_runs_remember_earlier_jobs_and_a_replay_gets_the_same_result(spark, tmp_path):
+    rows = shared_rows()
+    batches = [rows[0::3], [], rows[1::3], rows[2::3], rows[1::3]]
+    expected = list(first_come(batches))
+    assert expected[2] == expected[4]
+    for batch, texts in zip(batches, expected):
+        seen = StoredRuns(spark, str(tmp_path / "seen lines"), fan_in=2)
+        assert bag(drop_seen_lines(documents(spark, batch), seen).select("doc_id", "text")) == bag(texts)
+    assert {level: len(own) for level, own in seen.levels.items() if own} == {2: 1, 0: 1}
+    assert len(seen.superseded()) == len(finished_commits(tmp_path)) - 2
+
+
+def test_stored_runs_recover_from_a_stopped_compaction_and_are_read_in_place(spark, tmp_path):
+    def add(lines, doc_id, n_buckets):
+        entries = frame(spark, [(line, 0, doc_id) for line in lines], ENTRIES)
+        StoredRuns(spark, str(tmp_path), n_buckets, fan_in=2).add(entries)
+
+    add(range(20), 1, n_buckets=4)
+    add(range(40), 2, n_buckets=7)
+    unfinish_last_commit(tmp_path)
+    add(range(60), 3, n_buckets=7)
+    add(range(80), 4, n_buckets=7)
+
+    runs = StoredRuns(spark, str(tmp_path))
+    assert {level: len(own) for level, own in runs.levels.items()} == {1: 1, 0: 1}
+    assert sorted(tuples(runs.entries())) == [(line, 0, line // 20 + 1) for line in range(80)]
+    batch = frame(spark, [(5, 0, 9), (70, 0, 9), (80, 0, 9)], ENTRIES)
+    assert runs.unseen(batch)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert tuples(runs.unseen(batch)) == [(80, 0, 9)]
+    assert runs.entries_for(batch)._jdf.queryExecution().executedPlan().toString().count("Bucketed: true") == 2
+    assert sorted(tuples(runs.entries_for(batch))) == [(5, 0, 1), (70, 0, 4)]
