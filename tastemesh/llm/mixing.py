@@ -9,7 +9,7 @@ shuffles each source's documents into a stream, which starts over when the sourc
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.batches import per_row
@@ -44,8 +44,7 @@ def named_weights(weights: Mapping[str, float], other: float = 0.0) -> Column:
 
 def cyclic_weights(cycle: Sequence[float]) -> Column:
     """The weights of ``cycle``, dealt round to the sources in the order of their names, with null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in cycle])[turn % len(cycle)]
+    return F.lit([float(weight) for weight in cycle])[F.col("source_rank") % len(cycle)]
 
 
 def plan_mix(
@@ -57,8 +56,9 @@ def plan_mix(
     shard_blocks: int = 4096,
     seed: int = 0,
 ) -> Mix:
-    """Divide ``share`` of all words among the values of ``source`` by ``weight``, an expression over that column.
+    """Divide ``share`` of all words among the values of ``source`` by ``weight``.
 
+    That is an expression over ``source``, its ``source_size`` and its ``source_rank`` by name, from 0.
     No source, and no document, is taken more than ``max_epochs`` times; what that cuts off goes to
     the others by weight. No source gets more blocks than its target rounded up, and only the end of
     its last epoch can leave one short. Null is a source of its own. A null or empty text has size
@@ -76,7 +76,7 @@ def plan_mix(
     block_words = max(1, min(block_words, total // MIN_BLOCKS))
     quotas = materialise(apportion(sources, round(total / block_words), block_words, shard_blocks))
 
-    placed = with_total_before(sizes, "stream", list(order), F.col("size"), "start")
+    placed = with_total_before(sizes, "stream", "draw", "row", F.col("size"), "start")
     placed = materialise(lookup(placed, sources.drop("source"), ["stream"], ["row"], n_facts="n_docs"))
     slices = _fill_blocks(placed, quotas, block_words, max_epochs)
     taken = slices.groupBy("row").agg(F.sum("n_words").alias("taken"))
@@ -117,24 +117,34 @@ def _whole_times(amount: Column | str, unit: int) -> Column:
 
 
 def _targets(sizes: DataFrame, weight: Column, total: float, max_epochs: int) -> DataFrame:
-    """One row per source with its ``target``, which is its weight times a common level, or its cap if that is less.
-
-    Sources reach their caps in the order of cap per weight. Each gives the level that would hold if
-    just those before it were capped, and the highest of these is the true one. Only these rows, one
-    per source, meet in a single task.
-    """
+    """One row per source with its ``target``: its weight times a common level, or its cap if that is less."""
     sources = sizes.groupBy("stream", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    cap = F.col("source_size") * max_epochs
-    sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    in_order = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "stream")
-    left_over = total - (F.sum(cap).over(in_order) - cap)
-    everyone = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    open_weight = F.sum("weight").over(everyone) - F.sum("weight").over(in_order) + F.col("weight")
-    sources = sources.withColumn("level", F.when(F.col("weight") > 0, left_over / open_weight).otherwise(0.0))
-    target = F.least(cap.cast("double"), F.max("level").over(everyone) * F.col("weight"))
+    sources = with_position(materialise(sources), [F.asc_nulls_last("source")], "source_rank")
+    limits = {"weight": F.greatest(weight.cast("double"), F.lit(0.0)), "cap": F.col("source_size") * max_epochs}
+    sources = materialise(sources.withColumns(limits))
+    target = F.least(F.col("cap").cast("double"), _common_level(sources, total) * F.col("weight"))
     return sources.select("stream", "source", "n_docs", "source_size", target.alias("target"))
 
 
+def _common_level(sources: DataFrame, total: float) -> float:
+    """The words per unit of weight that make ``total``, or that cap every source if there are too few.
+
+    Each pass shares out among the others what the capped sources leave, until no further one is
+    capped. It takes two sums, so there may be as many sources as documents. Both are exact, so
+    that the level does not depend on the order of the rows.
+    """
+    level = 0.0
+    while True:
+        capped = F.col("cap") <= level * F.col("weight")
+        filled, open_weight = sources.agg(
+            F.sum(F.when(capped, F.col("cap")).otherwise(0)),
+            F.sum(F.when(~capped, F.col("weight").cast("decimal(38,18)"))),
+        ).first()
+        if not open_weight or (raised := (total - filled) / float(open_weight)) <= level:
+            return level
+        level = raised
+
+
 def _fill_blocks(placed: DataFrame, quotas: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
     """Cut each pass over each document at the block bounds, and keep the parts in blocks that were won."""
     passes = placed.where(F.col("size") > 0).withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))

@@ -51,10 +51,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     equal rows get a slot each. A null length or one out of range is an error.
     """
     length = F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length")
-    rows = materialise(wrapped(pieces, length).withColumn("draw", F.xxhash64("row")))
+    order = {"draw": F.xxhash64("row"), "serial": F.monotonically_increasing_id()}
+    rows = materialise(wrapped(pieces, length).withColumns(order))
     lengths_in_range = F.least(F.greatest("length", F.lit(0)), F.lit(capacity + 1))
     plan = plan_sequences(dict(rows.groupBy(lengths_in_range).count().collect()), capacity)
-    numbered = with_total_before(rows, "length", ["draw"], F.lit(1), "number")
+    numbered = with_total_before(rows, "length", "draw", "serial", F.lit(1), "number")
     placed = numbered.withColumn("slot", _slot(plan, capacity, "length", "number"))
     return unwrapped(placed, sequence_id=F.col("slot.sequence_id"), offset=F.col("slot.offset"))
 

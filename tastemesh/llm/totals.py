@@ -1,27 +1,34 @@
 """Running totals over groups of any size."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tastemesh import settings
 
 
-def with_total_before(rows: DataFrame, group: str, order: Sequence[str], amount: Column, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over the earlier rows of the same group.
+def with_total_before(rows: DataFrame, group: str, draw: str, serial: str, amount: Column, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over the earlier rows of the same group, in the order of ``draw``, a 64-bit hash.
 
-    The first column of ``order`` is a 64-bit hash. Its top bits cut every group into buckets of
-    even size, so no task gets a whole group, and the result does not depend on their number.
-    ``rows`` is read twice and should be a stored table. The group must not be null.
+    No task gets a whole group, or all copies of a row. Rows with the same draw are dealt into cells
+    by their ``serial`` numbers, which must differ, and the top bits of the draw put the cells into
+    buckets of even size. A row's total is that of the buckets, the cells and the rows before it.
+    Only the order among equal draws depends on the serial numbers or on the number of tasks.
+    ``rows`` is read three times and must be a stored table. The group must not be null.
     """
     bits = (4 * settings.parallelism(rows.sparkSession)).bit_length()
-    bucketed = rows.withColumns({"_bucket": F.shiftright(order[0], 64 - bits), "_amount": amount})
-
-    def before(window: Window) -> Column:
-        return F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_amount")
-
-    totals = bucketed.groupBy(group, "_bucket").agg(F.sum("_amount").alias("_amount"))
-    bases = totals.select(group, "_bucket", before(Window.partitionBy(group).orderBy("_bucket")).alias("_base"))
-    within = before(Window.partitionBy(group, "_bucket").orderBy(*order))
-    return bucketed.join(bases, [group, "_bucket"]).select(*rows.columns, (F.col("_base") + within).alias(name))
+    bucket, cell, top_bits = [group, "_bucket"], [group, draw, "_salt"], F.shiftright(draw, 64 - bits)
+    salted = rows.withColumns({"_salt": F.shiftright(F.xxhash64(serial), 64 - bits), "_amount": amount})
+    total = F.sum("_amount").alias("_amount")
+
+    buckets = salted.groupBy(group, top_bits.alias("_bucket")).agg(total)
+    buckets = buckets.select(*bucket, _before(Window.partitionBy(group).orderBy("_bucket")).alias("_base"))
+    cells = salted.groupBy(*cell).agg(total).withColumn("_bucket", top_bits).join(buckets.hint("merge"), bucket)
+    in_bucket = _before(Window.partitionBy(*bucket).orderBy(draw, "_salt"))
+    cells = cells.select(*cell, (F.col("_base") + in_bucket).alias("_base"))
+    in_cell = _before(Window.partitionBy(*cell).orderBy(serial))
+    placed = salted.withColumn("_in_cell", in_cell).join(cells.hint("merge"), cell)
+    return placed.select(*rows.columns, (F.col("_base") + F.col("_in_cell")).alias(name))
+
+
+def _before(window: WindowSpec) -> Column:
+    return F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_amount")

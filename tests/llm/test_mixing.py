@@ -85,3 +85,16 @@ def test_the_seed_alone_decides_which_documents_are_taken(spark):
 def test_nothing_is_taken_from_nothing(spark, rows):
     mix = mixing.plan_mix(documents(spark, rows), mixing.cyclic_weights([1]))
     assert sorted(tuples(mix.documents, "doc_id", "size", "target", "taken")) == [(row[0], 0, 0.0, 0) for row in rows]
+
+
+def test_targets_are_reshared_among_as_many_sources_as_documents(spark, as_if_large):
+    rows = [(n, "w " * (1 + n**3 // 20000), "en", f"host {n * 7 % 300}") for n in range(300)]
+    targets = reshared_targets({source: len(text.split()) for _, text, _, source in rows})
+    mix = mixing.plan_mix(documents(spark, rows), mixing.cyclic_weights([5, 2, 1]))
+    assert dict(tuples(mix.documents, "source", "target")) == pytest.approx(targets)
+
+
+def test_a_mix_larger_than_the_sources_allow_stops_at_their_caps(spark):
+    rows = [(1, "a b c", "en", "web"), (2, "d e", "en", "news"), (3, "f", "en", "unwanted")]
+    mix = mixing.plan_mix(documents(spark, rows), mixing.named_weights({"web": 0.1, "news": 0.7}), share=9)
+    assert sorted(tuples(mix.documents, "doc_id", "target", "taken")) == [(1, 9.0, 9), (2, 6.0, 6), (3, 0.0, 0)]
