@@ -40,7 +40,11 @@ def unwrapped(frame: DataFrame, /, **columns: Column) -> DataFrame:
 
 
 def join_by_key(texts: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
-    """Join wide rows to narrow ones with at most one row per ``KEY``. The wide rows are never sorted."""
+    """Join wide rows to narrow ones with at most one row per ``KEY``.
+
+    The wide rows are streamed and never sorted. Copies of one row have no id to be salted by, so it
+    is adaptive execution that splits them over tasks. For that, ``results`` must be a stored table.
+    """
     return texts.join(F.broadcast(results) if is_small(results) else results.hint("shuffle_hash"), KEY, how)
 
 

@@ -84,9 +84,18 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that ``near_duplicate_groups`` keeps, with their own columns, and a repeated one only once."""
-    kept = near_duplicate_groups(docs, similarity).where("kept").select(*KEY).distinct()
-    rows = join_by_key(wrapped(docs, *key_columns()), kept, "left_semi")
-    return top_k(rows, KEY, [F.xxhash64(F.to_json(F.col("row").dropFields("text")))], 1).select("row.*")
+    groups = near_duplicate_groups(docs, similarity)
+    keys = groups.groupBy(*KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
+    surplus = keys.where(~F.col("kept") | (F.col("n_rows") > 1))
+    surplus, measured = materialise_and_measure(surplus, n_repeated=F.count_if("kept"))
+    release(groups)
+    rows = wrapped(docs, *key_columns())
+    kept = join_by_key(rows, surplus.select(*KEY), "left_anti")
+    if measured["n_repeated"]:
+        repeated = join_by_key(rows, materialise(surplus.where("kept").select(*KEY)), "left_semi")
+        first = F.min_by("row", F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
+        kept = kept.unionByName(materialise(repeated.groupBy(*KEY).agg(first.alias("row"))))
+    return kept.select("row.*")
 
 
 def sketch_text(text: bytes, similarity: Similarity) -> tuple[int, bytes, np.ndarray]:
