@@ -87,6 +87,13 @@ def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("texts, staying", [([], []), (["a b", None, "A b", "c"], [0, 1, 3])], ids=["empty", "a copy"])
+def test_texts_are_not_shuffled_to_drop_a_few_documents(spark, texts, staying):
+    kept = drop_near_duplicates(documents(spark, numbered(texts)))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.doc_id for row in kept.collect()) == staying
+
+
 def test_chains_and_hubs_are_joined_across_tasks(spark):
     links = [(n, n + 1) for n in range(150)] + [(1000, 1001 + n) for n in range(150)] + [(2000, 2001)]
     random.Random(0).shuffle(links)
