@@ -19,6 +19,12 @@ TEXTS = st.lists(
 )
 
 
+@pytest.fixture(scope="module", autouse=True)
+def arrow_is_loaded():
+    """Arrow imports pandas for its first array, which must not count against an example's deadline."""
+    pa.array([b""])
+
+
 def brute_force(texts, length):
     windows = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
     for text in texts:
