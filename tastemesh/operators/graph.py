@@ -14,6 +14,7 @@ from tastemesh.operators.ordering import dense_index
 from tastemesh.operators.ratings import CELL, with_recipe_columns, with_user_columns
 from tastemesh.operators.similarity import PAIR, as_pair, both_ways, non_zero, positive_pairs
 from tastemesh.operators.strong_pairs import strong_pairs
+from tastemesh.operators.symmetric_matrix import SymmetricMatrix
 from tastemesh.storage.scratch import materialise, materialise_and_measure, materialise_large, release
 
 RESTART = 0.15
@@ -76,28 +77,28 @@ def centrality(vectors: DataFrame, relative_error: float = 1e-7) -> DataFrame:
     """
     dominant = find_dominant_user(non_zero(vectors))
     if dominant:
-        links = materialise(dominant.corrections())
+        one_way = dominant.corrections().where(F.col("recipe_id") < F.col("neighbour_id"))
+        pairs = materialise(one_way.toDF(*PAIR, "n", "weight"))
         ones = dominant.basket.select("recipe_id", F.lit(1.0).alias("value"))
-        ends = links.unionByName(dominant.pooled_sums(ones), allowMissingColumns=True)
+        ends = both_ways(pairs).unionByName(dominant.pooled_sums(ones), allowMissingColumns=True)
     else:
-        links = materialise(both_ways(positive_pairs(vectors).withColumnRenamed("similarity", "weight")))
-        ends = links.withColumn("n", F.lit(1))
+        pairs = materialise(positive_pairs(vectors).withColumnRenamed("similarity", "weight"))
+        ends = both_ways(pairs).withColumn("n", F.lit(1))
     nodes = ends.groupBy(F.col("recipe_id").alias("node")).agg(
         F.sum("n").alias("n_links"), F.sum("weight").alias("diagonal"), F.lit(RESTART).alias("target")
     )
     nodes = materialise(nodes.where(F.col("n_links") > 0))
+    weights = SymmetricMatrix(pairs, nodes)
 
-    with RepeatedLookup(links.drop("n"), "neighbour_id", "recipe_id") as incoming:
+    def couple(vector: DataFrame) -> DataFrame:
+        passed = vector.select("node", ((1 - RESTART) * F.col("value")).alias("value"))
+        received = weights.times(passed)
+        if dominant:
+            pooled = dominant.pooled_sums(passed.toDF("recipe_id", "value"))
+            received = received.union(pooled.select("recipe_id", "weighted"))
+        return received
 
-        def couple(vector: DataFrame) -> DataFrame:
-            passed = vector.select("node", (1 - RESTART) * F.col("value"))
-            received = incoming.join(passed.toDF("neighbour_id", "value")).selectExpr("recipe_id", "weight * value")
-            if dominant:
-                pooled = dominant.pooled_sums(passed.toDF("recipe_id", "value"))
-                received = received.union(pooled.select("recipe_id", "weighted"))
-            return received.toDF("node", "value")
-
-        solved = solve(nodes, couple, RESTART * relative_error)
+    solved = solve(nodes, couple, RESTART * relative_error)
     score = F.col("solution") * F.col("diagonal")
     return nodes.join(solved, "node").select(F.col("node").alias("recipe_id"), "n_links", score.alias("score"))
 

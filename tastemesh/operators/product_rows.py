@@ -170,5 +170,6 @@ def _products(baskets: pa.Table, block: int, blocks: _Blocks) -> Iterator[Produc
         links = numbers[own].astype(np.int64) * len(recipes) + numbers[other]
         order = np.argsort(links, kind="stable")
         own, other, (starts, n_common) = own[order], other[order], runs(links[order])
-        dot = np.add.reduceat(entries["value"][own] * entries["value"][other], starts)
+        # Starting from 0, as Spark's sums do, turns a product of -0 into 0.
+        dot = 0.0 + np.add.reduceat(entries["value"][own] * entries["value"][other], starts)
         yield Products(entries, own, other, starts, n_common, dot)

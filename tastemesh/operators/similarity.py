@@ -2,19 +2,21 @@
 
 ``vectors`` is always a frame from ``operators.ratings.rating_vectors``. Two recipes have a non-zero
 dot product only through users who rated both, so the work is a sparse matrix product: one term
-per user and pair of that user's recipes, formed in tiles and summed before the shuffle. Pairs
+per user and pair of that user's recipes, formed by ``product_rows`` or by a join in tiles. Pairs
 without a common rater are never formed; where a result covers them, it counts them instead.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.functions.numeric import NEGLIGIBLE, is_positive, pair_count, ranking_key, ratio_or_zero, snap
 from tastemesh.operators.joins import join_in_tiles, lookup
+from tastemesh.operators.product_rows import Products, reduce_products, unit_value
 from tastemesh.operators.ratings import with_recipe_columns, with_user_columns
 from tastemesh.storage.scratch import materialise, materialise_large
 from tastemesh.storage.sizes import is_small
@@ -74,6 +76,23 @@ def cosine_pairs(vectors: DataFrame, match: Matcher = common_raters, keep: Seque
 
     ``keep`` names per-recipe columns of ``vectors`` to return for both recipes.
     """
+    if match is not common_raters or keep:
+        return _joined_cosines(vectors, match, keep)
+
+    def reduction(products: Products) -> dict[str, np.ndarray]:
+        return pair_ids(products) | {"n_common": products.n_common, "similarity": products.dot}
+
+    schema = "recipe_a BIGINT, recipe_b BIGINT, n_common BIGINT, similarity DOUBLE"
+    return reduce_products(vectors, [unit_value()], reduction, schema, _joined_cosines, each_pair_once=True)
+
+
+def pair_ids(products: Products) -> dict[str, np.ndarray]:
+    """``as_pair`` for the ends of links."""
+    ends = products.ends("recipe_id")
+    return {"recipe_a": np.minimum(*ends), "recipe_b": np.maximum(*ends)}
+
+
+def _joined_cosines(vectors: DataFrame, match: Matcher = common_raters, keep: Sequence[str] = ()) -> DataFrame:
     kept = [f"{name}_{suffix}" for name in keep for suffix in "ab"]
     pairs = co_ratings(vectors, match).groupBy(*PAIR, *kept)
     return pairs.agg(F.count("*").alias("n_common"), F.sum(cosine_term()).alias("similarity"))

@@ -45,13 +45,14 @@ def apply_to_tiles(
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     n_tiles: int | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Call ``function`` on the rows of both sides for each value of the ``tile`` columns. One side may be empty.
 
     The number of tasks is fixed, because adaptive execution would size them by their few input bytes.
     """
     ship_package(left.sparkSession)
-    n_tasks = settings.parallelism(left.sparkSession)
+    n_tasks = n_tasks or settings.parallelism(left.sparkSession)
     left, right = (side.repartition(min(n_tiles or n_tasks, n_tasks), *tile).groupBy(*tile) for side in (left, right))
     return left.cogroup(right).applyInArrow(lambda one, other: function(one, other), schema)
 

@@ -1,13 +1,16 @@
 """On large tables, results stay exact although the pairs of a user's recipes never become rows."""
 
+import numpy as np
 import pytest
 
 from tastemesh import settings
 from tastemesh.operators import similarity
 from tastemesh.operators.known_ratings import predict_rated
 from tastemesh.operators.ratings import CELL, rating_vectors
+from tastemesh.operators.symmetric_matrix import SymmetricMatrix
+from tastemesh.storage.scratch import materialise
 from tests.brute_force import Model
-from tests.support import RATINGS, assert_same_rows, frame, skewed_ratings, tuples
+from tests.support import RATINGS, DenseMatrix, assert_same_rows, frame, skewed_ratings, tuples
 
 N_RECIPES = 60
 
@@ -34,3 +37,13 @@ def predictions(model, cells):
 
 def test_known_ratings(vectors):
     assert_same_rows(tuples(predict_rated(vectors), *CELL, "prediction"), predictions(MODEL, ROWS))
+
+
+def test_similarities_are_multiplied_by_a_vector_without_a_join(spark, vectors):
+    values = np.random.default_rng(0).uniform(1, 2, N_RECIPES - 5)
+    vector = frame(spark, enumerate(values.tolist()), "node BIGINT, value DOUBLE")
+    pairs = materialise(similarity.positive_pairs(vectors).withColumnRenamed("similarity", "weight"))
+    product = SymmetricMatrix(pairs, vector).times(vector)
+    cosines = DenseMatrix(ROWS).cosines(centred=True)[: len(values), : len(values)]
+    assert_same_rows(tuples(product), list(enumerate(np.where(cosines > 1e-9, cosines, 0) @ values)))
+    assert "Join" not in product._jdf.queryExecution().sparkPlan().toString()
