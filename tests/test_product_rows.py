@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 
 from tastemesh import settings
-from tastemesh.operators import similarity
+from tastemesh.operators import everyone, similarity
 from tastemesh.operators.known_ratings import predict_rated
 from tastemesh.operators.ratings import CELL, rating_vectors
 from tastemesh.operators.symmetric_matrix import SymmetricMatrix
 from tastemesh.storage.scratch import materialise
-from tests.brute_force import Model
+from tests.brute_force import Model, best
 from tests.support import RATINGS, DenseMatrix, assert_same_rows, frame, skewed_ratings, tuples
 
 N_RECIPES = 60
@@ -47,3 +47,15 @@ def test_similarities_are_multiplied_by_a_vector_without_a_join(spark, vectors):
     cosines = DenseMatrix(ROWS).cosines(centred=True)[: len(values), : len(values)]
     assert_same_rows(tuples(product), list(enumerate(np.where(cosines > 1e-9, cosines, 0) @ values)))
     assert "Join" not in product._jdf.queryExecution().sparkPlan().toString()
+
+
+def placed(scores, n):
+    return [(key, place, *entry) for key, own in scores.items() for place, entry in enumerate(best(own, n), 1)]
+
+
+def test_users_who_cannot_do_better_get_no_further_links(vectors, monkeypatch):
+    served, search = [], everyone._best_among
+    monkeypatch.setattr(everyone, "_best_among", lambda *given: served.append(given[0].count()) or search(*given))
+    expected = placed({user: MODEL.predict_unrated(user) for user in MODEL.users}, 1)
+    assert_same_rows(tuples(everyone.recommend_to_everyone(vectors, 1)), expected)
+    assert served[-1] < 0.7 * served[0]
