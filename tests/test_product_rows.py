@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 
 from tastemesh import settings
-from tastemesh.operators import everyone, similarity
+from tastemesh.operators import everyone, neighbours, recommendation, similarity
 from tastemesh.operators.known_ratings import predict_rated
 from tastemesh.operators.ratings import CELL, rating_vectors
 from tastemesh.operators.symmetric_matrix import SymmetricMatrix
 from tastemesh.storage.scratch import materialise
-from tests.brute_force import Model, best
+from tests.brute_force import Model, best, mean_over
 from tests.support import RATINGS, DenseMatrix, assert_same_rows, frame, skewed_ratings, tuples
 
 N_RECIPES = 60
@@ -59,3 +59,21 @@ def test_users_who_cannot_do_better_get_no_further_links(vectors, monkeypatch):
     expected = placed({user: MODEL.predict_unrated(user) for user in MODEL.users}, 1)
     assert_same_rows(tuples(everyone.recommend_to_everyone(vectors, 1)), expected)
     assert served[-1] < 0.7 * served[0]
+
+
+def votes(links, basket):
+    return sum(weight * basket[recipe] for recipe, weight in links)
+
+
+@pytest.mark.parametrize("name, score", [("recommend_by_mean", mean_over), ("recommend_by_votes", votes)])
+def test_only_the_busiest_user_is_joined_to_the_lists(vectors, monkeypatch, name, score):
+    joined, join = [], recommendation.listed_evidence
+    monkeypatch.setattr(recommendation, "listed_evidence", lambda *given: joined.append(given[0]) or join(*given))
+    lists = {recipe: MODEL.nearest(recipe, MODEL.recipes, 4) for recipe in MODEL.recipes}
+    scores = {
+        user: {recipe: score(links, basket) for recipe, links in MODEL.listing(user, lists).items()}
+        for user, basket in MODEL.baskets.items()
+    }
+    found = getattr(recommendation, name)(vectors, materialise(neighbours.nearest(vectors, 4, positive_only=True)), 3)
+    assert_same_rows(tuples(found), placed(scores, 3))
+    assert all(ratings.where("user_id > 0").isEmpty() for ratings in joined)
