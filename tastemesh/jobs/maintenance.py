@@ -74,7 +74,8 @@ def update_neighbour_lists(
 
     def refresh_lists(stored: DataFrame, since: Changes) -> DataFrame:
         moved = materialise(_transitions(source, since).select("recipe_id").distinct())
-        return difference(*refresh_nearest(stored, rating_vectors(ratings, centred=True), moved, k), list_table.keys)
+        old, new = refresh_nearest(stored, rating_vectors(ratings, centred=True), moved, k)
+        return difference(old, new, list_table.keys, noisy="similarity")
 
     def refresh_best(stored: DataFrame, rated: Changes, listed: Changes) -> DataFrame:
         raters = with_recipe_columns(ratings, listed.keys.select("recipe_id").distinct(), "left_semi")

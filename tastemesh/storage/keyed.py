@@ -13,6 +13,9 @@ from tastemesh.storage.stored import CHANGES, SNAPSHOT, Commit, StoredTable
 # The column that marks a row of an update as a tombstone.
 REMOVED = "removed"
 
+# How far a sum of about 1 can move when its terms are added in another order.
+NOISE = 1e-14
+
 
 class Changes(NamedTuple):
     """The ``keys`` that were written to a table since some commit, and its content ``before``."""
@@ -83,10 +86,17 @@ class KeyedTable(StoredTable):
         return reduce(DataFrame.unionByName, parts)
 
 
-def difference(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The update that turns ``old`` into ``new``: the rows that differ, and a tombstone for each key that is gone."""
+def difference(old: DataFrame, new: DataFrame, keys: Sequence[str], noisy: str | None = None) -> DataFrame:
+    """The update that turns ``old`` into ``new``: the rows that differ, and a tombstone for each key that is gone.
+
+    ``noisy`` names a column of floating-point sums, in which a difference below ``NOISE`` does not count.
+    """
     whole_row = F.struct(*new.columns)
     before, after = old.select(*keys, whole_row.alias("old")), new.select(*keys, whole_row.alias("new"))
     differing = before.join(after, list(keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    if noisy:
+        close = F.abs(F.col("old")[noisy] - F.col("new")[noisy]) < NOISE
+        rest_equal = F.col("old").dropFields(noisy) == F.col("new").dropFields(noisy)
+        differing = differing.where(~(close & rest_equal).eqNullSafe(True))
     values = (F.col("new")[name].alias(name) for name in new.columns if name not in keys)
     return differing.select(*keys, *values, F.col("new").isNull().alias(REMOVED))

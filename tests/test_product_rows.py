@@ -8,6 +8,7 @@ from tastemesh.operators import everyone, neighbours, recommendation, similarity
 from tastemesh.operators.known_ratings import predict_rated
 from tastemesh.operators.ratings import CELL, rating_vectors
 from tastemesh.operators.symmetric_matrix import SymmetricMatrix
+from tastemesh.storage.keyed import difference
 from tastemesh.storage.scratch import materialise
 from tests.brute_force import Model, best, mean_over
 from tests.support import RATINGS, DenseMatrix, assert_same_rows, frame, skewed_ratings, tuples
@@ -77,3 +78,13 @@ def test_only_the_busiest_user_is_joined_to_the_lists(vectors, monkeypatch, name
     found = getattr(recommendation, name)(vectors, materialise(neighbours.nearest(vectors, 4, positive_only=True)), 3)
     assert_same_rows(tuples(found), placed(scores, 3))
     assert all(ratings.where("user_id > 0").isEmpty() for ratings in joined)
+
+
+def test_a_large_feed_updates_only_the_list_entries_that_differ(spark, vectors):
+    lists = {recipe: dict(MODEL.nearest(recipe, MODEL.recipes, 3)) for recipe in MODEL.recipes}
+    missing, stale, *kept = placed(lists, 3)
+    stored = [(*stale[:3], stale[3] + 1e-10), (99, 1, 5, 0.5), *kept]
+    stored = frame(spark, stored, "recipe_id BIGINT, place INT, neighbour_id BIGINT, similarity DOUBLE")
+    old, new = neighbours.refresh_nearest(stored, vectors, spark.range(0, 100, 3).toDF("recipe_id"), 3)
+    update = difference(old, new, ["recipe_id", "place"], noisy="similarity")
+    assert_same_rows(tuples(update), [(*missing, False), (*stale, False), (99, 1, None, None, True)])
