@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.functions.numeric import is_positive
+from tastemesh.operators.basket_evidence import sums_for_cells
 from tastemesh.operators.dominant_user import find_dominant_user
+from tastemesh.operators.heavy_users import cause_most_pairs, heavy_baskets
 from tastemesh.operators.joins import join_in_tiles, lookup
 from tastemesh.operators.prediction import as_neighbours, predict
 from tastemesh.operators.ratings import CELL, ratings_of, with_recipe_columns
 from tastemesh.operators.similarity import both_ways, positive_pairs, with_direction
 from tastemesh.storage.scratch import materialise
+from tastemesh.storage.sizes import is_small
 
 
 class CellModel(NamedTuple):
@@ -51,3 +54,10 @@ def fit_cell_model(vectors: DataFrame) -> CellModel:
         return CellModel(entries, both_ways(positive_pairs(vectors)), nobody)
     per_recipe = dominant.predictions().join(dominant.basket.select(*CELL, "lead"), CELL, "full")
     return CellModel(dominant.others, both_ways(dominant.listed_pairs().drop("pooled")), materialise(per_recipe))
+
+
+def predict_cells(vectors: DataFrame, cells: DataFrame) -> DataFrame:
+    """Fit the model and predict many cells in one go, using each link where it is computed."""
+    if is_small(vectors) or cause_most_pairs(heavy_baskets(vectors)[:1], vectors):
+        return fit_cell_model(vectors).predict(cells)
+    return predict(sums_for_cells(with_direction(vectors), cells)).drop("n_neighbours")

@@ -5,6 +5,7 @@ import pytest
 
 from tastemesh import settings
 from tastemesh.operators import everyone, neighbours, recommendation, similarity
+from tastemesh.operators.cell_model import predict_cells
 from tastemesh.operators.known_ratings import predict_rated
 from tastemesh.operators.ratings import CELL, rating_vectors
 from tastemesh.operators.symmetric_matrix import SymmetricMatrix
@@ -19,6 +20,7 @@ N_RECIPES = 60
 ROWS = [row for row in skewed_ratings(7, 120, N_RECIPES, 6) if row[1] != 1]
 ROWS += [(user, 1, max(stars, user % 3.0)) for user, recipe, stars in ROWS if recipe == 0 and user < 90]
 MODEL = Model(ROWS)
+CELLS = [(user, recipe) for user in range(0, 125, 2) for recipe in (0, 1, 2 + user % 7, 9 + user // 2)]
 
 
 @pytest.fixture
@@ -88,3 +90,8 @@ def test_a_large_feed_updates_only_the_list_entries_that_differ(spark, vectors):
     old, new = neighbours.refresh_nearest(stored, vectors, spark.range(0, 100, 3).toDF("recipe_id"), 3)
     update = difference(old, new, ["recipe_id", "place"], noisy="similarity")
     assert_same_rows(tuples(update), [(*missing, False), (*stale, False), (99, 1, None, None, True)])
+
+
+def test_rated_unrated_and_unknown_cells(spark, vectors):
+    cells = frame(spark, [*CELLS, *CELLS[:9], (None, 1), (1, None)], "user_id BIGINT, recipe_id BIGINT")
+    assert_same_rows(tuples(predict_cells(vectors, cells)), predictions(MODEL, CELLS))
