@@ -13,7 +13,7 @@ from tastemesh.operators.heavy_users import cause_most_pairs, heavy_baskets
 from tastemesh.operators.joins import join_in_tiles, lookup
 from tastemesh.operators.prediction import as_neighbours, predict
 from tastemesh.operators.ratings import CELL, ratings_of, with_recipe_columns
-from tastemesh.operators.similarity import both_ways, positive_pairs, with_direction
+from tastemesh.operators.similarity import both_ways, positive_links, with_direction
 from tastemesh.storage.scratch import materialise
 from tastemesh.storage.sizes import is_small
 
@@ -51,7 +51,7 @@ def fit_cell_model(vectors: DataFrame) -> CellModel:
     if dominant is None:
         entries = vectors.withColumn("lead", F.lit(None).cast("double"))
         nobody = entries.select(*CELL, "lead", F.col("rating").alias("prediction")).limit(0)
-        return CellModel(entries, both_ways(positive_pairs(vectors)), nobody)
+        return CellModel(entries, positive_links(vectors), nobody)
     per_recipe = dominant.predictions().join(dominant.basket.select(*CELL, "lead"), CELL, "full")
     return CellModel(dominant.others, both_ways(dominant.listed_pairs().drop("pooled")), materialise(per_recipe))
 

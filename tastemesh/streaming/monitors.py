@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.operators.cell_model import CellModel, fit_cell_model
+from tastemesh.operators.cell_model import CellModel, fit_cell_model, predict_cells
 from tastemesh.operators.changes import sets_rating
 from tastemesh.operators.joins import lookup
 from tastemesh.operators.prediction import with_error
@@ -77,16 +77,22 @@ class PredictionMonitor(LiveTable):
     """Scores each arriving rating against what a fixed model would have predicted for it.
 
     The model is built from ``ratings`` on first use and stored in the folder, so a restart scores
-    against the same one. A batch reads only the row groups of its own users and recipes.
+    against the same one. A batch reads only the row groups of its own users and recipes. One with
+    too many recipes for that works out its links from the stored entries, which beats shuffling them all.
     """
 
     def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame):
         super().__init__(spark, folder)
         fit = cache(lambda: fit_cell_model(rating_vectors(ratings, centred=True)))
 
+        def laid_out(part: str, key: str) -> DataFrame:
+            if part == "links" and fit().dominant.isEmpty():
+                return fit().links.sortWithinPartitions(key)
+            return clustered(getattr(fit(), part), key)
+
         def stored(part: str, key: str) -> DataFrame:
             table = StoredTable(spark, f"{folder}/model/{part}", SMALL_ROW_GROUPS)
-            return table.read_or_build(lambda: clustered(getattr(fit(), part), key), made_from="first_use")
+            return table.read_or_build(lambda: laid_out(part, key), made_from="first_use")
 
         self._parts = [(stored(part, key), key) for part, key in _MODEL_KEYS.items()]
         self._scores = ChangeTable(spark, f"{folder}/scores", _SCORES)
@@ -96,9 +102,15 @@ class PredictionMonitor(LiveTable):
         return _first_deliveries(given, "change_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        model = CellModel(*(materialise_large(narrowed_to(part, batch, key)) for part, key in self._parts))
-        scored = with_error(lookup(batch, model.predict(batch), CELL, ["change_id"], "left"))
+        scored = with_error(lookup(batch, self._predict(batch), CELL, ["change_id"], "left"))
         self._scores.append(batch_id, scored.select("change_id", *CELL, "truth", "prediction", "abs_error"))
 
     def current(self) -> DataFrame:
         return self._scores.current()
+
+    def _predict(self, batch: DataFrame) -> DataFrame:
+        whole = CellModel(*(part for part, _ in self._parts))
+        narrowed = CellModel(*(narrowed_to(part, batch, key) for part, key in self._parts))
+        if narrowed.links is whole.links and whole.dominant.isEmpty():
+            return predict_cells(whole.entries.drop("lead"), batch)
+        return CellModel(*map(materialise_large, narrowed)).predict(batch)

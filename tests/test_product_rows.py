@@ -9,8 +9,10 @@ from tastemesh.operators.cell_model import predict_cells
 from tastemesh.operators.known_ratings import predict_rated
 from tastemesh.operators.ratings import CELL, rating_vectors
 from tastemesh.operators.symmetric_matrix import SymmetricMatrix
+from tastemesh.storage import clustered
 from tastemesh.storage.keyed import difference
 from tastemesh.storage.scratch import materialise
+from tastemesh.streaming.monitors import PredictionMonitor
 from tests.brute_force import Model, best, mean_over
 from tests.support import RATINGS, DenseMatrix, assert_same_rows, frame, skewed_ratings, tuples
 
@@ -95,3 +97,11 @@ def test_a_large_feed_updates_only_the_list_entries_that_differ(spark, vectors):
 def test_rated_unrated_and_unknown_cells(spark, vectors):
     cells = frame(spark, [*CELLS, *CELLS[:9], (None, 1), (1, None)], "user_id BIGINT, recipe_id BIGINT")
     assert_same_rows(tuples(predict_cells(vectors, cells)), predictions(MODEL, CELLS))
+
+
+def test_the_monitor_scores_a_batch_with_very_many_recipes(spark, vectors, monkeypatch, tmp_path):
+    monkeypatch.setattr(clustered, "MAX_PUSHED_KEYS", 2)
+    monitor, changes = PredictionMonitor(spark, str(tmp_path), vectors), [(*cell, 3.0) for cell in CELLS]
+    batch = frame(spark, changes, "user_id BIGINT, recipe_id BIGINT, truth DOUBLE")
+    monitor.apply(batch.selectExpr("100 * user_id + recipe_id AS change_id", "*"), 0)
+    assert_same_rows(tuples(monitor.current(), *CELL, "prediction"), [(*cell, MODEL.predict(*cell)) for cell in CELLS])
