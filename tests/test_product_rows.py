@@ -6,7 +6,7 @@ import pytest
 from tastemesh import settings
 from tastemesh.operators import everyone, neighbours, recommendation, similarity
 from tastemesh.operators.cell_model import predict_cells
-from tastemesh.operators.known_ratings import predict_rated
+from tastemesh.operators.known_ratings import predict_rated, strongest_evidence_for_rated
 from tastemesh.operators.ratings import CELL, rating_vectors
 from tastemesh.operators.symmetric_matrix import SymmetricMatrix
 from tastemesh.storage import clustered
@@ -105,3 +105,9 @@ def test_the_monitor_scores_a_batch_with_very_many_recipes(spark, vectors, monke
     batch = frame(spark, changes, "user_id BIGINT, recipe_id BIGINT, truth DOUBLE")
     monitor.apply(batch.selectExpr("100 * user_id + recipe_id AS change_id", "*"), 0)
     assert_same_rows(tuples(monitor.current(), *CELL, "prediction"), [(*cell, MODEL.predict(*cell)) for cell in CELLS])
+
+
+def test_the_strongest_neighbours_of_known_ratings(vectors):
+    weights = {(user, recipe): dict(MODEL.nearest(recipe, MODEL.baskets[user])) for user, recipe, _ in ROWS}
+    found = tuples(strongest_evidence_for_rated(vectors, 3), *CELL, "place", "neighbour_id", "similarity")
+    assert_same_rows(found, [(*cell, *rest) for cell, *rest in placed(weights, 3)])
