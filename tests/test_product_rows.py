@@ -7,6 +7,7 @@ from tastemesh import settings
 from tastemesh.operators import everyone, neighbours, recommendation, similarity
 from tastemesh.operators.cell_model import predict_cells
 from tastemesh.operators.known_ratings import predict_rated, strongest_evidence_for_rated
+from tastemesh.operators.profiles import predict_by_hybrid
 from tastemesh.operators.ratings import CELL, rating_vectors
 from tastemesh.operators.symmetric_matrix import SymmetricMatrix
 from tastemesh.storage import clustered
@@ -111,3 +112,10 @@ def test_the_strongest_neighbours_of_known_ratings(vectors):
     weights = {(user, recipe): dict(MODEL.nearest(recipe, MODEL.baskets[user])) for user, recipe, _ in ROWS}
     found = tuples(strongest_evidence_for_rated(vectors, 3), *CELL, "place", "neighbour_id", "similarity")
     assert_same_rows(found, [(*cell, *rest) for cell, *rest in placed(weights, 3)])
+
+
+def test_hybrid_profiles(spark, vectors):
+    amounts = np.random.default_rng(0).uniform(0, 90, (N_RECIPES, 7))
+    model = Model(ROWS, extra=((amounts - amounts.mean(0)) / amounts.std(0)).__getitem__)
+    recipes = frame(spark, enumerate(amounts.tolist()), "recipe_id BIGINT, nutrition ARRAY<DOUBLE>")
+    assert_same_rows(tuples(predict_by_hybrid(vectors, recipes), *CELL, "prediction"), predictions(model, ROWS))
