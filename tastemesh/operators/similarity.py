@@ -77,20 +77,31 @@ def cosine_pairs(vectors: DataFrame, match: Matcher = common_raters, keep: Seque
 
     ``keep`` names per-recipe columns of ``vectors`` to return for both recipes.
     """
-    if match is not common_raters or keep:
+    if match is not common_raters or keep or is_small(vectors):
         return _joined_cosines(vectors, match, keep)
+    return pair_products(vectors.withColumn("value", unit_value())).withColumnRenamed("product", "similarity")
 
-    def reduction(products: Products) -> dict[str, np.ndarray]:
-        return pair_ids(products) | {"n_common": products.n_common, "similarity": products.dot}
 
-    schema = "recipe_a BIGINT, recipe_b BIGINT, n_common BIGINT, similarity DOUBLE"
-    return reduce_products(vectors, [unit_value()], reduction, schema, _joined_cosines, each_pair_once=True)
+def pair_products(vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``n_common`` and the dot ``product`` of ``value`` for every pair with a common rater.
 
+    ``keep`` names per-recipe columns to return for both recipes. They must be numbers and never null.
+    """
+    kept = {f"{name}_{suffix}": dict(vectors.dtypes)[name] for name in keep for suffix in "ab"}
 
-def pair_ids(products: Products) -> dict[str, np.ndarray]:
-    """``as_pair`` for the ends of links."""
-    ends = products.ends("recipe_id")
-    return {"recipe_a": np.minimum(*ends), "recipe_b": np.maximum(*ends)}
+    def reduction(products: Products) -> dict[str, np.ndarray]:
+        in_order, columns = np.less(*products.ends("recipe_id")), []
+        for one, other in map(products.ends, ("recipe_id", *keep)):
+            columns += [np.where(in_order, one, other), np.where(in_order, other, one)]
+        return dict(zip((*PAIR, *kept), columns)) | {"n_common": products.n_common, "product": products.dot}
+
+    def by_join(some: DataFrame) -> DataFrame:
+        sums = F.count("*").alias("n_common"), F.sum(F.col("value_a") * F.col("value_b")).alias("product")
+        return co_ratings(some).groupBy(*PAIR).agg(*(F.max(name).alias(name) for name in kept), *sums)
+
+    types = dict.fromkeys(PAIR, "bigint") | kept | {"n_common": "bigint", "product": "double"}
+    schema = ", ".join(map(" ".join, types.items()))
+    return reduce_products(vectors, ["value", *keep], reduction, schema, by_join, each_pair_once=True)
 
 
 def _joined_cosines(vectors: DataFrame, match: Matcher = common_raters, keep: Sequence[str] = ()) -> DataFrame:
@@ -101,15 +112,8 @@ def _joined_cosines(vectors: DataFrame, match: Matcher = common_raters, keep: Se
 
 def cosine_variants(vectors: DataFrame) -> DataFrame:
     """Every co-rated pair's cosine under both rules for zero vectors, and the damped one on a scale of 0 to 1."""
-    pairs = (
-        co_ratings(vectors)
-        .groupBy(*PAIR)
-        .agg(
-            F.sum(F.col("value_a") * F.col("value_b")).alias("product"),
-            F.max(F.col("norm_a") * F.col("norm_b")).alias("norms"),
-        )
-    )
-    product, norms = F.col("product"), F.col("norms")
+    pairs = pair_products(vectors, ["norm"])
+    product, norms = F.col("product"), F.col("norm_a") * F.col("norm_b")
     damped = product / (DAMPING + norms)
     return pairs.select(
         *PAIR,

@@ -119,3 +119,9 @@ def test_hybrid_profiles(spark, vectors):
     model = Model(ROWS, extra=((amounts - amounts.mean(0)) / amounts.std(0)).__getitem__)
     recipes = frame(spark, enumerate(amounts.tolist()), "recipe_id BIGINT, nutrition ARRAY<DOUBLE>")
     assert_same_rows(tuples(predict_by_hybrid(vectors, recipes), *CELL, "prediction"), predictions(model, ROWS))
+
+
+def test_every_co_rated_pair_comes_once_with_both_cosines(vectors):
+    damped = Model(ROWS, damping=1e-6)
+    expected = [(*pair, MODEL.similarity(*pair), damped.similarity(*pair)) for pair in MODEL.co_rated()]
+    assert_same_rows(tuples(similarity.cosine_variants(vectors).drop("rescaled")), expected)
