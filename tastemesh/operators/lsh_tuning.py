@@ -30,8 +30,9 @@ from tastemesh.operators.evaluation import error_measures, settings_frame, side_
 from tastemesh.operators.joins import spread
 from tastemesh.operators.known_ratings import predict_rated
 from tastemesh.operators.lsh import Banding, candidate_vectors, count_collisions, signatures, signed_vectors
+from tastemesh.operators.product_rows import unit_value
 from tastemesh.operators.ratings import with_recipe_columns
-from tastemesh.operators.similarity import PAIR, co_ratings, cosine_pairs, cosine_term
+from tastemesh.operators.similarity import PAIR, co_ratings, cosine_pairs, cosine_term, pair_products
 from tastemesh.storage.scratch import materialise, temporary_tables
 
 
@@ -110,17 +111,17 @@ def error_by_planes(vectors: DataFrame, plane_counts: Sequence[int]) -> DataFram
     return side_by_side("n_planes", {n_planes: rows.agg(*error_measures()) for n_planes, rows in errors.items()})
 
 
-def _co_ratings_with_bits(vectors: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def _with_bits(vectors: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> DataFrame:
     per_recipe = signatures(vectors, n_planes, seed, "value")
     bits = per_recipe.select("recipe_id", packed("signature", n_planes).alias("bits"))
-    return co_ratings(materialise(with_recipe_columns(vectors, bits)))
+    return materialise(with_recipe_columns(vectors, bits))
 
 
 def recall_by_bands(vectors: DataFrame, n_planes: int, band_counts: Sequence[int], threshold: float) -> DataFrame:
     """Among co-rated pairs, per number of bands: candidates, pairs that reach ``threshold``, and both."""
     words = {f"word_{at}": word for at, word in enumerate(packed_differences("bits_a", "bits_b", n_planes))}
     pairs = (
-        _co_ratings_with_bits(vectors, n_planes)
+        co_ratings(_with_bits(vectors, n_planes))
         .groupBy(*PAIR)
         .agg(F.sum(cosine_term()).alias("similarity"), *(F.max(word).alias(name) for name, word in words.items()))
     )
@@ -141,13 +142,11 @@ def recall_by_bands(vectors: DataFrame, n_planes: int, band_counts: Sequence[int
 
 def compare_with_signatures(vectors: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per co-rated pair: the exact cosine, that of the signatures, their gap, and the estimate that follows."""
-    pairs = (
-        _co_ratings_with_bits(vectors, n_planes, seed)
-        .groupBy(*PAIR)
-        .agg(
-            snap(F.sum(cosine_term())).alias("exact_cosine"),
-            F.max(packed_cosine("bits_a", "bits_b", n_planes)).alias("signature_cosine"),
-        )
+    words = {f"word_{at}": word for at, word in enumerate(entries("bits", -(-n_planes // PLANES_PER_WORD)))}
+    signed = _with_bits(vectors, n_planes, seed).withColumns(words | {"value": unit_value()})
+    bits_a, bits_b = (F.array(*(f"{name}_{suffix}" for name in words)) for suffix in "ab")
+    pairs = pair_products(signed, list(words)).select(
+        *PAIR, snap("product").alias("exact_cosine"), packed_cosine(bits_a, bits_b, n_planes).alias("signature_cosine")
     )
     gap = F.abs(F.col("exact_cosine") - F.col("signature_cosine"))
     return pairs.withColumns({"abs_error": snap(gap), "estimate": snap(implied_cosine("signature_cosine"))})

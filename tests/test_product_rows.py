@@ -7,6 +7,7 @@ from tastemesh import settings
 from tastemesh.operators import everyone, neighbours, recommendation, similarity
 from tastemesh.operators.cell_model import predict_cells
 from tastemesh.operators.known_ratings import predict_rated, strongest_evidence_for_rated
+from tastemesh.operators.lsh_tuning import compare_with_signatures
 from tastemesh.operators.profiles import predict_by_hybrid
 from tastemesh.operators.ratings import CELL, rating_vectors
 from tastemesh.operators.symmetric_matrix import SymmetricMatrix
@@ -14,7 +15,7 @@ from tastemesh.storage import clustered
 from tastemesh.storage.keyed import difference
 from tastemesh.storage.scratch import materialise
 from tastemesh.streaming.monitors import PredictionMonitor
-from tests.brute_force import Model, best, mean_over
+from tests.brute_force import Model, best, cosine, mean_over
 from tests.support import RATINGS, DenseMatrix, assert_same_rows, frame, skewed_ratings, tuples
 
 N_RECIPES = 60
@@ -125,3 +126,9 @@ def test_every_co_rated_pair_comes_once_with_both_cosines(vectors):
     damped = Model(ROWS, damping=1e-6)
     expected = [(*pair, MODEL.similarity(*pair), damped.similarity(*pair)) for pair in MODEL.co_rated()]
     assert_same_rows(tuples(similarity.cosine_variants(vectors).drop("rescaled")), expected)
+
+
+def test_exact_cosines_beside_those_of_the_signatures(vectors):
+    signs = MODEL.signatures()
+    expected = [(a, b, MODEL.similarity(a, b), cosine(signs[a], signs[b])) for a, b in MODEL.co_rated()]
+    assert_same_rows(tuples(compare_with_signatures(vectors, 20).drop("abs_error", "estimate")), expected)
