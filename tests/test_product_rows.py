@@ -11,6 +11,7 @@ from tastemesh.operators.lsh_tuning import compare_with_signatures
 from tastemesh.operators.profiles import predict_by_hybrid
 from tastemesh.operators.ratings import CELL, rating_vectors
 from tastemesh.operators.symmetric_matrix import SymmetricMatrix
+from tastemesh.plans.index import all_queries
 from tastemesh.storage import clustered
 from tastemesh.storage.keyed import difference
 from tastemesh.storage.scratch import materialise
@@ -132,3 +133,16 @@ def test_exact_cosines_beside_those_of_the_signatures(vectors):
     signs = MODEL.signatures()
     expected = [(a, b, MODEL.similarity(a, b), cosine(signs[a], signs[b])) for a, b in MODEL.co_rated()]
     assert_same_rows(tuples(compare_with_signatures(vectors, 20).drop("abs_error", "estimate")), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "holdout_hit_rate",
+    ],
+)
+def test_queries_give_the_same_rows_without_joining_ratings_into_pairs(spark, odd_dir, monkeypatch, name):
+    expected = tuples(all_queries()[name](spark, odd_dir))
+    monkeypatch.setattr(similarity, "co_ratings", lambda *_: pytest.fail("ratings were joined into pairs"))
+    with settings.configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(tuples(all_queries()[name](spark, odd_dir)), expected)
