@@ -141,6 +141,7 @@ def test_exact_cosines_beside_those_of_the_signatures(vectors):
         "holdout_hit_rate",
         "recommend_from_neighbour_lists",
         "profile_comparison",
+        "error_by_user_spread",
     ],
 )
 def test_queries_give_the_same_rows_without_joining_ratings_into_pairs(spark, odd_dir, monkeypatch, name):
