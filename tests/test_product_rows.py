@@ -143,6 +143,7 @@ def test_exact_cosines_beside_those_of_the_signatures(vectors):
         "profile_comparison",
         "error_by_user_spread",
         "rating_profile_evaluation_job",
+        "learned_recommendations",
     ],
 )
 def test_queries_give_the_same_rows_without_joining_ratings_into_pairs(spark, odd_dir, monkeypatch, name):
