@@ -1,13 +1,16 @@
 """User and recipe biases, fitted jointly so that generous raters do not distort recipe means."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import RepeatedLookup
-from tastemesh.operators.linear_systems import solve
+from tastemesh.operators.linear_systems import Coupling, solve
 from tastemesh.operators.ratings import CELL, with_recipe_columns, with_user_columns
+from tastemesh.operators.user_blocks import UserBlocks
 from tastemesh.storage.scratch import materialise, materialise_and_measure, materialise_large
 
 
@@ -43,17 +46,7 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, max_error: float = 1e-8
         .groupBy(F.col("recipe_id").alias("node"))
         .agg(shrunk_count.alias("diagonal"), F.sum(F.col("rating") - mean - F.col("leaning")).alias("target"))
     )
-    cells = ratings.select(*CELL)
-    with (
-        RepeatedLookup(cells, "recipe_id", "user_id") as raters,
-        RepeatedLookup(cells, "user_id", "recipe_id") as rated,
-    ):
-
-        def couple(vector: DataFrame) -> DataFrame:
-            at_users = raters.join(vector.toDF("recipe_id", "value")).groupBy("user_id")
-            at_users = at_users.agg((F.sum("value") / shrunk_count).alias("value"))
-            return rated.join(at_users).select(F.col("recipe_id").alias("node"), "value")
-
+    with _through_raters(ratings.select(*CELL), penalty) as couple:
         solved = solve(materialise(system), couple, penalty * max_error).toDF("recipe_id", "bias")
 
     explained = with_recipe_columns(ratings, solved)
@@ -64,3 +57,26 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, max_error: float = 1e-8
         materialise(explained.groupBy("user_id").agg(n_ratings, user_bias.alias("bias"))),
         materialise(ratings.groupBy("recipe_id").agg(n_ratings).join(solved, "recipe_id")),
     )
+
+
+@contextmanager
+def _through_raters(cells: DataFrame, penalty: float) -> Iterator[Coupling]:
+    """How recipe biases bear on each other: every user hands their recipes the shrunk mean of those recipes' values."""
+    blocks = UserBlocks.of(cells.withColumn("weight", F.lit(1.0)), width=1)
+
+    def in_blocks(vector: DataFrame) -> DataFrame:
+        passed = blocks.pass_on(vector.selectExpr("node AS recipe_id", "array(value) AS vector"), penalty)
+        return passed.selectExpr("recipe_id AS node", "vector[0] AS value")
+
+    def by_join(vector: DataFrame) -> DataFrame:
+        at_users = raters.join(vector.toDF("recipe_id", "value")).groupBy("user_id")
+        at_users = at_users.agg((F.sum("value") / (F.count("*") + penalty)).alias("value"))
+        return rated.join(at_users).select(F.col("recipe_id").alias("node"), "value")
+
+    with (
+        RepeatedLookup(cells, "recipe_id", "user_id") as raters,
+        RepeatedLookup(cells, "user_id", "recipe_id") as rated,
+    ):
+        yield in_blocks if blocks else by_join
+    if blocks:
+        blocks.release()

@@ -2,9 +2,12 @@
 
 Every user and every recipe has one vector, however many ratings it has. Its normal equations are
 a few dozen sums, which each task adds up before the shuffle, so a hot key costs no more than any
-other and the model does not depend on how the work is split.
+other and the model does not depend on how the work is split. On a large table, users are solved
+inside their blocks, and a block sends a recipe's sums only where they are fewer than its raters' factors.
 """
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -12,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.arrays import TERMS_AT_ONCE, portions, runs
 from tastemesh.functions.numeric import clamp
 from tastemesh.functions.vectors import dot, entries, vector_sum
 from tastemesh.models.biases import fit_biases
 from tastemesh.operators.joins import RepeatedLookup
 from tastemesh.operators.ratings import CELL, with_recipe_columns, with_user_columns
+from tastemesh.operators.user_blocks import Tile, UserBlocks
 from tastemesh.storage.scratch import materialise, materialise_and_measure, release
 
 
@@ -59,6 +64,9 @@ def fit_factors(
     """
     start = F.array(*(F.xxhash64(F.lit(seed), F.lit(place), "recipe_id") / 2.0**64 for place in range(rank)))
     users, recipes = None, residuals.select("recipe_id").distinct().withColumn("factors", start)
+    blocks = UserBlocks.of(residuals.selectExpr(*CELL, "residual AS weight"), rank, tiles_at_recipes=True)
+    if blocks and iterations:
+        return _fit_in_blocks(blocks, recipes, rank, regularisation, iterations)
     factors = _best_factors(rank, regularisation).alias("factors")
     with (
         RepeatedLookup(residuals, "recipe_id", "user_id") as by_recipe,
@@ -77,12 +85,82 @@ def _best_factors(rank: int, regularisation: float) -> Column:
 
     @F.arrow_udf("array<double>")
     def solve(products: pa.Array, targets: pa.Array, counts: pa.Array) -> pa.Array:
-        n_groups, (rows, columns) = len(counts), np.triu_indices(rank)
-        matrices = np.empty((n_groups, rank, rank))
-        matrices[:, rows, columns] = matrices[:, columns, rows] = products.flatten().to_numpy().reshape(-1, len(rows))
-        matrices += regularisation * counts.to_numpy()[:, None, None] * np.eye(rank)
-        solutions = np.linalg.solve(matrices, targets.flatten().to_numpy().reshape(-1, rank, 1))
+        n_groups = len(counts)
+        sums = [part.flatten().to_numpy().reshape(n_groups, -1) for part in (products, targets)]
+        solutions = _solve(np.column_stack([*sums, counts.to_numpy()]), rank, regularisation)
         return pa.ListArray.from_arrays(np.arange(n_groups + 1, dtype=np.int32) * rank, solutions.ravel())
 
     products = F.array(*(F.sum(a * b) for a, b in combinations_with_replacement(entries("factors", rank), 2)))
     return solve(products, vector_sum("factors", rank, F.col("residual")), F.count("*"))
+
+
+def _fit_in_blocks(
+    blocks: UserBlocks, start: DataFrame, rank: int, regularisation: float, iterations: int
+) -> tuple[DataFrame, DataFrame]:
+    at_users = partial(_reply_to_recipes, regularisation=regularisation)
+    at_recipes = partial(_recipe_factors, rank=rank, regularisation=regularisation)
+    before, recipes = None, start.toDF("recipe_id", "vector")
+    for _ in range(iterations):
+        release(before)
+        before, recipes = recipes, materialise(blocks.round_trip(recipes, at_users, at_recipes))
+    users = materialise(blocks.user_vectors(before, partial(_user_factors, regularisation=regularisation)))
+    release(before)
+    blocks.release()
+    return users.toDF("user_id", "factors"), recipes.toDF("recipe_id", "factors")
+
+
+def _sum_count(rank: int) -> int:
+    return rank * (rank + 1) // 2 + rank + 1
+
+
+def _equations(groups: np.ndarray, factors: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """For each run of ``groups``, its sums: the products of two factors, those with the residual, and the count."""
+    (starts, sizes), lanes = runs(groups), np.ascontiguousarray(factors.T)
+    pairs = [*combinations_with_replacement(lanes, 2), *((lane, residuals) for lane in lanes)]
+    return np.array([*(np.add.reduceat(one * other, starts) for one, other in pairs), sizes]).T
+
+
+def _solve(sums: np.ndarray, rank: int, regularisation: float) -> np.ndarray:
+    (rows, columns), matrices = np.triu_indices(rank), np.empty((len(sums), rank, rank))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = sums[:, : len(rows)]
+    matrices += regularisation * sums[:, -1, None, None] * np.eye(rank)
+    return np.linalg.solve(matrices, sums[:, len(rows) : -1, None])[:, :, 0]
+
+
+def _user_factors(tiles: list[Tile], vectors: list[np.ndarray], regularisation: float) -> np.ndarray:
+    shifts = np.cumsum([0, *map(len, vectors)], dtype=np.int32)
+    shifted = ((tile.users, tile.recipes + shift, tile.weights) for tile, shift in zip(tiles, shifts))
+    users, recipes, residuals = map(np.concatenate, zip(*shifted))
+    factors, order, found = np.concatenate(vectors), np.argsort(users, kind="stable"), []
+    for part in portions(users[order], np.ones(len(users), np.int32)):
+        cells = order[part]
+        sums = _equations(users[cells], factors[recipes[cells]], residuals[cells])
+        found.append(_solve(sums, factors.shape[1], regularisation))
+    return np.concatenate(found)
+
+
+def _is_summed(tile: Tile, rank: int) -> np.ndarray:
+    """For each recipe of a tile, whether its sums are fewer numbers than its raters' factors."""
+    return np.bincount(tile.recipes) * rank > _sum_count(rank)
+
+
+def _reply_to_recipes(tiles: list[Tile], vectors: list[np.ndarray], regularisation: float) -> Iterator[np.ndarray]:
+    """For each tile, the sums of its summed recipes and then the factors of the others' raters."""
+    factors = _user_factors(tiles, vectors, regularisation)
+    for tile in tiles:
+        summed = _is_summed(tile, factors.shape[1])[tile.recipes]
+        sums = _equations(tile.recipes[summed], factors[tile.users[summed]], tile.weights[summed])
+        yield np.append(sums, factors[np.unique(tile.users[~summed])])
+
+
+def _recipe_factors(n_recipes: int, parts: Iterator[tuple], rank: int, regularisation: float) -> np.ndarray:
+    sums = np.zeros((n_recipes, _sum_count(rank)))
+    for places, tile, reply in parts:
+        summed = _is_summed(tile, rank)
+        ready, factors = np.split(reply, [summed.sum() * _sum_count(rank)])
+        rest = ~summed[tile.recipes]
+        factors = factors.reshape(-1, rank)[np.unique(tile.users[rest], return_inverse=True)[1]]
+        sums[places[summed]] += ready.reshape(-1, _sum_count(rank))
+        sums[places[~summed]] += _equations(tile.recipes[rest], factors, tile.weights[rest])
+    parts = np.split(sums, range(TERMS_AT_ONCE, n_recipes, TERMS_AT_ONCE))
+    return np.concatenate([_solve(part, rank, regularisation) for part in parts])

@@ -7,15 +7,18 @@ import numpy as np
 import pytest
 
 from tastemesh.models.clusters import cluster_by_nutrition
-from tastemesh.models.factors import fit_factors
+from tastemesh.models.factors import fit_factors, predict_from_factors
+from tastemesh.operators.joins import RepeatedLookup
 from tastemesh.plans import learning
 from tastemesh.settings import configured
 from tests import odd_tables
 from tests.support import (
     AS_IF_LARGE,
+    RATINGS,
     assert_same_rows,
     counted,
     frame,
+    skewed_ratings,
     sql_tables,
     standardised_nutrition,
     tuples,
@@ -77,6 +80,14 @@ def test_factors_recover_a_matrix_of_low_rank(spark):
     np.testing.assert_allclose(users @ recipes.T, matrix, atol=1e-5)
 
 
+def test_a_large_table_gives_the_same_model_without_a_join_in_every_step(spark, monkeypatch):
+    ratings = frame(spark, skewed_ratings(33, n_users=160), RATINGS)
+    expected = tuples(predict_from_factors(ratings, ratings, iterations=2))
+    monkeypatch.setattr(RepeatedLookup, "join", lambda *_: pytest.fail("a step joined vectors to the ratings"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(tuples(predict_from_factors(ratings, ratings, iterations=2)), expected, tolerance=1e-7)
+
+
 def learned_lists(spark, data_dir, training):
     """Each user's list, after checking that it is complete, ordered and new to them."""
     lists, rated = defaultdict(list), defaultdict(set)
