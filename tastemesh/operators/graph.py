@@ -1,20 +1,22 @@
 """Recipes as a graph: families, centrality and random walks."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import at_least
-from tastemesh.functions.vectors import vector_sum
+from tastemesh.functions.vectors import divided, vector_sum
 from tastemesh.operators.dominant_user import find_dominant_user
 from tastemesh.operators.joins import RepeatedLookup, lookup
 from tastemesh.operators.linear_systems import solve
 from tastemesh.operators.ordering import dense_index
-from tastemesh.operators.ratings import CELL, with_recipe_columns, with_user_columns
+from tastemesh.operators.ratings import CELL, ratings_of, with_recipe_columns, with_user_columns
 from tastemesh.operators.similarity import PAIR, as_pair, both_ways, non_zero, positive_pairs
 from tastemesh.operators.strong_pairs import strong_pairs
 from tastemesh.operators.symmetric_matrix import SymmetricMatrix
+from tastemesh.operators.user_blocks import UserBlocks
 from tastemesh.storage.scratch import materialise, materialise_and_measure, materialise_large, release
 
 RESTART = 0.15
@@ -110,13 +112,53 @@ def walk_visits(ratings: DataFrame, users: DataFrame, n_moves: int) -> DataFrame
     probability ``RESTART``, or else goes on to one of the recipe's raters. Both choices are in
     proportion to the ratings.
     """
-    edges = _walk_edges(ratings)
+    liked = materialise_large(ratings.where(F.col("rating") > 0).select(*CELL, "rating"))
     walkers = materialise(dense_index(users, ["user_id"], "walk"))
-    width = min(WALKS_PER_TEAM, max(walkers.count(), 1))
+    n_walks = max(walkers.count(), 1)
+    width = min(WALKS_PER_TEAM, n_walks)
     walkers = walkers.selectExpr("user_id", f"walk div {width} AS team", f"int(walk % {width}) AS lane")
     at_home = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda lane: (lane == F.col("lane")).cast("double"))
     start = walkers.select("user_id", "team", at_home.alias("mass"))
-    restarts = start.withColumn("share", F.lit(RESTART))
+    blocks = UserBlocks.of(liked.withColumnRenamed("rating", "weight"), width)
+    if blocks:
+        at_recipes = _walk_in_blocks(blocks, liked, start, width, -(-n_walks // width), n_moves)
+    else:
+        at_recipes = _walk_by_join(liked, start, width, n_moves)
+
+    visits = at_recipes.select("recipe_id", "team", F.posexplode("mass").alias("lane", "score"))
+    return lookup(visits.where(F.col("score") > 0), walkers, ["team", "lane"], ["recipe_id"]).select(*CELL, "score")
+
+
+def _walk_in_blocks(
+    blocks: UserBlocks, liked: DataFrame, start: DataFrame, width: int, n_teams: int, n_moves: int
+) -> DataFrame:
+    """Go from recipes straight to recipes, one team after another. A walk that restarts repeats its first move."""
+    own = ratings_of(liked, start)
+    homes = materialise(start.join(own.groupBy("user_id").agg(F.sum("rating").alias("given")), "user_id"))
+    first_move = vector_sum("mass", width, F.col("rating") / F.col("given")).alias("mass")
+    first = materialise(with_user_columns(own, homes).groupBy("recipe_id", "team").agg(first_move))
+    received = materialise(liked.groupBy("recipe_id").agg(F.sum("rating").alias("received")))
+    leaving = divided("mass", "received", width).alias("vector")
+    arriving = vector_sum("mass", width, F.col("share")).alias("mass")
+
+    def walk(team: int) -> DataFrame:
+        at_recipes, passed = first.where(F.col("team") == team).drop("team"), None
+        restarts = at_recipes.withColumn("share", F.lit(RESTART))
+        for _ in range(n_moves - 1):
+            moving = at_recipes.join(received, "recipe_id").select("recipe_id", leaving)
+            before, passed = passed, materialise(blocks.pass_on(moving))
+            release(before)
+            onward = passed.select("recipe_id", "vector", F.lit(1 - RESTART))
+            at_recipes = restarts.union(onward).groupBy("recipe_id").agg(arriving)
+        return at_recipes.withColumn("team", F.lit(team))
+
+    at_recipes = reduce(DataFrame.union, map(walk, range(n_teams)))
+    blocks.release()
+    return at_recipes
+
+
+def _walk_by_join(liked: DataFrame, start: DataFrame, width: int, n_moves: int) -> DataFrame:
+    edges, restarts = _walk_edges(liked), start.withColumn("share", F.lit(RESTART))
     arriving = vector_sum("mass", width, F.col("share")).alias("mass")
     with (
         RepeatedLookup(edges.select(*CELL, F.col("to_recipe").alias("share")), "user_id", "recipe_id") as out,
@@ -128,14 +170,11 @@ def walk_visits(ratings: DataFrame, users: DataFrame, n_moves: int) -> DataFrame
             release(before)
             at_users = back.join(at_recipes).drop("recipe_id").unionByName(restarts)
             at_users = at_users.groupBy("user_id", "team").agg(arriving)
+    return at_recipes
 
-    visits = at_recipes.select("recipe_id", "team", F.posexplode("mass").alias("lane", "score"))
-    return lookup(visits.where(F.col("score") > 0), walkers, ["team", "lane"], ["recipe_id"]).select(*CELL, "score")
 
-
-def _walk_edges(ratings: DataFrame) -> DataFrame:
+def _walk_edges(liked: DataFrame) -> DataFrame:
     """Each positive rating with the probability of crossing it ``to_recipe`` and ``to_user``."""
-    liked = materialise_large(ratings.where(F.col("rating") > 0).select(*CELL, "rating"))
     given = materialise_large(liked.groupBy("user_id").agg(F.sum("rating").alias("given")))
     received = materialise_large(liked.groupBy("recipe_id").agg(F.sum("rating").alias("received")))
     return materialise(

@@ -84,3 +84,11 @@ def test_walks_in_several_teams(spark, as_if_large, monkeypatch):
     visits = walk_visits(frame(spark, rows, RATINGS), frame(spark, [(user,) for user in range(8)], "user_id BIGINT"), 3)
     expected = [(user, *visit) for user in range(8) for visit in dense_walk(DenseMatrix(rows), user, 3)]
     assert_same_rows(tuples(visits), expected)
+
+
+def test_walks_over_a_large_table_need_no_join_to_the_ratings(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(graph.RepeatedLookup, "join", lambda *_: pytest.fail("a move joined walks to the ratings"))
+    rows, users = [*skewed_ratings(34), (70, 3, 0.0), (71, 2**62, 4.0), (71, -(2**62), 1.0)], [0, 5, 70, 71, 99]
+    visits = walk_visits(frame(spark, rows, RATINGS), frame(spark, zip(users), "user_id BIGINT"), 3)
+    expected = [(user, *visit) for user in users for visit in dense_walk(DenseMatrix(rows), user, 3)]
+    assert_same_rows(tuples(visits), expected)
