@@ -4,6 +4,8 @@ Work that an earlier run finished is reused only if it was made from the same in
 writes the rows that it changes and nothing else.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from tastemesh.operators.nutrition import usable_nutrition
 from tastemesh.operators.ratings import CELL, rating_vectors, ratings_of, with_recipe_columns
 from tastemesh.operators.recommendation import LIST_LENGTH, STORED_NEIGHBOURS, recommend_by_mean
 from tastemesh.operators.similarity import PAIR, both_ways, positive_pairs
+from tastemesh.settings import configured
 from tastemesh.sources.recipe_files import latest_nutrition
 from tastemesh.storage.keyed import Changes, KeyedTable, difference
-from tastemesh.storage.scratch import materialise, materialise_and_measure
+from tastemesh.storage.scratch import materialise, materialise_and_measure, materialise_large
 from tastemesh.storage.stored import StoredTable, fingerprint
 
 # The ``change_id`` of a rating that no change has touched: lower than any real one.
@@ -24,7 +27,7 @@ UNCHANGED = -(2**63)
 
 def store_ratings(ratings: DataFrame, folder: str) -> DataFrame:
     """Start the rating table in ``folder`` from these ratings, unless it has been started from the same before."""
-    initial = ratings.select(
+    initial = materialise_large(ratings.select(*CELL, "rating")).select(
         *CELL, "rating", F.lit(UNCHANGED).cast("bigint").alias("change_id"), F.lit(changes.KEPT).alias("origin")
     )
     return _rating_table(ratings.sparkSession, folder).read_or_build(lambda: initial, fingerprint(initial))
@@ -48,14 +51,21 @@ def update_similarities(spark: SparkSession, folder: str) -> DataFrame:
     Dot products and norms are stored apart, so a norm that moves rewrites none of its recipe's pairs.
     """
     source = _rating_table(spark, folder)
-    ratings = _present(source)
-    products = KeyedTable(spark, f"{folder}/similarities", PAIR).follow(
+
+    @cache
+    def ratings() -> DataFrame:
+        return materialise(_present(source).select(*CELL, "rating")) if source.has_large_updates() else _present(source)
+
+    products = KeyedTable(spark, f"{folder}/similarities", PAIR)
+    products.follow(
         [source],
-        lambda: changes.dot_products(ratings),
-        lambda stored, since: changes.dot_product_update(stored, _transitions(source, since), ratings),
+        lambda: changes.dot_products(ratings()),
+        lambda _, since: changes.dot_product_update(products, _transitions(source, since), ratings()),
     )
     norms = KeyedTable(spark, f"{folder}/norms", ["recipe_id"]).follow(
-        [source], lambda: changes.norms(ratings), lambda stored, since: changes.norm_update(stored, since.keys, ratings)
+        [source],
+        lambda: changes.norms(ratings()),
+        lambda stored, since: changes.norm_update(stored, since.keys, ratings()),
     )
     return changes.with_cosine(products, norms)
 
@@ -142,4 +152,6 @@ def _transitions(ratings: KeyedTable, since: Changes) -> DataFrame:
     """The ratings that differ from what they were."""
     old, new = (rows.join(since.keys, CELL, "left_semi") for rows in (since.before, ratings.read()))
     both = new.select(*CELL, "rating").join(old.selectExpr(*CELL, "rating AS old_rating"), CELL, "left")
-    return materialise(both.where(~F.col("rating").eqNullSafe(F.col("old_rating"))))
+    # Spark 4.1 can plan this join of two unions without a shuffle, and then finds their partitions unequal.
+    with configured(ratings.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        return materialise(both.where(~F.col("rating").eqNullSafe(F.col("old_rating"))))

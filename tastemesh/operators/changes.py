@@ -4,18 +4,27 @@ A *transition* is a row of ``user_id``, ``recipe_id``, ``old_rating`` and ``rati
 is null for an insert and the new one for a delete.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.arrays import runs
 from tastemesh.functions.numeric import ratio_or_zero, snap
-from tastemesh.operators.joins import lookup
+from tastemesh.operators.parcels import apply_to_parcels, expand, grid_side, grid_tile, in_parcels, summed
 from tastemesh.operators.ratings import CELL, has_both_ids, is_usable, latest, ratings_of, with_recipe_columns
-from tastemesh.operators.similarity import PAIR, as_pair, co_ratings, common_raters
-from tastemesh.storage.keyed import REMOVED, difference
-from tastemesh.storage.scratch import materialise
+from tastemesh.operators.similarity import PAIR, as_pair, common_raters, pair_products
+from tastemesh.operators.tiles import apply_to_blocks, every_part, one_part
+from tastemesh.storage.keyed import REMOVED, KeyedTable, difference
+from tastemesh.storage.scratch import materialise, materialise_large
+from tastemesh.storage.sizes import is_small
 
 KEPT, UPDATED, INSERTED, DELETED = "kept", "updated", "inserted", "deleted"
 
+_SUMS = ["n_common", "dot_product"]
+_PRODUCTS = "recipe_a BIGINT, recipe_b BIGINT, n_common BIGINT, dot_product DOUBLE"
+
 
 def sets_rating() -> Column:
     return (F.col("change_kind") == "set") & is_usable()
@@ -81,26 +90,47 @@ def signed_products(changed: DataFrame, unchanged: DataFrame) -> DataFrame:
 
 def dot_products(ratings: DataFrame) -> DataFrame:
     """``n_common`` and the uncentred ``dot_product`` of every co-rated pair."""
-    dot_product = F.sum(F.col("rating_a") * F.col("rating_b")).alias("dot_product")
-    return co_ratings(ratings.select(*CELL, "rating")).groupBy(*PAIR).agg(F.count("*").alias("n_common"), dot_product)
+    return pair_products(ratings.selectExpr(*CELL, "rating AS value")).withColumnRenamed("product", "dot_product")
 
 
-def dot_product_update(stored: DataFrame, changed: DataFrame, ratings: DataFrame) -> DataFrame:
+def dot_product_update(products: KeyedTable, changed: DataFrame, ratings: DataFrame) -> DataFrame:
     """The rows of ``dot_products`` that transitions move: where a changed rating meets another of its user.
 
     ``ratings`` are those after the transitions. A pair that has lost its last common rater is marked as removed.
+    Few differences are broadcast to the stored pairs; many meet them in tiles.
     """
-    unchanged = ratings_of(ratings, changed).join(changed, CELL, "left_anti")
-    deltas = materialise(
-        signed_products(changed, unchanged)
-        .groupBy(*PAIR)
-        .agg(F.sum("sign").alias("n_common"), F.sum(F.col("sign") * F.col("product")).alias("dot_product"))
-    )
-    touched = stored.join(deltas, PAIR, "left_semi").unionByName(deltas).groupBy(*PAIR)
-    sums = touched.agg(F.sum("n_common").alias("n_common"), F.sum("dot_product").alias("dot_product"))
+    unchanged = materialise_large(ratings_of(ratings.select(*CELL, "rating"), changed).join(changed, CELL, "left_anti"))
+    deltas = signed_products(changed, unchanged)
+    deltas = materialise(deltas.selectExpr(*PAIR, "bigint(sign) AS n_common", "sign * product AS dot_product"))
+    totals = [F.sum(name).alias(name) for name in _SUMS]
+    if is_small(deltas) and not products.has_large_updates():
+        sums = products.read().join(deltas, PAIR, "left_semi").unionByName(deltas).groupBy(*PAIR).agg(*totals)
+    else:
+        rows = products.versions().unionByName(deltas, allowMissingColumns=True)
+        side = grid_side(rows)
+        sums = apply_to_parcels(in_parcels(rows, grid_tile(side, *PAIR)), side**2, _add_deltas, _PRODUCTS)
     return sums.withColumn(REMOVED, F.col("n_common") == 0)
 
 
+def _add_deltas(rows: pa.Table) -> pa.Table:
+    """The new sums of the pairs that have rows without a ``commit``."""
+    is_delta = pc.is_null(rows["commit"])
+    deltas = summed(rows.filter(is_delta).select([*PAIR, *_SUMS]), PAIR)
+    touched = rows.filter(pc.invert(is_delta)).join(deltas.select(PAIR), PAIR, join_type="left semi", use_threads=False)
+    return summed(pa.concat_tables([_current_pairs(touched).cast(deltas.schema), deltas]), PAIR)
+
+
+def _current_pairs(versions: pa.Table) -> pa.Table:
+    """``KeyedTable.read`` for the versions in one tile."""
+    is_update = pc.greater_equal(versions["commit"], 0)
+    updates = versions.filter(is_update).sort_by([(name, "descending") for name in (*PAIR, "commit")])
+    newest = updates.take(np.union1d(*(runs(updates[end].to_numpy())[0] for end in PAIR)))
+    columns = [*PAIR, *_SUMS]
+    kept = versions.select(columns).filter(pc.invert(is_update))
+    kept = kept.join(newest.select(PAIR), PAIR, join_type="left anti", use_threads=False)
+    return pa.concat_tables([kept, newest.filter(pc.invert(newest[REMOVED])).select(columns).cast(kept.schema)])
+
+
 def norms(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("recipe_id").agg(F.sqrt(F.sum(F.col("rating") ** 2)).alias("norm"))
 
@@ -112,11 +142,33 @@ def norm_update(stored: DataFrame, cells: DataFrame, ratings: DataFrame) -> Data
     return difference(stored.join(recipes, "recipe_id", "left_semi"), new, ["recipe_id"])
 
 
-def with_cosine(products: DataFrame, per_recipe: DataFrame) -> DataFrame:
-    """Add the ``similarity`` that follows from ``dot_products`` and ``norms``."""
-    pairs = products
-    for side, other in ("ab", "ba"):
-        renamed = per_recipe.toDF(f"recipe_{side}", f"norm_{side}")
-        pairs = lookup(pairs, renamed, [f"recipe_{side}"], [f"recipe_{other}"])
+def with_cosine(products: KeyedTable, per_recipe: DataFrame) -> DataFrame:
+    """The stored ``dot_products``, with the ``similarity`` that follows from them and the ``norms``.
+
+    Unless both can be broadcast, the updates and the norms of both ends all meet a pair in its tile.
+    """
+    if is_small(per_recipe) and not products.has_large_updates():
+        pairs = products.read()
+        for end in "ab":
+            pairs = pairs.join(F.broadcast(per_recipe.toDF(f"recipe_{end}", f"norm_{end}")), f"recipe_{end}")
+    else:
+        versions = products.versions()
+        side = grid_side(versions)
+        own, other = one_part(side, "recipe_id"), F.col("other")
+        copies = per_recipe.withColumn("other", every_part(side))
+        tiles = F.explode(F.array_distinct(F.array(own * side + other, other * side + own))).alias("block")
+        copies = in_parcels(copies.select("recipe_id", "norm", tiles), F.col("block"))
+        schema = f"{_PRODUCTS}, norm_a DOUBLE, norm_b DOUBLE"
+        pairs = apply_to_blocks(in_parcels(versions, grid_tile(side, *PAIR)), copies, side**2, _with_norms, schema)
     similarity = ratio_or_zero(snap("dot_product"), F.col("norm_a") * F.col("norm_b"))
-    return pairs.select(*products.columns, similarity.alias("similarity"))
+    return pairs.select(*PAIR, *_SUMS, similarity.alias("similarity"))
+
+
+def _with_norms(versions: pa.Table, per_recipe: pa.Table) -> pa.Table:
+    if not len(versions) or not len(per_recipe):
+        return pa.table({})
+    pairs, per_recipe = _current_pairs(expand(*versions["parcel"])), expand(*per_recipe["parcel"])
+    for end in "ab":
+        places = pc.index_in(pairs[f"recipe_{end}"], per_recipe["recipe_id"].combine_chunks())
+        pairs = pairs.append_column(f"norm_{end}", per_recipe["norm"].take(places))
+    return pairs

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.storage.sizes import is_small
 from tastemesh.storage.stored import CHANGES, SNAPSHOT, Commit, StoredTable
 
 # The column that marks a row of an update as a tombstone.
@@ -28,7 +29,7 @@ class KeyedTable(StoredTable):
     """A snapshot and the updates since. Every ``snapshot_every``-th update is followed by a new snapshot."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32):
-        super().__init__(spark, path)
+        super().__init__(spark, path, {"compression": "zstd"})
         self.keys, self._snapshot_every = list(keys), snapshot_every
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -41,6 +42,17 @@ class KeyedTable(StoredTable):
         updated = self._rows_of(updates).groupBy(*self.keys).agg(newest).select("newest.*")
         return rows.join(updated, self.keys, "left_anti").unionByName(updated.where(~F.col(REMOVED)).drop(REMOVED))
 
+    def versions(self) -> DataFrame:
+        """The rows that ``read`` chooses from, with the number of their update as ``commit``, or -1 in the snapshot."""
+        *updates, snapshot = self._readable_commits(None)
+        rows = self.spark.read.parquet(snapshot.path).withColumns({REMOVED: F.lit(False), "commit": F.lit(-1)})
+        return rows.unionByName(self._rows_of(updates)) if updates else rows
+
+    def has_large_updates(self) -> bool:
+        """Whether ``read`` has to shuffle the snapshot."""
+        *updates, _ = self._readable_commits(None)
+        return bool(updates) and not is_small(self._rows_of(updates))
+
     def update(self, rows: DataFrame, made_from: str | None = None) -> None:
         """Insert or replace ``rows``, and delete those of them that are marked as ``REMOVED``."""
         last = self.last_commit()

@@ -12,8 +12,10 @@ from tastemesh.plans.inputs import counted_ratings
 from tastemesh.sources.tables import SCHEMAS, read_table
 from tastemesh.storage.scratch import materialise
 from tests import odd_tables
+from tests.brute_force import Model
 from tests.support import (
     RATINGS,
+    DenseMatrix,
     assert_same_rows,
     finished_commits,
     frame,
@@ -109,3 +111,20 @@ def test_feeds_may_overlap_and_arrive_out_of_order(spark, odd_dir, tmp_path):
         maintenance.merge_changes(feed.where(part), folder)
     refreshed = maintenance.update_similarities(spark, folder).select(*PAIR, "n_common", "similarity")
     assert_same_rows(tuples(refreshed), expected_rows(odd_dir, upkeep.refresh_similarities))
+
+
+def test_large_updates_and_norms_reach_the_stored_pairs_without_a_shuffle_of_pair_rows(spark, as_if_large, tmp_path):
+    rows, folder = skewed_ratings(35, n_users=20, n_recipes=12), str(tmp_path)
+    maintenance.store_ratings(frame(spark, rows, RATINGS), folder)
+    maintenance.update_similarities(spark, folder)
+    current = {(user, recipe): stars for user, recipe, stars in rows}
+    withdrawn = [(1, 0, recipe, "delete", None) for recipe in range(2, 8)]
+    for feed in ([*withdrawn, (2, 0, 11, "set", 2.0)], [(3, 0, 4, "set", 1.5), (4, 0, 11, "delete", None)]):
+        maintenance.merge_changes(frame(spark, feed, SCHEMAS["rating_changes"]), folder)
+        refreshed = maintenance.update_similarities(spark, folder)
+        current |= {(user, recipe): stars for _, user, recipe, _, stars in feed}
+    rows = [(*cell, stars) for cell, stars in current.items() if stars is not None]
+    cosines, place = DenseMatrix(rows).cosines(centred=False), DenseMatrix(rows).recipes.index
+    expected = [(a, b, cosines[place(a), place(b)]) for a, b in Model(rows).co_rated()]
+    assert_same_rows(tuples(refreshed, *PAIR, "similarity"), expected)
+    assert "hashpartitioning(recipe_a" not in refreshed._jdf.queryExecution().executedPlan().toString()
