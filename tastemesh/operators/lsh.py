@@ -10,16 +10,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh import settings
 from tastemesh.functions.numeric import pair_count, sum_or_zero
 from tastemesh.functions.signatures import DEFAULT_SEED, plane_signs, signature
 from tastemesh.functions.vectors import entries, total
-from tastemesh.operators.joins import join_in_tiles, lookup, spread
+from tastemesh.operators.joins import RepeatedLookup, join_in_tiles, lookup, spread, tasks_to_fill
+from tastemesh.operators.parcels import sum_by
 from tastemesh.operators.ratings import with_recipe_columns, with_user_columns
 from tastemesh.operators.similarity import PAIR, common_raters
+from tastemesh.operators.tiles import one_part
 from tastemesh.storage.scratch import materialise, materialise_large
+from tastemesh.storage.sizes import is_small
 
 BUCKET = ["band", "band_key"]
 
+# Terms of projections that one task adds up, as a multiple of the rows per task.
+BLOCK_SCALE = 128
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -64,6 +71,9 @@ class Banding:
         The bucket is part of the join key. So neither the other co-rated pairs nor the candidates
         without a common rater, which are most of a bucket, are ever formed.
         """
+        if len(self.bands()) == 1:
+            left, right = (side.withColumn("band_key", *self.keys("signature")) for side in (left, right))
+            return common_raters(left, right, also_on=["band_key"]).drop("band_key")
         matched = common_raters(self.buckets(left), self.buckets(right), also_on=BUCKET)
         return matched.where(F.col("band") == self.first_shared_band()).drop(*BUCKET)
 
@@ -81,14 +91,28 @@ def plane_rows(ratings: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> D
     return user_signs(ratings, n_planes, seed).select("user_id", planes)
 
 
-def signatures(ratings: DataFrame, n_planes: int, seed: int = DEFAULT_SEED, value: str = "rating") -> DataFrame:
+def signatures(
+    ratings: DataFrame,
+    n_planes: int,
+    seed: int = DEFAULT_SEED,
+    value: str = "rating",
+    by_user: RepeatedLookup | None = None,
+) -> DataFrame:
     """The ``signature`` of each recipe's vector of ``value``, as a stored table.
 
-    All planes are summed side by side in one aggregate, so a task sends one row per recipe.
+    All planes are summed side by side, before the shuffle and after it. Whoever signs the same
+    ratings several times passes them as ``by_user`` too, and then only the signs move to them.
     """
-    signed = with_user_columns(ratings, materialise_large(user_signs(ratings, n_planes, seed)))
-    projections = (F.sum(F.col(value) * sign) for sign in entries("signs", n_planes))
-    return materialise(signed.groupBy("recipe_id").agg(signature(projections).alias("signature")))
+    signs = materialise_large(user_signs(ratings, n_planes, seed))
+    signed = by_user.join(signs) if by_user else with_user_columns(ratings, signs)
+    terms = {f"plane_{plane}": F.col(value) * sign for plane, sign in enumerate(entries("signs", n_planes))}
+    if is_small(ratings):
+        return materialise(signed.groupBy("recipe_id").agg(signature(map(F.sum, terms.values())).alias("signature")))
+    rows = signed.select("recipe_id", *(term.cast("double").alias(name) for name, term in terms.items()))
+    spark = ratings.sparkSession
+    n_blocks = max(ratings.count() * n_planes // (BLOCK_SCALE * settings.rows_per_task(spark)), tasks_to_fill(spark))
+    projections = sum_by(rows, ["recipe_id"], one_part(n_blocks, "recipe_id"), n_blocks)
+    return materialise(projections.select("recipe_id", signature(map(F.col, terms)).alias("signature")))
 
 
 def signed_vectors(vectors: DataFrame, n_planes: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -106,10 +130,16 @@ def recipe_buckets(per_recipe: DataFrame, banding: Banding) -> DataFrame:
     return sized.select("recipe_id", "signature", *BUCKET, "bucket_size")
 
 
-def candidate_vectors(vectors: DataFrame, per_recipe: DataFrame, banding: Banding) -> DataFrame:
-    """``signed_vectors`` of only the recipes that share a bucket with another. With wide bands these are few."""
+def candidate_vectors(
+    vectors: DataFrame, per_recipe: DataFrame, banding: Banding, by_recipe: RepeatedLookup | None = None
+) -> DataFrame:
+    """``signed_vectors`` of only the recipes that share a bucket with another. With wide bands these are few.
+
+    Whoever searches the same vectors several times passes them as ``by_recipe`` too.
+    """
     colliding = recipe_buckets(per_recipe, banding).where(F.col("bucket_size") > 1)
-    return materialise(with_recipe_columns(vectors, materialise(colliding.select("recipe_id", "signature").distinct())))
+    colliding = materialise(colliding.select("recipe_id", "signature").distinct())
+    return materialise(by_recipe.join(colliding) if by_recipe else with_recipe_columns(vectors, colliding))
 
 
 def count_collisions(per_recipe: DataFrame, banding: Banding) -> int:

@@ -9,6 +9,7 @@ from functools import reduce
 from itertools import chain, combinations
 from operator import or_
 from statistics import mean
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,11 +28,11 @@ from tastemesh.functions.signatures import (
 )
 from tastemesh.functions.vectors import entries
 from tastemesh.operators.evaluation import error_measures, settings_frame, side_by_side
-from tastemesh.operators.joins import spread
+from tastemesh.operators.joins import RepeatedLookup, spread
 from tastemesh.operators.known_ratings import predict_rated
 from tastemesh.operators.lsh import Banding, candidate_vectors, count_collisions, signatures, signed_vectors
 from tastemesh.operators.product_rows import unit_value
-from tastemesh.operators.ratings import with_recipe_columns
+from tastemesh.operators.ratings import CELL, with_recipe_columns
 from tastemesh.operators.similarity import PAIR, co_ratings, cosine_pairs, cosine_term, pair_products
 from tastemesh.storage.scratch import materialise, temporary_tables
 
@@ -152,18 +153,30 @@ def compare_with_signatures(vectors: DataFrame, n_planes: int, seed: int = DEFAU
     return pairs.withColumns({"abs_error": snap(gap), "estimate": snap(implied_cosine("signature_cosine"))})
 
 
+class _LaidOut(NamedTuple):
+    vectors: DataFrame
+    by_user: RepeatedLookup
+    by_recipe: RepeatedLookup
+
+
 def runtime_by_planes(vectors: DataFrame, plane_counts: Sequence[int], repeats: int = 2) -> DataFrame:
     """Mean seconds, on this cluster and with one band, to sign the recipes and to find the candidates.
 
     The search is the one that the jobs run: it ends with the candidates that have a common rater.
     A first round, in which Spark compiles each setting's code, is not counted. The others go through
     the settings forwards and backwards in turn, so that a drift in speed favours none of them.
+    The ratings are laid out by user and by recipe once and untimed, as that is the same for every setting.
     """
     bandings = list(_prefixes(plane_counts).values())
-    rounds = [
-        {banding: _timed_trial(vectors, banding) for banding in (bandings if turn % 2 else reversed(bandings))}
-        for turn in range(1 + repeats)
-    ]
+    with (
+        RepeatedLookup(vectors.select(*CELL, "value"), "user_id", "recipe_id") as by_user,
+        RepeatedLookup(vectors.select(*CELL, "value", "norm"), "recipe_id", "user_id") as by_recipe,
+    ):
+        by_user.lay_out()
+        by_recipe.lay_out()
+        ratings = _LaidOut(vectors, by_user, by_recipe)
+        turns = (bandings if turn % 2 else reversed(bandings) for turn in range(1 + repeats))
+        rounds = [{banding: _timed_trial(ratings, banding) for banding in turn} for turn in turns]
     rows = []
     for banding in bandings:
         trials = [counted[banding] for counted in rounds[1:]]
@@ -172,14 +185,16 @@ def runtime_by_planes(vectors: DataFrame, plane_counts: Sequence[int], repeats:
     return vectors.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
 
 
-def _timed_trial(vectors: DataFrame, banding: Banding) -> dict:
+def _timed_trial(ratings: _LaidOut, banding: Banding) -> dict:
+    vectors, by_user, by_recipe = ratings
     with temporary_tables(vectors.sparkSession):
         started = time.perf_counter()
-        per_recipe = signatures(vectors, banding.n_planes, value="value")
+        per_recipe = signatures(vectors, banding.n_planes, value="value", by_user=by_user)
         signed_at = time.perf_counter()
+        candidates = candidate_vectors(vectors, per_recipe, banding, by_recipe)
         return {
             "n_candidates": count_collisions(per_recipe, banding),
-            "n_co_rated": cosine_pairs(candidate_vectors(vectors, per_recipe, banding), banding.match).count(),
+            "n_co_rated": cosine_pairs(candidates, banding.match).count(),
             "signature_seconds": signed_at - started,
             "search_seconds": time.perf_counter() - signed_at,
         }
