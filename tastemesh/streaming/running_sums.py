@@ -8,20 +8,28 @@ A rating of the most popular recipe therefore costs no more than any other, and
 from abc import abstractmethod
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import snap
 from tastemesh.functions.signatures import DEFAULT_SEED, signature
 from tastemesh.functions.vectors import entries
-from tastemesh.operators.changes import signed_products, signed_ratings
+from tastemesh.operators.changes import dot_products, signed_products, signed_ratings
 from tastemesh.operators.lsh import user_signs
+from tastemesh.operators.parcels import apply_to_parcels, grid_side, grid_tile, in_parcels, summed
 from tastemesh.operators.ratings import is_usable, with_user_columns
 from tastemesh.operators.similarity import PAIR
+from tastemesh.storage.scratch import materialise
+from tastemesh.storage.sizes import is_small
 from tastemesh.storage.stored import ChangeTable
 from tastemesh.streaming.ledger import pinned_shard_count, stream_transitions
 from tastemesh.streaming.live_table import LiveTable
 
+# The product of two ratings up to this one is in the lowest size class.
+ORDINARY_RATING = 31.0
+
 
 def _magnitude(value: str) -> Column:
     """The size class of a term: 0 below 1,000, then one class for each further factor of 1,000.
@@ -136,5 +144,27 @@ class CoRatings(RunningSums):
             (F.col("sign") * F.col("product")).alias("dot_product"),
         )
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """In a large batch, the pairs of new users with ordinary ratings are summed where they arise."""
+        if is_small(batch):
+            return super().apply(batch, batch_id)
+        is_plain = F.col("changed") & F.col("old_rating").isNull() & (F.col("rating") <= ORDINARY_RATING)
+        others = materialise(batch.where(~is_plain).select("user_id").distinct())
+        new, rest = (materialise(with_user_columns(batch, others, how)) for how in ("left_anti", "left_semi"))
+        added = dot_products(new).selectExpr(*PAIR, "0L AS magnitude", "n_common AS n", "dot_product")
+        moved = self._add_up(self.terms(rest.where("changed"), rest.where("NOT changed")), "magnitude")
+        self._sums.append(batch_id, added.unionByName(moved))
+
+    def totals(self) -> DataFrame:
+        if self._sums.version() is None or is_small(stored := self._sums.read()):
+            return super().totals()
+        side, schema = grid_side(stored), "recipe_a BIGINT, recipe_b BIGINT, n BIGINT, dot_product DOUBLE"
+        return apply_to_parcels(in_parcels(stored, grid_tile(side, *PAIR)), side**2, _pair_totals, schema)
+
     def current(self) -> DataFrame:
         return self.totals().select(*PAIR, F.col("n").alias("n_common"), snap("dot_product").alias("dot_product"))
+
+
+def _pair_totals(stored: pa.Table) -> pa.Table:
+    classes = summed(stored, [*PAIR, "magnitude"])
+    return summed(classes.filter(pc.greater(classes["n"], 0)).drop_columns("magnitude"), PAIR)

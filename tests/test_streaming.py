@@ -1,6 +1,8 @@
 """Streams end up with the batch result, whatever the order of arrival and wherever they stop."""
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,9 +14,10 @@ from tastemesh.settings import configured
 from tastemesh.sources.tables import stream_table
 from tastemesh.storage.clustered import SMALL_ROW_GROUPS, clustered, narrowed_to
 from tastemesh.storage.stored import ChangeTable, StoredTable
+from tastemesh.streaming import running_sums
 from tastemesh.streaming.running_sums import RecipeMeans
 from tests import odd_tables
-from tests.support import assert_same_rows, frame, sql_tables, tuples
+from tests.support import assert_same_rows, frame, skewed_ratings, sql_tables, tuples
 
 SOURCES = {
     streams.stream_ingest_interactions: "interaction_lines",
@@ -96,3 +99,28 @@ def test_a_few_keys_read_a_few_row_groups_of_a_clustered_table(spark, tmp_path):
         assert len(narrowed.collect()) == 200
     scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() < 300_000
+
+
+def test_large_batches_join_only_known_users_and_absurd_ratings_into_pairs(spark, as_if_large, monkeypatch, tmp_path):
+    joined, signed_products = [], running_sums.signed_products
+
+    def recorded(changed, unchanged):
+        joined.append({user for (user,) in tuples(changed, "user_id")})
+        return signed_products(changed, unchanged)
+
+    monkeypatch.setattr(running_sums, "signed_products", recorded)
+    later = [(80, 1, 1.5), (3, 30, 2.0), (81, 0, 3.0), (81, 1, 4.0)]
+    log = [(number, *row) for number, row in enumerate([*skewed_ratings(36, 20, 12), (80, 0, 4.0), (80, 1, 1e30)])]
+    deliver(tmp_path, "ratings", log)
+    log += [(number, *row) for number, row in enumerate(later, len(log))]
+    streams.stream_co_ratings(spark, str(tmp_path), str(tmp_path / "live"))
+    deliver(tmp_path, "ratings", log[-len(later) :])
+    result = streams.stream_co_ratings(spark, str(tmp_path), str(tmp_path / "live"))
+
+    current, terms = {(user, recipe): stars for _, user, recipe, stars in log}, defaultdict(list)
+    for (user, a), (other, b) in combinations(sorted(current), 2):
+        if user == other:
+            terms[a, b].append(current[user, a] * current[user, b])
+    assert_same_rows(tuples(result), [(*pair, len(products), sum(products)) for pair, products in terms.items()])
+    assert joined == [{80}, {3, 80}]
+    assert "hashpartitioning(recipe_a" not in result._jdf.queryExecution().executedPlan().toString()
