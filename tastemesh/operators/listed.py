@@ -1,9 +1,10 @@
 """Each user's best recipes from short lists of neighbours, without a row for every rating and list entry.
 
-A task gets a block of users and, once for all of them, the lists of the recipes that they rated.
+A task gets several blocks of users and, once for all of them, the lists of the recipes that they
+rated. It keeps the lists compressed, and expands for each block only the links that this needs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.functions.arrays import find, highest, portions, runs, unroll
-from tastemesh.operators.joins import hot_keys, tasks_to_fill
+from tastemesh.operators.joins import hot_keys
+from tastemesh.operators.parcels import block_count, compress, expand, in_parcels
 from tastemesh.operators.ratings import CELL
 from tastemesh.operators.tiles import apply_to_blocks, one_part, ranking_keys
 from tastemesh.storage.scratch import materialise
@@ -23,6 +25,9 @@ from tastemesh.storage.sizes import is_small
 # Ratings of a block, as a multiple of the rows per task.
 BLOCK_SCALE = 2
 
+# Blocks that share a task, and with it one copy of each list.
+HELD_BLOCKS = 4
+
 # Takes where the evidence on each cell starts, its similarities and its ratings; returns the scores of the cells.
 Scoring = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -37,32 +42,70 @@ def best_listed(
     """
     if is_small(ratings):
         return by_join(ratings)
-    spark, ratings = ratings.sparkSession, materialise(ratings.select(*CELL, "rating"))
-    n_blocks = max(ratings.count() // (BLOCK_SCALE * settings.rows_per_task(spark)) + 1, tasks_to_fill(spark))
-    busiest = hot_keys(ratings, "user_id")
-    is_busy, block = F.col("user_id").isin(busiest), one_part(n_blocks, "user_id").alias("block")
-
-    arrays = lists.groupBy("recipe_id").agg(F.collect_list(F.struct("neighbour_id", "similarity")).alias("links"))
-    arrays = arrays.select("recipe_id", "links.neighbour_id", "links.similarity")
-    copies = arrays.join(ratings.where(~is_busy).select("recipe_id", block).distinct(), "recipe_id")
-    own = ratings.where(~is_busy).withColumn("block", one_part(n_blocks, "user_id"))
+    ratings = materialise(ratings.select(*CELL, "rating"))
+    n_tasks, busiest = block_count(ratings, HELD_BLOCKS * BLOCK_SCALE), hot_keys(ratings, "user_id")
+    is_busy, task, dealer = F.col("user_id").isin(busiest), one_part(n_tasks, "user_id"), one_part(n_tasks, "recipe_id")
+
+    requests = in_parcels(ratings.where(~is_busy).select("recipe_id", task.alias("task")), dealer)
+    links = in_parcels(lists.select("recipe_id", "neighbour_id", "similarity"), dealer)
+    copies = apply_to_blocks(requests, links, n_tasks, _deal_lists, "block INT, parcel BINARY")
+    own = in_parcels(ratings.where(~is_busy), task)
+    parcels = own.withColumn("has_links", F.lit(False)).union(copies.withColumn("has_links", F.lit(True)))
+
+    block_rows = BLOCK_SCALE * settings.rows_per_task(ratings.sparkSession)
+    serve = partial(_serve_blocks, block_rows=block_rows, choose=partial(_best_in_block, n=n, name=name, score=score))
     schema = f"user_id BIGINT, place INT, recipe_id BIGINT, {name} DOUBLE"
-    best = apply_to_blocks(own, copies, n_blocks, partial(_best_in_block, n=n, name=name, score=score), schema)
+    best = parcels.repartitionById(n_tasks, "block").mapInArrow(lambda batches: serve(batches), schema)
     return best.unionByName(by_join(ratings.where(is_busy))) if busiest else best
 
 
-def _best_in_block(ratings: pa.Table, lists: pa.Table, n: int, name: str, score: Scoring) -> pa.Table:
-    ratings = ratings.sort_by([(column, "ascending") for column in CELL])
-    listed, stars = pc.list_flatten(lists["neighbour_id"]), ratings["rating"].to_numpy()
-    similarities = pc.list_flatten(lists["similarity"]).to_numpy()
+def _deal_lists(requests: pa.Table, links: pa.Table) -> pa.Table:
+    """One row for each task, with the links that it asks for, sorted by recipe."""
+    copies = {}
+    if len(requests) and len(links):
+        requests, links = expand(*requests["parcel"]).sort_by("task"), expand(*links["parcel"]).sort_by("recipe_id")
+        tasks, recipes = requests["task"].to_numpy(), requests["recipe_id"].to_numpy()
+        for start, size in zip(*runs(tasks)):
+            copies[int(tasks[start])] = compress(_links_of(np.unique(recipes[start : start + size]), links))
+    return pa.table({"block": pa.array(copies.keys(), pa.int32()), "parcel": pa.array(copies.values(), pa.binary())})
+
+
+def _links_of(recipes: np.ndarray, links: pa.Table) -> pa.Table:
+    """The links of some different recipes. Both are sorted by recipe, and the shorter is looked up in the longer."""
+    owners = links["recipe_id"].to_numpy()
+    if len(owners) < len(recipes):
+        return links.filter(find(recipes, owners)[1])
+    return links.take(unroll(np.searchsorted(owners, recipes), np.searchsorted(owners, recipes, "right"))[1])
+
+
+def _serve_blocks(batches: Iterator[pa.RecordBatch], block_rows: int, choose: Callable) -> Iterator[pa.RecordBatch]:
+    own, copies = [], []
+    for batch in batches:
+        for has_links, parcel in zip(batch["has_links"].to_pylist(), batch["parcel"]):
+            (copies if has_links else own).append(parcel)
+    if not copies:
+        return
+    ratings = expand(*own).sort_by([(column, "ascending") for column in CELL])
+    baskets, _ = runs(ratings["user_id"].to_numpy())
+    bounds = [*baskets[runs(baskets // block_rows)[0]], len(ratings)]
+    for block in (ratings[start:stop] for start, stop in zip(bounds, bounds[1:])):
+        rated = np.unique(block["recipe_id"].to_numpy())
+        yield from choose(block, pa.concat_tables(_links_of(rated, expand(parcel)) for parcel in copies))
+
+
+def _best_in_block(ratings: pa.Table, links: pa.Table, n: int, name: str, score: Scoring) -> Iterator[pa.RecordBatch]:
+    if not len(links):
+        return
+    listed, stars, similarities = links["neighbour_id"], ratings["rating"].to_numpy(), links["similarity"].to_numpy()
     recipes = np.union1d(pc.unique(listed).to_numpy(), pc.unique(ratings["recipe_id"]).to_numpy())
     listed, rated = (pc.index_in(ids, pa.array(recipes)).to_numpy() for ids in (listed, ratings["recipe_id"]))
     user_ids, users = np.unique(ratings["user_id"].to_numpy(), return_inverse=True)
 
     # A recipe without a list gets an empty one behind all others.
-    bounds = np.cumsum(np.concatenate([[0], pc.list_value_length(lists["neighbour_id"]).to_numpy(), [0]]))
-    own_list = pc.index_in(ratings["recipe_id"], lists["recipe_id"].combine_chunks()).fill_null(len(lists)).to_numpy()
-    first, stop, found = bounds[own_list], bounds[own_list + 1], []
+    heads, _ = runs(links["recipe_id"].to_numpy())
+    bounds, owners = np.append(heads, [len(links)] * 2), links["recipe_id"].take(heads).combine_chunks()
+    own_list = pc.index_in(ratings["recipe_id"], owners).fill_null(len(owners)).to_numpy()
+    first, stop = bounds[own_list], bounds[own_list + 1]
     for part in portions(users, stop - first):
         rating, link = unroll(first[part], stop[part])
         cells = users[part][rating] * len(recipes) + listed[link]
@@ -73,5 +116,4 @@ def _best_in_block(ratings: pa.Table, lists: pa.Table, n: int, name: str, score:
         best, places = highest(cells[unrated] // len(recipes), ranking_keys(scores[unrated]), n)
         user, recipe = np.divmod(cells[unrated[best]], len(recipes))
         scores = pa.array(scores[unrated[best]], from_pandas=True)
-        found.append(pa.table({"user_id": user_ids[user], "place": places, "recipe_id": recipes[recipe], name: scores}))
-    return pa.concat_tables(found)
+        yield pa.record_batch({"user_id": user_ids[user], "place": places, "recipe_id": recipes[recipe], name: scores})

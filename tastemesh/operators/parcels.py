@@ -85,6 +85,12 @@ def summed(table: pa.Table, keys: Sequence[str]) -> pa.Table:
     return pa.table({name: sums[name] for name in keys} | {name: sums[f"{name}_sum"] for name in others})
 
 
+def block_count(rows: DataFrame, scale: int) -> int:
+    """Blocks for stored rows: enough to fill the cluster, and to keep each under ``scale`` times the rows per task."""
+    spark = rows.sparkSession
+    return max(rows.count() // (scale * settings.rows_per_task(spark)) + 1, tasks_to_fill(spark))
+
+
 def grid_side(pairs: DataFrame) -> int:
     """The parts into which both ends of stored pairs must be cut for each tile to fit a task."""
     spark = pairs.sparkSession
