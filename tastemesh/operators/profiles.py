@@ -6,21 +6,27 @@ centred ratings followed by the standardised nutrition.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh import settings
 from tastemesh.functions.numeric import clamp
 from tastemesh.functions.text import date_code
 from tastemesh.functions.vectors import divided, dot, entries, norm, total, vector_sum
+from tastemesh.operators.block_predictions import BLOCK_SCALE, predict_in_blocks
 from tastemesh.operators.heavy_users import Weighting
-from tastemesh.operators.joins import lookup
+from tastemesh.operators.joins import hot_keys, lookup
 from tastemesh.operators.known_ratings import predict_weighted
 from tastemesh.operators.nutrition import N_NUTRIENTS, feature_rows, standardised_nutrition, usable_nutrition
+from tastemesh.operators.parcels import block_count
 from tastemesh.operators.prediction import mutual_evidence, predict_known
+from tastemesh.operators.profile_evidence import profile_evidence
 from tastemesh.operators.ratings import CELL, rating_vectors, with_recipe_columns
 from tastemesh.operators.similarity import Matcher, co_ratings, common_raters
 from tastemesh.storage.scratch import materialise, materialise_large
+from tastemesh.storage.sizes import is_small
 
 # The row of the profile matrix that holds date codes.
 DATE_ROW = 2
@@ -37,7 +43,23 @@ def predict_by_profile(ratings: DataFrame, features: Sequence[Column], within: S
     others then add up to its dot product with their sum, so a user with n ratings costs n and
     not n squared. Only the rare vectors that are not aligned are compared one by one. Neighbours
     must agree in the ``within`` columns.
+
+    A large table is read several times, so pass a stored one. Its profiles are shuffled once and
+    before they are scaled, while they still compress well. Only those of heavy users are joined.
     """
+    if within or is_small(ratings):
+        return _predict_by_joins(ratings, features, within)
+    heavy = hot_keys(ratings, "user_id", settings.dominant_ratings(ratings.sparkSession))
+    is_heavy, names = F.col("user_id").isin(heavy), [f"feature_{index}" for index in range(len(features))]
+    values = [value.cast("double") for value in (F.col("rating"), *features)]
+    ordinary = ratings.where(~is_heavy & (total(value * value for value in values) > 0))
+    profiles = ordinary.select(*(F.col(name).cast("bigint") for name in CELL), *values).toDF(*CELL, "rating", *names)
+    gather = partial(profile_evidence, features=names, min_alignment=MIN_ALIGNMENT)
+    found = predict_in_blocks(profiles, block_count(ratings, BLOCK_SCALE), gather).drop("n_neighbours")
+    return found.unionByName(_predict_by_joins(ratings.where(is_heavy), features, ())) if heavy else found
+
+
+def _predict_by_joins(ratings: DataFrame, features: Sequence[Column], within: Sequence[str]) -> DataFrame:
     size, aligned = 1 + len(features), (F.array_min("unit") >= 0) & (F.get("unit", 1) >= MIN_ALIGNMENT)
     units = materialise(_unit_profiles(ratings, features, within).withColumn("aligned", aligned))
     pooled = _pooled_evidence(units.where("aligned"), size, within)

@@ -1,9 +1,13 @@
 """On large tables, ratings, lists and evidence move as a few compressed values, and results stay exact."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.operators import similarity
+from tastemesh.operators.profiles import predict_by_profile
 from tastemesh.operators.recommendation import recommend_by_mean
 from tests.brute_force import Model, best, mean_over
 from tests.support import RATINGS, assert_same_rows, frame, skewed_ratings, tuples
@@ -43,3 +47,15 @@ def test_blocks_of_users_share_compressed_lists(spark, owners):
         found = recommend_by_mean(frame(spark, ROWS, RATINGS), links, 3)
         assert_same_rows(tuples(found), expected)
     assert sum(shuffled_rows(found)) < len(ROWS) / 4
+
+
+@pytest.mark.parametrize("heavy_above", [100, 6])
+def test_profiles_are_compared_inside_blocks_of_users(spark, heavy_above):
+    chance, amounts = random.Random(1), [None, -3.0, 0.0, 0.0, 0.001, 1.0, 2.5, 9.0, 40.0, 300.0]
+    rows = [(*row, chance.choice(amounts), chance.choice(amounts)) for row in ROWS + ROWS[:40]]
+    ratings, features = frame(spark, rows, f"{RATINGS}, fat DOUBLE, salt DOUBLE"), [F.col("fat"), F.col("salt")]
+    expected = tuples(predict_by_profile(ratings, features))
+    with settings.configured(spark, NO_BROADCAST | {settings.DOMINANT_RATINGS: heavy_above}):
+        found = predict_by_profile(ratings, features)
+        assert_same_rows(tuples(found), expected)
+    assert shuffled_rows(found)[0] < len(ROWS) / 10
