@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.operators import similarity
+from tastemesh.operators.known_ratings import predict_rated
 from tastemesh.operators.profiles import predict_by_profile
+from tastemesh.operators.ratings import rating_vectors
 from tastemesh.operators.recommendation import recommend_by_mean
 from tests.brute_force import Model, best, mean_over
 from tests.support import RATINGS, assert_same_rows, frame, skewed_ratings, tuples
@@ -59,3 +61,22 @@ def test_profiles_are_compared_inside_blocks_of_users(spark, heavy_above):
         found = predict_by_profile(ratings, features)
         assert_same_rows(tuples(found), expected)
     assert shuffled_rows(found)[0] < len(ROWS) / 10
+
+
+def known_predictions(rows):
+    model = Model(rows)
+    found = [(user, recipe, model.predict(user, recipe), stars) for user, recipe, stars in rows]
+    return [row for row in found if row[2] is not None]
+
+
+def assert_predicts(found, rows):
+    predictions = [(row.user_id, row.recipe_id, row.prediction, row.truth) for row in found.collect()]
+    assert_same_rows(predictions, known_predictions(rows))
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 1000])
+def test_evidence_is_not_shuffled_cell_by_cell(spark, rows_per_task):
+    with settings.configured(spark, NO_BROADCAST | {settings.ROWS_PER_TASK: rows_per_task}):
+        found = predict_rated(rating_vectors(frame(spark, ROWS, RATINGS), centred=True))
+        assert_predicts(found, ROWS)
+    assert shuffled_rows(found)[0] < len(ROWS) / 10
