@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastemesh import settings
 from tastemesh.operators import similarity
 from tastemesh.operators.known_ratings import predict_rated
+from tastemesh.operators.neighbours import nearest
 from tastemesh.operators.profiles import predict_by_profile
 from tastemesh.operators.ratings import rating_vectors
 from tastemesh.operators.recommendation import recommend_by_mean
@@ -80,3 +81,14 @@ def test_evidence_is_not_shuffled_cell_by_cell(spark, rows_per_task):
         found = predict_rated(rating_vectors(frame(spark, ROWS, RATINGS), centred=True))
         assert_predicts(found, ROWS)
     assert shuffled_rows(found)[0] < len(ROWS) / 10
+
+
+def test_users_just_above_the_heavy_threshold_cause_no_join_of_pairs(spark, monkeypatch):
+    rows = ROWS + [(user, recipe, (user + recipe) % 6.0) for user in (900, 901) for recipe in range(101)]
+    model = Model(rows)
+    links = [(recipe, *link) for recipe in model.recipes for link in model.nearest(recipe, model.recipes, 3)]
+    monkeypatch.setattr(similarity, "join_in_tiles", lambda *_: pytest.fail("ratings were joined into pairs"))
+    with settings.configured(spark, NO_BROADCAST | {settings.DOMINANT_RATINGS: 100}):
+        vectors = rating_vectors(frame(spark, rows, RATINGS), centred=True)
+        assert_predicts(predict_rated(vectors), rows)
+        assert_same_rows(tuples(nearest(vectors, 3, positive_only=True).drop("place")), links)
