@@ -10,7 +10,7 @@ from tastemesh.operators import similarity
 from tastemesh.operators.known_ratings import predict_rated
 from tastemesh.operators.neighbours import nearest
 from tastemesh.operators.profiles import predict_by_profile
-from tastemesh.operators.ratings import rating_vectors
+from tastemesh.operators.ratings import hold_out_latest, rating_vectors
 from tastemesh.operators.recommendation import recommend_by_mean
 from tests.brute_force import Model, best, mean_over
 from tests.support import RATINGS, assert_same_rows, frame, skewed_ratings, tuples
@@ -92,3 +92,13 @@ def test_users_just_above_the_heavy_threshold_cause_no_join_of_pairs(spark, monk
         vectors = rating_vectors(frame(spark, rows, RATINGS), centred=True)
         assert_predicts(predict_rated(vectors), rows)
         assert_same_rows(tuples(nearest(vectors, 3, positive_only=True).drop("place")), links)
+
+
+def test_the_training_ratings_of_a_user_lie_together(spark):
+    log = frame(spark, [(*row, number) for number, row in enumerate(ROWS)], f"{RATINGS}, rating_id BIGINT")
+    newest = list({row[0]: row for row in ROWS if len(MODEL.baskets[row[0]]) >= 5}.values())
+    with settings.configured(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        training, held_out = hold_out_latest(log)
+        assert_same_rows(tuples(held_out), newest)
+        assert_same_rows(tuples(training), [row for row in ROWS if row not in newest])
+        assert len(set(tuples(training, "user_id", F.spark_partition_id()))) == len(MODEL.users)
