@@ -22,9 +22,9 @@ from tastemesh import settings
 from tastemesh.functions.arrays import portions, runs, unroll
 from tastemesh.functions.numeric import ratio_or_zero
 from tastemesh.operators.joins import hot_keys, tasks_to_fill
-from tastemesh.operators.parcels import compress, expand
+from tastemesh.operators.parcels import compress, expand, in_parcels
 from tastemesh.operators.ratings import CELL
-from tastemesh.shipping import ship_package
+from tastemesh.operators.tiles import one_part
 from tastemesh.storage.sizes import is_small
 
 # Entries of a block, as a multiple of the rows per task. They are a few numbers each.
@@ -107,11 +107,11 @@ def reduce_products(
     """
     if is_small(vectors):
         return by_join(vectors)
-    ship_package(vectors.sparkSession)
     n_dealers, n_tasks, n_blocks = _split_counts(vectors)
     blocks = _Blocks(n_blocks, n_tasks, hot_keys(vectors, "recipe_id"), each_pair_once)
     tasks = blocks._replace(n_blocks=n_tasks)
-    by_user = vectors.select(*CELL, *columns).repartition(n_dealers, "user_id")
+    by_user = in_parcels(vectors.select(*CELL, *columns), one_part(n_dealers, "user_id"))
+    by_user = by_user.repartitionById(n_dealers, "block")
     dealt = by_user.mapInArrow(lambda batches: _deal(list(batches), tasks), "block INT, baskets BINARY")
     dealt = dealt.repartitionById(n_tasks, "block")
     reduced = dealt.mapInArrow(lambda batches: _reduce(batches, blocks, reduction), schema)
@@ -148,7 +148,7 @@ def _deal(batches: list[pa.RecordBatch], blocks: _Blocks) -> Iterator[pa.RecordB
     """One row for each block, with the baskets that it needs of this task's users."""
     if not batches:
         return
-    entries = pa.Table.from_batches(batches).combine_chunks().sort_by([(name, "ascending") for name in CELL])
+    entries = expand(*pa.Table.from_batches(batches)["parcel"]).sort_by([(name, "ascending") for name in CELL])
     homes = blocks.of(entries["recipe_id"].to_numpy())
     order = np.argsort(homes, kind="stable")
     first, stop = baskets_of(entries["user_id"].to_numpy(), order)

@@ -102,3 +102,10 @@ def test_the_training_ratings_of_a_user_lie_together(spark):
         assert_same_rows(tuples(held_out), newest)
         assert_same_rows(tuples(training), [row for row in ROWS if row not in newest])
         assert len(set(tuples(training, "user_id", F.spark_partition_id()))) == len(MODEL.users)
+
+
+def test_no_step_from_vectors_to_predictions_shuffles_a_row_per_rating(spark):
+    with settings.configured(spark, NO_BROADCAST):
+        found = predict_rated(rating_vectors(frame(spark, ROWS, RATINGS), centred=True))
+        assert_predicts(found, ROWS)
+    assert sum(shuffled_rows(found)) < len(ROWS) / 10
